@@ -40,7 +40,8 @@ def session_summary(events: DataFrame) -> DataFrame:
     )
 
 
-def _session_plays(events: DataFrame) -> DataFrame:
+def session_plays(events: DataFrame) -> DataFrame:
+    """The plays that have a place in the sequence of a session."""
     return plays_with(events, "session_id", "ts", "song")
 
 
@@ -53,7 +54,7 @@ def _with_next(listens: DataFrame, column: str) -> DataFrame:
 
 def transition_counts(events: DataFrame) -> DataFrame:
     """How often ``to_title`` directly follows ``from_title`` within a session, however long the pause."""
-    listens = _session_plays(events).select("session_id", "ts", "song").distinct()
+    listens = session_plays(events).select("session_id", "ts", "song").distinct()
     return (
         _with_next(listens, "song")
         .groupBy(F.col("song").alias("from_title"), F.col("next").alias("to_title"))
@@ -69,7 +70,7 @@ def song_transitions(events: DataFrame) -> DataFrame:
 
 def song_pagerank(events: DataFrame, iterations: int = 10, damping: float = 0.85) -> DataFrame:
     """Each title's centrality in the flow from one song to a different next one. The scores add up to 1."""
-    titles = _session_plays(events).selectExpr("song AS node")
+    titles = session_plays(events).selectExpr("song AS node")
     flow = transition_counts(events).where("from_title != to_title").toDF("source", "target", "weight")
     return pagerank(titles, materialize(flow), iterations, damping).toDF("title", "score")
 
@@ -78,7 +79,7 @@ def song_skip_rates(events: DataFrame) -> DataFrame:
     """For each title, how often the session's next song began before half of it had played."""
     plausible_length = f"IF(length > 0 AND length <= {_LONGEST_SONG_SECONDS}, length, NULL)"
     listens = (
-        _session_plays(events).groupBy("session_id", "ts", "song").agg(F.expr(f"max({plausible_length}) AS length"))
+        session_plays(events).groupBy("session_id", "ts", "song").agg(F.expr(f"max({plausible_length}) AS length"))
     )
     return (
         _with_next(listens, "ts")

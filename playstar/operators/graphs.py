@@ -82,3 +82,76 @@ def pagerank(nodes: DataFrame, edges: DataFrame, iterations: int, damping: float
             )
             sunk = measured["sunk"]
     return scores.select("node", "score")
+
+
+def bipartite_communities(edges: DataFrame, max_sweeps: int = 20, min_gain: float = 0.01) -> tuple[DataFrame, DataFrame]:
+    """Split both sides of a two-column list of distinct edges into communities of high modularity.
+
+    Every node of the first side starts alone. The sides then take turns, each node joining the neighboring
+    community that holds most of its edges beyond what chance would give (Barber and Clark, "Detecting network
+    communities by propagating labels under constraints", 2009). The number of communities is learned, and the
+    nodes of a side are never paired with each other. It ends when a sweep over both sides raises modularity by
+    less than the fraction ``min_gain``.
+
+    ``edges`` is read several times. Each side is returned as ``node``, ``degree`` and ``community``.
+    """
+    sides = edges.columns
+    degrees = [
+        materialize(edges.groupBy(F.col(side).alias("node")).agg(F.count("*").alias("degree"))) for side in sides
+    ]
+    edge_count = max(edges.count(), 1)
+
+    def relabel(join_edges, labeled: DataFrame, source: str, target: str, target_degrees: DataFrame):
+        voters = with_group_totals(labeled, ["community"], volume=F.sum("degree"))
+        votes = (
+            join_edges(voters.selectExpr(f"node AS {source}", "community", "volume"))
+            .groupBy(F.col(target).alias("node"), "community", "volume")
+            .agg(F.count("*").alias("votes"))
+        )
+        chosen = (
+            lookup_join(votes, target_degrees, ["node"], costly=True)
+            .withColumn("surplus", F.expr(f"votes - degree * (volume / {edge_count})"))
+            .groupBy("node", "degree")
+            .agg(F.expr("max(struct(surplus, community)) AS best"))
+            .select("node", "degree", "best.*")
+        )
+        stored, measured = materialize_measuring(chosen, surplus=F.expr("coalesce(sum(surplus), 0)"))
+        return stored.drop("surplus"), measured["surplus"] / edge_count
+
+    first, modularity = degrees[0].withColumn("community", F.xxhash64("node")), 0.0
+    with (
+        repeated_lookups(edges, sides[:1], degrees[0]) as from_first,
+        repeated_lookups(edges, sides[1:], degrees[1]) as from_second,
+    ):
+        for _ in range(max_sweeps):
+            second, _ = relabel(from_first, first, *sides, degrees[1])
+            first, improved = relabel(from_second, second, *reversed(sides), degrees[0])
+            if improved <= modularity * (1 + min_gain):
+                break
+            modularity = improved
+    return first, second
+
+
+def propagate_vectors(edges: DataFrame, dimensions: int, iterations: int) -> DataFrame:
+    """A unit ``vector`` for each ``node``, such that nodes with similar surroundings point the same way.
+
+    Nodes start from random signs, and each iteration replaces a vector by the weighted sum of those that lead
+    to it, rescaled to length 1. That is a random projection of the graph's multi-step neighborhoods (Chen et
+    al., "Fast and Accurate Network Embeddings via Very Sparse Random Projection", 2019), and needs no model
+    that one machine must hold. ``edges`` has ``source``, ``target`` and ``weight``, includes a loop for every
+    node, and is read several times.
+    """
+    signs = F.expr(f"transform(sequence(1, {dimensions}), axis -> IF(xxhash64(node, axis) < 0, -1F, 1F))")
+    sums = F.expr(f"array({', '.join(f'sum(weight * vector[{axis}])' for axis in range(dimensions))})")
+    links = edges.withColumnRenamed("source", "node")
+    vectors = materialize(links.where("node = target").select("node", signs.alias("vector")))
+    with repeated_lookups(links, ["node"], vectors) as follow_links:
+        for _ in range(iterations):
+            vectors = materialize(
+                follow_links(vectors)
+                .groupBy("target")
+                .agg(sums.alias("sums"))
+                .withColumn("length", F.expr("sqrt(aggregate(sums, 0D, (total, x) -> total + x * x))"))
+                .selectExpr("target AS node", "transform(sums, x -> float(IF(length > 0, x / length, 0))) AS vector")
+            )
+    return vectors

@@ -96,9 +96,12 @@ def lookup_join(
 def repeated_lookups(
     rows: DataFrame, keys: Sequence[str], typical_lookup: DataFrame
 ) -> Iterator[Callable[[DataFrame], DataFrame]]:
-    """A function that joins the same ``rows`` to one lookup after another, shuffling them at most once."""
+    """A function that joins the same ``rows`` to one lookup after another, shuffling them at most once.
+
+    Each lookup must be about as large as ``typical_lookup``, whose size decides between broadcast and shuffle.
+    """
     if fits_broadcast(typical_lookup):
-        yield lambda lookup: lookup_join(rows, lookup, keys)
+        yield lambda lookup: rows.join(F.broadcast(lookup), list(keys))
         return
     hot = HotKeys.of(rows, keys)
     placed = hot.scatter(rows).repartition(shuffle_partitions(rows.sparkSession), *hot.join_keys)
