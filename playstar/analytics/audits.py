@@ -3,21 +3,20 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playstar.functions.epoch import utc_date
 from playstar.operators.constraints import null_counts, width_counts
-from playstar.operators.literals import literal_rows
+from playstar.operators.frames import literal_rows, union_all, union_labeled
 from playstar.schemas import SONGPLAYS, SPECS, STAGING_EVENTS, STAR_TABLES, USERS
 from playstar.star import Staged, plays, user_candidates
 
 
 def missing_values(staged: Staged) -> DataFrame:
     """Before a load: how many candidates lack each required value of each star table."""
-    return reduce(DataFrame.union, [null_counts(staged.candidates(spec), spec) for spec in STAR_TABLES])
+    return union_all(null_counts(staged.candidates(spec), spec) for spec in STAR_TABLES)
 
 
 def overlong_values(events: DataFrame) -> DataFrame:
@@ -25,14 +24,14 @@ def overlong_values(events: DataFrame) -> DataFrame:
     return width_counts(events, STAGING_EVENTS).union(width_counts(user_candidates(events), USERS))
 
 
+def _primary_keys(tables: Mapping[str, DataFrame], name: str) -> DataFrame:
+    return tables[name].selectExpr(f"string({SPECS[name].primary_key}) AS key_value")
+
+
 def repeated_primary_keys(tables: Mapping[str, DataFrame]) -> DataFrame:
     """The primary keys that two or more rows of one of the given tables hold."""
-    keys = [
-        rows.selectExpr(f"'{name}' AS table_name", f"string({SPECS[name].primary_key}) AS key_value")
-        for name, rows in tables.items()
-    ]
-    counted = reduce(DataFrame.union, keys).groupBy("table_name", "key_value").agg(F.count("*").alias("row_count"))
-    return counted.where("row_count > 1")
+    keys = union_labeled("table_name", {name: _primary_keys(tables, name) for name in tables})
+    return keys.groupBy("table_name", "key_value").agg(F.count("*").alias("row_count")).where("row_count > 1")
 
 
 def orphaned_plays(tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -44,15 +43,12 @@ def orphaned_plays(tables: Mapping[str, DataFrame]) -> DataFrame:
     references = SONGPLAYS.references
     songplays = tables[SONGPLAYS.name]
     values = ", ".join(f"'{column}', string({column})" for column in references)
-    used = songplays.selectExpr(f"stack({len(references)}, {values}) AS (column_name, value)", "1L AS uses", "false AS known")
-    known = [
-        tables[name].selectExpr(f"'{column}'", f"string({SPECS[name].primary_key})", "0L", "true")
-        for column, name in references.items()
-    ]
+    used = songplays.selectExpr(f"stack({len(references)}, {values}) AS (column_name, key_value)", "1 AS uses")
+    known = union_labeled("column_name", {column: _primary_keys(tables, name) for column, name in references.items()})
     counted = (
-        reduce(DataFrame.union, known, used)
-        .groupBy("column_name", "value")
-        .agg(F.sum("uses").alias("uses"), F.max("known").alias("known"))
+        used.unionByName(known.withColumn("uses", F.lit(0)))
+        .groupBy("column_name", "key_value")
+        .agg(F.expr("sum(uses) AS uses"), F.expr("min(uses) = 0 AS known"))
         .groupBy("column_name")
         .agg(
             F.expr("sum(uses) AS checked_rows"),

@@ -33,6 +33,17 @@ def level_history(events: DataFrame) -> DataFrame:
     )
 
 
+def weekly_level_changes(history: DataFrame) -> DataFrame:
+    """Upgrades, downgrades and other changes in a :func:`level_history`, per UTC week and without the guest account."""
+    members = history.where(NOT_GUEST)
+    earlier = members.selectExpr("user_id", "version + 1 AS version", "level AS from_level")
+    return (
+        members.join(earlier, ["user_id", "version"])
+        .groupBy(week_start("valid_from").alias("week_start"), "from_level", F.col("level").alias("to_level"))
+        .agg(F.count("*").alias("change_count"), F.count_distinct("user_id").alias("user_count"))
+    )
+
+
 def listening_profiles(events: DataFrame) -> DataFrame:
     """For each user: listens, distinct titles, active days, first and last listen, top title and weekend share."""
     heard = listens(events)
@@ -70,6 +81,7 @@ def rolling_active_listeners(events: DataFrame, spans: Sequence[int] = (1, 7, 28
 
     A user counts on a day through their latest active day up to then. Each active day therefore stands in
     until the user's next one, which turns distinct counts into sums over a table as small as the calendar.
+    The window holds one row per active day, however many plays a user has.
     """
     longest = max(spans)
     next_day = F.lead("day").over(Window.partitionBy("user_id").orderBy("day"))
@@ -92,7 +104,10 @@ def rolling_active_listeners(events: DataFrame, spans: Sequence[int] = (1, 7, 28
 
 
 def weekly_retention(events: DataFrame) -> DataFrame:
-    """How many users of each first-play week are active in each later week. Weeks begin on Monday, in UTC."""
+    """How many users of each first-play week are active in each later week.
+
+    Weeks begin on Monday, in UTC. Both windows hold at most one row per week.
+    """
     cohort_size = F.max("active_users").over(Window.partitionBy("cohort_week"))
     return (
         plays_with(events, "user_id", "ts")

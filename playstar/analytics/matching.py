@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playstar.functions.text import fold_case_and_spaces
@@ -12,6 +12,7 @@ from playstar.operators.skew import lookup_join
 from playstar.star import plays, plays_with
 from playstar.storage.scratch import materialize
 
+_DESCRIPTION = ["song", "artist", "seconds"]
 _NAME = ["title_key", "artist_key"]
 _LONGEST_SLICE_SECONDS = 86_400
 
@@ -20,6 +21,10 @@ def _catalog_titles(catalog: DataFrame) -> DataFrame:
     return catalog.selectExpr("title AS song").distinct()
 
 
+def _name_key(title: str, artist: str) -> list[Column]:
+    return [fold_case_and_spaces(column).alias(key) for column, key in zip((title, artist), _NAME)]
+
+
 def unmatched_titles(events: DataFrame, catalog: DataFrame) -> DataFrame:
     """The played songs whose title the catalog lacks, so that their plays never reach the fact."""
     played = plays_with(events, "song").select("song", "artist", "user_id", "ts")
@@ -37,18 +42,12 @@ def unmatched_titles(events: DataFrame, catalog: DataFrame) -> DataFrame:
 
 def fuzzy_title_matches(events: DataFrame, catalog: DataFrame, max_distance: int = 2) -> DataFrame:
     """For each unmatched song, the nearest title by the same artist within ``max_distance`` edits, ignoring case."""
-    unmatched = (
-        plays_with(events, "song", "artist")
-        .groupBy("song", "artist")
-        .agg(F.count("*").alias("play_count"))
-        .join(_catalog_titles(catalog), "song", "left_anti")
-        .withColumn("query", F.lower("song"))
-    )
-    titles = (
-        catalog.selectExpr("artist_name AS artist", "title").dropna().distinct().withColumn("text", F.lower("title"))
-    )
+    played = plays_with(events, "song", "artist").groupBy("song", "artist").agg(F.count("*").alias("play_count"))
+    unmatched = lookup_join(played, _catalog_titles(catalog), ["song"], "left_anti", costly=True)
+    titles = catalog.selectExpr("artist_name AS artist", "title").dropna().distinct()
+    queries, texts = unmatched.withColumn("query", F.lower("song")), titles.withColumn("text", F.lower("title"))
     return (
-        within_edit_distance(unmatched, titles, ["artist"], max_distance)
+        within_edit_distance(queries, texts, ["artist"], max_distance)
         .groupBy("song", "artist", "play_count")
         .agg(F.min(F.struct("distance", "title")).alias("nearest"))
         .select("song", "artist", "nearest.title", "nearest.distance", "play_count")
@@ -62,10 +61,11 @@ def resolve_plays(events: DataFrame, catalog: DataFrame) -> DataFrame:
     nearest to the play's length wins, and the earliest record breaks ties. Each distinct description of a
     song is resolved once, whatever the number of its plays.
     """
-    described = F.struct("song", "artist", "length").alias("description")
-    played = plays(events).select(F.col("id").alias("event_id"), described)
-    answers = materialize(_best_candidates(played.select("description").distinct(), catalog))
-    return lookup_join(played, answers, ["description"], "left").selectExpr(
+    # NaN stands for an unknown length, because unlike null it equals itself in a join.
+    played = plays(events).selectExpr("id AS event_id", "song", "artist", "coalesce(length, double('nan')) AS seconds")
+    descriptions = played.where("song IS NOT NULL AND artist IS NOT NULL").select(*_DESCRIPTION).distinct()
+    answers = materialize(_best_candidates(descriptions, catalog))
+    return lookup_join(played, answers, _DESCRIPTION, "left").selectExpr(
         "event_id", "song_id", "artist_id", "coalesce(candidate_songs, 0) AS candidate_songs"
     )
 
@@ -76,12 +76,9 @@ def _best_candidates(descriptions: DataFrame, catalog: DataFrame) -> DataFrame:
     Lengths and durations of one name are sorted together, and a length is compared only with the duration on
     either side of it. A name with many recordings and many lengths thus costs their sum, not their product.
     """
-    records = (
-        catalog.where("song_id IS NOT NULL AND artist_id IS NOT NULL")
-        .where("title IS NOT NULL AND artist_name IS NOT NULL")
-        .select(
-            fold_case_and_spaces("title").alias("title_key"),
-            fold_case_and_spaces("artist_name").alias("artist_key"),
+    records = materialize(
+        catalog.dropna(subset=["song_id", "artist_id", "title", "artist_name"]).select(
+            *_name_key("title", "artist_name"),
             F.expr("nanvl(duration, NULL) AS seconds"),
             F.struct("id", "song_id", "artist_id").alias("record"),
         )
@@ -94,12 +91,7 @@ def _best_candidates(descriptions: DataFrame, catalog: DataFrame) -> DataFrame:
         F.expr("min(IF(seconds > double('-inf'), record, NULL)) AS earliest_above_minus_infinity"),
     )
     durations = records.where("seconds IS NOT NULL").groupBy(*_NAME, "seconds").agg(F.min("record").alias("record"))
-    lengths = descriptions.where("description.song IS NOT NULL AND description.artist IS NOT NULL").select(
-        fold_case_and_spaces("description.song").alias("title_key"),
-        fold_case_and_spaces("description.artist").alias("artist_key"),
-        F.expr("coalesce(description.length, double('nan')) AS seconds"),
-        "description",
-    )
+    lengths = descriptions.select(*_name_key("song", "artist"), *_DESCRIPTION)
     neighbors = with_neighbors(
         durations.unionByName(lengths, allowMissingColumns=True),
         _NAME,
@@ -109,14 +101,14 @@ def _best_candidates(descriptions: DataFrame, catalog: DataFrame) -> DataFrame:
         following="above",
         preceding="below",
     )
-    nearest = """least(IF(below IS NULL, NULL, struct(seconds - below.seconds AS gap, below.record AS record)),
-                       IF(above IS NULL, NULL, struct(above.seconds - seconds AS gap, above.record AS record))).record"""
+    nearest = """least(
+        IF(below IS NULL, NULL, struct(seconds - below.seconds AS gap, below.record AS record)),
+        IF(above IS NULL, NULL, struct(above.seconds - seconds AS gap, above.record AS record))).record"""
     best = f"""CASE WHEN seconds = double('inf') THEN earliest_below_infinity
                     WHEN seconds = double('-inf') THEN earliest_above_minus_infinity
                     WHEN NOT isnan(seconds) THEN {nearest} END"""
     return (
-        neighbors.where("description IS NOT NULL")
-        .join(names, _NAME)
+        lookup_join(neighbors.where("record IS NULL"), names, _NAME, costly=True)
         .withColumn("best", F.expr(f"coalesce({best}, earliest)"))
-        .select("description", "best.song_id", "best.artist_id", "candidate_songs")
+        .select(*_DESCRIPTION, "best.song_id", "best.artist_id", "candidate_songs")
     )

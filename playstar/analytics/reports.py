@@ -7,13 +7,12 @@ hit song weighs no more in them than any other.
 from __future__ import annotations
 
 from collections.abc import Mapping
-from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from playstar.functions.epoch import calendar_parts
-from playstar.operators.literals import literal_rows
+from playstar.operators.frames import literal_rows, union_labeled
 from playstar.operators.ranking import largest_first, top
 from playstar.operators.skew import lookup_join
 from playstar.star import NOT_GUEST
@@ -26,8 +25,8 @@ def row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
     """The ``row_count`` of each table, 0 for an empty one, in a single query."""
     spark = next(iter(tables.values())).sparkSession
     zeros = literal_rows(spark, [(name, 0) for name in tables], "table_name string, row_count bigint")
-    ones = [rows.selectExpr(f"'{name}' AS table_name", "1L AS row_count") for name, rows in tables.items()]
-    return reduce(DataFrame.union, ones, zeros).groupBy("table_name").agg(F.sum("row_count").alias("row_count"))
+    ones = union_labeled("table_name", {name: rows.selectExpr("1L AS row_count") for name, rows in tables.items()})
+    return zeros.union(ones).groupBy("table_name").agg(F.sum("row_count").alias("row_count"))
 
 
 def count_title_matches(events: DataFrame, catalog: DataFrame) -> DataFrame:
@@ -49,7 +48,7 @@ def events_per_user(events: DataFrame) -> DataFrame:
 
 
 def _songs_with_plays(songplays: DataFrame, songs: DataFrame) -> DataFrame:
-    return songs.join(songplays.groupBy("song_id").agg(F.count("*").alias("plays")), "song_id")
+    return lookup_join(songs, songplays.groupBy("song_id").agg(F.count("*").alias("plays")), ["song_id"])
 
 
 def popular_songs(songplays: DataFrame, songs: DataFrame, k: int = 10) -> DataFrame:
@@ -65,11 +64,21 @@ def popular_artists(songplays: DataFrame, k: int = 10) -> DataFrame:
 
 
 def popular_songs_with_artist(songplays: DataFrame, songs: DataFrame, artists: DataFrame, k: int = 10) -> DataFrame:
-    """The most played pairs of title and catalog artist. A play counts once for each row of its artist."""
+    """The most played pairs of title and catalog artist. A play counts once for each row of its artist.
+
+    An id such as that of various artists has many titles and many names. Only titles that can still reach the
+    list are paired with names: ``k`` titles have a pair of at least ``bar``, so any whose ceiling is lower is out.
+    """
     credits = artists.groupBy("artist_id", "name").agg(F.count("*").alias("variants"))
-    credited = lookup_join(songs.select("song_id", "title", "artist_id"), credits, ["artist_id"])
+    most_variants = credits.groupBy("artist_id").agg(F.max("variants").alias("most_variants"))
+    credited = lookup_join(_songs_with_plays(songplays, songs), most_variants, ["artist_id"], costly=True)
+    played = materialize(credited.selectExpr("title", "artist_id", "plays", "plays * most_variants AS best"))
+    bounds = played.groupBy("title").agg(F.max("best").alias("floor"), F.sum("best").alias("ceiling"))
+    leaders = top(bounds, k, "floor", []).collect()
+    bar = leaders[-1].floor if leaders and len(leaders) == k else 0
+    contenders = lookup_join(played, bounds.where(F.col("ceiling") >= bar), ["title"], "left_semi")
     pairs = (
-        _songs_with_plays(songplays, credited)
+        lookup_join(credits, contenders, ["artist_id"])
         .groupBy(F.col("title").alias("song_title"), F.col("name").alias("artist_name"))
         .agg(F.expr("sum(plays * variants) AS listen_count"))
     )
@@ -101,9 +110,8 @@ def standard_reports(tables: Mapping[str, DataFrame], k: int = 10) -> DataFrame:
         "songs_with_artist": with_artist.toDF("title", "artist_name", "play_count"),
         "weekdays": plays_by_weekday(songplays, tables["time"]).toDF("week_day", "play_count"),
     }
-    labeled = [rows.withColumn("report", F.lit(name)) for name, rows in reports.items()]
     order = Window.partitionBy("report").orderBy("week_day", *largest_first("play_count", ["title", "artist_name"]))
-    return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), labeled).select(
+    return union_labeled("report", reports).select(
         "report", F.row_number().over(order).alias("place"), "title", "artist_name", "week_day", "play_count"
     )
 

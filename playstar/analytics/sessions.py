@@ -111,7 +111,8 @@ def peak_concurrent_plays(events: DataFrame) -> DataFrame:
         .select("session_id", "ts", "length")
         .distinct()
         .withColumn("ts", within_calendar("ts"))
-        .selectExpr("ts", f"ts + floor(length) * {SECOND_MS} AS stop", f"ts - pmod(ts, {DAY_MS}) + {DAY_MS} AS midnight")
+        .withColumn("stop", F.expr(f"ts + floor(length) * {SECOND_MS}"))
+        .withColumn("midnight", F.expr(f"ts - pmod(ts, {DAY_MS}) + {DAY_MS}"))
         .selectExpr(
             """stack(3, ts, 1,
                         IF(stop > midnight, midnight, NULL), 1,

@@ -32,8 +32,8 @@ def song_embeddings(events: DataFrame, dimensions: int = 32, iterations: int = 4
     totals = meetings.groupBy("source").agg(F.sum("meetings"))
     for end in ("source", "target"):
         meetings = lookup_join(meetings, totals.toDF(end, f"{end}_total"), [end], costly=end == "target")
-    association = f"ln(meetings / source_total * {measured['total']} / target_total)"
-    links = meetings.selectExpr("source", "target", f"meetings * greatest({association}, {_LEAST_ASSOCIATION}D) AS weight")
+    association = f"greatest(ln(meetings / source_total * {measured['total']} / target_total), {_LEAST_ASSOCIATION}D)"
+    links = meetings.selectExpr("source", "target", f"meetings * {association} AS weight")
 
     loops = (
         session_plays(events)
@@ -53,6 +53,7 @@ def similar_titles(embeddings: DataFrame, title: str, k: int = 10) -> DataFrame:
         embeddings.where(F.col("title") != title)
         .withColumn("wanted", wanted)
         .where("wanted IS NOT NULL")
-        .selectExpr("title", "aggregate(zip_with(vector, wanted, (a, b) -> a * b), 0D, (sum, x) -> sum + x) AS similarity")
+        .selectExpr("title", "zip_with(vector, wanted, (one, other) -> one * other) AS products")
+        .selectExpr("title", "aggregate(products, 0D, (total, product) -> total + product) AS similarity")
     )
     return top(scored, k, "similarity", ["title"])

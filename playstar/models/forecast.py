@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playstar.functions.epoch import HOUR_MS, period_number, within_calendar
-from playstar.operators.literals import literal_rows
+from playstar.operators.frames import literal_rows
 from playstar.star import plays
 from playstar.storage.scratch import materialize_measuring
 

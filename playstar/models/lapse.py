@@ -24,23 +24,27 @@ def _plays_between(events: DataFrame, start_ms: int, end_ms: int) -> DataFrame:
 
 
 def _snapshots(events: DataFrame, cutoff_ms: int, active_days: int, horizon_days: int) -> DataFrame:
-    """One row per snapshot, ``days_back`` from the cutoff, and user who was active before it."""
+    """One row per snapshot, ``days_back`` from the cutoff, and user who was active before it.
+
+    The features are the days since the last play, the recent plays, and the active days over several spans.
+    """
     days_back = [0, *[horizon_days + step * _DAYS_BETWEEN_SNAPSHOTS for step in range(_TRAINING_SNAPSHOTS)]]
+    longest_span = active_days + horizon_days
     features = [
         "min(IF(age > 0, age - 1, NULL))",
-        "sum(IF(age > 0, plays, 0))",
-        *[f"count_if(age BETWEEN 1 AND {active_days // part})" for part in (1, 2, 4)],
+        f"sum(IF(age BETWEEN 1 AND {active_days}, plays, 0))",
+        *[f"count_if(age BETWEEN 1 AND {span})" for span in (7, horizon_days, active_days, longest_span)],
     ]
     return (
-        _plays_between(events, cutoff_ms - (days_back[-1] + active_days) * DAY_MS, cutoff_ms)
+        _plays_between(events, cutoff_ms - (days_back[-1] + longest_span) * DAY_MS, cutoff_ms)
         .groupBy("user_id", period_number(F.col("ts") - cutoff_ms, DAY_MS).alias("day"))
         .agg(F.count("*").alias("plays"))
         .withColumn("days_back", F.explode(F.lit(days_back)))
         .withColumn("age", F.expr("-day - days_back"))
-        .where(f"age > {-horizon_days} AND age <= {active_days}")
+        .where(f"age > {-horizon_days} AND age <= {longest_span}")
         .groupBy("user_id", "days_back")
         .agg(
-            F.expr("max(age) > 0 AS was_active"),
+            F.expr(f"any(age BETWEEN 1 AND {active_days}) AS was_active"),
             F.expr("double(min(age) > 0) AS label"),
             F.expr(f"array({', '.join(f'log1p({feature})' for feature in features)}) AS features"),
         )

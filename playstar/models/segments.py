@@ -33,7 +33,8 @@ def segment_listeners(events: DataFrame, segments: int = 4, min_listens: int = 1
     if not measured["users"]:
         return profiles.withColumn("segment", F.lit(0))
     points = profiles.withColumn("features", array_to_vector("profile"))
-    model = KMeans(k=segments, seed=seed, maxIter=100, tol=1e-3, predictionCol="segment").fit(points)
+    # The block solver fails when there are fewer distinct profiles than segments.
+    model = KMeans(k=segments, seed=seed, maxIter=100, tol=1e-3, solver="row", predictionCol="segment").fit(points)
     return model.transform(points).drop("features")
 
 

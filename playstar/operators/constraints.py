@@ -50,7 +50,7 @@ def with_outcome(rows: DataFrame, faults: Sequence[Fault]) -> DataFrame:
 
 
 def check(rows: DataFrame, spec: TableSpec) -> DataFrame:
-    """Judge each candidate row by the table's constraints."""
+    """Test each candidate row against the table's constraints."""
     return with_outcome(rows, table_faults(spec))
 
 

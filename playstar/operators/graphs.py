@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from itertools import cycle
 
 from pyspark.sql import DataFrame
@@ -84,7 +85,9 @@ def pagerank(nodes: DataFrame, edges: DataFrame, iterations: int, damping: float
     return scores.select("node", "score")
 
 
-def bipartite_communities(edges: DataFrame, max_sweeps: int = 20, min_gain: float = 0.01) -> tuple[DataFrame, DataFrame]:
+def bipartite_communities(
+    edges: DataFrame, max_sweeps: int = 20, min_gain: float = 0.01
+) -> tuple[DataFrame, DataFrame]:
     """Split both sides of a two-column list of distinct edges into communities of high modularity.
 
     Every node of the first side starts alone. The sides then take turns, each node joining the neighboring
@@ -95,41 +98,45 @@ def bipartite_communities(edges: DataFrame, max_sweeps: int = 20, min_gain: floa
 
     ``edges`` is read several times. Each side is returned as ``node``, ``degree`` and ``community``.
     """
-    sides = edges.columns
-    degrees = [
-        materialize(edges.groupBy(F.col(side).alias("node")).agg(F.count("*").alias("degree"))) for side in sides
-    ]
-    edge_count = max(edges.count(), 1)
-
-    def relabel(join_edges, labeled: DataFrame, source: str, target: str, target_degrees: DataFrame):
-        voters = with_group_totals(labeled, ["community"], volume=F.sum("degree"))
-        votes = (
-            join_edges(voters.selectExpr(f"node AS {source}", "community", "volume"))
-            .groupBy(F.col(target).alias("node"), "community", "volume")
-            .agg(F.count("*").alias("votes"))
-        )
-        chosen = (
-            lookup_join(votes, target_degrees, ["node"], costly=True)
-            .withColumn("surplus", F.expr(f"votes - degree * (volume / {edge_count})"))
-            .groupBy("node", "degree")
-            .agg(F.expr("max(struct(surplus, community)) AS best"))
-            .select("node", "degree", "best.*")
-        )
-        stored, measured = materialize_measuring(chosen, surplus=F.expr("coalesce(sum(surplus), 0)"))
-        return stored.drop("surplus"), measured["surplus"] / edge_count
+    edges = edges.toDF("left", "right")
+    lefts, rights = (edges.groupBy(side).agg(F.count("*").alias(f"{side}_degree")) for side in edges.columns)
+    edges, measured = materialize_measuring(
+        lookup_join(lookup_join(edges, lefts, ["left"]), rights, ["right"], costly=True), edges=F.count("*")
+    )
+    edge_count = max(measured["edges"], 1)
+    left, right = (side.toDF("node", "degree").withColumn("community", F.xxhash64("node")) for side in (lefts, rights))
+    to_right = edges.selectExpr("left AS node", "right AS target", "right_degree AS target_degree")
+    to_left = edges.selectExpr("right AS node", "left AS target", "left_degree AS target_degree")
 
-    first, modularity = degrees[0].withColumn("community", F.xxhash64("node")), 0.0
+    modularity = 0.0
     with (
-        repeated_lookups(edges, sides[:1], degrees[0]) as from_first,
-        repeated_lookups(edges, sides[1:], degrees[1]) as from_second,
+        repeated_lookups(to_right, ["node"], left) as follow_to_right,
+        repeated_lookups(to_left, ["node"], right) as follow_to_left,
     ):
         for _ in range(max_sweeps):
-            second, _ = relabel(from_first, first, *sides, degrees[1])
-            first, improved = relabel(from_second, second, *reversed(sides), degrees[0])
+            right, _ = _join_best_communities(left, follow_to_right, edge_count)
+            left, improved = _join_best_communities(right, follow_to_left, edge_count)
             if improved <= modularity * (1 + min_gain):
                 break
             modularity = improved
-    return first, second
+    return left, right
+
+
+def _join_best_communities(
+    side: DataFrame, follow_edges: Callable[[DataFrame], DataFrame], edge_count: int
+) -> tuple[DataFrame, float]:
+    """The opposite side with each node in its best community, and the modularity that this reaches."""
+    voters = with_group_totals(side, ["community"], volume=F.sum("degree")).drop("degree")
+    chosen, measured = materialize_measuring(
+        follow_edges(voters)
+        .groupBy("target", "target_degree", "community", "volume")
+        .agg(F.expr(f"count(*) - target_degree * (volume / {edge_count}) AS surplus"))
+        .groupBy("target", "target_degree")
+        .agg(F.expr("max(struct(surplus, community)) AS best"))
+        .selectExpr("target AS node", "target_degree AS degree", "best.*"),
+        surplus=F.expr("coalesce(sum(surplus), 0)"),
+    )
+    return chosen.drop("surplus"), measured["surplus"] / edge_count
 
 
 def propagate_vectors(edges: DataFrame, dimensions: int, iterations: int) -> DataFrame:

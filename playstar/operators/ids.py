@@ -7,7 +7,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playstar.operators.literals import literal_rows
+from playstar.operators.frames import literal_rows
 from playstar.storage.scratch import materialize
 
 # monotonically_increasing_id() holds the row's position in its low 33 bits and the task's number above them.

@@ -2,7 +2,8 @@
 
 A plain window sorts each group in a single task. Here a group is cut into slices along its order, such as
 the hours of a session. Rows are only ever sorted within a slice, and what crosses a boundary is worked
-out from one summary row per slice.
+out from one summary row per slice. A task's load is thus bounded by the distinct positions in a slice and
+by the number of slices, not by the size of the group.
 
 ``slice_of`` must never decrease along the order, and neither it nor the keys may be null.
 """
@@ -11,9 +12,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from playstar.storage.scratch import materialize
+
 _SLICE = "_slice"
 
 
@@ -31,14 +34,14 @@ def with_neighbors(
 
     ``following`` and ``preceding`` name the new columns.
     """
-    directions = {following: (F.min_by, F.lead)} | ({preceding: (F.max_by, F.lag)} if preceding else {})
+    directions = {following: (F.min_by, "lead")} | ({preceding: (F.max_by, "lag")} if preceding else {})
     sliced = rows.withColumns({_SLICE: slice_of, "_value": value})
     position = F.when(F.col("_value").isNotNull(), F.struct(*order))
     across = Window.partitionBy(*keys).orderBy(_SLICE)
     within = Window.partitionBy(*keys, _SLICE).orderBy(*order)
 
-    def nearest(step, column: str, window) -> Column:
-        return F.expr(f"{step.__name__}({column}) IGNORE NULLS").over(window)
+    def nearest(step: str, column: str, window: WindowSpec) -> Column:
+        return F.expr(f"{step}({column}) IGNORE NULLS").over(window)
 
     outside = (
         sliced.groupBy(*keys, _SLICE)
@@ -63,7 +66,7 @@ def runs(rows: DataFrame, keys: Sequence[str], order: str, slice_of: Column, val
     """
     within = Window.partitionBy(*keys, _SLICE).orderBy(order)
     changes = (~F.col(value).eqNullSafe(F.lag(value).over(within))).cast("int")
-    pieces = (
+    pieces = materialize(
         rows.withColumn(_SLICE, slice_of)
         .withColumns({"_changes": changes, "_next": F.lead(order).over(within)})
         .withColumn("_piece", F.sum("_changes").over(within))
@@ -103,12 +106,14 @@ def runs(rows: DataFrame, keys: Sequence[str], order: str, slice_of: Column, val
     )
 
 
-def peak_running_total(changes: DataFrame, keys: Sequence[str], order: str, slice_of: Column, change: str) -> DataFrame:
+def peak_running_total(
+    changes: DataFrame, keys: Sequence[str], order: str, slice_of: Column, change: str
+) -> DataFrame:
     """The highest running sum of ``change`` in each group as ``peak``, and where it is first reached as ``peak_at``.
 
     Changes with the same ``order`` take effect together.
     """
-    within = Window.partitionBy(*keys, _SLICE).orderBy(order)
+    within = Window.partitionBy(*keys, _SLICE).orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
     across = Window.partitionBy(*keys).orderBy(_SLICE)
     highest_first = F.struct((-F.col("peak")).alias("negated"), "peak_at")
     peak = [F.max("peak").alias("peak"), F.min_by("peak_at", highest_first).alias("peak_at")]

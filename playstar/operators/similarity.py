@@ -135,7 +135,9 @@ def similar_sets(members: DataFrame, threshold: float, min_size: int, miss_rate:
         .selectExpr("owner AS leader", "other", "shared", "shared / (both_sizes - shared) AS similarity")
         .where(F.col("similarity") >= threshold)
     )
-    identical = leaders.where("copies > 1").selectExpr("leader", "leader AS other", "size AS shared", "1D AS similarity")
+    identical = leaders.where("copies > 1").selectExpr(
+        "leader", "leader AS other", "size AS shared", "1D AS similarity"
+    )
     return _for_all_owners(materialize(confirmed.unionByName(identical)), owners)
 
 

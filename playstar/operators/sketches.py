@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playstar.functions.json_values import NUMBER_TYPES
-from playstar.operators.literals import literal_rows
+from playstar.operators.frames import literal_rows
 
 _MERGE_GROUPS = 512
 _PROFILE_PRECISION = 12
@@ -42,7 +42,9 @@ def heavy_hitters(rows: DataFrame, value: Column, share: float, tolerance: float
         .where("value IS NOT NULL")
         .groupBy(merge_group())
         .agg(F.expr(f"approx_top_k_accumulate(value, {counters}) AS sketch"), F.expr("count(*) AS total"))
-        .selectExpr(f"approx_top_k_combine(sketch, {counters}) AS sketch", "sum(total) AS total")
+        # Without a grouping key an empty partition would emit an empty sketch, which Spark cannot serialize.
+        .groupBy(F.lit("all"))
+        .agg(F.expr(f"approx_top_k_combine(sketch, {counters}) AS sketch"), F.expr("sum(total) AS total"))
         .selectExpr(f"inline(approx_top_k_estimate(sketch, {math.ceil(1 / (share - tolerance))}))", "total")
         .where(F.col("count") >= F.col("total") * floor)
         .selectExpr("item AS value", "count AS estimate", "total")

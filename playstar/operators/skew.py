@@ -1,4 +1,4 @@
-"""Joins that stay balanced when one key holds a large share of the rows."""
+"""Joins and shuffles that stay balanced when one key holds a large share of the rows."""
 
 from __future__ import annotations
 
@@ -10,7 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playstar.operators.literals import literal_rows
+from playstar.operators.frames import literal_rows
 from playstar.operators.sketches import heavy_hitters
 from playstar.session import broadcast_limit, shuffle_partitions
 from playstar.storage.scratch import materialize
@@ -78,20 +78,32 @@ def lookup_join(
 ) -> DataFrame:
     """Join ``rows``, whose keys may be skewed, to ``lookup``.
 
-    A lookup within the broadcast limit is broadcast. A larger one is joined by shuffle, with the hot keys
-    of ``rows`` salted. Finding those takes a pass of its own, so ``rows`` that are ``costly`` to compute
-    are materialized first.
+    If either side is within the broadcast limit, skew does no harm. Otherwise the join is a shuffle with the
+    hot keys of ``rows`` salted. Finding those takes a pass of its own, so ``rows`` that are ``costly`` to
+    compute are materialized first.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a {how} join cannot replicate its lookup side")
     if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), list(keys), how)
+    if fits_broadcast(rows):
+        return rows.join(lookup, list(keys), how)
     if costly:
         rows = materialize(rows)
     hot = HotKeys.of(rows, keys)
     return hot.scatter(rows).join(hot.replicate(lookup), hot.join_keys, how).drop(SALT)
 
 
+def narrow_to(rows: DataFrame, wanted_keys: DataFrame) -> DataFrame:
+    """At least the rows with one of the wanted keys: only those if the keys can be broadcast, else all.
+
+    Ahead of an exact join with a small batch, this keeps most of a large table out of the shuffle.
+    """
+    if not fits_broadcast(wanted_keys) or fits_broadcast(rows):
+        return rows
+    return rows.join(F.broadcast(wanted_keys), wanted_keys.columns, "left_semi")
+
+
 @contextmanager
 def repeated_lookups(
     rows: DataFrame, keys: Sequence[str], typical_lookup: DataFrame
@@ -136,3 +148,9 @@ def tiled_join(probes: DataFrame, members: DataFrame, group: str, size: str, mem
         .join(dealt.repartition(partitions, group, "_tile").hint("merge"), [group, "_tile"])
         .drop("_tile")
     )
+
+
+def even_ranges(rows: DataFrame, *keys: Column | str, partitions: int | None = None) -> DataFrame:
+    """Partition by ranges of the keys, splitting a run of equal keys that would otherwise go to one task."""
+    count = [partitions] if partitions else []
+    return rows.repartitionByRange(*count, *keys, F.hash(*rows.columns))

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from playstar.functions.epoch import utc_date
 from playstar.operators.changes import not_stored
+from playstar.operators.skew import even_ranges
 from playstar.plans.staging import load_log
 from playstar.session import shuffle_partitions
 from playstar.star import listens
@@ -43,7 +44,7 @@ def add_listens(warehouse: Warehouse, events: DataFrame) -> set[str]:
 
         tasks, day = shuffle_partitions(warehouse.spark), F.col("play_date")
         # Ranges of time give a busy day many files and a quiet day one.
-        whole_days = stored.read(days).unionByName(new).repartitionByRange(tasks, "ts", "user_id")
+        whole_days = even_ranges(stored.read(days).unionByName(new), "ts", partitions=tasks)
         drafts = stored.write_parts(whole_days, day)
         totals = (
             stored.read_drafts(drafts)

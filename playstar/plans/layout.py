@@ -5,24 +5,13 @@ Either job also compacts a table that many small inserts have fragmented.
 
 from __future__ import annotations
 
-import posixpath
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playstar.functions.epoch import utc_date
-from playstar.schemas import to_ddl
+from playstar.operators.skew import even_ranges
 from playstar.session import shuffle_partitions
-from playstar.storage.table import Draft, Table
-
-
-def _catalog_name(location: str) -> str:
-    return "playstar_" + posixpath.basename(location).replace("-", "_")
-
-
-def _spread_ties(rows: DataFrame) -> Column:
-    """A last range key that splits a run of equal sort values, which would otherwise go to one task."""
-    return F.hash(*rows.columns)
+from playstar.storage.table import Table
 
 
 def place_by_key(table: Table, key: str, order: str, buckets: int) -> None:
@@ -31,40 +20,14 @@ def place_by_key(table: Table, key: str, order: str, buckets: int) -> None:
     Tasks take equal ranges of bucket and order, so the bucket of a hot key is written by many tasks as many
     files. The placement is recorded with the table and lasts until the next insert.
     """
-    rows, location = table.read(), table.new_location()
     bucket = F.pmod(F.hash(key), F.lit(buckets))
-    spread = rows.repartitionByRange(shuffle_partitions(table.spark), bucket, F.col(order), _spread_ties(rows))
-    # Spark writes buckets only through its catalog; the entry is external and the version file is the record.
-    spread.write.bucketBy(buckets, key).sortBy(order).saveAsTable(_catalog_name(location), "parquet", path=location)
-    placement = {"key": key, "order": order, "buckets": buckets, "folder": posixpath.basename(location)}
-    table.commit(
-        [Draft(location, dict(rows.dtypes))],
-        replacing=lambda part: True,
-        properties=table.version().properties | {"placement": placement},
-    )
-
-
-def read_placed(table: Table) -> DataFrame:
-    """The table with its recorded placement, if any, so that a join or grouping on the key needs no shuffle."""
-    version = table.version()
-    placement = version.properties.get("placement")
-    if not placement or list(version.folders) != [placement["folder"]]:
-        return table.read()
-    location = f"{table.location}/{placement['folder']}"
-    name = _catalog_name(location)
-    if not table.spark.catalog.tableExists(name):
-        quoted = location.replace("\\", "\\\\").replace("'", "\\'")
-        table.spark.sql(
-            f"""CREATE TABLE {name} ({to_ddl(version.types)}) USING parquet
-                CLUSTERED BY (`{placement["key"]}`) SORTED BY (`{placement["order"]}`)
-                INTO {placement["buckets"]} BUCKETS LOCATION '{quoted}'"""
-        )
-    return table.spark.table(name)
+    spread = even_ranges(table.read(), bucket, order, partitions=shuffle_partitions(table.spark))
+    table.replace_bucketed(spread, key, order, buckets)
 
 
 def bucket_contents(table: Table) -> DataFrame:
     """How many rows of each key lie in each bucket of a placed table, going by the names of its files."""
-    key = table.version().properties["placement"]["key"]
+    key = table.version().buckets["key"]
     return (
         table.read()
         .groupBy(F.col(key).cast("string").alias("key_value"), F.col("_metadata.file_name").alias("file_name"))
@@ -74,10 +37,9 @@ def bucket_contents(table: Table) -> DataFrame:
     )
 
 
-def order_by_time(table: Table, column: str) -> None:
+def sort_across_files(table: Table, column: str) -> None:
     """Rewrite the table as sorted files whose ranges of ``column`` overlap only at their ends."""
-    rows = table.read()
-    ordered = rows.repartitionByRange(F.col(column), _spread_ties(rows)).sortWithinPartitions(column)
+    ordered = even_ranges(table.read(), column).sortWithinPartitions(column)
     table.replace(ordered, properties=table.version().properties)
 
 

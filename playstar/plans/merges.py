@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from playstar.operators.changes import latest, not_stored, upsert
 from playstar.operators.constraints import check, valid_rows
 from playstar.operators.periods import days_of, on_days
-from playstar.operators.skew import lookup_join
+from playstar.operators.skew import lookup_join, narrow_to
 from playstar.plans.staging import load_catalog, load_log
 from playstar.schemas import IDENTITY, SONGPLAYS, SONGS, STAGING_EVENTS, STAGING_SONGS, USERS
 from playstar.sources.deliveries import Delivery
@@ -24,16 +24,20 @@ def add_new_plays(warehouse: Warehouse, events: DataFrame, catalog: DataFrame, b
     """Insert the fact rows of ``events`` that the fact lacks, reading only the days on which they fall."""
     fact = warehouse.table(SONGPLAYS.name)
     fact.create(SONGPLAYS.types)
-    stored = on_days(fact.read(), "start_time", days_of(plays(events), "ts"))
+    instants = plays(events).selectExpr("ts AS start_time")
+    stored = narrow_to(on_days(fact.read(), "start_time", days_of(instants, "start_time")), instants)
     candidates = not_stored(songplay_candidates(events, catalog), stored)
     return warehouse.insert(SONGPLAYS, check(candidates, SONGPLAYS), batch=batch)
 
 
-def merge_delivery(warehouse: Warehouse, delivery: Delivery) -> Insert:
-    """Stage a delivery and insert its new plays, however late, matched against the whole catalog."""
-    delivered = load_log(warehouse, delivery.log_lines, delivery.log_paths).accepted
-    load_catalog(warehouse, delivery.catalog_files)
-    return add_new_plays(warehouse, delivered, warehouse.read(STAGING_SONGS.name))
+def merge_delivery(warehouse: Warehouse, delivery: Delivery) -> list[Insert]:
+    """Stage a delivery and insert its new plays, however late, matched against the whole catalog.
+
+    Returns the inserts into the staged log, the staged catalog and the fact.
+    """
+    log = load_log(warehouse, delivery.log_lines, delivery.log_format)
+    catalog = load_catalog(warehouse, delivery.catalog_files)
+    return [log, catalog, add_new_plays(warehouse, log.accepted, warehouse.read(STAGING_SONGS.name))]
 
 
 def backfill_songs(warehouse: Warehouse, catalog_files: DataFrame) -> Insert:

@@ -8,14 +8,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playstar.analytics.reports import row_counts, standard_reports
 from playstar.operators.constraints import REJECTED, check
-from playstar.operators.literals import literal_rows
+from playstar.operators.frames import literal_rows, union_all
 from playstar.plans.staging import load_staging
 from playstar.schemas import ALL_TABLES, STAGING_EVENTS, STAGING_SONGS, STAR_TABLES, TableSpec
 from playstar.sources.deliveries import Delivery
@@ -101,7 +100,7 @@ def append_delivery(warehouse: Warehouse, delivery: Delivery) -> list[Insert]:
 
 
 def resume(warehouse: Warehouse, delivery: Delivery) -> list[Insert]:
-    """Run the steps that the latest run has not committed, or rebuild if no run was ever begun."""
+    """Run the steps that the latest run has not committed, given its delivery. With no run begun, rebuild."""
     return _finish(warehouse, delivery, _Run.latest(warehouse) or _Run.begin(warehouse, _REBUILD))
 
 
@@ -120,7 +119,7 @@ def load_summary(warehouse: Warehouse, specs: Sequence[TableSpec] = ALL_TABLES)
         if rejects.exists():
             entries.append(rejects.read().selectExpr(name, "false AS kept"))
     return (
-        reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), entries)
+        union_all(entries)
         .groupBy("table_name")
         .agg(
             F.expr("count_if(kept) AS row_count"),

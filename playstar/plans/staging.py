@@ -2,15 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
-from dataclasses import replace
-from functools import reduce
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from playstar.functions.epoch import utc_date
 from playstar.operators.changes import collapse_copies
 from playstar.operators.constraints import ACCEPTED, BLANK, REJECTED
+from playstar.operators.frames import union_all, union_labeled
 from playstar.schemas import IDENTITY, STAGING_EVENTS, STAGING_SONGS, TableSpec
 from playstar.sources.deliveries import Delivery
 from playstar.sources.records import EVENT_FORMAT, SONG_FORMAT, RecordFormat, observed_keys, parse_records
@@ -22,24 +22,19 @@ LOG_SOURCE = "log_lines"
 CATALOG_SOURCE = "catalog_files"
 
 
-def _log_format(paths: Sequence[str] | None) -> RecordFormat:
-    return EVENT_FORMAT if paths is None else replace(EVENT_FORMAT, paths=paths)
-
-
 def load_log(
     warehouse: Warehouse,
     log_lines: DataFrame,
-    paths: Sequence[str] | None = None,
+    log_format: RecordFormat = EVENT_FORMAT,
     *,
     batch: Batch | None = None,
     dense_ids: bool = False,
 ) -> Insert:
     """Append log lines to ``staging_events``, repeats included.
 
-    ``paths`` say where each column's value lies, in column order; by default it is the key that spells the
-    column's name in camel case.
+    By default each column takes the key that spells its name in camel case.
     """
-    parsed = parse_records(log_lines, _log_format(paths))
+    parsed = parse_records(log_lines, log_format)
     return warehouse.insert(STAGING_EVENTS, parsed, batch=batch, dense_ids=dense_ids)
 
 
@@ -59,7 +54,7 @@ def load_staging(warehouse: Warehouse, delivery: Delivery, batch: Batch | None =
     A table that has already committed ``batch`` is not loaded again.
     """
     loads = {
-        STAGING_EVENTS.name: lambda: load_log(warehouse, delivery.log_lines, delivery.log_paths, batch=batch),
+        STAGING_EVENTS.name: lambda: load_log(warehouse, delivery.log_lines, delivery.log_format, batch=batch),
         STAGING_SONGS.name: lambda: load_catalog(warehouse, delivery.catalog_files, batch=batch),
     }
     inserts = []
@@ -78,7 +73,7 @@ def file_accounts(loads: Iterable[Insert]) -> DataFrame:
         for outcome in (ACCEPTED, REJECTED, BLANK)
     ]
     return (
-        reduce(DataFrame.unionByName, records)
+        union_all(records)
         .groupBy("table_name", "file_path")
         .agg(
             F.expr(f"count_if(outcome = '{ACCEPTED}') AS loaded_count"),
@@ -92,32 +87,42 @@ def file_accounts(loads: Iterable[Insert]) -> DataFrame:
 def quarantine(warehouse: Warehouse, delivery: Delivery) -> DataFrame:
     """Vet a delivery without loading it: append the records that would be rejected to the quarantine table."""
 
-    def rejected(source: str, raw: DataFrame, record_format: RecordFormat, record_id: str) -> DataFrame:
-        return (
-            parse_records(raw, record_format)
-            .where(F.col("outcome") == REJECTED)
-            .selectExpr(
-                f"'{source}' AS source",
-                f"string({record_id}) AS record_id",
-                "reason",
-                "column_name",
-                "byte_count",
-                "file_path",
-                "content",
-            )
-        )
+    def rejected(raw: DataFrame, record_format: RecordFormat, record_id: str) -> DataFrame:
+        kept = ("reason", "column_name", "byte_count", "file_path", "content")
+        rejects = parse_records(raw, record_format).where(F.col("outcome") == REJECTED)
+        return rejects.selectExpr(f"string({record_id}) AS record_id", *kept)
 
-    log = rejected(LOG_SOURCE, delivery.log_lines, _log_format(delivery.log_paths), "line_id")
-    catalog = rejected(CATALOG_SOURCE, delivery.catalog_files, SONG_FORMAT, "file_path")
-    return warehouse.table(QUARANTINE).append(log.unionByName(catalog))
+    log = rejected(delivery.log_lines, delivery.log_format, "line_id")
+    catalog = rejected(delivery.catalog_files, SONG_FORMAT, "file_path")
+    return warehouse.table(QUARANTINE).append(union_labeled("source", {LOG_SOURCE: log, CATALOG_SOURCE: catalog}))
 
 
 def schema_drift(delivery: Delivery) -> DataFrame:
     """The keys and JSON types that each source really carries, and whether the loads use them."""
-    log = observed_keys(delivery.log_lines, _log_format(delivery.log_paths))
+    log = observed_keys(delivery.log_lines, delivery.log_format)
     catalog = observed_keys(delivery.catalog_files, SONG_FORMAT)
-    return log.selectExpr(f"'{LOG_SOURCE}' AS source", "*").unionByName(
-        catalog.selectExpr(f"'{CATALOG_SOURCE}' AS source", "*")
+    return union_labeled("source", {LOG_SOURCE: log, CATALOG_SOURCE: catalog})
+
+
+def lateness(delivery: Delivery) -> DataFrame:
+    """For each day of delivery, how old its log records are: how far back the incremental jobs must reach.
+
+    The day is the ``YYYY/MM/DD`` in a file's path, or null without one. Only records that load are counted.
+    """
+    day_in_path = F.regexp_extract("file_path", r"(?:^|/)([0-9]{4}/[0-9]{2}/[0-9]{2})/", 1)
+    return (
+        parse_records(delivery.log_lines, delivery.log_format)
+        .where(F.col("outcome") == ACCEPTED)
+        .withColumn("delivery_date", F.translate(day_in_path, "/", "-").try_cast("date"))
+        .groupBy("delivery_date", utc_date("ts").alias("event_date"))
+        .agg(F.count("*").alias("records"))
+        .groupBy("delivery_date")
+        .agg(
+            F.expr("sum(records) AS record_count"),
+            F.expr("sum(IF(event_date < delivery_date, records, 0)) AS late_count"),
+            F.expr("count(event_date) AS days_touched"),
+            F.expr("max(datediff(delivery_date, event_date)) AS most_days_late"),
+        )
     )
 
 

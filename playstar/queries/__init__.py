@@ -7,3 +7,26 @@ anything gets a new warehouse in the session's checkpoint folder.
 Where SQL can state a result, a ``*_SQL`` constant beside the function does so in DuckDB's dialect. The
 library never runs it: it is an independent definition that the tests hold the Spark job to.
 """
+
+from __future__ import annotations
+
+import importlib
+import inspect
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+_AREAS = ("runs", "loading", "star_tables", "reporting", "quality", "upkeep", "listening", "streams", "learning")
+
+
+def all_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """Every query by name."""
+    modules = [importlib.import_module(f"{__name__}.{area}") for area in _AREAS]
+    return {
+        name: member
+        for module in modules
+        for name, member in vars(module).items()
+        if inspect.isfunction(member)
+        and not name.startswith("_")
+        and list(inspect.signature(member).parameters)[:2] == ["spark", "data_dir"]
+    }

@@ -27,6 +27,19 @@ def user_level_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return inputs.stored(listeners.level_history(inputs.events(spark, data_dir)), "user_level_history")
 
 
+WEEKLY_LEVEL_CHANGES_SQL = f"""
+SELECT date_trunc('week', epoch_ms(valid_from))::DATE AS week_start, from_level, level AS to_level,
+       count(*) AS change_count, count(DISTINCT user_id) AS user_count
+FROM (SELECT *, lag(level) OVER (PARTITION BY user_id ORDER BY version) AS from_level FROM ({USER_LEVEL_HISTORY_SQL}))
+WHERE user_id != 0 AND version > 1 GROUP BY ALL
+"""
+
+
+def weekly_level_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count each week's upgrades and downgrades between subscription levels."""
+    return listeners.weekly_level_changes(user_level_history(spark, data_dir))
+
+
 USER_LISTENING_PROFILE_SQL = f"""
 WITH {LISTENS}
 SELECT user_id, count(*) AS listen_count, count(DISTINCT song) AS title_count,
@@ -136,7 +149,8 @@ passed_{step} AS MATERIALIZED (
     SELECT next_song AS title, sum(score * share) AS received
     FROM scores_{step} JOIN links ON song = title GROUP BY next_song),
 scores_{step + 1} AS MATERIALIZED (
-    SELECT title, 0.15 * even + 0.85 * (coalesce(received, 0) + (1 - coalesce(sum(received) OVER (), 0)) * even) AS score
+    SELECT title,
+           0.15 * even + 0.85 * (coalesce(received, 0) + (1 - coalesce(sum(received) OVER (), 0)) * even) AS score
     FROM titles LEFT JOIN passed_{step} USING (title))"""
     for step in range(10)
 )

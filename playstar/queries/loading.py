@@ -158,6 +158,23 @@ def source_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return staging.schema_drift(inputs.delivery(spark, data_dir))
 
 
+DELIVERY_LATENESS_SQL = f"""
+WITH {DELIVERY},
+dated AS (
+    SELECT try_strptime(regexp_extract(file_path, '[0-9]+/[0-9]+/[0-9]+'), '%Y/%m/%d')::DATE AS delivery_date,
+           epoch_ms(ts)::DATE AS event_date
+    FROM new_events)
+SELECT delivery_date, count(*) AS record_count, count(*) FILTER (event_date < delivery_date) AS late_count,
+       count(DISTINCT event_date) AS days_touched, max(delivery_date - event_date)::INT AS most_days_late
+FROM dated GROUP BY delivery_date
+"""
+
+
+def delivery_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show for each day of delivery how many log records are late, and by how much at most."""
+    return staging.lateness(inputs.delivery(spark, data_dir))
+
+
 def staging_column_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refresh and report the column statistics of both staging tables."""
     warehouse = inputs.staged_warehouse(spark, data_dir)

@@ -7,7 +7,7 @@ from contextlib import suppress
 from pyspark.sql import DataFrame, SparkSession
 
 from playstar.analytics.reports import row_counts
-from playstar.operators.literals import literal_rows
+from playstar.operators.frames import literal_rows
 from playstar.plans import refresh
 from playstar.queries import inputs
 from playstar.queries.shared_sql import DELIVERY, STAR, star_ctes

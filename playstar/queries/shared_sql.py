@@ -86,7 +86,9 @@ def is_bad_number(path: str, kind: str) -> str:
 
 def _records(texts: str, fields: tuple[tuple[str, str, str], ...], too_wide: str) -> str:
     values = ", ".join(f'{json_value(key, kind)} AS "{name}"' for name, key, kind in fields)
-    numbers = " ".join(f"WHEN {is_bad_number(key, kind)} THEN '{name}'" for name, key, kind in fields if kind != "VARCHAR")
+    numbers = " ".join(
+        f"WHEN {is_bad_number(key, kind)} THEN '{name}'" for name, key, kind in fields if kind != "VARCHAR"
+    )
     return rf"""
     SELECT *, {values}, CASE {numbers} END AS bad_number, coalesce(bad_number, {too_wide}) AS column_name,
            CASE WHEN text IS NULL THEN 'encoding'

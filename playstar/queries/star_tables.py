@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
 from playstar.analytics import reports
+from playstar.operators.frames import union_labeled
 from playstar.plans import layout
 from playstar.plans.refresh import populate_table
 from playstar.queries import inputs
@@ -21,10 +24,6 @@ def _built(spark: SparkSession, data_dir: str, *specs: TableSpec) -> Warehouse:
     return warehouse
 
 
-def _labeled(name: str, rows: DataFrame) -> DataFrame:
-    return rows.selectExpr(f"'{name}' AS table_name", "*")
-
-
 DIM_USERS_SQL = f"WITH {STAR} FROM users"
 
 
@@ -75,12 +74,12 @@ UNION ALL SELECT 'songs', artist_id, count(*) FROM songs GROUP BY ALL
 def layout_by_key(spark: SparkSession, data_dir: str, buckets: int | None = None) -> DataFrame:
     """Bucket the fact by song and the songs by artist, and read back where each key lies."""
     warehouse = _built(spark, data_dir, SONGS, SONGPLAYS)
-    contents = []
+    contents = {}
     for spec, key in ((SONGPLAYS, "song_id"), (SONGS, "artist_id")):
         table = warehouse.table(spec.name)
         layout.place_by_key(table, key, spec.sort_key, buckets or shuffle_partitions(spark))
-        contents.append(_labeled(spec.name, layout.bucket_contents(table)))
-    return DataFrame.union(*contents)
+        contents[spec.name] = layout.bucket_contents(table)
+    return union_labeled("table_name", contents)
 
 
 LAYOUT_BY_TIME_SQL = f"""
@@ -94,11 +93,9 @@ GROUP BY ALL
 
 def layout_by_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the fact in time order, as the time dimension always is, and read both back by day."""
-    warehouse = _built(spark, data_dir, TIME, SONGPLAYS)
-    layout.order_by_time(warehouse.table(SONGPLAYS.name), "start_time")
-    return DataFrame.union(
-        *[_labeled(name, layout.day_contents(warehouse.table(name), "start_time")) for name in (SONGPLAYS.name, TIME.name)]
-    )
+    warehouse = _built(spark, data_dir, TIME, replace(SONGPLAYS, sorted_across_files=True))
+    tables = {name: warehouse.table(name) for name in (SONGPLAYS.name, TIME.name)}
+    return union_labeled("table_name", {name: layout.day_contents(rows, "start_time") for name, rows in tables.items()})
 
 
 SONGPLAYS_WIDE_SQL = f"""

@@ -26,7 +26,7 @@ WITH {DELIVERY}, all_songs AS (FROM staging_songs UNION ALL BY NAME FROM new_son
 
 def merge_songplays(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the delivery into the stored fact and return the rows that were new."""
-    inserted = merges.merge_delivery(_warehouse_with_fact(spark, data_dir), inputs.delivery(spark, data_dir))
+    *_, inserted = merges.merge_delivery(_warehouse_with_fact(spark, data_dir), inputs.delivery(spark, data_dir))
     return inserted.accepted.select(*SONGPLAYS.value_types)
 
 

@@ -6,11 +6,14 @@ content stays binary, because deciding what is valid text is part of the load.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Sequence
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from playstar.sources.records import EVENT_FORMAT, RecordFormat
+
 LOG_LINES_DDL = "line_id bigint, file_path string, content binary"
 CATALOG_FILES_DDL = "file_path string, modified_at timestamp_ntz, content binary"
 
@@ -52,11 +55,11 @@ def read_catalog_table(spark: SparkSession, location: str) -> DataFrame:
 
 @dataclass(frozen=True)
 class Delivery:
-    """The raw records of one load. ``log_paths`` overrides where a log record keeps each column's value."""
+    """The raw records of one load, and where a log record keeps each column's value."""
 
     log_lines: DataFrame
     catalog_files: DataFrame
-    log_paths: tuple[str, ...] | None = None
+    log_format: RecordFormat = EVENT_FORMAT
 
     @classmethod
     def from_folders(cls, spark: SparkSession, log: str, catalog: str) -> Delivery:
@@ -65,3 +68,7 @@ class Delivery:
     @classmethod
     def from_tables(cls, spark: SparkSession, log: str, catalog: str) -> Delivery:
         return cls(read_log_table(spark, log), read_catalog_table(spark, catalog))
+
+    def with_log_paths(self, paths: Sequence[str]) -> Delivery:
+        """Feed the log's columns, in order, from other paths. A wrong list is refused here, before any load."""
+        return replace(self, log_format=replace(self.log_format, paths=paths))

@@ -20,6 +20,7 @@ from playstar.storage.files import Folder
 _KEY_STEP = r"\.(\w+)|\['([^']+)'\]"
 _PATH = re.compile(rf"\$(?:{_KEY_STEP}|\[[0-9]+\])+")
 _TOP_LEVEL_PATH = re.compile(rf"\$(?:{_KEY_STEP})")
+_RESERVED_NAMES = ("line_id", "file_path", "modified_at", "content", "byte_count", "outcome", "reason", "column_name")
 
 
 @dataclass(frozen=True)
@@ -44,6 +45,8 @@ class RecordFormat:
         for name, kind in self.types.items():
             if kind != "string" and kind not in json_values.NUMBER_TYPES:
                 raise ValueError(f"column {name} has type {kind}, but only text and numbers can be loaded")
+            if name.lower() in _RESERVED_NAMES or name.startswith("_"):
+                raise ValueError(f"the column name {name} is taken by the load itself")
 
     @property
     def top_level_keys(self) -> dict[str, str]:

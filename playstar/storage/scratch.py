@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 import tempfile
-import uuid
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+from playstar.storage.files import Folder
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_in_use: dict[str, Folder] = {}
+
 
 def _scratch_root(spark: SparkSession) -> str:
     context = spark.sparkContext
@@ -23,8 +26,16 @@ def _scratch_root(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """An unused location in the session's shared checkpoint folder, grouped by Spark application."""
-    application = spark.sparkContext.applicationId
-    return f"{_scratch_root(spark)}/playstar-{application}/{purpose}-{uuid.uuid4().hex}"
+    location = f"{_scratch_root(spark)}/playstar-{spark.sparkContext.applicationId}"
+    if location not in _in_use:
+        _in_use[location] = Folder(spark, location)
+    return f"{_in_use[location].uri}/{_in_use[location].new_name(purpose)}"
+
+
+def release_scratch() -> None:
+    """Delete the scratch folders that this process made. Call it once their results are stored or shown."""
+    for folder in _in_use.values():
+        folder.remove_own()
 
 
 def materialize(rows: DataFrame) -> DataFrame:

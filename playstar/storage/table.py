@@ -49,6 +49,12 @@ class Version:
     folders: dict[str, str | None] = field(default_factory=dict)
     batches: dict[str, int] = field(default_factory=dict)
     properties: dict = field(default_factory=dict)
+    buckets: dict | None = None
+
+
+def _catalog_name(folder: str) -> str:
+    """Spark knows of buckets only through its catalog, where a bucketed folder is an external table."""
+    return "playstar_" + folder.replace("-", "_")
 
 
 class Table:
@@ -77,11 +83,26 @@ class Table:
         self._folder.publish_text(self._version_file(version.number), json.dumps(asdict(version)))
         self._latest = version
 
+    def _types(self, version: Version) -> dict[str, str]:
+        if version.types is None:
+            raise FileNotFoundError(f"there is no table at {self.location}")
+        return version.types
+
     def _scan(self, folders: Iterable[str], types: Mapping[str, str]) -> DataFrame:
         locations = [folder if ":" in folder else f"{self.location}/{folder}" for folder in folders]
         rows = self.spark.read.schema(to_ddl(types)).parquet(*locations)
         return rows if locations else rows.limit(0)
 
+    def _scan_buckets(self, version: Version) -> DataFrame:
+        (folder,) = version.folders
+        name, location = _catalog_name(folder), f"{self.location}/{folder}".replace("'", "\\'")
+        self.spark.sql(
+            f"""CREATE TABLE IF NOT EXISTS {name} ({to_ddl(version.types)}) USING parquet
+                CLUSTERED BY (`{version.buckets["key"]}`) SORTED BY (`{version.buckets["order"]}`)
+                INTO {version.buckets["count"]} BUCKETS LOCATION '{location}'"""
+        )
+        return self.spark.table(name)
+
     def version(self) -> Version:
         """The newest version, whoever committed it."""
         while self._folder.has(self._version_file(self._latest.number + 1)):
@@ -101,17 +122,17 @@ class Table:
     def read(self, parts: Collection[str] | None = None, extra: Mapping[str, str] | None = None) -> DataFrame:
         """The rows as of now, optionally only those of some ``parts`` or with ``extra`` typed columns."""
         version = self.version()
-        if version.types is None:
-            raise FileNotFoundError(f"there is no table at {self.location}")
+        if version.buckets and parts is None and extra is None:
+            return self._scan_buckets(version)
         folders = [folder for folder, part in version.folders.items() if parts is None or part in parts]
-        return self._scan(folders, {**version.types, **(extra or {})})
+        return self._scan(folders, {**self._types(version), **(extra or {})})
 
-    def appended_since(self, number: int) -> DataFrame | None:
-        """The rows added after version ``number``, or ``None`` if rows were also removed."""
-        old, new = self._load(number), self.version()
+    def appended_between(self, earlier: int, later: int) -> DataFrame | None:
+        """The rows added from one version number to another, or ``None`` if rows were also removed."""
+        old, new = self._load(earlier), self._load(later)
         if not old.folders.keys() <= new.folders.keys():
             return None
-        return self._scan([folder for folder in new.folders if folder not in old.folders], new.types)
+        return self._scan([folder for folder in new.folders if folder not in old.folders], self._types(new))
 
     def create(self, types: Mapping[str, str]) -> None:
         """Create the table, empty, unless it exists."""
@@ -138,19 +159,18 @@ class Table:
                 found.append(name)
         return [f"{self.location}/{folder}" for folder in found if folder not in used]
 
-    def new_location(self) -> str:
-        """Where to write a draft."""
+    def _new_location(self) -> str:
         return f"{self.location}/{self._folder.new_name('data')}"
 
     def write(self, rows: DataFrame) -> Draft:
         """Write rows without showing them to readers."""
-        draft = Draft(self.new_location(), dict(rows.dtypes))
+        draft = Draft(self._new_location(), dict(rows.dtypes))
         rows.write.parquet(draft.location)
         return draft
 
     def write_parts(self, rows: DataFrame, part: Column, order: Sequence[str] = ()) -> list[Draft]:
         """In one pass, write a draft for each value of ``part``: a word, number or date that is never null."""
-        location, types, prefix = self.new_location(), dict(rows.dtypes), f"{_PART}="
+        location, types, prefix = self._new_location(), dict(rows.dtypes), f"{_PART}="
         rows.withColumn(_PART, part).sortWithinPartitions(_PART, *order).write.parquet(location, partitionBy=_PART)
         names = [name for name in self._folder.names(location) if name.startswith(prefix)]
         return [Draft(f"{location}/{name}", types, name.removeprefix(prefix)) for name in names]
@@ -175,8 +195,11 @@ class Table:
     ) -> None:
         """Add the drafts and, in the same step, drop the stored parts for which ``replacing`` is true.
 
-        ``properties`` describe the new version only and are not carried over to later ones.
+        A ``batch`` that was committed before changes nothing. ``properties`` describe the new version only and
+        are not carried over to later ones.
         """
+        if self.has_committed(batch):
+            return
         old = self.version()
         folders = {folder: part for folder, part in old.folders.items() if not replacing(part)}
         folders |= {draft.location.removeprefix(f"{self.location}/"): draft.part for draft in drafts}
@@ -200,6 +223,17 @@ class Table:
         self.commit([draft], replacing=lambda part: True, batch=batch, properties=properties)
         return draft.read(self.spark)
 
+    def replace_bucketed(self, rows: DataFrame, key: str, order: str, count: int) -> None:
+        """Swap all rows for the same rows in ``count`` buckets of ``key``, each file in ``order``.
+
+        Until the next change, readers join and group on the key without a shuffle.
+        """
+        old, folder = self.version(), self._folder.new_name("data")
+        writer = rows.write.bucketBy(count, key).sortBy(order)
+        writer.saveAsTable(_catalog_name(folder), "parquet", path=f"{self.location}/{folder}")
+        buckets = {"key": key, "order": order, "count": count}
+        self._publish(Version(old.number + 1, old.types, {folder: None}, old.batches, old.properties, buckets))
+
     def replace_parts(
         self, rows: DataFrame, part: Column, parts: Collection[str], batch: Batch | None = None
     ) -> None:
@@ -221,9 +255,9 @@ def refresh_summary(
     seen, current = summary.version().properties.get("source_version"), source.version().number
     if seen == current:
         return
-    appended = None if seen is None else source.appended_since(seen)
+    appended = None if seen is None else source.appended_between(seen, current)
     if appended is None:
-        rows = summarize(source.read())
+        rows = summarize(source.appended_between(0, current))
     else:
         rows = combine(summary.read().unionByName(summarize(appended)))
     summary.replace(rows, properties={"source_version": current})

@@ -16,9 +16,10 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from playstar.operators.constraints import ACCEPTED, BLANK, REJECTED
+from playstar.operators.frames import literal_rows
 from playstar.operators.ids import with_dense_ids, with_unique_ids
-from playstar.operators.literals import literal_rows
 from playstar.operators.sketches import distinct_estimate, merge_profiles, profile_columns
+from playstar.operators.skew import even_ranges
 from playstar.schemas import ALL_TABLES, DIMENSIONS, IDENTITY, SONGPLAYS, STAGING_TABLES, TableSpec, to_ddl
 from playstar.storage.files import Folder
 from playstar.storage.table import Batch, Draft, Table, refresh_summary
@@ -170,7 +171,7 @@ class Warehouse:
     def _write(self, table: Table, spec: TableSpec, rows: DataFrame, dense_ids: bool) -> tuple[Insert, dict]:
         measures = [f"count_if(outcome = '{outcome}') AS {outcome}" for outcome in (ACCEPTED, REJECTED)]
         if spec.sorted_across_files:
-            rows = rows.repartitionByRange(spec.sort_key)
+            rows = even_ranges(rows, spec.sort_key)
         if spec.has_identity:
             start = self._next_id(table)
             number = with_dense_ids if dense_ids else with_unique_ids

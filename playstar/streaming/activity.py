@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from playstar.functions.epoch import HOUR_MS, MINUTE_MS, period_number, week_start, within_calendar
 from playstar.operators.periods import days_of, on_days
 from playstar.operators.ranking import top_per_group
+from playstar.operators.skew import narrow_to
 from playstar.star import IS_ERROR, IS_PLAY, plays_with
 from playstar.storage.table import Batch
 from playstar.storage.warehouse import Warehouse
@@ -72,7 +73,8 @@ def start_artist_windows(
         )
         table.replace_parts(totals, _week("window_start"), weeks, batch)
 
-    return start_merging(warehouse, ARTIST_WINDOWS, plays_with(events, "ts", "artist").select("ts", "artist"), add, interval)
+    played = plays_with(events, "ts", "artist").select("ts", "artist")
+    return start_merging(warehouse, ARTIST_WINDOWS, played, add, interval)
 
 
 def trending_artists(warehouse: Warehouse, places: int = 10) -> DataFrame:
@@ -144,7 +146,9 @@ def link_errors(error_events: DataFrame, play_events: DataFrame, within_ms: int)
         F.col("ts").alias("error_ts"),
         F.explode(F.array(period - 1, period)).alias("period"),
     )
-    plays = play_events.where(IS_PLAY).select(F.col("id").alias("play_id"), "session_id", "song", "ts", period.alias("period"))
+    plays = play_events.where(IS_PLAY).select(
+        F.col("id").alias("play_id"), "session_id", "song", "ts", period.alias("period")
+    )
     return (
         errors.join(plays, ["session_id", "period"])
         .withColumn("delay_ms", F.col("error_ts") - F.col("ts"))
@@ -170,6 +174,7 @@ def start_error_links(
     def add(new: DataFrame, batch: Batch) -> None:
         if not links.has_committed(batch):
             old = on_days(history.read(), "ts", days_of(new, "ts"), margin_ms=within_ms)
+            old = narrow_to(old, new.select("session_id"))
             found = link_errors(new, old.unionByName(new), within_ms).union(link_errors(old, new, within_ms))
             links.append(found, batch)
         history.append(new.sortWithinPartitions("ts"), batch)

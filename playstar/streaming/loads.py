@@ -74,4 +74,5 @@ def start_current_users(warehouse: Warehouse, events: DataFrame, interval: str |
         both = table.read(extra={"id": "bigint"}).unionByName(latest_users(rows))
         table.replace(latest(both, "user_id", ["last_ts", "id"], both.columns[1:]), batch)
 
-    return start_merging(warehouse, CURRENT_USERS, plays(events).select("page", "id", "ts", *USERS.types), upsert, interval)
+    played = plays(events).select("page", "id", "ts", *USERS.types)
+    return start_merging(warehouse, CURRENT_USERS, played, upsert, interval)
