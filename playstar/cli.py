@@ -6,6 +6,7 @@ import sys
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from playstar.analytics import audits, reports
@@ -20,12 +21,15 @@ from playstar.storage.warehouse import Insert, TableError, Warehouse, all_or_not
 from playstar.streaming import activity, loads
 from playstar.streaming.runner import log_folder_feed, parquet_feed
 
+# As in standard SQL, "double quotes" enclose a name rather than a string.
+_STANDARD_SQL = {"spark.sql.ansi.enabled": "true", "spark.sql.ansi.doubleQuotedIdentifiers": "true"}
+
 _LOADS = {
     "refresh": (refresh.full_refresh, "empty the warehouse and rebuild it from a delivery"),
     "append": (refresh.append_delivery, "stage a delivery and repeat the star inserts on top of the stored rows"),
     "resume": (refresh.resume, "finish the latest refresh or append after a stop"),
     "stage": (staging.load_staging, "load a delivery into the staging tables only"),
-    "merge": (merges.merge_delivery, "stage a delivery and add only its new plays to the fact"),
+    "merge": (merges.merge_star, "stage a delivery and add to the star tables only what they lack"),
 }
 _REPORTS = {
     "standard": reports.standard_reports,
@@ -144,7 +148,7 @@ def build_parser() -> ArgumentParser:
     command("populate", _populate, "fill the star tables from the stored staging tables", stored, checked)
     command("reset", _reset, "drop and recreate the seven tables", stored)
     command("retired", _retired, "list the folders that no table uses any more", stored)
-    command("sql", _sql, "run SQL over the seven tables", stored, results).add_argument("text")
+    command("sql", _sql, "run SQL over the stored tables", stored, results).add_argument("text")
     command("report", _report, "report on the stored tables", stored, results).add_argument("name", choices=_REPORTS)
 
     rewrite = command("layout", _layout, "rewrite a table in its sort order, or bucketed by a key", stored)
@@ -165,18 +169,21 @@ def build_parser() -> ArgumentParser:
 
 
 def run(spark: SparkSession, args: Namespace) -> int:
-    """Run a parsed command and return its exit status."""
+    """Run a parsed command. The status is 1 if a table could not be changed, and 2 if the request was wrong."""
     try:
         args.run(spark, args)
     except TableError as error:
         print(f"playstar: stopped at {error}", file=sys.stderr)
         return 1
+    except (AnalysisException, FileNotFoundError, ValueError) as error:
+        print(f"playstar: {error}", file=sys.stderr)
+        return 2
     return 0
 
 
 def main(argv: Sequence[str] | None = None) -> int:
     args = build_parser().parse_args(argv)
-    spark = build_session(args.local)
+    spark = build_session(args.local, _STANDARD_SQL)
     try:
         return run(spark, args)
     finally:

@@ -1,4 +1,4 @@
-"""Joins and shuffles that stay balanced when one key holds a large share of the rows."""
+"""Joins that stay balanced when one key holds a large share of the rows."""
 
 from __future__ import annotations
 
@@ -11,8 +11,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playstar.operators.frames import literal_rows
+from playstar.operators.sizing import fits_broadcast
 from playstar.operators.sketches import heavy_hitters
-from playstar.session import broadcast_limit, shuffle_partitions
+from playstar.session import shuffle_partitions
 from playstar.storage.scratch import materialize
 
 SALT = "_salt"
@@ -22,12 +23,6 @@ _MAX_PIECES = 16_384
 _TILE_MEMBERS = 512
 
 
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether Spark's size estimate for the rows is within the session's broadcast limit."""
-    size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return int(str(size)) <= broadcast_limit(rows.sparkSession)
-
-
 @dataclass(frozen=True)
 class HotKeys:
     """The keys that are too frequent for one task, each with the number of pieces to cut it into.
@@ -148,9 +143,3 @@ def tiled_join(probes: DataFrame, members: DataFrame, group: str, size: str, mem
         .join(dealt.repartition(partitions, group, "_tile").hint("merge"), [group, "_tile"])
         .drop("_tile")
     )
-
-
-def even_ranges(rows: DataFrame, *keys: Column | str, partitions: int | None = None) -> DataFrame:
-    """Partition by ranges of the keys, splitting a run of equal keys that would otherwise go to one task."""
-    count = [partitions] if partitions else []
-    return rows.repartitionByRange(*count, *keys, F.hash(*rows.columns))

@@ -10,9 +10,8 @@ from pyspark.sql import functions as F
 
 from playstar.functions.epoch import utc_date
 from playstar.operators.changes import not_stored
-from playstar.operators.skew import even_ranges
+from playstar.operators.sizing import even_ranges, task_count
 from playstar.plans.staging import load_log
-from playstar.session import shuffle_partitions
 from playstar.star import listens
 from playstar.storage.scratch import materialize_measuring
 from playstar.storage.warehouse import Warehouse, changing
@@ -42,17 +41,17 @@ def add_listens(warehouse: Warehouse, events: DataFrame) -> set[str]:
         if not days:
             return days
 
-        tasks, day = shuffle_partitions(warehouse.spark), F.col("play_date")
+        whole_days, day = stored.read(days).unionByName(new), F.col("play_date")
+        tasks = task_count(whole_days)
         # Ranges of time give a busy day many files and a quiet day one.
-        whole_days = even_ranges(stored.read(days).unionByName(new), "ts", partitions=tasks)
-        drafts = stored.write_parts(whole_days, day)
+        drafts = stored.write_parts(even_ranges(whole_days, "ts", partitions=tasks), day)
         totals = (
             stored.read_drafts(drafts)
             .groupBy("play_date")
             .agg(F.count("*").alias("listens"), F.count_distinct("user_id").alias("listeners"))
         )
         # The summary goes first: after a stop in between, the listens still count as new and are redone.
-        summary.replace_parts(totals.repartition(min(tasks, len(days)), day), day, days)
+        summary.replace_parts(totals.repartition(min(tasks, len(days))), day, days)
         stored.commit(drafts, replacing=lambda part: part in days)
         return days
 

@@ -9,8 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playstar.functions.epoch import utc_date
-from playstar.operators.skew import even_ranges
-from playstar.session import shuffle_partitions
+from playstar.operators.sizing import even_ranges, task_count
 from playstar.storage.table import Table
 
 
@@ -20,8 +19,8 @@ def place_by_key(table: Table, key: str, order: str, buckets: int) -> None:
     Tasks take equal ranges of bucket and order, so the bucket of a hot key is written by many tasks as many
     files. The placement is recorded with the table and lasts until the next insert.
     """
-    bucket = F.pmod(F.hash(key), F.lit(buckets))
-    spread = even_ranges(table.read(), bucket, order, partitions=shuffle_partitions(table.spark))
+    rows, bucket = table.read(), F.pmod(F.hash(key), F.lit(buckets))
+    spread = even_ranges(rows, bucket, order, partitions=task_count(rows))
     table.replace_bucketed(spread, key, order, buckets)
 
 

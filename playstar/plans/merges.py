@@ -8,10 +8,20 @@ from playstar.operators.changes import latest, not_stored, upsert
 from playstar.operators.constraints import check, valid_rows
 from playstar.operators.periods import days_of, on_days
 from playstar.operators.skew import lookup_join, narrow_to
-from playstar.plans.staging import load_catalog, load_log
-from playstar.schemas import IDENTITY, SONGPLAYS, SONGS, STAGING_EVENTS, STAGING_SONGS, USERS
+from playstar.plans.staging import load_catalog, load_log, load_staging
+from playstar.schemas import (
+    DIMENSIONS,
+    IDENTITY,
+    SONGPLAYS,
+    SONGS,
+    STAGING_EVENTS,
+    STAGING_SONGS,
+    TIME,
+    USERS,
+    TableSpec,
+)
 from playstar.sources.deliveries import Delivery
-from playstar.star import plays, plays_with, songplay_candidates
+from playstar.star import Staged, plays, plays_with
 from playstar.storage.table import Batch
 from playstar.storage.warehouse import Insert, Warehouse, changing
 
@@ -20,14 +30,30 @@ CURRENT_SONGS = "current_songs"
 CURRENT_USER_TYPES = {**USERS.types, "last_ts": "bigint"}
 
 
-def add_new_plays(warehouse: Warehouse, events: DataFrame, catalog: DataFrame, batch: Batch | None = None) -> Insert:
-    """Insert the fact rows of ``events`` that the fact lacks, reading only the days on which they fall."""
-    fact = warehouse.table(SONGPLAYS.name)
-    fact.create(SONGPLAYS.types)
+def _insert_new(
+    warehouse: Warehouse, spec: TableSpec, staged: Staged, stored: DataFrame, batch: Batch | None = None
+) -> Insert:
+    with changing(spec.name):
+        return warehouse.insert(spec, check(not_stored(staged.candidates(spec), stored), spec), batch=batch)
+
+
+def _at_the_times_of(stored: DataFrame, events: DataFrame) -> DataFrame:
+    """At least the stored rows whose ``start_time`` is that of a play, without reading other days."""
     instants = plays(events).selectExpr("ts AS start_time")
-    stored = narrow_to(on_days(fact.read(), "start_time", days_of(instants, "start_time")), instants)
-    candidates = not_stored(songplay_candidates(events, catalog), stored)
-    return warehouse.insert(SONGPLAYS, check(candidates, SONGPLAYS), batch=batch)
+    return narrow_to(on_days(stored, "start_time", days_of(instants, "start_time")), instants)
+
+
+def add_new_plays(warehouse: Warehouse, events: DataFrame, catalog: DataFrame, batch: Batch | None = None) -> Insert:
+    """Insert the fact rows of new ``events`` that the fact lacks, comparing only with the days on which they fall."""
+    warehouse.table(SONGPLAYS.name).create(SONGPLAYS.types)
+    stored = _at_the_times_of(warehouse.read(SONGPLAYS.name), events)
+    return _insert_new(warehouse, SONGPLAYS, Staged(events, catalog), stored, batch)
+
+
+def add_plays_of_songs(warehouse: Warehouse, events: DataFrame, songs: DataFrame) -> Insert:
+    """Insert the fact rows that ``events`` gain from new catalog records, comparing only with rows of those songs."""
+    stored = lookup_join(warehouse.read(SONGPLAYS.name), songs.select("song_id").distinct(), ["song_id"], "left_semi")
+    return _insert_new(warehouse, SONGPLAYS, Staged(events, songs), stored)
 
 
 def merge_delivery(warehouse: Warehouse, delivery: Delivery) -> list[Insert]:
@@ -41,15 +67,29 @@ def merge_delivery(warehouse: Warehouse, delivery: Delivery) -> list[Insert]:
 
 
 def backfill_songs(warehouse: Warehouse, catalog_files: DataFrame) -> Insert:
-    """Stage catalog files and insert the fact rows that earlier plays gain from them.
+    """Stage catalog files and insert the fact rows that the staged plays gain from them."""
+    delivered = load_catalog(warehouse, catalog_files).accepted
+    return add_plays_of_songs(warehouse, warehouse.read(STAGING_EVENTS.name), delivered)
 
-    Only stored rows of the delivered songs can collide, so only those take part in the comparison.
+
+def merge_star(warehouse: Warehouse, delivery: Delivery) -> list[Insert]:
+    """Stage a delivery and add to every star table what it lacks.
+
+    The star then equals one rebuilt from everything staged. After a stop, run the same merge again: the
+    delivery is staged twice, which the star does not notice.
     """
-    delivered = load_catalog(warehouse, catalog_files).accepted
-    song_ids = delivered.select("song_id").distinct()
-    stored = lookup_join(warehouse.read(SONGPLAYS.name), song_ids, ["song_id"], "left_semi")
-    candidates = not_stored(songplay_candidates(warehouse.read(STAGING_EVENTS.name), delivered), stored)
-    return warehouse.insert(SONGPLAYS, check(candidates, SONGPLAYS))
+    warehouse.create_tables()
+    earlier_events = warehouse.read(STAGING_EVENTS.name)
+    inserts = load_staging(warehouse, delivery)
+    delivered = Staged(*[insert.accepted for insert in inserts])
+    for spec in DIMENSIONS:
+        stored = warehouse.read(spec.name)
+        if spec is TIME:
+            stored = _at_the_times_of(stored, delivered.events)
+        inserts.append(_insert_new(warehouse, spec, delivered, stored))
+    inserts.append(add_plays_of_songs(warehouse, earlier_events, delivered.catalog))
+    inserts.append(add_new_plays(warehouse, delivered.events, warehouse.read(STAGING_SONGS.name)))
+    return inserts
 
 
 def latest_users(events: DataFrame, arrival: str = IDENTITY) -> DataFrame:

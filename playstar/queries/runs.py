@@ -2,16 +2,18 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from contextlib import suppress
 
 from pyspark.sql import DataFrame, SparkSession
 
 from playstar.analytics.reports import row_counts
 from playstar.operators.frames import literal_rows
-from playstar.plans import refresh
+from playstar.plans import merges, refresh
 from playstar.queries import inputs
 from playstar.queries.shared_sql import DELIVERY, STAR, star_ctes
 from playstar.schemas import ALL_TABLES, ARTISTS, STAGING_TABLES, STAR_TABLES
+from playstar.sources.deliveries import Delivery
 from playstar.storage.warehouse import ConstraintViolation, Insert, TableError, Warehouse, all_or_nothing
 
 _REBUILT = f"{DELIVERY}, {star_ctes('new_events', 'new_songs')}"
@@ -118,26 +120,43 @@ def strict_star_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return refresh.strict_summary(warehouse, STAR_TABLES, violation).drop("first_bad_file")
 
 
-APPEND_ELT_SQL = f"""
+def _growth(spark: SparkSession, data_dir: str, job: Callable[[Warehouse, Delivery], object]) -> DataFrame:
+    """Each table's rows before and after a job takes the delivery into a warehouse filled from the staged history."""
+    warehouse = inputs.staged_warehouse(spark, data_dir)
+    refresh.populate_star(warehouse, refresh.stored_staging(warehouse))
+    before = row_counts(warehouse.read_all()).toDF("table_name", "rows_before")
+    job(warehouse, inputs.delivery(spark, data_dir))
+    return before.join(row_counts(warehouse.read_all()).toDF("table_name", "rows_after"), "table_name")
+
+
+def _growth_sql(star_rows_after: str) -> str:
+    return f"""
 WITH {DELIVERY},
 all_events AS (FROM staging_events UNION ALL BY NAME FROM new_events),
 all_songs AS (FROM staging_songs UNION ALL BY NAME FROM new_songs),
 earlier AS (WITH {STAR} {_STAR_STEPS}),
-appended AS (WITH {star_ctes("all_events", "all_songs")} {_STAR_STEPS})
-SELECT table_name, earlier.row_count AS rows_before, earlier.row_count + appended.row_count AS rows_after
-FROM earlier JOIN appended USING (table_name)
+rebuilt AS (WITH {star_ctes("all_events", "all_songs")} {_STAR_STEPS})
+SELECT table_name, earlier.row_count AS rows_before, {star_rows_after} AS rows_after
+FROM earlier JOIN rebuilt USING (table_name)
 UNION ALL SELECT 'staging_events', (SELECT count(*) FROM staging_events), count(*) FROM all_events
 UNION ALL SELECT 'staging_songs', (SELECT count(*) FROM staging_songs), count(*) FROM all_songs
 """
 
 
+APPEND_ELT_SQL = _growth_sql("earlier.row_count + rebuilt.row_count")
+
+
 def append_elt(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the delivery and run the star inserts on top of a filled warehouse; count rows before and after."""
-    warehouse = inputs.staged_warehouse(spark, data_dir)
-    refresh.populate_star(warehouse, refresh.stored_staging(warehouse))
-    before = row_counts(warehouse.read_all()).toDF("table_name", "rows_before")
-    refresh.append_delivery(warehouse, inputs.delivery(spark, data_dir))
-    return before.join(row_counts(warehouse.read_all()).toDF("table_name", "rows_after"), "table_name")
+    return _growth(spark, data_dir, refresh.append_delivery)
+
+
+MERGE_STAR_SQL = _growth_sql("rebuilt.row_count")
+
+
+def merge_star(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the delivery into a filled warehouse without doubling any star row; count rows before and after."""
+    return _growth(spark, data_dir, merges.merge_star)
 
 
 RESUME_AFTER_STOP_SQL = f"""

@@ -8,12 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from playstar.analytics import reports
 from playstar.operators.frames import union_labeled
+from playstar.operators.sizing import task_count
 from playstar.plans import layout
 from playstar.plans.refresh import populate_table
 from playstar.queries import inputs
 from playstar.queries.shared_sql import STAR
 from playstar.schemas import ARTISTS, SONGPLAYS, SONGS, TIME, USERS, TableSpec
-from playstar.session import shuffle_partitions
 from playstar.storage.warehouse import Warehouse
 
 
@@ -74,10 +74,11 @@ UNION ALL SELECT 'songs', artist_id, count(*) FROM songs GROUP BY ALL
 def layout_by_key(spark: SparkSession, data_dir: str, buckets: int | None = None) -> DataFrame:
     """Bucket the fact by song and the songs by artist, and read back where each key lies."""
     warehouse = _built(spark, data_dir, SONGS, SONGPLAYS)
+    buckets = buckets or task_count(warehouse.read(SONGPLAYS.name))
     contents = {}
     for spec, key in ((SONGPLAYS, "song_id"), (SONGS, "artist_id")):
         table = warehouse.table(spec.name)
-        layout.place_by_key(table, key, spec.sort_key, buckets or shuffle_partitions(spark))
+        layout.place_by_key(table, key, spec.sort_key, buckets)
         contents[spec.name] = layout.bucket_contents(table)
     return union_labeled("table_name", contents)
 

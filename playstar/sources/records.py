@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from playstar.functions import json_values
 from playstar.functions.text import repair_utf8
 from playstar.operators.constraints import ACCEPTED, BLANK, Fault, width_faults, with_outcome
+from playstar.operators.sizing import spread_if_small
 from playstar.schemas import STAGING_EVENTS, STAGING_SONGS
 from playstar.storage.files import Folder
 
@@ -108,7 +109,8 @@ def parse_records(raw: DataFrame, record_format: RecordFormat) -> DataFrame:
     # Exploding one element keeps a later filter from being pushed down with its own copies of the parse.
     parsed_once = F.explode(F.array(json_values.parse_keys(text, positions)))
     texts = (
-        raw.withColumn("_text", record_format.decode(F.col("content")))
+        spread_if_small(raw)
+        .withColumn("_text", record_format.decode(F.col("content")))
         .withColumn("_parsed", parsed_once)
         .withColumn("_record", json_values.sole_object(F.col("_parsed")).cast(f"struct<{by_position}>"))
         .withColumns({name: value(name, path) for name, path in zip(record_format.types, record_format.paths)})
@@ -152,9 +154,10 @@ def repaired_records(raw: DataFrame, replacement: str) -> DataFrame:
 
 def observed_keys(raw: DataFrame, record_format: RecordFormat) -> DataFrame:
     """Count the records that carry each top-level key and JSON type, and say whether the format loads the key."""
-    parsed = raw.select(json_values.parse_entries(record_format.decode(F.col("content"))).alias("parsed"))
     return (
-        parsed.select(F.explode(json_values.sole_object(F.col("parsed"))).alias("json_key", "value"))
+        spread_if_small(raw)
+        .select(json_values.parse_entries(record_format.decode(F.col("content"))).alias("parsed"))
+        .select(F.explode(json_values.sole_object(F.col("parsed"))).alias("json_key", "value"))
         .groupBy("json_key", json_values.json_type(F.col("value")).alias("json_type"))
         .agg(F.count("*").alias("record_count"))
         .withColumn("is_declared", F.col("json_key").isin(*record_format.top_level_keys.values()))

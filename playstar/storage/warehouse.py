@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 from playstar.operators.constraints import ACCEPTED, BLANK, REJECTED
 from playstar.operators.frames import literal_rows
 from playstar.operators.ids import with_dense_ids, with_unique_ids
+from playstar.operators.sizing import even_ranges
 from playstar.operators.sketches import distinct_estimate, merge_profiles, profile_columns
-from playstar.operators.skew import even_ranges
 from playstar.schemas import ALL_TABLES, DIMENSIONS, IDENTITY, SONGPLAYS, STAGING_TABLES, TableSpec, to_ddl
 from playstar.storage.files import Folder
 from playstar.storage.table import Batch, Draft, Table, refresh_summary
@@ -90,7 +90,7 @@ def changing(table_name: str) -> Iterator[None]:
 def run_sql(spark: SparkSession, tables: Mapping[str, DataFrame], text: str) -> DataFrame:
     """Run Spark SQL text in which each table is visible under its name."""
     for name, rows in tables.items():
-        rows.createOrReplaceTempView(name)
+        rows.createOrReplaceTempView(f"`{name}`")
     return spark.sql(text)
 
 
@@ -120,8 +120,9 @@ class Warehouse:
         return {spec.name: self.read(spec.name) for spec in ALL_TABLES}
 
     def sql(self, text: str) -> DataFrame:
-        """Run a query over the seven tables."""
-        return run_sql(self.spark, self.read_all(), text)
+        """Run a query in which every existing table is visible under its name."""
+        tables = {name: self.table(name) for name in Folder(self.spark, self.location).names(TABLES)}
+        return run_sql(self.spark, {name: table.read() for name, table in tables.items() if table.exists()}, text)
 
     def create_tables(self) -> None:
         """Create those of the seven tables that are missing: staging, then the dimensions, then the fact."""

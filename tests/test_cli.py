@@ -48,3 +48,14 @@ def test_a_path_file_decides_which_key_feeds_which_column(playstar, warehouse, s
     (tmp_path / "paths.json").write_text(json.dumps({"jsonpaths": ["$.song", *EVENT_FORMAT.paths[1:]]}))
     assert playstar("stage", *sources, "--log-paths", tmp_path / "paths.json") == 0
     assert_rows(warehouse.read("staging_events").select("artist"), [("Alpha",)] * 2)
+
+
+def test_a_wrong_request_is_explained_and_drops_nothing(spark, playstar, warehouse, sources, tmp_path, capsys):
+    warehouse.table("users").append(spark.range(1))
+    (tmp_path / "paths.json").write_text(json.dumps({"jsonpaths": ["$.song"]}))
+    assert playstar("refresh", *sources, "--log-paths", tmp_path / "paths.json") == 2
+    assert playstar("refresh", *sources, "--log", tmp_path / "nowhere") == 2
+    assert playstar("sql", "SELECT typo FROM users") == 2
+    complaints = capsys.readouterr().err
+    assert all(words in complaints for words in ("1 paths for 18 columns", "nowhere", "typo"))
+    assert playstar("sql", "SELECT id FROM users") == 0

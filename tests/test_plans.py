@@ -10,7 +10,7 @@ import pytest
 from playstar.analytics.reports import row_counts
 from playstar.plans import daily_plays, layout, merges, refresh, staging
 from playstar.queries.runs import reset_warehouse
-from playstar.schemas import ALL_TABLES, SONGPLAYS, STAGING_EVENTS, STAGING_SONGS, TIME
+from playstar.schemas import ALL_TABLES, SONGPLAYS, STAGING_EVENTS, STAGING_SONGS, STAR_TABLES, TIME
 from playstar.sources.deliveries import Delivery
 from playstar.star import Staged
 from playstar.storage.table import Table
@@ -117,6 +117,17 @@ def test_merging_a_delivery_again_inserts_nothing(warehouse, delivery):
     assert [merges.merge_delivery(warehouse, delivery)[-1].accepted_count for _ in range(2)] == [3, 0]
 
 
+def test_a_merged_star_equals_a_rebuilt_one_even_after_a_stop(spark, warehouse, delivery):
+    refresh.full_refresh(warehouse, delivery)
+    lines = log_lines_of(spark, [play(ts=1), play(ts=9, user_id=2, song="Beta")])
+    later = Delivery(lines, catalog_files_of(spark, [song(), song(song_id="SO3", artist_id="AR2")]))
+    with pytest.raises(TableError):
+        merges.merge_star(Warehouse(spark, warehouse.location, stopping_at("artists")), later)
+    merges.merge_star(warehouse, later)
+    for spec in STAR_TABLES:
+        assert_rows(warehouse.read(spec.name).drop("id"), refresh.stored_staging(warehouse).rows(spec))
+
+
 def test_a_backfill_completes_the_fact_once(spark, warehouse):
     events = events_of(spark, [play(), play(song="Beta", ts=5)])
     late = [song(song_id="SO2"), song(song_id="SO3", title="Beta"), song()]
