@@ -43,7 +43,7 @@ def unmatched_titles(events: DataFrame, catalog: DataFrame) -> DataFrame:
 def fuzzy_title_matches(events: DataFrame, catalog: DataFrame, max_distance: int = 2) -> DataFrame:
     """For each unmatched song, the nearest title by the same artist within ``max_distance`` edits, ignoring case."""
     played = plays_with(events, "song", "artist").groupBy("song", "artist").agg(F.count("*").alias("play_count"))
-    unmatched = lookup_join(played, _catalog_titles(catalog), ["song"], "left_anti", costly=True)
+    unmatched = lookup_join(played, _catalog_titles(catalog), ["song"], "left_anti")
     titles = catalog.selectExpr("artist_name AS artist", "title").dropna().distinct()
     queries, texts = unmatched.withColumn("query", F.lower("song")), titles.withColumn("text", F.lower("title"))
     return (
@@ -108,7 +108,7 @@ def _best_candidates(descriptions: DataFrame, catalog: DataFrame) -> DataFrame:
                     WHEN seconds = double('-inf') THEN earliest_above_minus_infinity
                     WHEN NOT isnan(seconds) THEN {nearest} END"""
     return (
-        lookup_join(neighbors.where("record IS NULL"), names, _NAME, costly=True)
+        lookup_join(neighbors.where("record IS NULL"), names, _NAME)
         .withColumn("best", F.expr(f"coalesce({best}, earliest)"))
         .select(*_DESCRIPTION, "best.song_id", "best.artist_id", "candidate_songs")
     )

@@ -71,7 +71,7 @@ def popular_songs_with_artist(songplays: DataFrame, songs: DataFrame, artists: D
     """
     credits = artists.groupBy("artist_id", "name").agg(F.count("*").alias("variants"))
     most_variants = credits.groupBy("artist_id").agg(F.max("variants").alias("most_variants"))
-    credited = lookup_join(_songs_with_plays(songplays, songs), most_variants, ["artist_id"], costly=True)
+    credited = lookup_join(_songs_with_plays(songplays, songs), most_variants, ["artist_id"])
     played = materialize(credited.selectExpr("title", "artist_id", "plays", "plays * most_variants AS best"))
     bounds = played.groupBy("title").agg(F.max("best").alias("floor"), F.sum("best").alias("ceiling"))
     leaders = top(bounds, k, "floor", []).collect()
@@ -129,8 +129,8 @@ def songplays_wide(songplays: DataFrame, users: DataFrame, songs: DataFrame, art
     )
     keys = ["start_time", "user_id", "level", "session_id", "song_id"]
     listeners = users.select("user_id", "level", "last_name", "gender")
-    wide = lookup_join(songplays.select(*keys), listeners, ["user_id", "level"], "left", costly=True)
-    wide = lookup_join(wide, materialize(credited.drop("artist_id")), ["song_id"], "left", costly=True)
+    wide = lookup_join(songplays.select(*keys), listeners, ["user_id", "level"], "left")
+    wide = lookup_join(wide, materialize(credited.drop("artist_id")), ["song_id"], "left")
     return wide.withColumns(calendar_parts("start_time")).select(
         *keys, "last_name", "gender", "title", "artist_name", "hour", "week_day"
     )

@@ -16,7 +16,7 @@ from playstar.schemas import SONGPLAYS, SPECS, STAGING_EVENTS, STAGING_SONGS, ST
 from playstar.session import build_session, shuffle_partitions
 from playstar.sources.deliveries import Delivery
 from playstar.sources.records import read_path_list
-from playstar.storage.scratch import release_scratch
+from playstar.storage.scratch import scratch_scope
 from playstar.storage.warehouse import Insert, TableError, Warehouse, all_or_nothing
 from playstar.streaming import activity, loads
 from playstar.streaming.runner import log_folder_feed, parquet_feed
@@ -171,7 +171,8 @@ def build_parser() -> ArgumentParser:
 def run(spark: SparkSession, args: Namespace) -> int:
     """Run a parsed command. The status is 1 if a table could not be changed, and 2 if the request was wrong."""
     try:
-        args.run(spark, args)
+        with scratch_scope(spark):
+            args.run(spark, args)
     except TableError as error:
         print(f"playstar: stopped at {error}", file=sys.stderr)
         return 1
@@ -187,5 +188,4 @@ def main(argv: Sequence[str] | None = None) -> int:
     try:
         return run(spark, args)
     finally:
-        release_scratch()
         spark.stop()

@@ -31,7 +31,7 @@ def song_embeddings(events: DataFrame, dimensions: int = 32, iterations: int = 4
     )
     totals = meetings.groupBy("source").agg(F.sum("meetings"))
     for end in ("source", "target"):
-        meetings = lookup_join(meetings, totals.toDF(end, f"{end}_total"), [end], costly=end == "target")
+        meetings = lookup_join(meetings, totals.toDF(end, f"{end}_total"), [end])
     association = f"greatest(ln(meetings / source_total * {measured['total']} / target_total), {_LEAST_ASSOCIATION}D)"
     links = meetings.selectExpr("source", "target", f"meetings * {association} AS weight")
 

@@ -29,21 +29,16 @@ def recommend_songs(events: DataFrame, catalog: DataFrame, cutoff_ms: int, k: in
 
     ``score`` estimates the title's share of the listens in the listener's community.
     """
-    heard = materialize(
-        lookup_join(
-            listens(events.where(NOT_GUEST).where(F.col("ts") < cutoff_ms))
-            .groupBy("user_id", F.col("song").alias("title"))
-            .agg(F.count("*").alias("listens")),
-            catalog.select("title").distinct(),
-            ["title"],
-            "left_semi",
-            costly=True,
-        )
+    counts = (
+        listens(events.where(NOT_GUEST).where(F.col("ts") < cutoff_ms))
+        .groupBy("user_id", F.col("song").alias("title"))
+        .agg(F.count("*").alias("listens"))
     )
+    heard = materialize(lookup_join(counts, catalog.select("title").distinct(), ["title"], "left_semi"))
     users = bipartite_communities(heard.select("user_id", "title"))[0].toDF("user_id", "titles_heard", "community")
     entries = _chart_entries(heard, users)
     candidates = (
-        lookup_join(_positions_to_visit(users, entries, k), entries.drop("community"), ["position"], costly=True)
+        lookup_join(_positions_to_visit(users, entries, k), entries.drop("community"), ["position"])
         .selectExpr("user_id", "title", "listens * weight AS score", "false AS was_heard")
         .unionByName(heard.selectExpr("user_id", "title", "0D AS score", "true AS was_heard"))
         .groupBy("user_id", "title")

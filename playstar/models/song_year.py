@@ -34,7 +34,7 @@ def estimate_years(catalog: DataFrame) -> DataFrame:
         totals = songs.groupBy(group).agg(F.sum("own_year").alias("years"), F.sum("own").alias("known"))
         narrowed = f"(years - own_year + {_PRIOR_SONGS}D * estimate) / (known - own + {_PRIOR_SONGS}D)"
         estimated = (
-            lookup_join(estimated, totals, [group], "left", costly=True)
+            lookup_join(estimated, totals, [group], "left")
             .withColumn("estimate", F.expr(f"coalesce({narrowed}, estimate)"))
             .drop("years", "known")
         )

@@ -101,7 +101,7 @@ def bipartite_communities(
     edges = edges.toDF("left", "right")
     lefts, rights = (edges.groupBy(side).agg(F.count("*").alias(f"{side}_degree")) for side in edges.columns)
     edges, measured = materialize_measuring(
-        lookup_join(lookup_join(edges, lefts, ["left"]), rights, ["right"], costly=True), edges=F.count("*")
+        lookup_join(lookup_join(edges, lefts, ["left"]), rights, ["right"]), edges=F.count("*")
     )
     edge_count = max(measured["edges"], 1)
     left, right = (side.toDF("node", "degree").withColumn("community", F.xxhash64("node")) for side in (lefts, rights))

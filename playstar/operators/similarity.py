@@ -46,7 +46,7 @@ def within_edit_distance(queries: DataFrame, texts: DataFrame, keys: Sequence[st
         .drop("segment", "size")
     )
     return (
-        lookup_join(probes, index, [*keys, "_signature"], costly=True)
+        lookup_join(probes, index, [*keys, "_signature"])
         .withColumn("distance", F.levenshtein("query", "text", limit))
         .where("distance >= 0")
         .drop("_signature")
@@ -78,7 +78,7 @@ def frequent_pairs(members: DataFrame, min_count: int) -> DataFrame:
         .withColumn("code", F.monotonically_increasing_id())
     )
 
-    coded = lookup_join(sized, items.drop("support"), ["item"], costly=True).selectExpr(
+    coded = lookup_join(sized, items.drop("support"), ["item"]).selectExpr(
         "basket", "size", "code", "aside", "array_contains(aside, basket) AS is_aside"
     )
     probes = coded.where("NOT is_aside").selectExpr("basket", "size", "code AS probe", "aside AS probe_aside")
@@ -96,7 +96,7 @@ def frequent_pairs(members: DataFrame, min_count: int) -> DataFrame:
     )
     for side in ("one", "other"):
         named = items.selectExpr(f"code AS {side}", f"item AS {side}_item", f"double(support) AS {side}_support")
-        pairs = lookup_join(pairs, named, [side], costly=True)
+        pairs = lookup_join(pairs, named, [side])
     return pairs.selectExpr(
         "least(one_item, other_item) AS item_a",
         "greatest(one_item, other_item) AS item_b",
@@ -174,7 +174,7 @@ def _for_all_owners(pairs: DataFrame, owners: DataFrame) -> DataFrame:
     first = lookup_join(owners.select("leader", "owner"), pairs, ["leader"])
     second = owners.selectExpr("leader AS other", "copies", "owner AS other_owner")
     return (
-        tiled_join(lookup_join(first, other_copies, ["other"], costly=True), second, "other", "copies", "other_owner")
+        tiled_join(lookup_join(first, other_copies, ["other"]), second, "other", "copies", "other_owner")
         .where("leader != other OR owner < other_owner")
         .selectExpr(
             "least(owner, other_owner) AS owner_a",

@@ -14,7 +14,7 @@ from playstar.operators.frames import literal_rows
 from playstar.operators.sizing import fits_broadcast
 from playstar.operators.sketches import heavy_hitters
 from playstar.session import shuffle_partitions
-from playstar.storage.scratch import materialize
+from playstar.storage.scratch import as_file_scan
 
 SALT = "_salt"
 
@@ -24,58 +24,52 @@ _TILE_MEMBERS = 512
 
 
 @dataclass(frozen=True)
-class HotKeys:
-    """The keys that are too frequent for one task, each with the number of pieces to cut it into.
+class Salted:
+    """Rows whose hot keys are dealt into several pieces, told apart by a salt.
 
-    A key is hot if it holds more than a fixed share of the rows, so there are at most twice
-    ``_MAX_PIECES`` of them and the list can be broadcast whatever the size of the data.
+    A key is hot if it holds more than a fixed share of the rows. There are thus at most twice ``_MAX_PIECES``
+    of them, and ``hot_keys`` can be broadcast whatever the size of the data.
     """
 
+    source: DataFrame
     keys: Sequence[str]
-    pieces: DataFrame
+    hot_keys: DataFrame
 
     @classmethod
-    def of(cls, rows: DataFrame, keys: Sequence[str]) -> HotKeys:
+    def of(cls, rows: DataFrame, keys: Sequence[str]) -> Salted:
         """Find the hot keys with one pass over the key columns."""
-        spark = rows.sparkSession
+        rows, spark = as_file_scan(rows), rows.sparkSession
         budget = min(max(2 * shuffle_partitions(spark), _MIN_PIECES), _MAX_PIECES)
         hitters = heavy_hitters(rows, F.xxhash64(*keys), share=1 / budget, tolerance=0.5 / budget).collect()
         pieces = [(key, math.ceil(budget * estimate / total)) for key, estimate, total in hitters]
-        return cls(keys, literal_rows(spark, pieces, "_hot_key bigint, _pieces int"))
+        return cls(rows, keys, literal_rows(spark, pieces, "_hot_key bigint, _pieces int"))
 
     @property
     def join_keys(self) -> list[str]:
         return [*self.keys, SALT]
 
-    def _with_salt(self, rows: DataFrame, salt: Column) -> DataFrame:
+    def _with_salt(self, rows: DataFrame, salt: str) -> DataFrame:
         return (
-            rows.join(F.broadcast(self.pieces), F.xxhash64(*self.keys) == F.col("_hot_key"), "left")
+            rows.join(F.broadcast(self.hot_keys), F.xxhash64(*self.keys) == F.col("_hot_key"), "left")
             .withColumn("_pieces", F.coalesce("_pieces", F.lit(1)))
-            .withColumn(SALT, salt)
+            .withColumn(SALT, F.expr(salt))
             .drop("_hot_key", "_pieces")
         )
 
-    def scatter(self, rows: DataFrame) -> DataFrame:
-        """Send each row of a hot key to one of its pieces.
-
-        The salt hashes the row together with its input partition: a retried task picks the same piece
-        again, and exact copies of one row are still spread out.
-        """
-        return self._with_salt(rows, F.pmod(F.hash(F.spark_partition_id(), *rows.columns), F.col("_pieces")))
+    def rows(self) -> DataFrame:
+        """Each row in one piece of its key. Dealing by position in the files spreads even exact copies."""
+        return self._with_salt(self.source, "pmod(hash(monotonically_increasing_id()), _pieces)")
 
     def replicate(self, lookup: DataFrame) -> DataFrame:
-        """Copy each row of a hot key to all of its pieces."""
-        return self._with_salt(lookup, F.expr("explode(sequence(0, _pieces - 1))"))
+        """Each row of another table in all pieces of its key."""
+        return self._with_salt(lookup, "explode(sequence(0, _pieces - 1))")
 
 
-def lookup_join(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", *, costly: bool = False
-) -> DataFrame:
+def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join ``rows``, whose keys may be skewed, to ``lookup``.
 
     If either side is within the broadcast limit, skew does no harm. Otherwise the join is a shuffle with the
-    hot keys of ``rows`` salted. Finding those takes a pass of its own, so ``rows`` that are ``costly`` to
-    compute are materialized first.
+    hot keys of ``rows`` salted.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a {how} join cannot replicate its lookup side")
@@ -83,10 +77,8 @@ def lookup_join(
         return rows.join(F.broadcast(lookup), list(keys), how)
     if fits_broadcast(rows):
         return rows.join(lookup, list(keys), how)
-    if costly:
-        rows = materialize(rows)
-    hot = HotKeys.of(rows, keys)
-    return hot.scatter(rows).join(hot.replicate(lookup), hot.join_keys, how).drop(SALT)
+    salted = Salted.of(rows, keys)
+    return salted.rows().join(salted.replicate(lookup), salted.join_keys, how).drop(SALT)
 
 
 def narrow_to(rows: DataFrame, wanted_keys: DataFrame) -> DataFrame:
@@ -110,11 +102,11 @@ def repeated_lookups(
     if fits_broadcast(typical_lookup):
         yield lambda lookup: rows.join(F.broadcast(lookup), list(keys))
         return
-    hot = HotKeys.of(rows, keys)
-    placed = hot.scatter(rows).repartition(shuffle_partitions(rows.sparkSession), *hot.join_keys)
-    placed = placed.sortWithinPartitions(*hot.join_keys).persist()
+    salted = Salted.of(rows, keys)
+    placed = salted.rows().repartition(shuffle_partitions(rows.sparkSession), *salted.join_keys)
+    placed = placed.sortWithinPartitions(*salted.join_keys).persist()
     try:
-        yield lambda lookup: placed.join(hot.replicate(lookup), hot.join_keys).drop(SALT)
+        yield lambda lookup: placed.join(salted.replicate(lookup), salted.join_keys).drop(SALT)
     finally:
         placed.unpersist()
 

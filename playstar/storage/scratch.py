@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
@@ -10,7 +13,7 @@ from playstar.storage.files import Folder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
-_in_use: dict[str, Folder] = {}
+_scope: ContextVar[Folder | None] = ContextVar("scratch_scope", default=None)
 
 
 def _scratch_root(spark: SparkSession) -> str:
@@ -24,17 +27,25 @@ def _scratch_root(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """An unused location in the session's shared checkpoint folder, grouped by Spark application."""
-    location = f"{_scratch_root(spark)}/playstar-{spark.sparkContext.applicationId}"
-    if location not in _in_use:
-        _in_use[location] = Folder(spark, location)
-    return f"{_in_use[location].uri}/{_in_use[location].new_name(purpose)}"
+def _application_folder(spark: SparkSession) -> Folder:
+    return Folder(spark, f"{_scratch_root(spark)}/playstar-{spark.sparkContext.applicationId}")
 
 
-def release_scratch() -> None:
-    """Delete the scratch folders that this process made. Call it once their results are stored or shown."""
-    for folder in _in_use.values():
+def scratch_folder(spark: SparkSession, purpose: str) -> str:
+    """An unused location in the session's shared checkpoint folder, grouped by Spark application."""
+    folder = _scope.get() or _application_folder(spark)
+    return f"{folder.uri}/{folder.new_name(purpose)}"
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Delete the scratch folders that the block makes once it ends. Store or show its results inside it."""
+    folder = _application_folder(spark)
+    token = _scope.set(folder)
+    try:
+        yield
+    finally:
+        _scope.reset(token)
         folder.remove_own()
 
 
@@ -49,6 +60,17 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
+def as_file_scan(rows: DataFrame) -> DataFrame:
+    """The rows straight from files, materialized unless they already are.
+
+    Reading them again is cheap, and a retried task sees the same rows in the same order.
+    """
+    plan = rows._jdf.queryExecution().optimizedPlan()
+    while plan.nodeName() in ("Project", "Filter"):
+        plan = plan.child()
+    return rows if plan.nodeName() == "LogicalRelation" else materialize(rows)
+
+
 def materialize_measuring(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict]:
     """:func:`materialize` the rows and evaluate aggregates over them in the same pass."""
     observation = Observation()

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from playstar.functions.epoch import HOUR_MS, MINUTE_MS, period_number, week_start, within_calendar
 from playstar.operators.periods import days_of, on_days
 from playstar.operators.ranking import top_per_group
-from playstar.operators.skew import narrow_to
+from playstar.operators.skew import lookup_join, narrow_to
 from playstar.star import IS_ERROR, IS_PLAY, plays_with
 from playstar.storage.table import Batch
 from playstar.storage.warehouse import Warehouse
@@ -150,7 +150,7 @@ def link_errors(error_events: DataFrame, play_events: DataFrame, within_ms: int)
         F.col("id").alias("play_id"), "session_id", "song", "ts", period.alias("period")
     )
     return (
-        errors.join(plays, ["session_id", "period"])
+        lookup_join(plays, errors, ["session_id", "period"])
         .withColumn("delay_ms", F.col("error_ts") - F.col("ts"))
         .where(f"error_id != play_id AND delay_ms BETWEEN 0 AND {within_ms}")
         .select(*_LINK_TYPES)

@@ -17,7 +17,7 @@ from pyspark.sql.types import StructType
 
 from playstar.sources.deliveries import LOG_FOLDER_OPTIONS, as_log_lines
 from playstar.storage.files import Folder
-from playstar.storage.scratch import scratch_folder
+from playstar.storage.scratch import scratch_folder, scratch_scope
 from playstar.storage.table import Batch
 from playstar.storage.warehouse import Warehouse
 
@@ -57,7 +57,8 @@ def start_merging(
     def merge_once(rows: DataFrame, number: int) -> None:
         batch = Batch("stream", number)
         if not warehouse.table(name).has_committed(batch):
-            merge(rows, batch)
+            with scratch_scope(warehouse.spark):
+                merge(rows, batch)
         if afterwards:
             afterwards(warehouse)
 

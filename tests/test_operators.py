@@ -18,7 +18,7 @@ from playstar.operators.ordered import runs, with_neighbors
 from playstar.operators.periods import days_of, on_days
 from playstar.operators.ranking import top_per_group
 from playstar.operators.similarity import frequent_pairs, similar_sets, within_edit_distance
-from playstar.operators.skew import SALT, HotKeys, lookup_join, tiled_join
+from playstar.operators.skew import SALT, Salted, lookup_join, tiled_join
 from playstar.storage.scratch import materialize
 from tests.support import assert_rows, catalog_of, events_of, plan_of, play, settings, song
 
@@ -39,10 +39,9 @@ def test_only_a_lookup_within_the_limit_is_broadcast(spark):
         assert SALT in plan_of(lookup_join(rows, rows, ["key"]))
 
 
-def test_a_hot_key_is_cut_into_even_pieces_and_others_stay_whole(spark):
-    rows = spark.range(30_000).selectExpr("id", "IF(id % 3 = 0, -1, id % 1000) AS key")
-    hot = HotKeys.of(rows, ["key"])
-    pieces = hot.scatter(rows).groupBy(*hot.join_keys).count().collect()
+def test_copies_of_one_row_are_cut_into_even_pieces_and_other_keys_stay_whole(spark):
+    salted = Salted.of(spark.range(0, 30_000, 1, 1).selectExpr("IF(id % 3 = 0, -1, id % 1000) AS key"), ["key"])
+    pieces = salted.rows().groupBy(*salted.join_keys).count().collect()
     assert max(piece["count"] for piece in pieces) < 1000
     assert {piece[SALT] for piece in pieces if piece.key != -1} == {0}
 

@@ -2,6 +2,7 @@ from __future__ import annotations
 
 from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
@@ -10,7 +11,7 @@ from playstar.operators.constraints import REJECTED, check
 from playstar.operators.frames import literal_rows
 from playstar.plans.staging import load_log
 from playstar.schemas import ALL_TABLES, STAGING_EVENTS, USERS
-from playstar.storage.scratch import CHECKPOINT_SETTING, materialize, scratch_folder
+from playstar.storage.scratch import CHECKPOINT_SETTING, as_file_scan, materialize, scratch_folder, scratch_scope
 from playstar.storage.table import Batch, Table, refresh_summary
 from playstar.storage.warehouse import ConstraintViolation, TableError, Warehouse, all_or_nothing
 from tests.support import assert_rows, events_of, log_lines_of, play
@@ -94,6 +95,20 @@ def test_scratch_rows_go_to_the_configured_shared_folder(spark):
     assert all(spark.conf.get(CHECKPOINT_SETTING) in path for path in materialize(spark.range(3)).inputFiles())
 
 
+def test_a_scope_removes_only_the_scratch_rows_made_inside_it(spark):
+    outside = materialize(spark.range(3))
+    with scratch_scope(spark):
+        files = [Path(urlparse(path).path) for path in materialize(outside).inputFiles()]
+    assert files and not any(path.exists() for path in files)
+    assert ids(outside) == [0, 1, 2]
+
+
+def test_only_rows_whose_order_could_change_are_rewritten_as_files(spark):
+    scan = materialize(spark.range(3)).where("id > 0").selectExpr("id + 1 AS id")
+    assert as_file_scan(scan) is scan
+    assert not set(as_file_scan(scan.distinct()).inputFiles()) & set(scan.inputFiles())
+
+
 def test_a_cluster_must_name_its_shared_folder():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match=CHECKPOINT_SETTING):
