@@ -27,15 +27,19 @@ def day_part_profiles(events: DataFrame, min_listens: int) -> DataFrame:
     )
 
 
-def segment_listeners(events: DataFrame, segments: int = 4, min_listens: int = 10, seed: int = 0) -> DataFrame:
-    """:func:`day_part_profiles` with each user's k-means ``segment``. Every user weighs the same."""
+def segment_listeners(events: DataFrame, segments: int = 4, min_listens: int = 10, starts: int = 3) -> DataFrame:
+    """:func:`day_part_profiles` with each user's k-means ``segment``. Every user weighs the same.
+
+    A single start now and then settles for merging two real segments, so the best of several is kept.
+    """
     profiles, measured = materialize_measuring(day_part_profiles(events, min_listens), users=F.count("*"))
     if not measured["users"]:
         return profiles.withColumn("segment", F.lit(0))
     points = profiles.withColumn("features", array_to_vector("profile"))
     # The block solver fails when there are fewer distinct profiles than segments.
-    model = KMeans(k=segments, seed=seed, maxIter=100, tol=1e-3, solver="row", predictionCol="segment").fit(points)
-    return model.transform(points).drop("features")
+    kmeans = KMeans(k=segments, maxIter=100, tol=1e-3, solver="row", predictionCol="segment")
+    models = [kmeans.setSeed(seed).fit(points) for seed in range(starts)]
+    return min(models, key=lambda model: model.summary.trainingCost).transform(points).drop("features")
 
 
 def segment_profiles(assignments: DataFrame) -> DataFrame:

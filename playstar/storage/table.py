@@ -2,7 +2,8 @@
 
 Rows are first written to a new folder that no reader knows of. A small numbered version file then lists
 the folders that make up the table, and readers follow the highest number. A job that stops at any point
-therefore leaves the old table or the new one. A table has one writer at a time.
+therefore leaves the old table or the new one. A table has one writer at a time: a write that another
+commit overtakes is refused.
 """
 
 from __future__ import annotations
@@ -13,6 +14,7 @@ from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
+from playstar.operators.frames import literal_rows
 from playstar.schemas import to_ddl
 from playstar.storage.files import Folder
 
@@ -30,11 +32,12 @@ class Batch:
 
 @dataclass(frozen=True)
 class Draft:
-    """A folder of Parquet files that is written but not necessarily part of a table."""
+    """A folder of Parquet files that is not yet part of a table, and the version on which it is based."""
 
     location: str
     types: Mapping[str, str]
     part: str | None = None
+    base: int | None = None
 
     def read(self, spark: SparkSession) -> DataFrame:
         return spark.read.schema(to_ddl(self.types)).parquet(self.location)
@@ -90,8 +93,9 @@ class Table:
 
     def _scan(self, folders: Iterable[str], types: Mapping[str, str]) -> DataFrame:
         locations = [folder if ":" in folder else f"{self.location}/{folder}" for folder in folders]
-        rows = self.spark.read.schema(to_ddl(types)).parquet(*locations)
-        return rows if locations else rows.limit(0)
+        if not locations:
+            return literal_rows(self.spark, [], to_ddl(types))
+        return self.spark.read.schema(to_ddl(types)).parquet(*locations)
 
     def _scan_buckets(self, version: Version) -> DataFrame:
         (folder,) = version.folders
@@ -164,16 +168,16 @@ class Table:
 
     def write(self, rows: DataFrame) -> Draft:
         """Write rows without showing them to readers."""
-        draft = Draft(self._new_location(), dict(rows.dtypes))
+        draft = Draft(self._new_location(), dict(rows.dtypes), base=self.version().number)
         rows.write.parquet(draft.location)
         return draft
 
     def write_parts(self, rows: DataFrame, part: Column, order: Sequence[str] = ()) -> list[Draft]:
         """In one pass, write a draft for each value of ``part``: a word, number or date that is never null."""
-        location, types, prefix = self._new_location(), dict(rows.dtypes), f"{_PART}="
+        location, base, prefix = self._new_location(), self.version().number, f"{_PART}="
         rows.withColumn(_PART, part).sortWithinPartitions(_PART, *order).write.parquet(location, partitionBy=_PART)
         names = [name for name in self._folder.names(location) if name.startswith(prefix)]
-        return [Draft(f"{location}/{name}", types, name.removeprefix(prefix)) for name in names]
+        return [Draft(f"{location}/{name}", dict(rows.dtypes), name.removeprefix(prefix), base) for name in names]
 
     def read_drafts(self, drafts: Iterable[Draft]) -> DataFrame:
         """The drafts as readers of the table would see them."""
@@ -201,6 +205,8 @@ class Table:
         if self.has_committed(batch):
             return
         old = self.version()
+        if any(draft.base not in (None, old.number) for draft in drafts):
+            raise FileExistsError(f"{self.location} was changed by someone else during the write")
         folders = {folder: part for folder, part in old.folders.items() if not replacing(part)}
         folders |= {draft.location.removeprefix(f"{self.location}/"): draft.part for draft in drafts}
         batches = old.batches | ({batch.writer: batch.number} if batch else {})

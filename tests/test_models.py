@@ -73,8 +73,9 @@ def test_lapse_periods_include_their_start_only(spark):
     assert all(0 < row.lapse_score < 1 for row in rows)
 
 
-def test_segments_explain_most_of_the_spread(spark, data_dir):
-    assigned = segments.segment_listeners(inputs.events(spark, data_dir))
+@pytest.mark.parametrize("audience", ["true", "user_id % 10 = 9"], ids=["everyone", "a hard start"])
+def test_segments_explain_most_of_the_spread(spark, data_dir, audience):
+    assigned = segments.segment_listeners(inputs.events(spark, data_dir).where(audience))
     rows = assigned.collect()
     profiles, labels = np.array([row.profile for row in rows]), np.array([row.segment for row in rows])
     means = np.array([row.profile for row in sorted(segments.segment_profiles(assigned).collect())])

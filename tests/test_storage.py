@@ -42,6 +42,15 @@ def test_a_replacement_may_derive_from_the_old_rows_and_spares_their_readers(spa
     assert (ids(old), ids(table.read())) == ([0, 1], [10, 11])
 
 
+def test_a_write_that_another_overtakes_is_refused(spark, table):
+    table.append(spark.range(1))
+    compacted = table.write(table.read())
+    Table(spark, table.location).append(spark.range(1, 2))
+    with pytest.raises(FileExistsError):
+        table.commit([compacted], replacing=lambda part: True)
+    assert ids(table.read()) == [0, 1]
+
+
 def test_a_repeated_batch_changes_nothing(spark, table):
     for batch in (Batch("one", 0), Batch("one", 0), Batch("other", 0)):
         table.append(spark.range(1), batch)
