@@ -43,7 +43,7 @@ def window_counts(plays: DataFrame, slide_ms: int, slides_per_window: int) -> Da
     Plays are counted once per slide, and only those counts are copied to the overlapping windows.
     """
     return (
-        plays.groupBy(period_number("ts", slide_ms).alias("slide"), "artist")
+        plays.groupBy(period_number(within_calendar("ts"), slide_ms).alias("slide"), "artist")
         .agg(F.count("*").alias("play_count"))
         .selectExpr("*", f"explode(sequence(0, {slides_per_window - 1})) AS slides_back")
         .selectExpr(f"(slide - slides_back) * {slide_ms} AS window_start", "artist", "play_count")

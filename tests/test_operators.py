@@ -19,8 +19,9 @@ from playstar.operators.periods import days_of, on_days
 from playstar.operators.ranking import top_per_group
 from playstar.operators.similarity import frequent_pairs, similar_sets, within_edit_distance
 from playstar.operators.skew import SALT, Salted, lookup_join, tiled_join
+from playstar.queries import quality
 from playstar.storage.scratch import materialize
-from tests.support import assert_rows, catalog_of, events_of, plan_of, play, settings, song
+from tests.support import assert_rows, catalog_of, duck, events_of, plan_of, play, settings, song
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
@@ -146,6 +147,20 @@ def test_fuzzy_matches_take_the_nearest_title_of_the_same_artist(spark, no_broad
     )
 
 
+def test_fuzzy_matches_on_the_sample_tables(spark, data_root):
+    data_dir = str(data_root / "sf0.01")
+    unmatched = """SELECT song, artist, count(*), (SELECT list(title) FROM staging_songs WHERE artist_name = artist)
+                   FROM staging_events ANTI JOIN staging_songs ON song = title
+                   WHERE page = 'NextSong' AND song IS NOT NULL GROUP BY song, artist"""
+    expected = []
+    for played, artist, count, titles in duck(data_dir).sql(unmatched).fetchall():
+        scored = [(edit_distance(played.lower(), title.lower()), title) for title in set(titles or []) - {None}]
+        distance, title = min(scored, default=(3, None))
+        if distance <= 2:
+            expected.append((played, artist, title, distance, count))
+    assert_rows(quality.fuzzy_title_matches(spark, data_dir), expected)
+
+
 @pytest.mark.parametrize("min_count", [1, 2, 4])
 def test_frequent_pairs_are_exact(spark, min_count):
     chance = random.Random(4)

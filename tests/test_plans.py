@@ -9,6 +9,7 @@ import pytest
 
 from playstar.analytics.reports import row_counts
 from playstar.plans import daily_plays, layout, merges, refresh, staging
+from playstar.queries.loading import LOAD_EVENT_LOG_SQL, append_with_surrogate_ids
 from playstar.queries.runs import reset_warehouse
 from playstar.schemas import ALL_TABLES, SONGPLAYS, STAGING_EVENTS, STAGING_SONGS, STAR_TABLES, TIME
 from playstar.sources.deliveries import Delivery
@@ -106,6 +107,15 @@ def test_the_reset_report(spark, data_root):
     assert_rows(reset_warehouse(spark, str(data_dir)), expected)
 
 
+def test_appended_records_continue_the_sample_ids(spark, data_root):
+    connection = duck(data_root / "sf0.001")
+    expected = connection.sql(f"SELECT line_id, ts, user_id FROM ({LOAD_EVENT_LOG_SQL})").fetchall()
+    ((largest,),) = connection.sql("SELECT max(id) FROM staging_events").fetchall()
+    appended = append_with_surrogate_ids(spark, str(data_root / "sf0.001"))
+    assert_rows(appended.drop("id"), expected)
+    assert sorted(row.id - largest for row in appended.collect()) == list(range(1, len(expected) + 1))
+
+
 def test_deduplicating_its_own_output_removes_nothing(spark, warehouse):
     first = staging.dedupe_events(warehouse, events_of(spark, odd_events(3, 50))).collect()
     second = staging.dedupe_events(warehouse, warehouse.read(STAGING_EVENTS.name))

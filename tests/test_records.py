@@ -105,7 +105,8 @@ def test_nested_paths(spark):
         b'{"a": {"b": [1]}, "list": ["null"]}': ("accepted", None, "null"),
         b'{"a": [{"b": [1, 2]}], "list": {"0": 1}}': ("accepted", None, None),
         b'{"a": "{\\"b\\": [1, 2]}", "list": "[1]"}': ("accepted", None, None),
-        b'{"a": {"B": [1, 2]}}': ("accepted", None, None),
+        b'{"a": {"B": [1, 2]}, "list": [""]}': ("accepted", None, ""),
+        b'{"a": {"b": [[1, 2]]}, "list": [[1, [2]]]}': ("accepted", None, "[1,[2]]"),
         b'{"a": {"b": [1, 2.0]}}': ("rejected", None, None),
     }
     rows = parse_records(log_lines_of(spark, cases), record_format).collect()

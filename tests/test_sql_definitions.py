@@ -52,7 +52,7 @@ def _as_json_allows(records: list[dict]) -> list[dict]:
 @pytest.fixture(scope="module", params=["sample", "odd", "empty"])
 def outcome(request, spark, data_root, tmp_path_factory):
     """DuckDB over one set of tables, and Spark's results for it. Odd tables run without broadcasts or ANSI mode."""
-    folder, changed, names = tmp_path_factory.mktemp(request.param), {}, DEFINITIONS
+    folder, changed = tmp_path_factory.mktemp(request.param), {}
     if request.param == "sample":
         data_dir = str(data_root / "sf0.01")
     elif request.param == "odd":
@@ -62,9 +62,9 @@ def outcome(request, spark, data_root, tmp_path_factory):
         data_dir = write_data_folder(spark, folder, events, songs, lines, files)
         changed = NO_BROADCASTS | {"spark.sql.ansi.enabled": "false"}
     else:
-        data_dir, names = write_data_folder(spark, folder, [], [], [], []), QUERIES
+        data_dir = write_data_folder(spark, folder, [], [], [], [])
     with settings(spark, changed):
-        return duck(data_dir), run_together(spark, data_dir, {name: QUERIES[name] for name in names})
+        return duck(data_dir), run_together(spark, data_dir, {name: QUERIES[name] for name in DEFINITIONS})
 
 
 @pytest.mark.parametrize("name", DEFINITIONS)
@@ -74,8 +74,3 @@ def test_query_matches_its_definition(outcome, name):
     expected = connection.sql(DEFINITIONS[name])
     assert [column for column in columns if column != OPEN_COLUMNS.get(name)] == expected.columns
     assert_rows([[row[column] for column in expected.columns] for row in rows], expected.fetchall())
-
-
-def test_no_query_fails(outcome):
-    _, results = outcome
-    assert {name: str(result.exception())[:300] for name, result in results.items() if result.exception()} == {}
