@@ -34,9 +34,10 @@ def with_neighbors(
 
     ``following`` and ``preceding`` name the new columns.
     """
-    directions = {following: (F.min_by, "lead")} | ({preceding: (F.max_by, "lag")} if preceding else {})
+    directions = {following: (F.min, "lead")} | ({preceding: (F.max, "lag")} if preceding else {})
     sliced = rows.withColumns({_SLICE: slice_of, "_value": value})
-    position = F.when(F.col("_value").isNotNull(), F.struct(*order))
+    # Unlike min_by, a plain minimum lets Spark skip any deduplication of the rows for the summary.
+    placed = F.when(F.col("_value").isNotNull(), F.struct(*order, "_value"))
     across = Window.partitionBy(*keys).orderBy(_SLICE)
     within = Window.partitionBy(*keys, _SLICE).orderBy(*order)
 
@@ -45,7 +46,7 @@ def with_neighbors(
 
     outside = (
         sliced.groupBy(*keys, _SLICE)
-        .agg(*[edge("_value", position).alias(name) for name, (edge, _) in directions.items()])
+        .agg(*[edge(placed)["_value"].alias(name) for name, (edge, _) in directions.items()])
         .withColumns({name: nearest(step, name, across) for name, (_, step) in directions.items()})
         .dropna(how="all", subset=list(directions))
     )

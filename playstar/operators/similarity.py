@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from itertools import batched
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,6 +15,7 @@ from playstar.session import shuffle_partitions
 from playstar.storage.scratch import materialize, materialize_measuring
 
 _HASHES_PER_BAND = 5
+_BANDS_PER_ROW = 8
 _ITEMS_PER_TASK = 10_000
 
 
@@ -145,17 +147,18 @@ def _minhash_candidates(members: DataFrame, threshold: float, miss_rate: float)
     """Pairs of owners, of compatible sizes, that agree on all minimum hashes of some band."""
     agreement = threshold**_HASHES_PER_BAND
     bands = 1 if agreement >= 1 else math.ceil(math.log(miss_rate) / math.log1p(-agreement))
-    minima = ", ".join(f"min(xxhash64(hash, {seed}))" for seed in range(_HASHES_PER_BAND))
+    seeds = batched(range(_BANDS_PER_ROW * _HASHES_PER_BAND), _HASHES_PER_BAND)
+    signatures = [f"xxhash64({', '.join(f'min(xxhash64(hash + {seed}))' for seed in band)})" for band in seeds]
     # With a set in few tasks its hashes collapse before the shuffle; only a huge set is spread over many.
     piece = F.pmod(F.hash("item"), F.ceil(F.col("size") / _ITEMS_PER_TASK))
     buckets = materialize(
         members.repartition(shuffle_partitions(members.sparkSession), "owner", piece)
         .selectExpr("owner", "size", "xxhash64(item) AS item")
-        .selectExpr("*", f"explode(sequence(1, {bands})) AS band")
-        .selectExpr("owner", "size", "band", "xxhash64(item, band) AS hash")
-        .groupBy("owner", "size", "band")
-        .agg(F.expr(f"xxhash64({minima}) AS bucket"))
-        .drop("band")
+        .selectExpr("*", f"explode(sequence(1, {bands}, {_BANDS_PER_ROW})) AS first_band")
+        .selectExpr("owner", "size", "first_band", "shiftright(xxhash64(item, first_band), 1) AS hash")
+        .groupBy("owner", "size", "first_band")
+        .agg(F.expr(f"array({', '.join(signatures)}) AS buckets"))
+        .selectExpr("owner", "size", "explode(buckets) AS bucket")
     )
     crowds = buckets.groupBy("bucket").agg(F.count("*").alias("crowd")).where("crowd > 1")
     shared = lookup_join(buckets, crowds, ["bucket"])

@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from playstar.analytics import artists, audits, matching
 from playstar.queries import inputs
 from playstar.queries.shared_sql import STAR
-from playstar.schemas import ARTISTS, SONGPLAYS, SONGS, STAR_TABLES, USERS
+from playstar.schemas import ARTISTS, SONGPLAYS, SONGS, STAR_TABLES, TIME, USERS
+from playstar.star import plays
 
 CHECK_NOT_NULL_SQL = f"WITH {STAR} " + " UNION ALL ".join(
     f"""SELECT '{spec.name}' AS table_name, '{column}' AS column_name, count(*) AS candidate_count,
@@ -67,7 +68,10 @@ AUDIT_FOREIGN_KEYS_SQL = f"WITH {STAR} " + " UNION ALL ".join(
 
 def audit_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report, for each foreign key of the fact, the rows that point at no dimension row."""
-    return audits.orphaned_plays(inputs.staged(spark, data_dir).tables())
+    staged = inputs.staged(spark, data_dir)
+    # The audit does not mind repeated keys, which saves deduplicating the largest dimension.
+    instants = plays(staged.events).selectExpr("ts AS start_time")
+    return audits.orphaned_plays(staged.tables() | {TIME.name: instants})
 
 
 RECONCILE_PLAYS_TO_FACT_SQL = f"""

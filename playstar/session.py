@@ -18,13 +18,16 @@ TUNING = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
+# On one machine tasks are short, and clearing Spark's default 64 MB memory pages takes a good part of each.
+LOCAL_TUNING = {"spark.driver.memory": "4g", "spark.buffer.pageSize": "2m"}
 
 
 def build_session(local_cores: int | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session on the cluster that ``spark-submit`` names, or on this machine with ``local_cores``."""
     builder = SparkSession.builder.appName("playstar").config(map=TUNING)
     if local_cores:
-        builder = builder.master(f"local[{local_cores}]").config("spark.sql.shuffle.partitions", local_cores)
+        builder = builder.master(f"local[{local_cores}]").config(map=LOCAL_TUNING)
+        builder = builder.config("spark.sql.shuffle.partitions", local_cores)
     return builder.config(map=dict(settings or {})).getOrCreate()
 
 
