@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+import math
+from collections.abc import Collection, Iterable
 from itertools import pairwise
 
 from pyspark.sql import DataFrame
 
 from playstar.functions.epoch import DAY_MS, FIRST_DAY, LAST_DAY, day_number
+from playstar.storage.table import Table
 
 _MAX_RANGES = 32
 
@@ -17,6 +19,18 @@ def days_of(rows: DataFrame, column: str) -> list[int]:
     return sorted(day for (day,) in rows.select(day_number(column)).distinct().collect() if day is not None)
 
 
+def day_parts(days: Iterable[int]) -> set[str]:
+    """The part names under which a table records that a folder holds rows of these days."""
+    return {str(day) for day in days}
+
+
+def read_days(table: Table, column: str, days: Collection[int], margin_ms: int = 0) -> DataFrame:
+    """:func:`on_days` over a stored table, without even listing the folders that hold only other days."""
+    reach = math.ceil(margin_ms / DAY_MS)
+    nearby = day_parts(day + offset for day in days for offset in range(-reach, reach + 1))
+    return on_days(table.read(nearby), column, days, margin_ms)
+
+
 def on_days(rows: DataFrame, column: str, days: Iterable[int], margin_ms: int = 0) -> DataFrame:
     """At least the rows on or within ``margin_ms`` of the given days, through ranges that Parquet can skip by.
 

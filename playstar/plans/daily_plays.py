@@ -44,7 +44,7 @@ def add_listens(warehouse: Warehouse, events: DataFrame) -> set[str]:
         whole_days, day = stored.read(days).unionByName(new), F.col("play_date")
         tasks = task_count(whole_days)
         # Ranges of time give a busy day many files and a quiet day one.
-        drafts = stored.write_parts(even_ranges(whole_days, "ts", partitions=tasks), day)
+        drafts = stored.write_parts(even_ranges(whole_days, "ts", partitions=tasks), day).values()
         totals = (
             stored.read_drafts(drafts)
             .groupBy("play_date")
@@ -52,7 +52,7 @@ def add_listens(warehouse: Warehouse, events: DataFrame) -> set[str]:
         )
         # The summary goes first: after a stop in between, the listens still count as new and are redone.
         summary.replace_parts(totals.repartition(min(tasks, len(days))), day, days)
-        stored.commit(drafts, replacing=lambda part: part in days)
+        stored.commit(drafts, replace_parts=days)
         return days
 
 

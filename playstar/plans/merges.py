@@ -6,23 +6,13 @@ from pyspark.sql import DataFrame
 
 from playstar.operators.changes import latest, not_stored, upsert
 from playstar.operators.constraints import check, valid_rows
-from playstar.operators.periods import days_of, on_days
+from playstar.operators.periods import days_of, read_days
 from playstar.operators.skew import lookup_join, narrow_to
 from playstar.plans.staging import load_catalog, load_log, load_staging
-from playstar.schemas import (
-    DIMENSIONS,
-    IDENTITY,
-    SONGPLAYS,
-    SONGS,
-    STAGING_EVENTS,
-    STAGING_SONGS,
-    TIME,
-    USERS,
-    TableSpec,
-)
+from playstar.schemas import DIMENSIONS, IDENTITY, SONGPLAYS, SONGS, STAGING_EVENTS, STAGING_SONGS, USERS, TableSpec
 from playstar.sources.deliveries import Delivery
 from playstar.star import Staged, plays, plays_with
-from playstar.storage.table import Batch
+from playstar.storage.table import Batch, Table
 from playstar.storage.warehouse import Insert, Warehouse, changing
 
 CURRENT_USERS = "current_users"
@@ -37,17 +27,17 @@ def _insert_new(
         return warehouse.insert(spec, check(not_stored(staged.candidates(spec), stored), spec), batch=batch)
 
 
-def _at_the_times_of(stored: DataFrame, events: DataFrame) -> DataFrame:
+def _at_the_times_of(table: Table, events: DataFrame) -> DataFrame:
     """At least the stored rows whose ``start_time`` is that of a play, without reading other days."""
     instants = plays(events).selectExpr("ts AS start_time")
-    return narrow_to(on_days(stored, "start_time", days_of(instants, "start_time")), instants)
+    return narrow_to(read_days(table, "start_time", days_of(instants, "start_time")), instants)
 
 
 def add_new_plays(warehouse: Warehouse, events: DataFrame, catalog: DataFrame, batch: Batch | None = None) -> Insert:
     """Insert the fact rows of new ``events`` that the fact lacks, comparing only with the days on which they fall."""
-    warehouse.table(SONGPLAYS.name).create(SONGPLAYS.types)
-    stored = _at_the_times_of(warehouse.read(SONGPLAYS.name), events)
-    return _insert_new(warehouse, SONGPLAYS, Staged(events, catalog), stored, batch)
+    fact = warehouse.table(SONGPLAYS.name)
+    fact.create(SONGPLAYS.types)
+    return _insert_new(warehouse, SONGPLAYS, Staged(events, catalog), _at_the_times_of(fact, events), batch)
 
 
 def add_plays_of_songs(warehouse: Warehouse, events: DataFrame, songs: DataFrame) -> Insert:
@@ -83,9 +73,8 @@ def merge_star(warehouse: Warehouse, delivery: Delivery) -> list[Insert]:
     inserts = load_staging(warehouse, delivery)
     delivered = Staged(*[insert.accepted for insert in inserts])
     for spec in DIMENSIONS:
-        stored = warehouse.read(spec.name)
-        if spec is TIME:
-            stored = _at_the_times_of(stored, delivered.events)
+        table = warehouse.table(spec.name)
+        stored = _at_the_times_of(table, delivered.events) if spec.time_column else table.read()
         inserts.append(_insert_new(warehouse, spec, delivered, stored))
     inserts.append(add_plays_of_songs(warehouse, earlier_events, delivered.catalog))
     inserts.append(add_new_plays(warehouse, delivered.events, warehouse.read(STAGING_SONGS.name)))

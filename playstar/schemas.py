@@ -21,6 +21,7 @@ class TableSpec:
     column is the primary key, ``references`` maps a column to the table whose key it points at, and
     the audits report where either does not hold. With ``has_identity``, inserts generate the ``id``.
     Files are written in ``sort_key`` order, and cover separate ranges of it if ``sorted_across_files``.
+    Each insert records the days of its ``time_column``, so that a reader of other days can skip it.
     """
 
     name: str
@@ -31,6 +32,7 @@ class TableSpec:
     references: Mapping[str, str] = field(default_factory=dict)
     sort_key: str | None = None
     sorted_across_files: bool = False
+    time_column: str | None = None
 
     @property
     def ddl(self) -> str:
@@ -137,6 +139,7 @@ TIME = TableSpec(
     required=("start_time", "hour", "day", "week", "month", "year", "week_day"),
     sort_key="start_time",
     sorted_across_files=True,
+    time_column="start_time",
 )
 
 SONGPLAYS = TableSpec(
@@ -156,6 +159,7 @@ SONGPLAYS = TableSpec(
     required=("start_time", "user_id", "level", "song_id", "artist_id", "session_id"),
     references={"start_time": "time", "user_id": "users", "song_id": "songs", "artist_id": "artists"},
     sort_key="start_time",
+    time_column="start_time",
 )
 
 STAGING_TABLES = (STAGING_EVENTS, STAGING_SONGS)

@@ -31,7 +31,7 @@ def with_line_ids(lines: DataFrame) -> DataFrame:
 
 
 def read_log_folder(spark: SparkSession, location: str) -> DataFrame:
-    """Every line of every file below ``location``. Large files are split across tasks."""
+    """Every line of every file below ``location``. Large files are split across tasks, unless gzipped."""
     return with_line_ids(as_log_lines(spark.read.options(**LOG_FOLDER_OPTIONS).text(location)))
 
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import json
 from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass, field, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
@@ -36,7 +36,7 @@ class Draft:
 
     location: str
     types: Mapping[str, str]
-    part: str | None = None
+    parts: Sequence[str] | None = None
     base: int | None = None
 
     def read(self, spark: SparkSession) -> DataFrame:
@@ -45,11 +45,14 @@ class Draft:
 
 @dataclass(frozen=True)
 class Version:
-    """One state of a table. ``types`` is null while it does not exist; ``folders`` maps to part names."""
+    """One state of a table. ``types`` is null while it does not exist.
+
+    ``folders`` names the parts of which each holds rows, such as days, where the writer has said so.
+    """
 
     number: int = 0
     types: dict[str, str] | None = None
-    folders: dict[str, str | None] = field(default_factory=dict)
+    folders: dict[str, Sequence[str] | None] = field(default_factory=dict)
     batches: dict[str, int] = field(default_factory=dict)
     properties: dict = field(default_factory=dict)
     buckets: dict | None = None
@@ -121,14 +124,18 @@ class Table:
 
     def parts(self) -> set[str]:
         """The names of the parts that hold rows."""
-        return {part for part in self.version().folders.values() if part is not None}
+        return {part for held in self.version().folders.values() for part in held or ()}
 
     def read(self, parts: Collection[str] | None = None, extra: Mapping[str, str] | None = None) -> DataFrame:
-        """The rows as of now, optionally only those of some ``parts`` or with ``extra`` typed columns."""
+        """The rows as of now, with any ``extra`` typed columns. ``parts`` skips folders that hold none of them."""
         version = self.version()
         if version.buckets and parts is None and extra is None:
             return self._scan_buckets(version)
-        folders = [folder for folder, part in version.folders.items() if parts is None or part in parts]
+        folders = [
+            folder
+            for folder, held in version.folders.items()
+            if parts is None or held is None or any(part in parts for part in held)
+        ]
         return self._scan(folders, {**self._types(version), **(extra or {})})
 
     def appended_between(self, earlier: int, later: int) -> DataFrame | None:
@@ -172,12 +179,12 @@ class Table:
         rows.write.parquet(draft.location)
         return draft
 
-    def write_parts(self, rows: DataFrame, part: Column, order: Sequence[str] = ()) -> list[Draft]:
+    def write_parts(self, rows: DataFrame, part: Column, order: Sequence[str] = ()) -> dict[str, Draft]:
         """In one pass, write a draft for each value of ``part``: a word, number or date that is never null."""
         location, base, prefix = self._new_location(), self.version().number, f"{_PART}="
         rows.withColumn(_PART, part).sortWithinPartitions(_PART, *order).write.parquet(location, partitionBy=_PART)
-        names = [name for name in self._folder.names(location) if name.startswith(prefix)]
-        return [Draft(f"{location}/{name}", dict(rows.dtypes), name.removeprefix(prefix), base) for name in names]
+        values = [name.removeprefix(prefix) for name in self._folder.names(location) if name.startswith(prefix)]
+        return {value: Draft(f"{location}/{prefix}{value}", dict(rows.dtypes), [value], base) for value in values}
 
     def read_drafts(self, drafts: Iterable[Draft]) -> DataFrame:
         """The drafts as readers of the table would see them."""
@@ -191,13 +198,14 @@ class Table:
 
     def commit(
         self,
-        drafts: Sequence[Draft],
+        drafts: Collection[Draft],
         *,
-        replacing: Callable[[str | None], bool] = lambda part: False,
+        replace_all: bool = False,
+        replace_parts: Collection[str] = (),
         batch: Batch | None = None,
         properties: Mapping | None = None,
     ) -> None:
-        """Add the drafts and, in the same step, drop the stored parts for which ``replacing`` is true.
+        """Add the drafts and, in the same step, drop all stored folders or those that hold only the given parts.
 
         A ``batch`` that was committed before changes nothing. ``properties`` describe the new version only and
         are not carried over to later ones.
@@ -207,26 +215,30 @@ class Table:
         old = self.version()
         if any(draft.base not in (None, old.number) for draft in drafts):
             raise FileExistsError(f"{self.location} was changed by someone else during the write")
-        folders = {folder: part for folder, part in old.folders.items() if not replacing(part)}
-        folders |= {draft.location.removeprefix(f"{self.location}/"): draft.part for draft in drafts}
+        folders = {
+            folder: held
+            for folder, held in old.folders.items()
+            if not (replace_all or (held and all(part in replace_parts for part in held)))
+        }
+        folders |= {draft.location.removeprefix(f"{self.location}/"): draft.parts for draft in drafts}
         batches = old.batches | ({batch.writer: batch.number} if batch else {})
-        types = old.types or dict(drafts[0].types)
+        types = old.types or dict(next(iter(drafts)).types)
         self._publish(Version(old.number + 1, types, folders, batches, dict(properties or {})))
 
     def attach(self, location: str, types: Mapping[str, str]) -> None:
         """Add existing Parquet data where it lies. It is never copied, changed or deleted."""
         self.commit([Draft(Folder(self.spark, location).uri, types)])
 
-    def append(self, rows: DataFrame, batch: Batch | None = None) -> DataFrame:
-        """Add rows and return them as written."""
-        draft = self.write(rows)
+    def append(self, rows: DataFrame, batch: Batch | None = None, parts: Iterable[str] | None = None) -> DataFrame:
+        """Add rows, which lie in the given ``parts`` if that is known, and return them as written."""
+        draft = replace(self.write(rows), parts=None if parts is None else sorted(parts))
         self.commit([draft], batch=batch)
         return draft.read(self.spark)
 
     def replace(self, rows: DataFrame, batch: Batch | None = None, properties: Mapping | None = None) -> DataFrame:
         """Swap all rows for new ones, which may be derived from the old, and return them as written."""
         draft = self.write(rows)
-        self.commit([draft], replacing=lambda part: True, batch=batch, properties=properties)
+        self.commit([draft], replace_all=True, batch=batch, properties=properties)
         return draft.read(self.spark)
 
     def replace_bucketed(self, rows: DataFrame, key: str, order: str, count: int) -> None:
@@ -245,7 +257,7 @@ class Table:
     ) -> None:
         """Swap the named ``parts`` for the given rows, filed under ``part``, leaving other files untouched."""
         self.create(dict(rows.dtypes))
-        self.commit(self.write_parts(rows, part), replacing=lambda name: name in parts, batch=batch)
+        self.commit(self.write_parts(rows, part).values(), replace_parts=parts, batch=batch)
 
 
 def refresh_summary(

@@ -15,9 +15,11 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from playstar.functions.epoch import day_number
 from playstar.operators.constraints import ACCEPTED, BLANK, REJECTED
 from playstar.operators.frames import literal_rows
 from playstar.operators.ids import with_dense_ids, with_unique_ids
+from playstar.operators.periods import day_parts
 from playstar.operators.sizing import even_ranges
 from playstar.operators.sketches import distinct_estimate, merge_profiles, profile_columns
 from playstar.schemas import ALL_TABLES, DIMENSIONS, IDENTITY, SONGPLAYS, STAGING_TABLES, TableSpec, to_ddl
@@ -170,21 +172,25 @@ class Warehouse:
             return replace(insert, drafts=drafts)
 
     def _write(self, table: Table, spec: TableSpec, rows: DataFrame, dense_ids: bool) -> tuple[Insert, dict]:
-        measures = [f"count_if(outcome = '{outcome}') AS {outcome}" for outcome in (ACCEPTED, REJECTED)]
+        """The written insert, and the properties of the table once it is committed."""
+        measures = [F.expr(f"count_if(outcome = '{outcome}') AS {outcome}") for outcome in (ACCEPTED, REJECTED)]
         if spec.sorted_across_files:
             rows = even_ranges(rows, spec.sort_key)
+        if spec.time_column:
+            measures.append(F.collect_set(day_number(spec.time_column)).alias("days"))
         if spec.has_identity:
             start = self._next_id(table)
             number = with_dense_ids if dense_ids else with_unique_ids
             rows = number(rows, IDENTITY, start, F.col("outcome") == ACCEPTED)
-            measures.append(f"coalesce(max({IDENTITY}) + 1, {start}) AS next_id")
-        observation = Observation()
-        observed = rows.observe(observation, *map(F.expr, measures))
-        drafts = table.write_parts(observed, F.col("outcome"), [spec.sort_key] if spec.sort_key else [])
-        measured = dict(observation.get)
-        counts = measured.pop(ACCEPTED), measured.pop(REJECTED)
-        by_outcome = {draft.part: draft for draft in drafts}
-        return Insert(self.spark, spec.name, dict(rows.dtypes), by_outcome, *counts), measured
+            measures.append(F.expr(f"coalesce(max({IDENTITY}) + 1, {start}) AS next_id"))
+
+        observation, order = Observation(), [spec.sort_key] if spec.sort_key else []
+        written = table.write_parts(rows.observe(observation, *measures), F.col("outcome"), order)
+        measured = observation.get
+        parts = sorted(day_parts(measured["days"])) if spec.time_column else None
+        drafts = {outcome: replace(draft, parts=parts) for outcome, draft in written.items()}
+        insert = Insert(self.spark, spec.name, dict(rows.dtypes), drafts, measured[ACCEPTED], measured[REJECTED])
+        return insert, {"next_id": measured["next_id"]} if spec.has_identity else {}
 
     def _set_aside(self, spec: TableSpec, outcome: str, draft: Draft, batch: Batch | None) -> Draft:
         side_table = self.table(spec.name, outcome)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from playstar.functions.epoch import HOUR_MS, MINUTE_MS, period_number, week_start, within_calendar
-from playstar.operators.periods import days_of, on_days
+from playstar.operators.periods import day_parts, days_of, read_days
 from playstar.operators.ranking import top_per_group
 from playstar.operators.skew import lookup_join, narrow_to
 from playstar.star import IS_ERROR, IS_PLAY, plays_with
@@ -172,11 +172,11 @@ def start_error_links(
     history.create(dict(relevant.dtypes))
 
     def add(new: DataFrame, batch: Batch) -> None:
+        days = days_of(new, "ts")
         if not links.has_committed(batch):
-            old = on_days(history.read(), "ts", days_of(new, "ts"), margin_ms=within_ms)
-            old = narrow_to(old, new.select("session_id"))
+            old = narrow_to(read_days(history, "ts", days, margin_ms=within_ms), new.select("session_id"))
             found = link_errors(new, old.unionByName(new), within_ms).union(link_errors(old, new, within_ms))
             links.append(found, batch)
-        history.append(new.sortWithinPartitions("ts"), batch)
+        history.append(new.sortWithinPartitions("ts"), batch, day_parts(days))
 
     return start_merging(warehouse, PLAYS_AND_ERRORS, relevant, add, interval)

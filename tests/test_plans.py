@@ -8,6 +8,8 @@ import pyarrow.parquet as pq
 import pytest
 
 from playstar.analytics.reports import row_counts
+from playstar.functions.epoch import DAY_MS
+from playstar.operators.periods import read_days
 from playstar.plans import daily_plays, layout, merges, refresh, staging
 from playstar.queries.loading import LOAD_EVENT_LOG_SQL, append_with_surrogate_ids
 from playstar.queries.runs import reset_warehouse
@@ -138,6 +140,18 @@ def test_a_merged_star_equals_a_rebuilt_one_even_after_a_stop(spark, warehouse,
         assert_rows(warehouse.read(spec.name).drop("id"), refresh.stored_staging(warehouse).rows(spec))
 
 
+def test_reading_a_day_opens_only_the_inserts_that_hold_it(spark, warehouse):
+    catalog, fact = catalog_of(spark, [song()]), warehouse.table(SONGPLAYS.name)
+    inserts = [
+        merges.add_new_plays(warehouse, events_of(spark, [play(ts=day * DAY_MS) for day in days]), catalog)
+        for days in ([1, 3], [2])
+    ]
+    assert set(read_days(fact, "start_time", [2]).inputFiles()) == set(inserts[1].accepted.inputFiles())
+    assert read_days(fact, "start_time", [2], margin_ms=1).count() == 2
+    layout.sort_across_files(fact, "start_time")
+    assert read_days(fact, "start_time", [2]).count() == 1
+
+
 def test_a_backfill_completes_the_fact_once(spark, warehouse):
     events = events_of(spark, [play(), play(song="Beta", ts=5)])
     late = [song(song_id="SO2"), song(song_id="SO3", title="Beta"), song()]

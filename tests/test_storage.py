@@ -47,7 +47,7 @@ def test_a_write_that_another_overtakes_is_refused(spark, table):
     compacted = table.write(table.read())
     Table(spark, table.location).append(spark.range(1, 2))
     with pytest.raises(FileExistsError):
-        table.commit([compacted], replacing=lambda part: True)
+        table.commit([compacted], replace_all=True)
     assert ids(table.read()) == [0, 1]
 
 
