@@ -2,13 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from itertools import cycle
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playstar.operators.skew import lookup_join, repeated_lookups, with_group_totals
+from playstar.operators.skew import RepeatedLookups, lookup_join, with_group_totals
 from playstar.storage.scratch import materialize, materialize_measuring
 
 
@@ -69,9 +68,9 @@ def pagerank(nodes: DataFrame, edges: DataFrame, iterations: int, damping: float
     scores, sunk = nodes.withColumn("score", F.lit(even_share)), counted["sinks"] * even_share
     nothing_received = nodes.withColumn("received", F.lit(0.0))
 
-    with repeated_lookups(links, ["node"], scores) as follow_links:
+    with RepeatedLookups(links, ["node"]) as outgoing:
         for _ in range(iterations):
-            passed = follow_links(scores.select("node", "score")).selectExpr(
+            passed = outgoing.join(scores.select("node", "score")).selectExpr(
                 "target AS node", "false AS is_sink", "score * share AS received"
             )
             score = (1 - damping + damping * sunk) * even_share + damping * F.sum("received")
@@ -104,31 +103,26 @@ def bipartite_communities(
         lookup_join(lookup_join(edges, lefts, ["left"]), rights, ["right"]), edges=F.count("*")
     )
     edge_count = max(measured["edges"], 1)
-    left, right = (side.toDF("node", "degree").withColumn("community", F.xxhash64("node")) for side in (lefts, rights))
+    left = lefts.toDF("node", "degree").withColumn("community", F.xxhash64("node"))
     to_right = edges.selectExpr("left AS node", "right AS target", "right_degree AS target_degree")
     to_left = edges.selectExpr("right AS node", "left AS target", "left_degree AS target_degree")
 
     modularity = 0.0
-    with (
-        repeated_lookups(to_right, ["node"], left) as follow_to_right,
-        repeated_lookups(to_left, ["node"], right) as follow_to_left,
-    ):
-        for _ in range(max_sweeps):
-            right, _ = _join_best_communities(left, follow_to_right, edge_count)
-            left, improved = _join_best_communities(right, follow_to_left, edge_count)
+    with RepeatedLookups(to_right, ["node"]) as from_left, RepeatedLookups(to_left, ["node"]) as from_right:
+        for _ in range(max(max_sweeps, 1)):
+            right, _ = _join_best_communities(left, from_left, edge_count)
+            left, improved = _join_best_communities(right, from_right, edge_count)
             if improved <= modularity * (1 + min_gain):
                 break
             modularity = improved
     return left, right
 
 
-def _join_best_communities(
-    side: DataFrame, follow_edges: Callable[[DataFrame], DataFrame], edge_count: int
-) -> tuple[DataFrame, float]:
+def _join_best_communities(side: DataFrame, edges: RepeatedLookups, edge_count: int) -> tuple[DataFrame, float]:
     """The opposite side with each node in its best community, and the modularity that this reaches."""
     voters = with_group_totals(side, ["community"], volume=F.sum("degree")).drop("degree")
     chosen, measured = materialize_measuring(
-        follow_edges(voters)
+        edges.join(voters, as_large_as=side)
         .groupBy("target", "target_degree", "community", "volume")
         .agg(F.expr(f"count(*) - target_degree * (volume / {edge_count}) AS surplus"))
         .groupBy("target", "target_degree")
@@ -152,10 +146,10 @@ def propagate_vectors(edges: DataFrame, dimensions: int, iterations: int) -> Dat
     sums = F.expr(f"array({', '.join(f'sum(weight * vector[{axis}])' for axis in range(dimensions))})")
     links = edges.withColumnRenamed("source", "node")
     vectors = materialize(links.where("node = target").select("node", signs.alias("vector")))
-    with repeated_lookups(links, ["node"], vectors) as follow_links:
+    with RepeatedLookups(links, ["node"]) as outgoing:
         for _ in range(iterations):
             vectors = materialize(
-                follow_links(vectors)
+                outgoing.join(vectors)
                 .groupBy("target")
                 .agg(sums.alias("sums"))
                 .withColumn("length", F.expr("sqrt(aggregate(sums, 0D, (total, x) -> total + x * x))"))

@@ -147,6 +147,7 @@ def _minhash_candidates(members: DataFrame, threshold: float, miss_rate: float)
     """Pairs of owners, of compatible sizes, that agree on all minimum hashes of some band."""
     agreement = threshold**_HASHES_PER_BAND
     bands = 1 if agreement >= 1 else math.ceil(math.log(miss_rate) / math.log1p(-agreement))
+    # One aggregate row holds several bands, because finding the row costs more than the hashing.
     seeds = batched(range(_BANDS_PER_ROW * _HASHES_PER_BAND), _HASHES_PER_BAND)
     signatures = [f"xxhash64({', '.join(f'min(xxhash64(hash + {seed}))' for seed in band)})" for band in seeds]
     # With a set in few tasks its hashes collapse before the shuffle; only a huge set is spread over many.

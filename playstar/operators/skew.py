@@ -3,8 +3,8 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Sequence
+from contextlib import AbstractContextManager
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -49,8 +49,10 @@ class Salted:
         return [*self.keys, SALT]
 
     def _with_salt(self, rows: DataFrame, salt: str) -> DataFrame:
+        # Equal values of different types hash differently, so both sides hash the keys in the source's types.
+        keys = [F.col(name).try_cast(self.source.schema[name].dataType) for name in self.keys]
         return (
-            rows.join(F.broadcast(self.hot_keys), F.xxhash64(*self.keys) == F.col("_hot_key"), "left")
+            rows.join(F.broadcast(self.hot_keys), F.xxhash64(*keys) == F.col("_hot_key"), "left")
             .withColumn("_pieces", F.coalesce("_pieces", F.lit(1)))
             .withColumn(SALT, F.expr(salt))
             .drop("_hot_key", "_pieces")
@@ -91,24 +93,27 @@ def narrow_to(rows: DataFrame, wanted_keys: DataFrame) -> DataFrame:
     return rows.join(F.broadcast(wanted_keys), wanted_keys.columns, "left_semi")
 
 
-@contextmanager
-def repeated_lookups(
-    rows: DataFrame, keys: Sequence[str], typical_lookup: DataFrame
-) -> Iterator[Callable[[DataFrame], DataFrame]]:
-    """A function that joins the same ``rows`` to one lookup after another, shuffling them at most once.
+class RepeatedLookups(AbstractContextManager):
+    """Joins the same rows to one lookup after another, shuffling the rows at most once."""
 
-    Each lookup must be about as large as ``typical_lookup``, whose size decides between broadcast and shuffle.
-    """
-    if fits_broadcast(typical_lookup):
-        yield lambda lookup: rows.join(F.broadcast(lookup), list(keys))
-        return
-    salted = Salted.of(rows, keys)
-    placed = salted.rows().repartition(shuffle_partitions(rows.sparkSession), *salted.join_keys)
-    placed = placed.sortWithinPartitions(*salted.join_keys).persist()
-    try:
-        yield lambda lookup: placed.join(salted.replicate(lookup), salted.join_keys).drop(SALT)
-    finally:
-        placed.unpersist()
+    def __init__(self, rows: DataFrame, keys: Sequence[str]) -> None:
+        self._rows, self._keys = rows, list(keys)
+        self._salted: Salted | None = None
+        self._placed: DataFrame | None = None
+
+    def join(self, lookup: DataFrame, as_large_as: DataFrame | None = None) -> DataFrame:
+        """An inner join. Spark cannot estimate the result of a join, so size such a lookup by a table like it."""
+        if fits_broadcast(lookup if as_large_as is None else as_large_as):
+            return self._rows.join(F.broadcast(lookup), self._keys)
+        if self._salted is None:
+            self._salted = Salted.of(self._rows, self._keys)
+            partitions, keys = shuffle_partitions(lookup.sparkSession), self._salted.join_keys
+            self._placed = self._salted.rows().repartition(partitions, *keys).sortWithinPartitions(*keys).persist()
+        return self._placed.join(self._salted.replicate(lookup), self._salted.join_keys).drop(SALT)
+
+    def __exit__(self, *exception) -> None:
+        if self._placed is not None:
+            self._placed.unpersist()
 
 
 def with_group_totals(rows: DataFrame, keys: Sequence[str], **totals: Column) -> DataFrame:

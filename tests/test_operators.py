@@ -18,7 +18,7 @@ from playstar.operators.ordered import runs, with_neighbors
 from playstar.operators.periods import days_of, on_days
 from playstar.operators.ranking import top_per_group
 from playstar.operators.similarity import frequent_pairs, similar_sets, within_edit_distance
-from playstar.operators.skew import SALT, Salted, lookup_join, tiled_join
+from playstar.operators.skew import SALT, RepeatedLookups, Salted, lookup_join, tiled_join
 from playstar.queries import quality
 from playstar.storage.scratch import materialize
 from tests.support import assert_rows, catalog_of, duck, events_of, plan_of, play, settings, song
@@ -27,7 +27,7 @@ from tests.support import assert_rows, catalog_of, duck, events_of, plan_of, pla
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_salted_join_equals_a_plain_one(spark, no_broadcasts, how):
     rows = spark.range(600).selectExpr("id", "CASE id % 3 WHEN 0 THEN 7 WHEN 1 THEN id END AS key")
-    lookup = spark.range(200).selectExpr("nullif(id % 100, 0) AS key", "id AS value")
+    lookup = spark.range(200).selectExpr("int(nullif(id % 100, 0)) AS key", "id AS value")
     joined = lookup_join(rows, lookup, ["key"], how)
     assert SALT in plan_of(joined)
     assert_rows(joined, rows.join(lookup, "key", how))
@@ -47,6 +47,14 @@ def test_copies_of_one_row_are_cut_into_even_pieces_and_other_keys_stay_whole(sp
     assert {piece[SALT] for piece in pieces if piece.key != -1} == {0}
 
 
+def test_repeated_lookups_shuffle_only_the_lookup(spark, no_broadcasts):
+    rows = spark.range(300).selectExpr("id % 3 AS key")
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}), RepeatedLookups(rows, ["key"]) as placed:
+        for size in (1, 2):
+            joined = placed.join(spark.range(size).toDF("key"))
+            assert joined.count() == 100 * size and plan_of(joined).count("ENSURE_REQUIREMENTS") == 1
+
+
 def test_a_crowded_group_is_joined_by_many_tasks(spark):
     members = materialize(spark.range(5000).selectExpr("1 AS crowd", "5000 AS size", "id AS member"))
     probes = members.where("member < 3").withColumnRenamed("member", "probe")
