@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
 from playstar.plans import staging
@@ -25,10 +28,10 @@ PLAYER_CONTEXT_FORMAT = RecordFormat(
 LOAD_EVENT_LOG_SQL = f"WITH {DELIVERY} SELECT * EXCLUDE (file_path) FROM new_events"
 
 
-def load_event_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Parse the raw log into typed staging rows and return the accepted ones."""
+def load_event_log(spark: SparkSession, data_dir: str, paths: Sequence[str] = EVENT_FORMAT.paths) -> DataFrame:
+    """Parse the raw log into typed staging rows, one path for each column in order, and return the accepted ones."""
     warehouse = inputs.new_warehouse(spark)
-    loaded = staging.load_log(warehouse, inputs.log_lines(spark, data_dir))
+    loaded = staging.load_log(warehouse, inputs.log_lines(spark, data_dir), replace(EVENT_FORMAT, paths=paths))
     warehouse.refresh_statistics(STAGING_EVENTS.name)
     return loaded.accepted.select("line_id", *STAGING_EVENTS.value_types)
 
