@@ -12,7 +12,7 @@ from playstar.plans.refresh import strict_summary
 from playstar.queries import inputs
 from playstar.queries.shared_sql import CATALOG_FIELDS, DELIVERY, LOG_FIELDS, is_bad_number, json_value
 from playstar.schemas import STAGING_EVENTS, STAGING_SONGS, STAGING_TABLES
-from playstar.sources.records import SONG_FORMAT, RecordFormat, repaired_records
+from playstar.sources.records import EVENT_FORMAT, SONG_FORMAT, RecordFormat, repaired_records
 from playstar.storage.warehouse import ConstraintViolation, all_or_nothing
 
 PLAYER_CONTEXT_FORMAT = RecordFormat(
