@@ -12,7 +12,7 @@ INTEGER_TYPES = ("tinyint", "smallint", "int", "bigint")
 NUMBER_TYPES = (*INTEGER_TYPES, "float", "double")
 
 # The white space and the numbers of the JSON grammar.
-_WHITE_SPACE = " \t\n\r"
+_WHITE_SPACE = r"[ \t\n\r]"
 _INTEGER = r"-?(?:0|[1-9][0-9]*)"
 _NUMBER = _INTEGER + r"(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?"
 
@@ -28,7 +28,7 @@ _STRICT = {
 
 def is_blank(text: Column) -> Column:
     """Whether the text is empty or only JSON white space."""
-    return F.ltrim(text, F.lit(_WHITE_SPACE)) == ""
+    return ~text.startswith("{") & text.rlike(rf"\A{_WHITE_SPACE}*\z")
 
 
 def _parse_enclosed(text: Column, element: DataType) -> Column:
