@@ -3,15 +3,17 @@
 from __future__ import annotations
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import wraps
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from playstar.storage.files import Folder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _scope: ContextVar[Folder | None] = ContextVar("scratch_scope", default=None)
 
@@ -55,11 +57,42 @@ def materialize(rows: DataFrame) -> DataFrame:
     Unlike a checkpoint, a Parquet copy has a known size and can be read a column at a time, so later
     joins are planned from facts.
     """
-    folder = scratch_folder(rows.sparkSession, "rows")
+    return _store(rows, scratch_folder(rows.sparkSession, "rows"))
+
+
+def _store(rows: DataFrame, folder: str) -> DataFrame:
     rows.write.parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
+@contextmanager
+def _prompt_shuffle_cleanup(spark: SparkSession) -> Iterator[None]:
+    """Have Spark release each query's shuffle files when it ends, not at the next garbage collection."""
+    before = spark.conf.get(_SHUFFLE_CLEANUP_SETTING)
+    spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        yield
+    finally:
+        if before != "true":
+            spark.conf.set(_SHUFFLE_CLEANUP_SETTING, before)
+
+
+def stored_step(step: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Decorate a function of a DataFrame so that its result is materialized and all else it wrote is released.
+
+    A job of many such steps needs the disk space of its largest step, not of all of them together.
+    """
+
+    @wraps(step)
+    def run(rows: DataFrame, *args, **kwargs) -> DataFrame:
+        spark = rows.sparkSession
+        folder = scratch_folder(spark, step.__name__.strip("_"))
+        with scratch_scope(spark), _prompt_shuffle_cleanup(spark):
+            return _store(step(rows, *args, **kwargs), folder)
+
+    return run
+
+
 def as_file_scan(rows: DataFrame) -> DataFrame:
     """The rows straight from files, materialized unless they already are.
 
