@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from contextlib import AbstractContextManager
 from dataclasses import dataclass
 
@@ -19,59 +19,78 @@ from playstar.storage.scratch import as_file_scan
 SALT = "_salt"
 
 _MIN_PIECES = 64
-_MAX_PIECES = 16_384
+_MAX_HOT_KEYS = 2048
 _TILE_MEMBERS = 512
 
 
+def _hot_keys(rows: DataFrame, key_sets: Sequence[Sequence[str]]) -> DataFrame:
+    """The hashes of the keys that are too large for one task, and how many pieces each needs, in one pass.
+
+    A key is hot if it holds more than a fixed share of the rows, so the result can be broadcast whatever the
+    size of the data. Milder skew is left to adaptive execution.
+    """
+    pieces = max(2 * shuffle_partitions(rows.sparkSession), _MIN_PIECES) * len(key_sets)
+    share = 1 / min(pieces, _MAX_HOT_KEYS)
+    hashes = F.explode(F.array(*[F.xxhash64(*keys) for keys in key_sets]))
+    hitters = heavy_hitters(rows, hashes, share, tolerance=share / 2).collect()
+    hot = [(key, math.ceil(pieces * estimate / total)) for key, estimate, total in hitters]
+    return literal_rows(rows.sparkSession, hot, "_hot_key bigint, _pieces int")
+
+
 @dataclass(frozen=True)
 class Salted:
     """Rows whose hot keys are dealt into several pieces, told apart by a salt.
 
-    A key is hot if it holds more than a fixed share of the rows. There are thus at most twice ``_MAX_PIECES``
-    of them, and ``hot_keys`` can be broadcast whatever the size of the data.
+    A retried task must deal its rows as before. They are dealt by the columns ``spread_by`` if there are any,
+    and otherwise by their position in files, which spreads even exact copies but may cost a scratch copy.
     """
 
     source: DataFrame
     keys: Sequence[str]
     hot_keys: DataFrame
+    spread_by: Sequence[str] = ()
 
     @classmethod
-    def of(cls, rows: DataFrame, keys: Sequence[str]) -> Salted:
+    def of(cls, rows: DataFrame, keys: Sequence[str], spread_by: Sequence[str] = ()) -> Salted:
         """Find the hot keys with one pass over the key columns."""
-        rows, spark = as_file_scan(rows), rows.sparkSession
-        budget = min(max(2 * shuffle_partitions(spark), _MIN_PIECES), _MAX_PIECES)
-        hitters = heavy_hitters(rows, F.xxhash64(*keys), share=1 / budget, tolerance=0.5 / budget).collect()
-        pieces = [(key, math.ceil(budget * estimate / total)) for key, estimate, total in hitters]
-        return cls(rows, keys, literal_rows(spark, pieces, "_hot_key bigint, _pieces int"))
+        rows = rows if spread_by else as_file_scan(rows)
+        return cls(rows, keys, _hot_keys(rows, [keys]), spread_by)
 
     @property
     def join_keys(self) -> list[str]:
         return [*self.keys, SALT]
 
-    def _with_salt(self, rows: DataFrame, salt: str) -> DataFrame:
+    def _with_salt(self, rows: DataFrame, salt: Column) -> DataFrame:
         # Equal values of different types hash differently, so both sides hash the keys in the source's types.
         keys = [F.col(name).try_cast(self.source.schema[name].dataType) for name in self.keys]
         return (
             rows.join(F.broadcast(self.hot_keys), F.xxhash64(*keys) == F.col("_hot_key"), "left")
             .withColumn("_pieces", F.coalesce("_pieces", F.lit(1)))
-            .withColumn(SALT, F.expr(salt))
+            .withColumn(SALT, salt)
             .drop("_hot_key", "_pieces")
         )
 
     def rows(self) -> DataFrame:
-        """Each row in one piece of its key. Dealing by position in the files spreads even exact copies."""
-        return self._with_salt(self.source, "pmod(hash(monotonically_increasing_id()), _pieces)")
+        """Each row in one piece of its key."""
+        spread = F.hash(*self.spread_by or [F.monotonically_increasing_id()])
+        return self._with_salt(self.source, F.pmod(spread, F.col("_pieces")))
 
     def replicate(self, lookup: DataFrame) -> DataFrame:
         """Each row of another table in all pieces of its key."""
-        return self._with_salt(lookup, "explode(sequence(0, _pieces - 1))")
+        return self._with_salt(lookup, F.expr("explode(sequence(0, _pieces - 1))"))
+
+    def join(self, lookup: DataFrame, how: str) -> DataFrame:
+        return self.rows().join(self.replicate(lookup), self.join_keys, how).drop(SALT)
 
 
-def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+def lookup_join(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", spread_by: Sequence[str] = ()
+) -> DataFrame:
     """Join ``rows``, whose keys may be skewed, to ``lookup``.
 
     If either side is within the broadcast limit, skew does no harm. Otherwise the join is a shuffle with the
-    hot keys of ``rows`` salted.
+    hot keys of ``rows`` salted. Name as ``spread_by`` columns that tell the rows of a key apart, if there are
+    any: the rows are then computed twice instead of being copied.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a {how} join cannot replicate its lookup side")
@@ -79,8 +98,19 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
         return rows.join(F.broadcast(lookup), list(keys), how)
     if fits_broadcast(rows):
         return rows.join(lookup, list(keys), how)
-    salted = Salted.of(rows, keys)
-    return salted.rows().join(salted.replicate(lookup), salted.join_keys, how).drop(SALT)
+    return Salted.of(rows, keys, spread_by).join(lookup, how)
+
+
+def with_lookups(rows: DataFrame, lookups: Mapping[tuple[str, ...], DataFrame], spread_by: Sequence[str]) -> DataFrame:
+    """Left-join several lookups, each on its own keys, with one pass to find the hot keys of all of them."""
+    shuffled = [keys for keys, lookup in lookups.items() if not fits_broadcast(lookup)]
+    hot_keys = _hot_keys(rows, shuffled) if shuffled else None
+    for keys, lookup in lookups.items():
+        if keys in shuffled:
+            rows = Salted(rows, keys, hot_keys, spread_by).join(lookup, "left")
+        else:
+            rows = rows.join(F.broadcast(lookup), list(keys), "left")
+    return rows
 
 
 def narrow_to(rows: DataFrame, wanted_keys: DataFrame) -> DataFrame:
