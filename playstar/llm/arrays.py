@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 from xxhash import xxh64_intdigest
 
+_BLOCK = 128 * 1024
+
 
 def _doubling_steps(width: int) -> Iterator[int]:
     """The shifts by which windows of one value, joined in pairs, grow to ``width`` values."""
@@ -60,11 +62,31 @@ def sorted_distinct(values: np.ndarray) -> np.ndarray:
     return values[run_heads(values)]
 
 
-def hashed_counts(hashes: np.ndarray, bits: int) -> tuple[np.ndarray, np.ndarray]:
-    """Which of ``2 ** bits`` slots the 64-bit hashes fall into, and how many fall into each of those."""
-    slots = np.sort((hashes >> np.uint64(64 - bits)).astype(np.int32))
-    starts = np.flatnonzero(run_heads(slots))
-    return slots[starts], np.diff(starts, append=len(slots))
+def code_points(text: str) -> np.ndarray:
+    return np.frombuffer(text.encode("utf-32-le"), np.uint32)
+
+
+def gram_counts(
+    codes: np.ndarray, widths: Sequence[int], bits: int, also: Sequence[np.ndarray] = ()
+) -> tuple[np.ndarray, np.ndarray]:
+    """Hash all n-grams of the given widths into ``2 ** bits`` slots: the slots in use, and the count of each.
+
+    ``also`` holds further 64-bit hashes to count. A long text is hashed block by block, in bounded memory.
+    """
+
+    def slots_from(start: int, extra: Sequence[np.ndarray]) -> np.ndarray:
+        hashes = [window_hashes(codes[start : start + _BLOCK + width - 1], width) for width in widths]
+        return (np.concatenate([*hashes, *extra]) >> np.uint64(64 - bits)).astype(np.int32)
+
+    slots = slots_from(0, also)
+    if len(codes) <= _BLOCK:
+        slots.sort()
+        starts = np.flatnonzero(run_heads(slots))
+        return slots[starts], np.diff(starts, append=len(slots))
+    counts = np.bincount(slots, minlength=1 << bits)
+    for start in range(_BLOCK, len(codes), _BLOCK):
+        counts += np.bincount(slots_from(start, ()), minlength=1 << bits)
+    return np.flatnonzero(counts), counts[counts > 0]
 
 
 def flat_bytes(column: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
