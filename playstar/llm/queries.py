@@ -2,23 +2,108 @@
 
 The folder holds the Parquet tables ``documents``, ``labels``, ``benchmark``, ``pages``, ``embeddings`` and
 ``conversations``. A job returns a report on every row of its table.
+
+Where SQL can state a result, a ``*_SQL`` constant beside the function does so in DuckDB's dialect, by brute force.
+The library never runs it; the tests hold the job to it.
 """
 
 from __future__ import annotations
 
+import string
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playstar.llm import decontamination, jaccard_join, mixing, suffix_dedup
+from playstar.llm import (
+    decontamination,
+    jaccard_join,
+    language_id,
+    mixing,
+    quality,
+    quotations,
+    suffix_dedup,
+    top_k,
+    toxicity,
+    url_filter,
+)
+from playstar.llm.training import held_out
+from playstar.operators.frames import literal_rows
+from playstar.operators.skew import lookup_join
 
+# The listed URL rules: host, start of the path, verdict.
+URL_RULES = (
+    ("com", "/", "allow"),
+    ("example.com", "/en/", "block"),
+    ("www.example.com", "/en/", "allow"),
+    ("net", "/es/", "block"),
+    ("net", "/fr/", "block"),
+)
 SOURCE_WEIGHTS = (3, 1, 2)
 MIX = {"budget": 1.5, "max_repeats": 2}
 
+_A_TO_Z = f"'{string.ascii_uppercase}', '{string.ascii_lowercase}'"
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def _training_labels(spark: SparkSession, data_dir: str, column: str) -> DataFrame:
+    return read_table(spark, data_dir, "labels").where(~held_out()).select("doc_id", F.col(column).alias("label"))
+
+
+def _with_decision(scored: DataFrame, threshold: float) -> DataFrame:
+    predicted = (F.col("score") >= threshold).cast("int")
+    return scored.select("doc_id", held_out().alias("held_out"), "score", predicted.alias("predicted"))
+
+
+LISTED_URL_RULES_SQL = f"""
+WITH rules (domain, prefix, verdict) AS (VALUES {", ".join(map(str, URL_RULES))}),
+parts AS (
+    SELECT page_id, translate(regexp_extract(coalesce(url, ''), '://([^/?#]*)', 1), {_A_TO_Z}) AS host,
+           regexp_extract(coalesce(url, ''), '://[^/?#]*([^?#]*)', 1) AS path
+    FROM pages)
+SELECT page_id, host, path, arg_max(domain || prefix, length(domain || prefix)) AS rule
+FROM parts LEFT JOIN rules ON ends_with('.' || host, '.' || domain) AND starts_with(path, prefix) GROUP BY ALL
+"""
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Allow or block each page by the listed rules, and where none fits, by rules mined from labelled URLs.
+
+    A URL is labelled by the listed rule that fits it. Failing that, if its file name is the id of a labelled
+    document, it counts as blocked when that document is toxic or of low quality.
+    """
+    pages = read_table(spark, data_dir, "pages").select("page_id", "url")
+    listed = literal_rows(spark, URL_RULES, "host string, path string, verdict string")
+    unwanted = read_table(spark, data_dir, "labels").selectExpr("doc_id", "toxic = 1 OR quality = 0 AS unwanted")
+    shown = F.regexp_extract(url_filter.path_of(F.col("url")), r"/(\d+)(/|\.\w+)?$", 1).try_cast("long")
+    labelled = (
+        lookup_join(pages.select("url", shown.alias("doc_id")).dropna(), unwanted, ["doc_id"])
+        .distinct()
+        .join(url_filter.listed_verdicts(pages, listed), "url", "full")
+        .selectExpr("url", "coalesce(verdict = 'block', unwanted) AS blocked")
+    )
+    judged = url_filter.judge_urls(pages, listed, url_filter.mine_rules(labelled))
+    return judged.select("page_id", "host", "path", "rule", "verdict", "mined_rule", "confidence")
+
+
+SOURCE_TARGETS_SQL = r"""
+WITH sized AS (
+    SELECT doc_id, source, len(regexp_extract_all(coalesce(text, ''), '[^\x20\x09-\x0D]+')) AS size FROM documents),
+sources AS (
+    SELECT source, sum(size)::BIGINT AS source_size,
+           [2, 3, 1][1 + row_number() OVER (ORDER BY source NULLS LAST) % 3] AS weight
+    FROM sized GROUP BY source),
+levels AS (
+    SELECT (1.5 * sum(source_size) OVER () - 2 * (sum(source_size) OVER filling - source_size))::DOUBLE
+           / (sum(weight) OVER () - sum(weight) OVER filling + weight) AS level
+    FROM sources WINDOW filling AS (ORDER BY source_size / weight, source ROWS UNBOUNDED PRECEDING))
+SELECT doc_id, size, source_size, least(2 * source_size, weight * (SELECT max(level) FROM levels)) AS target
+FROM sized JOIN sources ON sized.source IS NOT DISTINCT FROM sources.source
+"""
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words a mix of 150% of the corpus takes from each document, repeating none more than twice."""
     docs = read_table(spark, data_dir, "documents")
@@ -29,6 +114,21 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+REPEATED_BYTES_SQL = """
+WITH texts AS (SELECT doc_id, encode(coalesce(text, '')) AS data, octet_length(data) AS n_bytes FROM documents),
+repeated AS (
+    SELECT doc_id, start
+    FROM (SELECT doc_id, data, unnest(range(n_bytes - 199)) AS start FROM texts)
+    QUALIFY count(*) OVER (PARTITION BY md5_number(data[start + 1:start + 200])) > 1),
+gaps AS (
+    SELECT doc_id, is_end, start AS stop, coalesce(lag(start) OVER (PARTITION BY doc_id ORDER BY start) + 200, 0) AS since
+    FROM (SELECT *, false AS is_end FROM repeated UNION ALL SELECT doc_id, n_bytes, true FROM texts))
+SELECT doc_id, n_bytes, (n_bytes - sum(stop - since))::BIGINT AS n_removed, count(*) - 1 AS n_spans,
+       sha256(unhex(string_agg(hex(data[since + 1:stop]), '' ORDER BY stop))) AS kept_sha256
+FROM gaps JOIN texts USING (doc_id) WHERE stop > since OR since = 0 OR is_end GROUP BY doc_id, n_bytes
+"""
+
+
 def suffix_array_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each document loses when every string of 200 bytes that occurs twice is removed."""
     return suffix_dedup.remove_repeats(read_table(spark, data_dir, "documents"), length=200).selectExpr(
@@ -40,11 +140,97 @@ def suffix_array_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+NEAR_DUPLICATE_GROUPS_SQL = rf"""
+WITH RECURSIVE worded AS (
+    SELECT doc_id, regexp_extract_all(translate(text, {_A_TO_Z}), '[^\x20\x09-\x0D]+') AS words FROM documents),
+shingles AS (
+    SELECT DISTINCT doc_id, unnest([array_to_string(words[i + 1:i + 5], ' ')
+                                    FOR i IN range(greatest(len(words) - 4, 1))]) AS shingle
+    FROM worded WHERE len(words) > 0),
+sized AS (SELECT *, count(*) OVER (PARTITION BY doc_id) AS size FROM shingles),
+links AS (
+    SELECT a.doc_id, b.doc_id AS other FROM sized a JOIN sized b ON a.shingle = b.shingle AND a.doc_id != b.doc_id
+    GROUP BY a.doc_id, b.doc_id, a.size, b.size HAVING 100 * count(*) >= 80 * (a.size + b.size - count(*))),
+reach (doc_id, other) AS (
+    SELECT doc_id, doc_id FROM documents
+    UNION SELECT reach.doc_id, links.other FROM reach JOIN links ON reach.other = links.doc_id)
+SELECT doc_id, (SELECT count(*) FROM shingles s WHERE s.doc_id = r.doc_id) AS n_shingles, min(other) AS component_id,
+       (SELECT count(*) FROM links l WHERE l.doc_id = r.doc_id) AS n_links
+FROM reach r GROUP BY doc_id
+"""
+
+
 def ngram_jaccard_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group of near duplicates and number of links, at 0.8 similarity of five-word shingles."""
     return jaccard_join.near_duplicates(read_table(spark, data_dir, "documents"), threshold=0.8, shingle_words=5)
 
 
+def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's likeliest language and its probability, learned from three quarters of the documents."""
+    docs = read_table(spark, data_dir, "documents")
+    model = language_id.fit_language_model(docs.where(~held_out()))
+    predicted = model.predict(docs.select("doc_id", "text"))
+    return predicted.select("doc_id", held_out().alias("held_out"), "lang_pred", "score")
+
+
+HIGHEST_INNER_PRODUCTS_SQL = """
+WITH vectors AS (
+    SELECT vec_id, [floor(1024 * x::DOUBLE) FOR x IN embedding] AS vector FROM embeddings
+    WHERE len([x FOR x IN embedding IF isfinite(x)]) = len(embedding)),
+scores AS (
+    SELECT q.vec_id AS query_id, c.vec_id, list_dot_product(q.vector, c.vector)::BIGINT AS score
+    FROM vectors q JOIN vectors c ON q.vec_id != c.vec_id WHERE q.vec_id % 100 = 0)
+SELECT query_id, (row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id))::INT AS rank, vec_id, score
+FROM scores QUALIFY rank <= 10
+"""
+
+
+def exact_top_k(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each embedding whose id is a multiple of 100, the ten others with the highest inner product."""
+    vectors = top_k.quantize(read_table(spark, data_dir, "embeddings"), scale=1024)
+    return top_k.top_k(vectors, vectors.where("vec_id % 100 = 0"), k=10)
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is toxic, flagged from 0.3, learned from three quarters of the labels."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    model = toxicity.fit_toxicity_model(docs, _training_labels(spark, data_dir, "toxic"))
+    return _with_decision(model.score(docs), 0.3)
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is of good quality, accepted from 0.7, learned from three quarters of the labels."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    model = quality.fit_quality_model(docs, _training_labels(spark, data_dir, "quality"))
+    return _with_decision(model.score(docs), 0.7)
+
+
+def chat_transcripts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each conversation as a chat transcript in reply order, without its quotes."""
+    return quotations.transcripts(quotations.link_replies(read_table(spark, data_dir, "conversations")))
+
+
+BENCHMARK_OVERLAP_SQL = rf"""
+WITH worded AS (
+    SELECT * EXCLUDE (text), regexp_extract_all(
+        translate(coalesce(text, ''), {_A_TO_Z}), '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+') AS words
+    FROM (SELECT doc_id, text FROM documents UNION ALL BY NAME SELECT item_id, text FROM benchmark)),
+items AS (SELECT item_id, words, least(len(words), 13) AS size FROM worded WHERE doc_id IS NULL AND len(words) > 0),
+windows AS (
+    SELECT doc_id, item_id, size, unnest(range(len(words) - size + 1)) AS start,
+           unnest([array_to_string(words[i + 1:i + size], ' ') FOR i IN range(len(words) - size + 1)]) AS phrase
+    FROM (FROM items UNION ALL BY NAME FROM worded, (SELECT DISTINCT size FROM items) WHERE doc_id IS NOT NULL)),
+hits AS (
+    SELECT d.doc_id, b.item_id::VARCHAR AS item, unnest(range(d.start, d.start + d.size)) AS word
+    FROM windows d JOIN windows b USING (phrase) WHERE d.doc_id IS NOT NULL AND b.doc_id IS NULL)
+SELECT doc_id, n_words, count(DISTINCT word) AS n_hit, count(DISTINCT item) AS n_items,
+       sha256(coalesce(string_agg(DISTINCT item, ',' ORDER BY item), '')) AS items_sha256,
+       n_hit > 0 AND 20 * n_hit >= n_words AS contaminated
+FROM (SELECT doc_id, len(words) AS n_words FROM worded WHERE doc_id IS NOT NULL) LEFT JOIN hits USING (doc_id)
+GROUP BY doc_id, n_words
+"""
+
+
 def benchmark_decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many of each document's words lie in a 13-word window of a benchmark item, and of which items."""
     docs, benchmark = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
