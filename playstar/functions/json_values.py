@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import secrets
 from collections.abc import Iterable
 
 from pyspark.sql import Column
@@ -15,9 +16,20 @@ NUMBER_TYPES = (*INTEGER_TYPES, "float", "double")
 _WHITE_SPACE = r"[ \t\n\r]"
 _INTEGER = r"-?(?:0|[1-9][0-9]*)"
 _NUMBER = _INTEGER + r"(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?"
-
+_STRING_BODY = r'(?:[^"\\]++|\\.)*+'
+
+# Spark respells fractions and exponents, and returns a string that holds JSON just as it returns an object.
+_OPENS = r"[{\[]|\\u00[57][bB]"
+_VALUE_ENDS = rf"{_WHITE_SPACE}*+[,\]}}]"
+_UP_TO_A_FRAGILE_VALUE = (
+    rf'\G((?:[^"0-9-]++|"(?!{_OPENS}){_STRING_BODY}"|"{_STRING_BODY}"(?!{_VALUE_ENDS})|(?!-0)-?[0-9]++(?![.eE]))*+)'
+    rf'(?:({_NUMBER})|"({_STRING_BODY})")(?={_VALUE_ENDS})'
+)
+
+# Random, so that no record can hold them.
+_END = f"end{secrets.token_hex(8)}"
+_MARK = f"mark{secrets.token_hex(8)}"
 _VALUES = "__values__"
-_END = "__end__"
 _MALFORMED = "__malformed__"
 _STRICT = {
     "allowSingleQuotes": "false",
@@ -40,13 +52,13 @@ def _parse_enclosed(text: Column, element: DataType) -> Column:
 
 
 def parse_keys(text: Column, keys: Iterable[str]) -> Column:
-    """Parse the given top-level keys: strings unchanged, other values as compact JSON text.
+    """Parse the given top-level keys, each into a text for :func:`value_at`.
 
-    Select the result as a column of its own, so that it is computed once, and pass that column to
-    :func:`sole_object`.
+    Values that would not survive as they are written pass through the parser as marked strings. Select the result
+    as a column of its own, so that it is computed once, and pass that column to :func:`sole_object`.
     """
     fields = [StructField(key, StringType()) for key in dict.fromkeys([*keys, _END])]
-    return _parse_enclosed(text, StructType(fields))
+    return _parse_enclosed(F.regexp_replace(text, _UP_TO_A_FRAGILE_VALUE, f'$1"{_MARK}$2$3"'), StructType(fields))
 
 
 def parse_entries(text: Column) -> Column:
@@ -61,12 +73,21 @@ def sole_object(parsed: Column) -> Column:
     return F.when(whole, F.get(values, 0))
 
 
-def value_at(text: Column, path: str) -> Column:
-    """The value at a nested path as text; null if the path leads nowhere or to a JSON null."""
-    value = F.get_json_object(text, path)
-    # A null array element reads as the word "null", which only the typed parser can tell from a string.
-    typed = F.try_variant_get(F.try_parse_json(text), path, "string")
-    return F.when(value == "null", typed).otherwise(value) if path.rstrip("]")[-1].isdigit() else value
+def value_at(field: Column, steps: str = "") -> Column:
+    """A field of :func:`parse_keys`, or what further path ``steps`` such as ``.a[0]`` find inside it.
+
+    Strings are unchanged, and other values are compact JSON text with numbers as they were written. It is null if
+    the steps lead nowhere or to a JSON null.
+    """
+    value = field
+    if steps:
+        inner, path = F.when(field.startswith("{") | field.startswith("["), field), f"${steps}"
+        value = F.get_json_object(inner, path)
+        if steps.rstrip("]")[-1].isdigit():
+            # A null array element reads as the word "null", which only the typed parser can tell from a string.
+            value = F.when(value == "null", F.try_variant_get(F.try_parse_json(inner), path, "string")).otherwise(value)
+    unmarked = F.regexp_replace(value, f'"{_MARK}([-0-9][^"]*)"|{_MARK}', "$1")
+    return F.when(value.contains(_MARK), unmarked).otherwise(value)
 
 
 def to_number(text: Column, kind: str) -> Column:

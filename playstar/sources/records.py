@@ -96,24 +96,26 @@ def parse_records(raw: DataFrame, record_format: RecordFormat) -> DataFrame:
     - ``bad_number``: a numeric column got neither null, ``""`` nor a number that it holds, bare or quoted.
     - ``too_wide``: a text is longer than its column allows.
     """
-    keys = record_format.top_level_keys
-    positions = {key: position for position, key in enumerate(dict.fromkeys(keys.values()))}
+    first_steps = {path: _TOP_LEVEL_PATH.match(path) for path in record_format.paths}
+    keys = list(dict.fromkeys(step[1] or step[2] for step in first_steps.values() if step))
     numbers = {name: kind for name, kind in record_format.types.items() if kind != "string"}
     text, record = F.col("_text"), F.col("_record")
 
-    def value(name: str, path: str) -> Column:
-        return record[f"_{positions[keys[name]]}"] if name in keys else json_values.value_at(text, path)
+    def value(path: str) -> Column:
+        if not (step := first_steps[path]):
+            return F.lit(None).cast("string")
+        return json_values.value_at(record[f"_{keys.index(step[1] or step[2])}"], path[step.end() :])
 
     # Fields are renamed by position because Spark would confuse keys that differ only in case.
-    by_position = ", ".join(f"_{position} string" for position in range(len(positions) + 1))
+    by_position = ", ".join(f"_{position} string" for position in range(len(keys) + 1))
     # Exploding one element keeps a later filter from being pushed down with its own copies of the parse.
-    parsed_once = F.explode(F.array(json_values.parse_keys(text, positions)))
+    parsed_once = F.explode(F.array(json_values.parse_keys(text, keys)))
     texts = (
         spread_if_small(raw)
         .withColumn("_text", record_format.decode(F.col("content")))
         .withColumn("_parsed", parsed_once)
         .withColumn("_record", json_values.sole_object(F.col("_parsed")).cast(f"struct<{by_position}>"))
-        .withColumns({name: value(name, path) for name, path in zip(record_format.types, record_format.paths)})
+        .withColumns({name: value(path) for name, path in zip(record_format.types, record_format.paths)})
     )
     typed = texts.withColumns(
         {name: json_values.to_number(F.col(name), kind) for name, kind in numbers.items()}
