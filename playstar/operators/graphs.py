@@ -84,19 +84,19 @@ def pagerank(nodes: DataFrame, edges: DataFrame, iterations: int, damping: float
     return scores.select("node", "score")
 
 
-def bipartite_communities(
-    edges: DataFrame, max_sweeps: int = 20, min_gain: float = 0.01
-) -> tuple[DataFrame, DataFrame]:
+def bipartite_communities(edges: DataFrame, min_gain: float = 0.01) -> tuple[DataFrame, DataFrame]:
     """Split both sides of a two-column list of distinct edges into communities of high modularity.
 
     Every node of the first side starts alone. The sides then take turns, each node joining the neighboring
     community that holds most of its edges beyond what chance would give (Barber and Clark, "Detecting network
     communities by propagating labels under constraints", 2009). The number of communities is learned, and the
     nodes of a side are never paired with each other. It ends when a sweep over both sides raises modularity by
-    less than the fraction ``min_gain``.
+    less than the fraction ``min_gain``, which must happen, as modularity cannot exceed 1.
 
     ``edges`` is read several times. Each side is returned as ``node``, ``degree`` and ``community``.
     """
+    if min_gain <= 0:
+        raise ValueError("min_gain must be positive")
     edges = edges.toDF("left", "right")
     lefts, rights = (edges.groupBy(side).agg(F.count("*").alias(f"{side}_degree")) for side in edges.columns)
     edges, measured = materialize_measuring(
@@ -109,13 +109,12 @@ def bipartite_communities(
 
     modularity = 0.0
     with RepeatedLookups(to_right, ["node"]) as from_left, RepeatedLookups(to_left, ["node"]) as from_right:
-        for _ in range(max(max_sweeps, 1)):
+        while True:
             right, _ = _join_best_communities(left, from_left, edge_count)
             left, improved = _join_best_communities(right, from_right, edge_count)
             if improved <= modularity * (1 + min_gain):
-                break
+                return left, right
             modularity = improved
-    return left, right
 
 
 def _join_best_communities(side: DataFrame, edges: RepeatedLookups, edge_count: int) -> tuple[DataFrame, float]:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from playstar.operators.ranking import top_per_group
 from playstar.operators.skew import lookup_join, tiled_join, with_group_totals
 from playstar.session import shuffle_partitions
-from playstar.storage.scratch import materialize, materialize_measuring
+from playstar.storage.scratch import materialize
 
 _HASHES_PER_BAND = 5
 _BANDS_PER_ROW = 8
@@ -55,6 +55,17 @@ def within_edit_distance(queries: DataFrame, texts: DataFrame, keys: Sequence[st
     )
 
 
+def _weighted_baskets(members: DataFrame, min_copies: int) -> DataFrame:
+    """The ``size`` and ``weight`` of each basket of several items. One stands for ``min_copies`` or more alike."""
+    content = F.expr("struct(bit_xor(xxhash64(item)), bit_xor(xxhash64(1, item))) AS content")
+    baskets = materialize(members.groupBy("basket").agg(F.count("*").alias("size"), content).where("size > 1"))
+    alike = baskets.groupBy("content").agg(F.min("basket").alias("first"), F.count("*").alias("weight"))
+    weighted = lookup_join(baskets, materialize(alike.where(F.col("weight") >= min_copies)), ["content"], "left")
+    return materialize(
+        weighted.where("first IS NULL OR first = basket").selectExpr("basket", "size", "nvl(weight, 1) AS weight")
+    )
+
+
 def frequent_pairs(members: DataFrame, min_count: int) -> DataFrame:
     """The pairs of items that share at least ``min_count`` baskets, with their exact ``count`` and ``lift``.
 
@@ -63,17 +74,17 @@ def frequent_pairs(members: DataFrame, min_count: int) -> DataFrame:
     Items in too few baskets are dropped first. Each other item then sets aside its ``min_count - 1`` largest
     baskets, and two items are never paired in a basket that both have set aside. A qualifying pair must meet
     somewhere else too, and the baskets that it skipped are added from the two short lists. So the largest
-    baskets count in full, yet produce no pairs at all.
+    baskets count in full, yet produce no pairs at all. Baskets that are alike at least ``min_count`` times are
+    paired once, with a weight; every such pair is part of the result.
     """
     if min_count < 1:
         raise ValueError("min_count must be at least 1")
     members = materialize(members.select("basket", "item").distinct())
-    baskets, measured = materialize_measuring(
-        members.groupBy("basket").agg(F.count("*").alias("size")), baskets=F.count("*")
-    )
-    support = members.groupBy("item").agg(F.count("*").alias("support")).where(F.col("support") >= min_count)
-    sized = lookup_join(members, baskets, ["basket"])
-    largest = top_per_group(sized, ["item"], min_count - 1, "size", ["basket"])
+    (basket_count,) = members.agg(F.count_distinct("basket")).first()
+    support = materialize(members.groupBy("item").agg(F.count("*").alias("support")).where(f"support >= {min_count}"))
+    members = materialize(lookup_join(members, support, ["item"], "left_semi"))
+    sized = lookup_join(members, _weighted_baskets(members, min_count), ["basket"])
+    largest = top_per_group(sized.where("weight = 1"), ["item"], min_count - 1, "size", ["basket"])
     items = materialize(
         support.join(largest.groupBy("item").agg(F.collect_list("basket").alias("aside")), "item", "left")
         .withColumn("aside", F.coalesce("aside", F.array()))
@@ -81,7 +92,7 @@ def frequent_pairs(members: DataFrame, min_count: int) -> DataFrame:
     )
 
     coded = lookup_join(sized, items.drop("support"), ["item"]).selectExpr(
-        "basket", "size", "code", "aside", "array_contains(aside, basket) AS is_aside"
+        "basket", "size", "weight", "code", "aside", "array_contains(aside, basket) AS is_aside"
     )
     probes = coded.where("NOT is_aside").selectExpr("basket", "size", "code AS probe", "aside AS probe_aside")
     pairs = (
@@ -90,10 +101,11 @@ def frequent_pairs(members: DataFrame, min_count: int) -> DataFrame:
         .selectExpr(
             "least(probe, code) AS one",
             "greatest(probe, code) AS other",
+            "weight",
             "IF(arrays_overlap(aside, probe_aside), size(array_intersect(aside, probe_aside)), 0) AS skipped",
         )
         .groupBy("one", "other", "skipped")
-        .agg((F.count("*") + F.col("skipped")).alias("count"))
+        .agg((F.sum("weight") + F.col("skipped")).alias("count"))
         .where(F.col("count") >= min_count)
     )
     for side in ("one", "other"):
@@ -103,7 +115,7 @@ def frequent_pairs(members: DataFrame, min_count: int) -> DataFrame:
         "least(one_item, other_item) AS item_a",
         "greatest(one_item, other_item) AS item_b",
         "count",
-        f"double(count) * {measured['baskets']} / (one_support * other_support) AS lift",
+        f"double(count) * {basket_count} / (one_support * other_support) AS lift",
     )
 
 

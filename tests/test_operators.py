@@ -173,6 +173,7 @@ def test_fuzzy_matches_on_the_sample_tables(spark, data_root):
 def test_frequent_pairs_are_exact(spark, min_count):
     chance = random.Random(4)
     baskets = [set(range(30)), set(range(5, 30))] + [set(chance.sample(range(30), 5)) for _ in range(60)]
+    baskets += baskets[2:6] * 2 + [baskets[6]] * 5 + [{0}, {0, 99}]
     support = Counter(item for basket in baskets for item in basket)
     together = Counter(pair for basket in baskets for pair in combinations(sorted(basket), 2))
     members = [(number, item) for number, basket in enumerate(baskets) for item in basket]
@@ -190,6 +191,14 @@ def test_a_basket_of_everything_counts_without_being_paired(spark):
     assert_rows(found, [(150_000, 3, 1)])
 
 
+def test_many_large_baskets_that_are_alike_are_paired_once(spark):
+    """Pairing each of the 4,000 by itself would take two billion rows."""
+    item = "IF(id % 1000 = 0, -1 - id, id % 1000) AS item"
+    members = spark.range(4_000_000).selectExpr("id div 1000 AS basket", item)
+    found = frequent_pairs(members, 3).selectExpr("count(*)", "min(count)", "max(count)", "max(lift)")
+    assert_rows(found, [(999 * 998 // 2, 4000, 4000, 1.0)])
+
+
 def test_similar_sets_are_exact_and_nearly_complete(spark, no_broadcasts):
     chance = random.Random(5)
     tastes = [chance.sample(range(500), 20) for _ in range(12)]
