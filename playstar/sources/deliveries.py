@@ -12,7 +12,9 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from playstar.sources.folders import SourceFiles, source_path
 from playstar.sources.records import EVENT_FORMAT, RecordFormat
+from playstar.storage.files import Folder
 
 LOG_LINES_DDL = "line_id bigint, file_path string, content binary"
 CATALOG_FILES_DDL = "file_path string, modified_at timestamp_ntz, content binary"
@@ -21,8 +23,8 @@ LOG_FOLDER_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": "true"}
 
 
 def as_log_lines(text_lines: DataFrame) -> DataFrame:
-    """The ``file_path`` and raw ``content`` of each line of a batch or streaming text source."""
-    return text_lines.selectExpr("_metadata.file_path AS file_path", "binary(value) AS content")
+    """The ``file_path`` and raw ``content`` of each line of a streaming text source."""
+    return text_lines.select(source_path().alias("file_path"), F.expr("binary(value) AS content"))
 
 
 def with_line_ids(lines: DataFrame) -> DataFrame:
@@ -32,17 +34,12 @@ def with_line_ids(lines: DataFrame) -> DataFrame:
 
 def read_log_folder(spark: SparkSession, location: str) -> DataFrame:
     """Every line of every file below ``location``. Large files are split across tasks, unless gzipped."""
-    return with_line_ids(as_log_lines(spark.read.options(**LOG_FOLDER_OPTIONS).text(location)))
+    return with_line_ids(SourceFiles.below(spark, location).lines())
 
 
 def read_catalog_folder(spark: SparkSession, location: str) -> DataFrame:
-    """Every non-empty file below ``location``, with the UTC time at which it was last modified."""
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(location)
-    return files.selectExpr(
-        "path AS file_path",
-        "timestampadd(MILLISECOND, unix_millis(modificationTime), TIMESTAMP_NTZ '1970-01-01') AS modified_at",
-        "content",
-    )
+    """Every file below ``location``, with the UTC time at which it was last modified."""
+    return SourceFiles.below(spark, location).contents()
 
 
 def read_log_table(spark: SparkSession, location: str) -> DataFrame:
@@ -55,20 +52,29 @@ def read_catalog_table(spark: SparkSession, location: str) -> DataFrame:
 
 @dataclass(frozen=True)
 class Delivery:
-    """The raw records of one load, and where a log record keeps each column's value."""
+    """The raw records of one load, where a log record keeps each column's value, and the locations read."""
 
     log_lines: DataFrame
     catalog_files: DataFrame
     log_format: RecordFormat = EVENT_FORMAT
+    sources: Sequence[str] = ()
 
     @classmethod
     def from_folders(cls, spark: SparkSession, log: str, catalog: str) -> Delivery:
-        return cls(read_log_folder(spark, log), read_catalog_folder(spark, catalog))
+        sources = Folder(spark, log).uri, Folder(spark, catalog).uri
+        return cls(read_log_folder(spark, log), read_catalog_folder(spark, catalog), sources=sources)
 
     @classmethod
     def from_tables(cls, spark: SparkSession, log: str, catalog: str) -> Delivery:
-        return cls(read_log_table(spark, log), read_catalog_table(spark, catalog))
+        sources = Folder(spark, log).uri, Folder(spark, catalog).uri
+        return cls(read_log_table(spark, log), read_catalog_table(spark, catalog), sources=sources)
 
     def with_log_paths(self, paths: Sequence[str]) -> Delivery:
         """Feed the log's columns, in order, from other paths. A wrong list is refused here, before any load."""
         return replace(self, log_format=replace(self.log_format, paths=paths))
+
+    def fingerprint(self) -> str:
+        """A checksum of all records and their files, which tells the next delivery at a location from the last."""
+        records = self.log_lines.unionByName(self.catalog_files, allowMissingColumns=True)
+        count, total = records.selectExpr("count(*)", "sum(cast(xxhash64(file_path, content) AS decimal(38)))").first()
+        return f"{count} records, checksum {total}"

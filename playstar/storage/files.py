@@ -1,17 +1,32 @@
-"""Small file operations on any file system that Spark can read: local, HDFS or an object store."""
+"""Small file operations on any file system that Spark can read.
+
+Publishing a file needs an atomic rename. Object stores copy instead, so two writers could both believe that they
+had won. They are refused unless the session promises, through ``SINGLE_WRITER_SETTING``, that only one runs.
+"""
 
 from __future__ import annotations
 
+import re
 import uuid
 
 from pyspark.sql import SparkSession
 
+SINGLE_WRITER_SETTING = "spark.playstar.singleWriter"
+# The schemes of file systems that rename in one step.
+_ATOMIC_RENAME = ("file", "hdfs", "viewfs", "webhdfs", "swebhdfs", "abfs", "abfss", "ofs")
+
+
+def as_strings(jvm, array) -> list[str]:
+    """The elements of a Java array as text, fetched in one call however many they are."""
+    joined = getattr(jvm, "scala.Predef").genericWrapArray(array).mkString("\0")
+    return joined.split("\0") if joined else []
+
 
 class Folder:
     """A folder, which need not exist yet."""
 
     def __init__(self, spark: SparkSession, location: str) -> None:
-        self._jvm = spark._jvm
+        self._settings, self._jvm = spark.conf, spark._jvm
         self._new_path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
         given = self._new_path(location)
         self._fs = given.getFileSystem(spark._jsc.hadoopConfiguration())
@@ -33,7 +48,37 @@ class Folder:
         path = self._path(below)
         if not self._fs.exists(path):
             return []
-        return sorted(status.getPath().getName() for status in self._fs.listStatus(path))
+        return sorted(location.rpartition("/")[2] for location in self._locations(self._fs.listStatus(path)))
+
+    def _locations(self, statuses) -> list[str]:
+        paths = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(statuses)
+        return as_strings(self._jvm, paths) if paths else []
+
+    def _glob(self, pattern: str):
+        escaped = re.sub(r"([*?\[\]{}\\])", r"\\\1", self.uri)
+        return self._fs.globStatus(self._new_path(f"{escaped}/{pattern}"))
+
+    def has_match(self, pattern: str) -> bool:
+        """Whether the path of any file or folder below this one matches a glob pattern."""
+        return bool(self._glob(pattern))
+
+    def matching(self, pattern: str) -> list[str]:
+        """The locations of the files and folders whose path below this one matches a glob pattern."""
+        return self._locations(self._glob(pattern))
+
+    def files_at(self, location: str) -> dict[str, int]:
+        """The file at a location, or all files below it, with the epoch milliseconds of their last change."""
+        found, files = {}, self._fs.listFiles(self._new_path(location), True)
+        while files.hasNext():
+            status = files.next()
+            found[status.getPath().toString()] = status.getModificationTime()
+        return found
+
+    def copy_in(self, location: str, name: str) -> None:
+        """Copy a file from any file system into this folder."""
+        source, settings = self._new_path(location), self._fs.getConf()
+        copy = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").copy
+        copy(source.getFileSystem(settings), source, self._fs, self._path(name), False, settings)
 
     def read_text(self, name: str) -> str:
         stream = self._fs.open(self._path(name))
@@ -44,6 +89,9 @@ class Folder:
 
     def publish_text(self, name: str, text: str) -> None:
         """Create a new file that readers see whole or not at all."""
+        scheme = self.uri.partition(":")[0]
+        if scheme not in _ATOMIC_RENAME and self._settings.get(SINGLE_WRITER_SETTING, None) != "true":
+            raise ValueError(f"{scheme} cannot rename atomically; set {SINGLE_WRITER_SETTING} if only one job writes")
         pending, target = self._path(f"{name}.{uuid.uuid4().hex}.pending"), self._path(name)
         stream = self._fs.create(pending, False)
         try:

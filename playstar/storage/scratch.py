@@ -6,7 +6,7 @@ import tempfile
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
-from functools import wraps
+from functools import cache, wraps
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
@@ -25,8 +25,13 @@ def _scratch_root(spark: SparkSession) -> str:
         return root.rstrip("/")
     if context.master != "local" and not context.master.startswith("local["):
         raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="playstar-"))
-    return context.getCheckpointDir()
+    return _local_root()
+
+
+@cache
+def _local_root() -> str:
+    """A folder for sessions that run on this machine alone and name none."""
+    return tempfile.mkdtemp(prefix="playstar-")
 
 
 def _application_folder(spark: SparkSession) -> Folder:

@@ -32,6 +32,10 @@ ACCEPTED = [
     (b'{"song": ""}', "song", ""),
     (b'{"song": " null "}', "song", " null "),
     (b'{"song": 1999}', "song", "1999"),
+    (b'{"song": 3.10}', "song", "3.10"),
+    (b'{"ts": 1, "other": "1.5 \\" ]", "song": 1e999 }', "song", "1e999"),
+    (b'{"song": [12345678.9, -0, "1.50", "[1.50]"]}', "song", '[12345678.9,-0,"1.50","[1.50]"]'),
+    (b'{"[key": 1.5, "song": "{ 3.10 }"}', "song", "{ 3.10 }"),
     (b'{"song": true}', "song", "true"),
     (b'{"song": {"b": [1, "x"], "a": null}}', "song", '{"b":[1,"x"],"a":null}'),
     ('{"gender": "öa"}'.encode(), "gender", "öa"),
@@ -43,6 +47,10 @@ REJECTED = [
     (b"{},{}", "not_one_object", None),
     (b"{}]}", "not_one_object", None),
     (b"{},{}]}", "not_one_object", None),
+    (b'{"ts":1},{"__end__":1}]} junk', "not_one_object", None),
+    (b"{1.5: 2}", "not_one_object", None),
+    (b'{"song": 01.5}', "not_one_object", None),
+    (b'{"song": 1.5.5}', "not_one_object", None),
     (b"{} x", "not_one_object", None),
     (b"[{}]", "not_one_object", None),
     (b"null", "not_one_object", None),
@@ -107,6 +115,7 @@ def test_nested_paths(spark):
         b'{"a": "{\\"b\\": [1, 2]}", "list": "[1]"}': ("accepted", None, None),
         b'{"a": {"B": [1, 2]}, "list": [""]}': ("accepted", None, ""),
         b'{"a": {"b": [[1, 2]]}, "list": [[1, [2]]]}': ("accepted", None, "[1,[2]]"),
+        b'{"a": "\\u007b\\"b\\": [1, 2]}", "list": [3.10]}': ("accepted", None, "3.10"),
         b'{"a": {"b": [1, 2.0]}}': ("rejected", None, None),
     }
     rows = parse_records(log_lines_of(spark, cases), record_format).collect()
@@ -167,3 +176,14 @@ def test_a_filter_on_the_outcome_does_not_repeat_the_parse(spark, tmp_path):
     (tmp_path / "log.json").write_text("{}")
     accepted = parse_records(read_log_folder(spark, str(tmp_path)), EVENT_FORMAT).where("outcome = 'accepted'")
     assert plan_of(accepted).count("from_json") == 1
+
+
+def test_empty_and_hidden_files_are_read_and_only_markers_left_out(spark, tmp_path):
+    root = tmp_path / "a [b]+%"
+    wanted = {"a.json": b"1", "empty.json": b"", "_b.json": b"2", "A/_empty": b"", "A/B/C/_/é x": b"3", "_k=v": b"4"}
+    for name, content in (wanted | dict.fromkeys(["_SUCCESS", "_temporary/_0/x", ".half.json"], b"no")).items():
+        (root / name).parent.mkdir(parents=True, exist_ok=True)
+        (root / name).write_bytes(content)
+    expected = [(f"file:{root}/{name}", content) for name, content in wanted.items()]
+    assert_rows(read_catalog_folder(spark, str(root)).select("file_path", "content"), expected)
+    assert_rows(read_log_folder(spark, str(root)).select("file_path", "content"), [row for row in expected if row[1]])
