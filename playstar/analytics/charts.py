@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playstar.functions.epoch import calendar_parts, week_start
+from playstar.functions.epoch import calendar_parts, monday_of, week_number
 from playstar.operators.ranking import top_per_group
 from playstar.operators.skew import lookup_join
 from playstar.storage.scratch import materialize
@@ -20,7 +20,7 @@ def calendar_rollup(songplays: DataFrame) -> DataFrame:
     """
     finest = " ".join(f"WHEN {part} IS NOT NULL THEN '{part}'" for part in reversed(_GRAINS))
     return (
-        songplays.withColumns(calendar_parts("start_time"))
+        songplays.withColumns(calendar_parts("start_time", "bigint"))
         .groupBy(*_GRAINS, "user_id")
         .agg(F.count("*").alias("plays"), F.expr("count_if(level = 'paid') AS paid"))
         .rollup(*_GRAINS)
@@ -30,6 +30,7 @@ def calendar_rollup(songplays: DataFrame) -> DataFrame:
             F.count_distinct("user_id").alias("user_count"),
         )
         .selectExpr(f"CASE {finest} ELSE 'all' END AS grain", "*")
+        .withColumns({part: F.col(part).try_cast("smallint") for part in _GRAINS})
     )
 
 
@@ -39,22 +40,21 @@ def weekly_song_chart(songplays: DataFrame, places: int = 10) -> DataFrame:
     No week is ranked in full: a previous place is found by counting the songs that did at least as well.
     """
     weekly = materialize(
-        songplays.groupBy(week_start("start_time").alias("week_start"), "song_id").agg(
-            F.count("*").alias("play_count")
-        )
+        songplays.groupBy(week_number("start_time").alias("week"), "song_id").agg(F.count("*").alias("play_count"))
     )
-    chart = top_per_group(weekly, ["week_start"], places, "play_count", ["song_id"])
-    week_before = weekly.selectExpr("date_add(week_start, 7) AS week_start", "song_id", "play_count AS before")
-    chart = materialize(chart.join(week_before, ["week_start", "song_id"], "left"))
+    chart = top_per_group(weekly, ["week"], places, "play_count", ["song_id"])
+    week_before = weekly.selectExpr("week + 1 AS week", "song_id", "play_count AS before")
+    chart = materialize(chart.join(week_before, ["week", "song_id"], "left"))
 
-    rivals = week_before.toDF("week_start", "rival_id", "rival_before")
+    rivals = week_before.toDF("week", "rival_id", "rival_before")
     previous_places = (
-        lookup_join(rivals, chart.where("before IS NOT NULL"), ["week_start"])
+        lookup_join(rivals, chart.where("before IS NOT NULL"), ["week"])
         .where("rival_before > before OR (rival_before = before AND rival_id <= song_id)")
-        .groupBy("week_start", "place")
+        .groupBy("week", "place")
         .agg(F.count("*").cast("int").alias("previous_place"))
     )
-    return chart.drop("before").join(previous_places, ["week_start", "place"], "left")
+    chart = chart.join(previous_places, ["week", "place"], "left")
+    return chart.select(monday_of("week").alias("week_start"), "place", "song_id", "play_count", "previous_place")
 
 
 def top_artists_by_location(songplays: DataFrame, places: int = 3) -> DataFrame:

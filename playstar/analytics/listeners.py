@@ -7,10 +7,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from playstar.functions.epoch import HOUR_MS, day_number, period_number, utc_date, week_start
+from playstar.functions.epoch import HOUR_MS, date_of, day_number, monday_of, period_number, utc_week_day, week_number
+from playstar.operators.frames import literal_rows
+from playstar.operators.ids import with_global_rank
 from playstar.operators.ordered import runs
 from playstar.operators.similarity import similar_sets
+from playstar.operators.skew import lookup_join
 from playstar.star import NOT_GUEST, listens, plays_with
+from playstar.storage.scratch import materialize
 
 
 def level_history(events: DataFrame) -> DataFrame:
@@ -39,8 +43,9 @@ def weekly_level_changes(history: DataFrame) -> DataFrame:
     earlier = members.selectExpr("user_id", "version + 1 AS version", "level AS from_level")
     return (
         members.join(earlier, ["user_id", "version"])
-        .groupBy(week_start("valid_from").alias("week_start"), "from_level", F.col("level").alias("to_level"))
+        .groupBy(week_number("valid_from").alias("week_start"), "from_level", F.col("level").alias("to_level"))
         .agg(F.count("*").alias("change_count"), F.count_distinct("user_id").alias("user_count"))
+        .withColumn("week_start", monday_of("week_start"))
     )
 
 
@@ -56,7 +61,7 @@ def listening_profiles(events: DataFrame) -> DataFrame:
         heard.groupBy("user_id", "song")
         .agg(
             F.count("*").alias("listens"),
-            F.count_if(F.weekday(utc_date("ts")) >= 5).alias("weekend_listens"),
+            F.count_if(utc_week_day("ts").isin(0, 6)).alias("weekend_listens"),
             F.min("ts").alias("first_ts"),
             F.max("ts").alias("last_ts"),
         )
@@ -93,13 +98,14 @@ def rolling_active_listeners(events: DataFrame, spans: Sequence[int] = (1, 7, 28
         .groupBy("day", "stands_for")
         .agg(F.count("*").alias("users"))
         .selectExpr("day", "users", "explode(sequence(0, stands_for - 1)) AS age")
-        .groupBy(F.expr("date_from_unix_date(day + age)").alias("play_date"))
+        .groupBy(F.expr("day + age").alias("play_date"))
         .agg(
             F.min("age").alias("youngest"),
             *[F.expr(f"sum(IF(age < {span}, users, 0)) AS users_{span}d") for span in spans],
         )
         .where("youngest = 0")
         .drop("youngest")
+        .withColumn("play_date", date_of("play_date"))
     )
 
 
@@ -111,16 +117,45 @@ def weekly_retention(events: DataFrame) -> DataFrame:
     cohort_size = F.max("active_users").over(Window.partitionBy("cohort_week"))
     return (
         plays_with(events, "user_id", "ts")
-        .select("user_id", week_start("ts").alias("week"))
+        .select("user_id", week_number("ts").alias("week"))
         .distinct()
         .withColumn("cohort_week", F.min("week").over(Window.partitionBy("user_id")))
-        .groupBy("cohort_week", F.expr("int(datediff(week, cohort_week) div 7)").alias("week_offset"))
+        .groupBy("cohort_week", F.expr("week - cohort_week").alias("week_offset"))
         .agg(F.count("*").alias("active_users"))
         .select("cohort_week", "week_offset", cohort_size.alias("cohort_size"), "active_users")
+        .withColumns({"cohort_week": monday_of("cohort_week"), "week_offset": F.col("week_offset").try_cast("int")})
         .withColumn("retention", F.col("active_users") / F.col("cohort_size"))
     )
 
 
+def funnel(events: DataFrame, steps: Sequence[str]) -> DataFrame:
+    """Follow users through ``steps``, which are SQL conditions on a log record, leaving out the guest account.
+
+    A user reaches a step at their first matching record strictly after they reached the one before. Each step has
+    a row with its ``user_count``, the ``conversion`` from the step before, and the exact median wait since then.
+    """
+    spark, timed = events.sparkSession, events.where(f"{NOT_GUEST} AND ts IS NOT NULL")
+    report, reached, before = [], None, 0
+    for step, condition in enumerate(steps, start=1):
+        matching = timed.where(condition).select("user_id", "ts")
+        if reached is None:
+            matching = matching.withColumn("since", F.col("ts"))
+        else:
+            matching = lookup_join(matching, reached.select("user_id", "since"), ["user_id"]).where("ts > since")
+        reached = materialize(
+            matching.groupBy("user_id").agg(
+                F.min("ts").alias("since"), F.expr("cast(min(ts) AS decimal(20)) - min(since) AS wait")
+            )
+        )
+        users, median = reached.count(), None
+        if users and before:
+            middle = with_global_rank(reached, "rank", "wait", "user_id").where(F.col("rank") == (users + 1) // 2)
+            (median,) = middle.select(F.col("wait").try_cast("bigint")).first()
+        report.append((step, users, users / before if before else None, median))
+        before = users
+    return literal_rows(spark, report, "step int, user_count bigint, conversion double, median_wait_ms bigint")
+
+
 def similar_listeners(
     events: DataFrame, threshold: float = 0.5, min_titles: int = 10, miss_rate: float = 0.02
 ) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from playstar.functions.epoch import calendar_parts
 from playstar.operators.frames import literal_rows, union_labeled
 from playstar.operators.ranking import largest_first, top
-from playstar.operators.skew import lookup_join
+from playstar.operators.skew import lookup_join, with_lookups
 from playstar.star import NOT_GUEST
 from playstar.storage.scratch import materialize
 
@@ -48,7 +48,7 @@ def events_per_user(events: DataFrame) -> DataFrame:
 
 
 def _songs_with_plays(songplays: DataFrame, songs: DataFrame) -> DataFrame:
-    return lookup_join(songs, songplays.groupBy("song_id").agg(F.count("*").alias("plays")), ["song_id"])
+    return songs.join(songplays.groupBy("song_id").agg(F.count("*").alias("plays")), "song_id")
 
 
 def popular_songs(songplays: DataFrame, songs: DataFrame, k: int = 10) -> DataFrame:
@@ -71,14 +71,14 @@ def popular_songs_with_artist(songplays: DataFrame, songs: DataFrame, artists: D
     """
     credits = artists.groupBy("artist_id", "name").agg(F.count("*").alias("variants"))
     most_variants = credits.groupBy("artist_id").agg(F.max("variants").alias("most_variants"))
-    credited = lookup_join(_songs_with_plays(songplays, songs), most_variants, ["artist_id"])
+    credited = _songs_with_plays(songplays, songs).join(most_variants, "artist_id")
     played = materialize(credited.selectExpr("title", "artist_id", "plays", "plays * most_variants AS best"))
     bounds = played.groupBy("title").agg(F.max("best").alias("floor"), F.sum("best").alias("ceiling"))
     leaders = top(bounds, k, "floor", []).collect()
     bar = leaders[-1].floor if leaders and len(leaders) == k else 0
-    contenders = lookup_join(played, bounds.where(F.col("ceiling") >= bar), ["title"], "left_semi")
+    contenders = played.join(bounds.where(F.col("ceiling") >= bar), "title", "left_semi")
     pairs = (
-        lookup_join(credits, contenders, ["artist_id"])
+        credits.join(contenders, "artist_id")
         .groupBy(F.col("title").alias("song_title"), F.col("name").alias("artist_name"))
         .agg(F.expr("sum(plays * variants) AS listen_count"))
     )
@@ -119,18 +119,19 @@ def standard_reports(tables: Mapping[str, DataFrame], k: int = 10) -> DataFrame:
 def songplays_wide(songplays: DataFrame, users: DataFrame, songs: DataFrame, artists: DataFrame) -> DataFrame:
     """Each play with its user, song, artist and time attributes, once per combination of dimension rows.
 
-    Songs meet artists first, so the fact goes through two lookups rather than four.
+    Songs meet artists first, so the fact goes through two lookups rather than four, and it is never copied.
     """
     credited = lookup_join(
         songs.select("song_id", "title", "artist_id"),
         artists.selectExpr("artist_id", "name AS artist_name"),
         ["artist_id"],
         "left",
+        spread_by=["song_id", "title"],
     )
     keys = ["start_time", "user_id", "level", "session_id", "song_id"]
     listeners = users.select("user_id", "level", "last_name", "gender")
-    wide = lookup_join(songplays.select(*keys), listeners, ["user_id", "level"], "left")
-    wide = lookup_join(wide, materialize(credited.drop("artist_id")), ["song_id"], "left")
+    lookups = {("user_id", "level"): listeners, ("song_id",): materialize(credited.drop("artist_id"))}
+    wide = with_lookups(songplays.select(*keys), lookups, spread_by=keys)
     return wide.withColumns(calendar_parts("start_time")).select(
         *keys, "last_name", "gender", "title", "artist_name", "hour", "week_day"
     )

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playstar.functions.epoch import DAY_MS, HOUR_MS, MINUTE_MS, SECOND_MS, period_number, utc_date, within_calendar
+from playstar.functions.epoch import DAY_MS, HOUR_MS, MINUTE_MS, SECOND_MS, date_of, day_number, period_number
 from playstar.operators.changes import collapse_copies
 from playstar.operators.graphs import pagerank
 from playstar.operators.ordered import peak_running_total, with_neighbors
@@ -110,16 +110,18 @@ def peak_concurrent_plays(events: DataFrame) -> DataFrame:
         .where(f"length BETWEEN 1 AND {_LONGEST_SONG_SECONDS}")
         .select("session_id", "ts", "length")
         .distinct()
-        .withColumn("ts", within_calendar("ts"))
-        .withColumn("stop", F.expr(f"ts + floor(length) * {SECOND_MS}"))
-        .withColumn("midnight", F.expr(f"ts - pmod(ts, {DAY_MS}) + {DAY_MS}"))
+        .withColumns({"day": day_number("ts"), "start": F.expr(f"pmod(ts, {DAY_MS})")})
+        .withColumn("stop", F.expr(f"start + floor(length) * {SECOND_MS}"))
         .selectExpr(
-            """stack(3, ts, 1,
-                        IF(stop > midnight, midnight, NULL), 1,
-                        nullif(stop, midnight), -1) AS (instant, change)"""
+            f"""stack(3, day, start, 1,
+                         day + 1, IF(stop > {DAY_MS}, 0L, NULL), 1,
+                         day + stop div {DAY_MS}, nullif(stop, {DAY_MS}) % {DAY_MS}, -1) AS (day, offset, change)"""
+        )
+        .where("offset IS NOT NULL")
+        .transform(peak_running_total, ["day"], "offset", period_number("offset", 15 * MINUTE_MS), "change")
+        .select(
+            date_of("day").alias("play_date"),
+            F.col("peak").alias("peak_plays"),
+            F.expr(f"try_cast(cast(day AS decimal(20)) * {DAY_MS} + peak_at AS bigint) AS peak_ts"),
         )
-        .where("instant IS NOT NULL")
-        .withColumn("play_date", utc_date("instant"))
-        .transform(peak_running_total, ["play_date"], "instant", period_number("instant", 15 * MINUTE_MS), "change")
-        .toDF("play_date", "peak_plays", "peak_ts")
     )

@@ -1,8 +1,8 @@
 """UTC calendar values of epoch milliseconds.
 
-Everything is integer arithmetic on dates, so the session's time zone plays no part. An instant outside
-the years 1 to 9999 takes the calendar values of the nearest instant inside them, so that one absurd
-timestamp cannot fail a job.
+Everything is integer arithmetic, so the session's time zone plays no part and every bigint has its true hour,
+weekday, day and week, even one that a client logged in microseconds. Group by those numbers, and turn them
+into dates last: a date outside the years 1 to 9999 is null.
 """
 
 from __future__ import annotations
@@ -20,34 +20,52 @@ WEEK_MS = 7 * DAY_MS
 FIRST_DAY = -719_162
 LAST_DAY = 2_932_896
 
-_FIRST_MS = FIRST_DAY * DAY_MS
-_LAST_MS = (LAST_DAY + 1) * DAY_MS - 1
+# The Gregorian calendar repeats, weekdays included, after this many years and days.
+_CYCLE_YEARS = 400
+_CYCLE_DAYS = 146_097
+_DAYS_FROM_MONDAY_TO_EPOCH = 3
 
 
 def _column(value: Column | str) -> Column:
     return F.col(value) if isinstance(value, str) else value
 
 
-def within_calendar(ms: Column | str) -> Column:
-    """The nearest instant in the years 1 to 9999."""
-    ms = _column(ms)
-    return F.when(ms < _FIRST_MS, _FIRST_MS).when(ms > _LAST_MS, _LAST_MS).otherwise(ms)
-
-
 def period_number(ms: Column | str, width: int) -> Column:
     """How many whole periods of ``width`` milliseconds lie between the epoch and ``ms``, rounded down."""
     ms = _column(ms)
     return F.call_function("div", ms, F.lit(width)) - (ms % width < 0).cast("int")
 
 
+def periods_since(ms: Column | str, origin_ms: int, width: int) -> Column:
+    """Like :func:`period_number`, counted from another origin. No instant makes it overflow."""
+    whole, rest = divmod(origin_ms, width)
+    return period_number(ms, width) - whole - (F.pmod(ms, F.lit(width)) < rest).cast("int")
+
+
 def day_number(ms: Column | str) -> Column:
     """The UTC day, counted from 1970-01-01."""
-    return period_number(within_calendar(ms), DAY_MS).cast("int")
+    return period_number(ms, DAY_MS)
+
+
+def week_number(ms: Column | str) -> Column:
+    """The UTC week from Monday to Sunday, counted from that of 1970-01-01."""
+    return periods_since(ms, -_DAYS_FROM_MONDAY_TO_EPOCH * DAY_MS, WEEK_MS)
+
+
+def date_of(day: Column | str) -> Column:
+    """A :func:`day_number` as a date."""
+    day = _column(day)
+    return F.date_from_unix_date(F.when(day.between(FIRST_DAY, LAST_DAY), day).cast("int"))
+
+
+def monday_of(week: Column | str) -> Column:
+    """A :func:`week_number` as the date of its Monday."""
+    return date_of(_column(week) * 7 - _DAYS_FROM_MONDAY_TO_EPOCH)
 
 
 def utc_date(ms: Column | str) -> Column:
     """The UTC day as a date."""
-    return F.date_from_unix_date(day_number(ms))
+    return date_of(day_number(ms))
 
 
 def utc_hour(ms: Column | str) -> Column:
@@ -55,24 +73,30 @@ def utc_hour(ms: Column | str) -> Column:
     return F.call_function("div", F.pmod(ms, F.lit(DAY_MS)), F.lit(HOUR_MS))
 
 
+def utc_week_day(ms: Column | str) -> Column:
+    """The UTC day of the week, from 0 on Sunday."""
+    return F.pmod(day_number(ms) + _DAYS_FROM_MONDAY_TO_EPOCH + 1, F.lit(7))
+
+
 def week_start(ms: Column | str) -> Column:
     """The Monday of the UTC week."""
-    return F.trunc(utc_date(ms), "week")
+    return monday_of(week_number(ms))
 
 
-def calendar_parts(ms: Column | str) -> dict[str, Column]:
+def calendar_parts(ms: Column | str, kind: str = "smallint") -> dict[str, Column]:
     """The columns of the time dimension, for the instant cut toward zero to whole seconds.
 
     ``week`` is the ISO week while ``year`` is the calendar year, and ``week_day`` starts at 0 on Sunday.
+    A year that the integer type ``kind`` cannot hold is null.
     """
-    instant = F.call_function("div", within_calendar(ms), F.lit(SECOND_MS)) * SECOND_MS
-    date = F.date_from_unix_date(period_number(instant, DAY_MS).cast("int"))
+    instant = F.call_function("div", _column(ms), F.lit(SECOND_MS)) * SECOND_MS
+    date = F.date_from_unix_date(F.pmod(day_number(instant), F.lit(_CYCLE_DAYS)).cast("int"))
     parts = {
         "hour": utc_hour(instant),
         "day": F.dayofmonth(date),
         "week": F.weekofyear(date),
         "month": F.month(date),
-        "year": F.year(date),
-        "week_day": F.dayofweek(date) - 1,
+        "year": F.year(date) + period_number(instant, _CYCLE_DAYS * DAY_MS) * _CYCLE_YEARS,
+        "week_day": utc_week_day(instant),
     }
-    return {name: part.cast("smallint") for name, part in parts.items()}
+    return {name: part.try_cast(kind) for name, part in parts.items()}

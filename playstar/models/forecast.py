@@ -10,7 +10,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playstar.functions.epoch import HOUR_MS, period_number, within_calendar
+from playstar.functions.epoch import HOUR_MS, periods_since
 from playstar.operators.frames import literal_rows
 from playstar.star import plays
 from playstar.storage.scratch import materialize_measuring
@@ -20,7 +20,7 @@ _WEEK_HOURS = 168
 
 def _hourly_plays(events: DataFrame, cutoff_ms: int) -> DataFrame:
     """Plays per ``hour``, counted from the cutoff."""
-    hour = period_number(within_calendar("ts") - cutoff_ms, HOUR_MS)
+    hour = periods_since("ts", cutoff_ms, HOUR_MS)
     return plays(events).groupBy(hour.alias("hour")).agg(F.count("*").alias("plays"))
 
 

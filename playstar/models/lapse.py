@@ -11,11 +11,10 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playstar.functions.epoch import DAY_MS, period_number
+from playstar.functions.epoch import DAY_MS, periods_since
 from playstar.star import NOT_GUEST, plays
 from playstar.storage.scratch import materialize_measuring
 
-_TRAINING_SNAPSHOTS = 3
 _DAYS_BETWEEN_SNAPSHOTS = 7
 
 
@@ -23,23 +22,30 @@ def _plays_between(events: DataFrame, start_ms: int, end_ms: int) -> DataFrame:
     return plays(events).where(f"{NOT_GUEST} AND ts >= {start_ms} AND ts < {end_ms}")
 
 
-def _snapshots(events: DataFrame, cutoff_ms: int, active_days: int, horizon_days: int) -> DataFrame:
+def _snapshots(events: DataFrame, cutoff_ms: int, active_days: int, horizon_days: int, count: int | None) -> DataFrame:
     """One row per snapshot, ``days_back`` from the cutoff, and user who was active before it.
 
     The features are the days since the last play, the recent plays, and the active days over several spans.
     """
-    days_back = [0, *[horizon_days + step * _DAYS_BETWEEN_SNAPSHOTS for step in range(_TRAINING_SNAPSHOTS)]]
-    longest_span = active_days + horizon_days
+    longest_span, step = active_days + horizon_days, _DAYS_BETWEEN_SNAPSHOTS
+    past = plays(events).where(f"{NOT_GUEST} AND ts < {cutoff_ms}")
+    if count is None:
+        first_ms = past.agg(F.coalesce(F.min("ts"), F.lit(cutoff_ms))).first()[0]
+        count = max(-((first_ms - cutoff_ms) // DAY_MS) - horizon_days - longest_span, 0) // step + 1
+    else:
+        past = past.where(F.col("ts") >= cutoff_ms - (horizon_days + (count - 1) * step + longest_span) * DAY_MS)
+    # A day of plays bears only on the few snapshots around it, however many there are.
+    nearby = f"sequence((-day - {horizon_days + longest_span}) div {step}, -day div {step})"
+    days_back = f"transform(filter({nearby}, n -> n BETWEEN 0 AND {count - 1}), n -> {horizon_days} + n * {step})"
     features = [
         "min(IF(age > 0, age - 1, NULL))",
         f"sum(IF(age BETWEEN 1 AND {active_days}, plays, 0))",
         *[f"count_if(age BETWEEN 1 AND {span})" for span in (7, horizon_days, active_days, longest_span)],
     ]
     return (
-        _plays_between(events, cutoff_ms - (days_back[-1] + longest_span) * DAY_MS, cutoff_ms)
-        .groupBy("user_id", period_number(F.col("ts") - cutoff_ms, DAY_MS).alias("day"))
+        past.groupBy("user_id", periods_since("ts", cutoff_ms, DAY_MS).alias("day"))
         .agg(F.count("*").alias("plays"))
-        .withColumn("days_back", F.explode(F.lit(days_back)))
+        .withColumn("days_back", F.explode(F.expr(f"array_prepend({days_back}, 0L)")))
         .withColumn("age", F.expr("-day - days_back"))
         .where(f"age > {-horizon_days} AND age <= {longest_span}")
         .groupBy("user_id", "days_back")
@@ -52,10 +58,20 @@ def _snapshots(events: DataFrame, cutoff_ms: int, active_days: int, horizon_days
     )
 
 
-def lapse_scores(events: DataFrame, cutoff_ms: int, active_days: int = 28, horizon_days: int = 14) -> DataFrame:
-    """For each user active in the ``active_days`` before the cutoff, the probability of no play in the horizon."""
+def lapse_scores(
+    events: DataFrame,
+    cutoff_ms: int,
+    active_days: int = 28,
+    horizon_days: int = 14,
+    training_snapshots: int | None = None,
+) -> DataFrame:
+    """For each user active in the ``active_days`` before the cutoff, the probability of no play in the horizon.
+
+    The model learns from weekly snapshots as far back as the log can fill their features, or from just the latest
+    ``training_snapshots`` of them.
+    """
     snapshots, known = materialize_measuring(
-        _snapshots(events, cutoff_ms, active_days, horizon_days),
+        _snapshots(events, cutoff_ms, active_days, horizon_days, training_snapshots),
         examples=F.expr("count_if(days_back > 0)"),
         lapses=F.expr("count_if(days_back > 0 AND label = 1)"),
     )

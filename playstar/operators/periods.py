@@ -8,27 +8,31 @@ from itertools import pairwise
 
 from pyspark.sql import DataFrame
 
-from playstar.functions.epoch import DAY_MS, FIRST_DAY, LAST_DAY, day_number
+from playstar.functions.epoch import DAY_MS, FIRST_DAY, LAST_DAY
+from playstar.storage.layout import filing_day
 from playstar.storage.table import Table
 
 _MAX_RANGES = 32
 
 
 def days_of(rows: DataFrame, column: str) -> list[int]:
-    """The numbers of the UTC days on which the epoch milliseconds in ``column`` fall. The calendar bounds them."""
-    return sorted(day for (day,) in rows.select(day_number(column)).distinct().collect() if day is not None)
-
-
-def day_parts(days: Iterable[int]) -> set[str]:
-    """The part names under which a table records that a folder holds rows of these days."""
-    return {str(day) for day in days}
+    """The UTC days under which the epoch milliseconds in ``column`` are filed. The calendar bounds them."""
+    return sorted(day for (day,) in rows.select(filing_day(column)).distinct().collect() if day is not None)
 
 
 def read_days(table: Table, column: str, days: Collection[int], margin_ms: int = 0) -> DataFrame:
     """:func:`on_days` over a stored table, without even listing the folders that hold only other days."""
     reach = math.ceil(margin_ms / DAY_MS)
-    nearby = day_parts(day + offset for day in days for offset in range(-reach, reach + 1))
-    return on_days(table.read(nearby), column, days, margin_ms)
+    nearby = {day + offset for day in days for offset in range(-reach, reach + 1)}
+    return on_days(table.read(table.version().layout.parts_of_days(nearby)), column, days, margin_ms)
+
+
+def read_since(table: Table, column: str, first_ms: int) -> DataFrame:
+    """At least the stored rows from an instant on, without listing the folders of earlier days."""
+    layout, first_day = table.version().layout, min(first_ms // DAY_MS, LAST_DAY)
+    if not (layout.by_day and layout.order == column):
+        return table.read()
+    return table.read({part for part in table.parts() if layout.day_of(part) >= first_day})
 
 
 def on_days(rows: DataFrame, column: str, days: Iterable[int], margin_ms: int = 0) -> DataFrame:

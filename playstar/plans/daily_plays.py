@@ -5,7 +5,7 @@ Both the listens and the summary are stored by UTC day, and a delivery rewrites
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playstar.functions.epoch import utc_date
@@ -23,9 +23,14 @@ _LISTEN_TYPES = {"user_id": "bigint", "ts": "bigint", "song": "string", "play_da
 _SUMMARY_TYPES = {"play_date": "date", "listens": "bigint", "listeners": "bigint"}
 
 
+def _day() -> Column:
+    """The name of a row's part. Instants that no date can hold share a null date."""
+    return F.coalesce(F.col("play_date").cast("string"), F.lit("undated"))
+
+
 def _with_days(dated: DataFrame) -> tuple[DataFrame, set[str]]:
     """The rows, materialized, and the names of their days. The calendar bounds that set."""
-    stored, measured = materialize_measuring(dated, days=F.collect_set(F.col("play_date").cast("string")))
+    stored, measured = materialize_measuring(dated, days=F.collect_set(_day()))
     return stored, set(measured["days"])
 
 
@@ -41,7 +46,7 @@ def add_listens(warehouse: Warehouse, events: DataFrame) -> set[str]:
         if not days:
             return days
 
-        whole_days, day = stored.read(days).unionByName(new), F.col("play_date")
+        whole_days, day = stored.read(days).unionByName(new), _day()
         tasks = task_count(whole_days)
         # Ranges of time give a busy day many files and a quiet day one.
         drafts = stored.write_parts(even_ranges(whole_days, "ts", partitions=tasks), day).values()
@@ -52,7 +57,7 @@ def add_listens(warehouse: Warehouse, events: DataFrame) -> set[str]:
         )
         # The summary goes first: after a stop in between, the listens still count as new and are redone.
         summary.replace_parts(totals.repartition(min(tasks, len(days))), day, days)
-        stored.commit(drafts, replace_parts=days)
+        stored.commit(drafts, replace_folders=stored.folders(days))
         return days
 
 
@@ -60,11 +65,11 @@ def refresh_daily_plays(warehouse: Warehouse, log_lines: DataFrame) -> DataFrame
     """Stage log lines, fold them into the summary, and report every day as it was and as it is."""
     summary = warehouse.table(DAILY_PLAYS)
     summary.create(_SUMMARY_TYPES)
-    before = summary.read().selectExpr("play_date", "listens AS before")
+    before = summary.read().selectExpr("play_date AS same_date", "listens AS before")
     add_listens(warehouse, load_log(warehouse, log_lines).accepted)
     return (
         summary.read()
-        .join(before, "play_date", "left")
+        .join(before, F.expr("play_date <=> same_date"), "left")
         .selectExpr(
             "play_date",
             "coalesce(before, 0) AS listens_before",

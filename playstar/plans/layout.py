@@ -1,55 +1,106 @@
-"""Physical layouts for stored tables: by key for joins, or by time for range scans.
-
-Either job also compacts a table that many small inserts have fragmented.
-"""
+"""Jobs that file a stored table's rows anew without changing them: another layout, or fewer files."""
 
 from __future__ import annotations
 
+from collections.abc import Collection
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playstar.functions.epoch import utc_date
+from playstar.functions.epoch import date_of, day_number
+from playstar.operators.frames import literal_rows
 from playstar.operators.sizing import even_ranges, task_count
-from playstar.storage.table import Table
+from playstar.storage.table import Table, stored_part
+
+ROWS_PER_FILE = 1_000_000
 
 
 def place_by_key(table: Table, key: str, order: str, buckets: int) -> None:
     """Rewrite the table so that all rows of a ``key`` share one of ``buckets`` buckets, each file in ``order``.
 
-    Tasks take equal ranges of bucket and order, so the bucket of a hot key is written by many tasks as many
-    files. The placement is recorded with the table and lasts until the next insert.
+    The bucket of a hot key is written and read by many tasks. Days stay apart, and later inserts keep the placement.
     """
-    rows, bucket = table.read(), F.pmod(F.hash(key), F.lit(buckets))
-    spread = even_ranges(rows, bucket, order, partitions=task_count(rows))
-    table.replace_bucketed(spread, key, order, buckets)
+    old = table.version().layout
+    layout = replace(old, key=key, order=order, buckets=buckets, by_day=old.by_day and order == old.order)
+    table.commit(table.write_laid_out(table.read(), layout), replace_all=True, refiled_as=layout)
 
 
-def bucket_contents(table: Table) -> DataFrame:
-    """How many rows of each key lie in each bucket of a placed table, going by the names of its files."""
-    key = table.version().buckets["key"]
-    return (
-        table.read()
-        .groupBy(F.col(key).cast("string").alias("key_value"), F.col("_metadata.file_name").alias("file_name"))
-        .count()
-        .groupBy("key_value", F.regexp_extract("file_name", r"_([0-9]+)\.", 1).cast("int").alias("bucket"))
-        .agg(F.sum("count").alias("row_count"))
+def sort_across_files(table: Table, column: str) -> None:
+    """Rewrite the table as sorted files whose ranges of ``column`` overlap only at their ends, within each bucket."""
+    old = table.version().layout
+    layout = replace(old, order=column, by_day=old.by_day and column == old.order)
+    drafts = table.write_parts(even_ranges(table.read(), column), layout.part(), layout)
+    table.commit(drafts.values(), replace_all=True, refiled_as=layout)
+
+
+def compact(table: Table, rows_per_file: int = ROWS_PER_FILE, parts: Collection[str] | None = None) -> list[str]:
+    """Rewrite the parts whose n rows lie in more than ``1 + n / rows_per_file`` files, and leave all others alone.
+
+    Rows, ids and layout stay as they are. ``parts`` limits the search. The replaced folders are returned, to be
+    deleted once no reader uses them.
+    """
+    if rows_per_file < 1:
+        raise ValueError("rows_per_file must be positive")
+    version, folders = table.version(), table.folders(parts)
+    if not folders:
+        return []
+    # Folders that are not filed under any part can only be rewritten together with everything else.
+    filed = all(version.folders[folder] for folder in folders)
+    part = stored_part() if filed else version.layout.part()
+    sizes = (
+        table.read_as_written(folders)
+        .groupBy(part.alias("part"))
+        .agg(F.count_distinct("_metadata.file_path").alias("files"), F.count("*").alias("rows"))
+        .collect()
     )
+    allowed = {size.part: 1 + size.rows // rows_per_file for size in sizes}
+    fragmented = {size.part for size in sizes if size.files > allowed[size.part]}
+    if not fragmented:
+        return []
 
+    replaced = table.folders(fragmented) if filed else folders
+    rows = table.read_as_written(replaced)
+    file_counts = literal_rows(table.spark, allowed.items(), "_part string, _files bigint")
+    dealt = (
+        rows.withColumn("_part", part)
+        .join(F.broadcast(file_counts), "_part")
+        .repartition(task_count(rows), "_part", F.pmod(F.xxhash64(*rows.columns), F.col("_files")))
+    )
+    drafts = table.write_parts(dealt.drop("_files"), F.col("_part"))
+    table.commit(drafts.values(), replace_folders=replaced, refiled_as=version.layout)
+    return [f"{table.location}/{folder}" for folder in replaced if ":" not in folder]
 
-def sort_across_files(table: Table, column: str) -> None:
-    """Rewrite the table as sorted files whose ranges of ``column`` overlap only at their ends."""
-    ordered = even_ranges(table.read(), column).sortWithinPartitions(column)
-    table.replace(ordered, properties=table.version().properties)
+
+def compact_if_scattered(table: Table, most_folders: int = 32) -> None:
+    """:func:`compact` the parts that lie in more than ``most_folders`` folders, at no cost if there are none."""
+    if scattered := {part for part, count in table.folder_counts().items() if count > most_folders}:
+        compact(table, parts=scattered)
+
+
+def with_places(table: Table) -> DataFrame:
+    """The rows with where each is stored: its ``bucket``, its ``file_path`` and its ``position`` in that file."""
+    bucket = F.coalesce(F.substring_index(stored_part(), "_", -1).try_cast("int"), F.lit(0))
+    return table.read().select(
+        "*", bucket.alias("bucket"), "_metadata.file_path", F.col("_metadata.row_index").alias("position")
+    )
+
+
+def bucket_contents(table: Table) -> DataFrame:
+    """How many rows of each key lie in each bucket of a placed table, going by the paths of its files."""
+    key = F.col(table.version().layout.key).cast("string").alias("key_value")
+    return with_places(table).groupBy(key, "bucket").agg(F.count("*").alias("row_count"))
 
 
 def day_contents(table: Table, column: str) -> DataFrame:
     """For each UTC day of the epoch milliseconds in ``column``: the stored rows, and the first and last value."""
     return (
         table.read()
-        .groupBy(utc_date(column).alias("play_date"))
+        .groupBy(day_number(column).alias("play_date"))
         .agg(
             F.count("*").alias("row_count"),
             F.min(column).alias(f"first_{column}"),
             F.max(column).alias(f"last_{column}"),
         )
+        .withColumn("play_date", date_of("play_date"))
     )

@@ -3,26 +3,33 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from playstar.operators.changes import latest, not_stored, upsert
 from playstar.operators.constraints import check, valid_rows
 from playstar.operators.periods import days_of, read_days
 from playstar.operators.skew import lookup_join, narrow_to
+from playstar.plans.journal import Run
 from playstar.plans.staging import load_catalog, load_log, load_staging
 from playstar.schemas import DIMENSIONS, IDENTITY, SONGPLAYS, SONGS, STAGING_EVENTS, STAGING_SONGS, USERS, TableSpec
 from playstar.sources.deliveries import Delivery
 from playstar.star import Staged, plays, plays_with
+from playstar.storage.layout import Layout
 from playstar.storage.table import Batch, Table
 from playstar.storage.warehouse import Insert, Warehouse, changing
 
+MERGE = "merge"
 CURRENT_USERS = "current_users"
 CURRENT_SONGS = "current_songs"
 CURRENT_USER_TYPES = {**USERS.types, "last_ts": "bigint"}
+# The id of a user's latest play stays in the files, so a tie on time is broken alike within and across appends.
+CURRENT_USER_LAYOUT = Layout(newest_by=("last_ts", IDENTITY))
 
 
-def _insert_new(
+def insert_new(
     warehouse: Warehouse, spec: TableSpec, staged: Staged, stored: DataFrame, batch: Batch | None = None
 ) -> Insert:
+    """Insert a star table's candidates that are not among the ``stored`` rows."""
     with changing(spec.name):
         return warehouse.insert(spec, check(not_stored(staged.candidates(spec), stored), spec), batch=batch)
 
@@ -35,15 +42,14 @@ def _at_the_times_of(table: Table, events: DataFrame) -> DataFrame:
 
 def add_new_plays(warehouse: Warehouse, events: DataFrame, catalog: DataFrame, batch: Batch | None = None) -> Insert:
     """Insert the fact rows of new ``events`` that the fact lacks, comparing only with the days on which they fall."""
-    fact = warehouse.table(SONGPLAYS.name)
-    fact.create(SONGPLAYS.types)
-    return _insert_new(warehouse, SONGPLAYS, Staged(events, catalog), _at_the_times_of(fact, events), batch)
+    fact = warehouse.create(SONGPLAYS)
+    return insert_new(warehouse, SONGPLAYS, Staged(events, catalog), _at_the_times_of(fact, events), batch)
 
 
-def add_plays_of_songs(warehouse: Warehouse, events: DataFrame, songs: DataFrame) -> Insert:
+def add_plays_of_songs(warehouse: Warehouse, events: DataFrame, songs: DataFrame, batch: Batch | None = None) -> Insert:
     """Insert the fact rows that ``events`` gain from new catalog records, comparing only with rows of those songs."""
     stored = lookup_join(warehouse.read(SONGPLAYS.name), songs.select("song_id").distinct(), ["song_id"], "left_semi")
-    return _insert_new(warehouse, SONGPLAYS, Staged(events, songs), stored)
+    return insert_new(warehouse, SONGPLAYS, Staged(events, songs), stored, batch)
 
 
 def merge_delivery(warehouse: Warehouse, delivery: Delivery) -> list[Insert]:
@@ -65,19 +71,36 @@ def backfill_songs(warehouse: Warehouse, catalog_files: DataFrame) -> Insert:
 def merge_star(warehouse: Warehouse, delivery: Delivery) -> list[Insert]:
     """Stage a delivery and add to every star table what it lacks.
 
-    The star then equals one rebuilt from everything staged. After a stop, run the same merge again: the
-    delivery is staged twice, which the star does not notice.
+    The star then equals one rebuilt from everything staged. After a stop, resume the run to stage nothing twice.
     """
+    return finish_merge(Run.begin(warehouse, MERGE, delivery.sources), delivery)
+
+
+def finish_merge(run: Run, delivery: Delivery) -> list[Insert]:
+    inserts = stage_and_merge(run, delivery)
+    run.finish()
+    return inserts
+
+
+def stage_and_merge(run: Run, delivery: Delivery) -> list[Insert]:
+    """The inserts of a merge into staging and the star that the run has not committed."""
+    warehouse, batch, backfill = run.warehouse, run.batch(), run.batch("backfill")
     warehouse.create_tables()
-    earlier_events = warehouse.read(STAGING_EVENTS.name)
-    inserts = load_staging(warehouse, delivery)
-    delivered = Staged(*[insert.accepted for insert in inserts])
+    inserts = load_staging(warehouse, delivery, batch)
+    delivered = Staged(run.new_rows(STAGING_EVENTS), run.new_rows(STAGING_SONGS))
     for spec in DIMENSIONS:
         table = warehouse.table(spec.name)
-        stored = _at_the_times_of(table, delivered.events) if spec.time_column else table.read()
-        inserts.append(_insert_new(warehouse, spec, delivered, stored))
-    inserts.append(add_plays_of_songs(warehouse, earlier_events, delivered.catalog))
-    inserts.append(add_new_plays(warehouse, delivered.events, warehouse.read(STAGING_SONGS.name)))
+        if not table.has_committed(batch):
+            stored = _at_the_times_of(table, delivered.events) if spec.layout.by_day else table.read()
+            inserts.append(insert_new(warehouse, spec, delivered, stored, batch))
+    fact = warehouse.table(SONGPLAYS.name)
+    if not fact.has_committed(backfill):
+        # Ids rise from load to load, so Parquet can skip the new rows, which the next step matches to all songs.
+        (first_new,) = delivered.events.agg(F.min(IDENTITY)).first()
+        earlier = warehouse.read(STAGING_EVENTS.name).where("true" if first_new is None else f"id < {first_new}")
+        inserts.append(add_plays_of_songs(warehouse, earlier, delivered.catalog, backfill))
+    if not fact.has_committed(batch):
+        inserts.append(add_new_plays(warehouse, delivered.events, warehouse.read(STAGING_SONGS.name), batch))
     return inserts
 
 
@@ -93,29 +116,49 @@ def latest_songs(catalog: DataFrame, *order: str) -> DataFrame:
     return latest(valid_rows(catalog, SONGS), "song_id", order, ["title", "artist_id", "year", "duration"])
 
 
-def upsert_users(warehouse: Warehouse, log_lines: DataFrame) -> DataFrame:
-    """Stage log lines and merge them into ``current_users``, which has one row per user.
+def create_current_users(warehouse: Warehouse) -> None:
+    """Build ``current_users``, which has one row per user, from the staged log unless it has been filled."""
+    table = warehouse.table(CURRENT_USERS)
+    with changing(CURRENT_USERS):
+        table.create(CURRENT_USER_TYPES, CURRENT_USER_LAYOUT)
+        if not table.folders():
+            table.replace(latest_users(warehouse.read(STAGING_EVENTS.name)))
+
+
+def create_current_songs(warehouse: Warehouse) -> None:
+    """Build ``current_songs``, which has one row per song, from the staged catalog unless it exists."""
+    with changing(CURRENT_SONGS):
+        if not warehouse.table(CURRENT_SONGS).exists():
+            warehouse.table(CURRENT_SONGS).replace(latest_songs(warehouse.read(STAGING_SONGS.name), IDENTITY))
+
+
+def merge_current_users(warehouse: Warehouse, loaded_events: DataFrame, batch: Batch | None = None) -> DataFrame:
+    """Merge newly staged records into ``current_users``. A late play never overwrites a newer one.
 
-    The table is first built from the staged log if it is missing. A late play never overwrites a newer one.
     Returns the new table with each user's ``outcome``.
     """
     table = warehouse.table(CURRENT_USERS)
     with changing(CURRENT_USERS):
-        if not table.exists():
-            table.replace(latest_users(warehouse.read(STAGING_EVENTS.name)).drop(IDENTITY))
-        delivered = latest_users(load_log(warehouse, log_lines).accepted, "line_id")
-        return table.replace(upsert(table.read(), delivered, "user_id", version="last_ts"))
+        return table.replace(upsert(table.read(), latest_users(loaded_events, "line_id"), "user_id", "last_ts"), batch)
 
 
-def upsert_songs(warehouse: Warehouse, catalog_files: DataFrame) -> DataFrame:
-    """Stage catalog files and merge them into ``current_songs``, which has one row per song.
+def merge_current_songs(warehouse: Warehouse, loaded_songs: DataFrame, batch: Batch | None = None) -> DataFrame:
+    """Merge newly staged records into ``current_songs``. The newest file replaces a song's row whole.
 
-    The table is first built from the staged catalog if it is missing. The newest file replaces a song's row
-    whole, and nothing is deleted. Returns the new table with each song's ``outcome``.
+    Nothing is deleted. Returns the new table with each song's ``outcome``.
     """
-    table = warehouse.table(CURRENT_SONGS)
+    table, delivered = warehouse.table(CURRENT_SONGS), latest_songs(loaded_songs, "modified_at", "file_path")
     with changing(CURRENT_SONGS):
-        if not table.exists():
-            table.replace(latest_songs(warehouse.read(STAGING_SONGS.name), IDENTITY))
-        delivered = latest_songs(load_catalog(warehouse, catalog_files).accepted, "modified_at", "file_path")
-        return table.replace(upsert(table.read(), delivered, "song_id"))
+        return table.replace(upsert(table.read(), delivered, "song_id"), batch)
+
+
+def upsert_users(warehouse: Warehouse, log_lines: DataFrame) -> DataFrame:
+    """Stage log lines and :func:`merge_current_users`, first building the table if it is missing."""
+    create_current_users(warehouse)
+    return merge_current_users(warehouse, load_log(warehouse, log_lines).accepted)
+
+
+def upsert_songs(warehouse: Warehouse, catalog_files: DataFrame) -> DataFrame:
+    """Stage catalog files and :func:`merge_current_songs`, first building the table if it is missing."""
+    create_current_songs(warehouse)
+    return merge_current_songs(warehouse, load_catalog(warehouse, catalog_files).accepted)

@@ -1,13 +1,12 @@
-"""Whole runs from raw JSON to the star schema: rebuild, append, and resume after a stop.
+"""Whole runs from raw JSON to the star schema: rebuild and append.
 
 A run is seven steps, one per table. Each commits by itself and stamps its table with the run's number,
-so the first failure stops the run with earlier tables intact, and :func:`resume` knows what is left.
+so the first failure stops the run with earlier tables intact, and a restart knows what is left.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,45 +14,17 @@ from pyspark.sql import functions as F
 from playstar.analytics.reports import row_counts, standard_reports
 from playstar.operators.constraints import REJECTED, check
 from playstar.operators.frames import literal_rows, union_all
+from playstar.plans.journal import Run
 from playstar.plans.staging import load_staging
 from playstar.schemas import ALL_TABLES, STAGING_EVENTS, STAGING_SONGS, STAR_TABLES, TableSpec
 from playstar.sources.deliveries import Delivery
 from playstar.star import Staged
-from playstar.storage.files import Folder
 from playstar.storage.table import Batch
 from playstar.storage.warehouse import ConstraintViolation, Insert, Warehouse, changing
 
 _REBUILD = "rebuild"
 _APPEND = "append"
-
-
-@dataclass(frozen=True)
-class _Run:
-    """A run as recorded in the warehouse's ``runs`` folder, before it changes anything."""
-
-    number: int
-    kind: str
-
-    @property
-    def batch(self) -> Batch:
-        return Batch("run", self.number)
-
-    @staticmethod
-    def _journal(warehouse: Warehouse) -> Folder:
-        return Folder(warehouse.spark, f"{warehouse.location}/runs")
-
-    @classmethod
-    def latest(cls, warehouse: Warehouse) -> _Run | None:
-        records = [name.split(".", 1) for name in cls._journal(warehouse).names()]
-        runs = [cls(int(number), kind) for number, kind in records if kind in (_REBUILD, _APPEND)]
-        return runs[-1] if runs else None
-
-    @classmethod
-    def begin(cls, warehouse: Warehouse, kind: str) -> _Run:
-        previous = cls.latest(warehouse)
-        run = cls(previous.number + 1 if previous else 1, kind)
-        cls._journal(warehouse).publish_text(f"{run.number:010d}.{kind}", warehouse.spark.sparkContext.applicationId)
-        return run
+_EMPTIED = "emptied"
 
 
 def stored_staging(warehouse: Warehouse) -> Staged:
@@ -76,18 +47,22 @@ def populate_star(warehouse: Warehouse, staged: Staged, batch: Batch | None = No
     ]
 
 
-def _finish(warehouse: Warehouse, delivery: Delivery, run: _Run) -> list[Insert]:
-    has_begun = any(warehouse.table(spec.name).has_committed(run.batch) for spec in ALL_TABLES)
-    if run.kind == _REBUILD and not has_begun:
+def finish_load(run: Run, delivery: Delivery) -> list[Insert]:
+    """Run the steps of a rebuild or an append that it has not committed."""
+    warehouse = run.warehouse
+    if run.kind == _REBUILD and not run.has_noted(_EMPTIED):
         warehouse.drop_tables()
+        run.note(_EMPTIED)
     warehouse.create_tables()
-    loads = load_staging(warehouse, delivery, run.batch)
-    return loads + populate_star(warehouse, stored_staging(warehouse), run.batch)
+    inserts = load_staging(warehouse, delivery, run.batch())
+    inserts += populate_star(warehouse, stored_staging(warehouse), run.batch())
+    run.finish()
+    return inserts
 
 
 def full_refresh(warehouse: Warehouse, delivery: Delivery) -> list[Insert]:
     """Empty the warehouse and rebuild all seven tables from the delivery. Safe to repeat."""
-    return _finish(warehouse, delivery, _Run.begin(warehouse, _REBUILD))
+    return finish_load(Run.begin(warehouse, _REBUILD, delivery.sources), delivery)
 
 
 def append_delivery(warehouse: Warehouse, delivery: Delivery) -> list[Insert]:
@@ -96,12 +71,7 @@ def append_delivery(warehouse: Warehouse, delivery: Delivery) -> list[Insert]:
     Stored star rows are not consulted, so each of them appears once more afterwards. To add only what is
     new, use :mod:`playstar.plans.merges`.
     """
-    return _finish(warehouse, delivery, _Run.begin(warehouse, _APPEND))
-
-
-def resume(warehouse: Warehouse, delivery: Delivery) -> list[Insert]:
-    """Run the steps that the latest run has not committed, given its delivery. With no run begun, rebuild."""
-    return _finish(warehouse, delivery, _Run.latest(warehouse) or _Run.begin(warehouse, _REBUILD))
+    return finish_load(Run.begin(warehouse, _APPEND, delivery.sources), delivery)
 
 
 def refresh_and_report(warehouse: Warehouse, delivery: Delivery) -> DataFrame:
@@ -115,16 +85,20 @@ def load_summary(warehouse: Warehouse, specs: Sequence[TableSpec] = ALL_TABLES)
     entries = [literal_rows(warehouse.spark, [(spec.name,) for spec in specs], "table_name string")]
     for spec in specs:
         name, rejects = f"'{spec.name}' AS table_name", warehouse.table(spec.name, REJECTED)
-        entries.append(warehouse.read(spec.name).selectExpr(name, f"string({spec.primary_key}) AS key", "true AS kept"))
+        key = f"{spec.primary_key} AS {spec.types[spec.primary_key]}_key"
+        entries.append(warehouse.read(spec.name).selectExpr(name, key, "true AS kept"))
         if rejects.exists():
             entries.append(rejects.read().selectExpr(name, "false AS kept"))
+    keys = sorted({f"{spec.types[spec.primary_key]}_key" for spec in specs})
     return (
         union_all(entries)
+        .groupBy("table_name", "kept", *keys)
+        .count()
         .groupBy("table_name")
         .agg(
-            F.expr("count_if(kept) AS row_count"),
-            F.expr("count(DISTINCT key) AS key_count"),
-            F.expr("count_if(NOT kept) AS rejected_count"),
+            F.expr("sum(IF(kept, count, 0)) AS row_count"),
+            F.expr("count_if(kept) AS key_count"),
+            F.expr("sum(IF(NOT kept, count, 0)) AS rejected_count"),
         )
     )
 

@@ -8,19 +8,25 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playstar.functions.epoch import utc_date
-from playstar.operators.changes import collapse_copies
+from playstar.operators.changes import collapse_copies, not_stored
 from playstar.operators.constraints import ACCEPTED, BLANK, REJECTED
 from playstar.operators.frames import union_all, union_labeled
 from playstar.schemas import IDENTITY, STAGING_EVENTS, STAGING_SONGS, TableSpec
 from playstar.sources.deliveries import Delivery
 from playstar.sources.records import EVENT_FORMAT, SONG_FORMAT, RecordFormat, observed_keys, parse_records
 from playstar.storage.table import Batch
-from playstar.storage.warehouse import Insert, Warehouse
+from playstar.storage.warehouse import Insert, Warehouse, changing
 
 QUARANTINE = "quarantine"
 LOG_SOURCE = "log_lines"
 CATALOG_SOURCE = "catalog_files"
 
+_QUARANTINE_TYPES = dict.fromkeys(["source", "record_id", "reason", "column_name"], "string") | {
+    "byte_count": "bigint",
+    "file_path": "string",
+    "content": "binary",
+}
+
 
 def load_log(
     warehouse: Warehouse,
@@ -30,17 +36,24 @@ def load_log(
     batch: Batch | None = None,
     dense_ids: bool = False,
 ) -> Insert:
-    """Append log lines to ``staging_events``, repeats included.
+    """Append log lines to ``staging_events``, repeats included, and refresh its statistics.
 
     By default each column takes the key that spells its name in camel case.
     """
     parsed = parse_records(log_lines, log_format)
-    return warehouse.insert(STAGING_EVENTS, parsed, batch=batch, dense_ids=dense_ids)
+    insert = warehouse.insert(STAGING_EVENTS, parsed, batch=batch, dense_ids=dense_ids)
+    warehouse.refresh_statistics(STAGING_EVENTS.name)
+    return insert
 
 
 def load_catalog(warehouse: Warehouse, catalog_files: DataFrame, *, batch: Batch | None = None) -> Insert:
-    """Append catalog files to ``staging_songs`` by key name, writing ``^`` for each byte that is not UTF-8."""
-    return warehouse.insert(STAGING_SONGS, parse_records(catalog_files, SONG_FORMAT), batch=batch)
+    """Append catalog files to ``staging_songs`` by key name, and refresh its statistics.
+
+    Each byte that is not UTF-8 is written as ``^``.
+    """
+    insert = warehouse.insert(STAGING_SONGS, parse_records(catalog_files, SONG_FORMAT), batch=batch)
+    warehouse.refresh_statistics(STAGING_SONGS.name)
+    return insert
 
 
 def load_records(warehouse: Warehouse, name: str, raw: DataFrame, record_format: RecordFormat) -> Insert:
@@ -84,17 +97,39 @@ def file_accounts(loads: Iterable[Insert]) -> DataFrame:
     )
 
 
-def quarantine(warehouse: Warehouse, delivery: Delivery) -> DataFrame:
-    """Vet a delivery without loading it: append the records that would be rejected to the quarantine table."""
+def _as_quarantined(rejects: DataFrame, source: str) -> DataFrame:
+    """Rejected records in the quarantine's columns. A log record's user stays in the files, for erasure."""
+    record_id, user = ("line_id", "user_id") if source == LOG_SOURCE else ("file_path", "bigint(NULL)")
+    described = [f"'{source}' AS source", f"string({record_id}) AS record_id", *list(_QUARANTINE_TYPES)[2:]]
+    return rejects.selectExpr(*described, f"{user} AS user_id")
 
-    def rejected(raw: DataFrame, record_format: RecordFormat, record_id: str) -> DataFrame:
-        kept = ("reason", "column_name", "byte_count", "file_path", "content")
-        rejects = parse_records(raw, record_format).where(F.col("outcome") == REJECTED)
-        return rejects.selectExpr(f"string({record_id}) AS record_id", *kept)
 
-    log = rejected(delivery.log_lines, delivery.log_format, "line_id")
-    catalog = rejected(delivery.catalog_files, SONG_FORMAT, "file_path")
-    return warehouse.table(QUARANTINE).append(union_labeled("source", {LOG_SOURCE: log, CATALOG_SOURCE: catalog}))
+def quarantine(warehouse: Warehouse, delivery: Delivery) -> DataFrame:
+    """Vet a delivery without loading it: append the records that would be rejected to the quarantine table."""
+    parsed = {
+        LOG_SOURCE: parse_records(delivery.log_lines, delivery.log_format),
+        CATALOG_SOURCE: parse_records(delivery.catalog_files, SONG_FORMAT),
+    }
+    rejects = [_as_quarantined(rows.where(F.col("outcome") == REJECTED), source) for source, rows in parsed.items()]
+    with changing(QUARANTINE):
+        warehouse.table(QUARANTINE).create(_QUARANTINE_TYPES)
+        return warehouse.table(QUARANTINE).append(union_all(rejects)).select(*_QUARANTINE_TYPES)
+
+
+def quarantine_staging_rejects(warehouse: Warehouse) -> None:
+    """Copy to the quarantine table the records that loads have rejected since this was last done."""
+    table = warehouse.table(QUARANTINE)
+    with changing(QUARANTINE):
+        table.create(_QUARANTINE_TYPES)
+        for source, spec in ((LOG_SOURCE, STAGING_EVENTS), (CATALOG_SOURCE, STAGING_SONGS)):
+            rejects = warehouse.table(spec.name, REJECTED)
+            seen, current = table.version().batches.get(source, 0), rejects.version().number
+            if rejects.exists() and seen < current:
+                added = rejects.appended_between(seen, current)
+                new = _as_quarantined(rejects.read() if added is None else added, source)
+                if added is None:
+                    new = not_stored(new, table.read(extra={"user_id": "bigint"}))
+                table.append(new, Batch(source, current))
 
 
 def schema_drift(delivery: Delivery) -> DataFrame:
@@ -131,7 +166,7 @@ def dedupe_events(warehouse: Warehouse, events: DataFrame) -> DataFrame:
 
     Returns each kept ``id`` with its ``copy_count`` and the ``last_id`` among its copies.
     """
-    table = warehouse.table(STAGING_EVENTS.name)
-    table.create(STAGING_EVENTS.types)
+    table = warehouse.create(STAGING_EVENTS)
     kept = table.replace(collapse_copies(events, IDENTITY), properties=table.version().properties)
+    warehouse.refresh_statistics(STAGING_EVENTS.name)
     return kept.select(IDENTITY, "copy_count", "last_id")

@@ -5,6 +5,8 @@ from __future__ import annotations
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
+from playstar.storage.layout import Layout
+
 IDENTITY = "id"
 
 
@@ -20,8 +22,7 @@ class TableSpec:
     ``required`` and ``max_bytes`` are enforced on every insert. Keys are only declared: the first
     column is the primary key, ``references`` maps a column to the table whose key it points at, and
     the audits report where either does not hold. With ``has_identity``, inserts generate the ``id``.
-    Files are written in ``sort_key`` order, and cover separate ranges of it if ``sorted_across_files``.
-    Each insert records the days of its ``time_column``, so that a reader of other days can skip it.
+    A table is created with the ``layout`` given here, and keeps it until a layout job changes it.
     """
 
     name: str
@@ -30,9 +31,7 @@ class TableSpec:
     required: tuple[str, ...] = ()
     max_bytes: Mapping[str, int] = field(default_factory=dict)
     references: Mapping[str, str] = field(default_factory=dict)
-    sort_key: str | None = None
-    sorted_across_files: bool = False
-    time_column: str | None = None
+    layout: Layout = Layout()
 
     @property
     def ddl(self) -> str:
@@ -110,7 +109,7 @@ SONGS = TableSpec(
     "songs",
     {"song_id": "string", "title": "string", "artist_id": "string", "year": "smallint", "duration": "double"},
     required=("song_id", "title", "artist_id"),
-    sort_key="artist_id",
+    layout=Layout("artist_id"),
 )
 
 ARTISTS = TableSpec(
@@ -137,9 +136,7 @@ TIME = TableSpec(
         "week_day": "smallint",
     },
     required=("start_time", "hour", "day", "week", "month", "year", "week_day"),
-    sort_key="start_time",
-    sorted_across_files=True,
-    time_column="start_time",
+    layout=Layout("start_time", by_day=True),
 )
 
 SONGPLAYS = TableSpec(
@@ -158,8 +155,7 @@ SONGPLAYS = TableSpec(
     has_identity=True,
     required=("start_time", "user_id", "level", "song_id", "artist_id", "session_id"),
     references={"start_time": "time", "user_id": "users", "song_id": "songs", "artist_id": "artists"},
-    sort_key="start_time",
-    time_column="start_time",
+    layout=Layout("start_time", by_day=True),
 )
 
 STAGING_TABLES = (STAGING_EVENTS, STAGING_SONGS)

@@ -18,8 +18,12 @@ TUNING = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
-# On one machine tasks are short, and clearing Spark's default 64 MB memory pages takes a good part of each.
-LOCAL_TUNING = {"spark.driver.memory": "4g", "spark.buffer.pageSize": "2m"}
+# On one machine tasks are short and folders are close, so fixed costs per task and file outweigh the work itself.
+LOCAL_TUNING = {
+    "spark.driver.memory": "4g",
+    "spark.buffer.pageSize": "2m",
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "10000",
+}
 
 
 def build_session(local_cores: int | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:

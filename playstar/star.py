@@ -20,9 +20,9 @@ from playstar.schemas import (
     IDENTITY,
     SONGPLAYS,
     SONGS,
+    SPECS,
     STAGING_EVENTS,
     STAGING_SONGS,
-    STAR_TABLES,
     TIME,
     USERS,
     TableSpec,
@@ -110,9 +110,17 @@ class Staged:
         """The rows that a load would store in a star table, without ids and without storing them."""
         return valid_rows(self.candidates(spec), spec)
 
+    def table(self, name: str) -> DataFrame:
+        """Any of the seven tables, computed on demand. The fact's ids hold within one query only."""
+        match name:
+            case STAGING_EVENTS.name:
+                return self.events
+            case STAGING_SONGS.name:
+                return self.catalog
+            case SONGPLAYS.name:
+                return self.rows(SONGPLAYS).select(F.monotonically_increasing_id().alias(IDENTITY), "*")
+        return self.rows(SPECS[name])
+
     def tables(self) -> dict[str, DataFrame]:
-        """All seven tables by name, computed on demand. The fact's ids hold within one query only."""
-        tables = {STAGING_EVENTS.name: self.events, STAGING_SONGS.name: self.catalog}
-        tables |= {spec.name: self.rows(spec) for spec in STAR_TABLES}
-        tables[SONGPLAYS.name] = tables[SONGPLAYS.name].select(F.monotonically_increasing_id().alias(IDENTITY), "*")
-        return tables
+        """All seven tables by name."""
+        return {name: self.table(name) for name in SPECS}

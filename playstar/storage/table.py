@@ -1,6 +1,6 @@
 """A Parquet table whose changes become visible in one step.
 
-Rows are first written to a new folder that no reader knows of. A small numbered version file then lists
+Rows are first written to new folders that no reader knows of. A small numbered version file then lists
 the folders that make up the table, and readers follow the highest number. A job that stops at any point
 therefore leaves the old table or the new one. A table has one writer at a time: a write that another
 commit overtakes is refused.
@@ -9,14 +9,19 @@ commit overtakes is refused.
 from __future__ import annotations
 
 import json
+import uuid
+from collections import Counter
 from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from playstar.operators.changes import latest
 from playstar.operators.frames import literal_rows
 from playstar.schemas import to_ddl
 from playstar.storage.files import Folder
+from playstar.storage.layout import Layout
 
 _VERSIONS = "_versions"
 _PART = "_part"
@@ -39,15 +44,13 @@ class Draft:
     parts: Sequence[str] | None = None
     base: int | None = None
 
-    def read(self, spark: SparkSession) -> DataFrame:
-        return spark.read.schema(to_ddl(self.types)).parquet(self.location)
-
 
 @dataclass(frozen=True)
 class Version:
     """One state of a table. ``types`` is null while it does not exist.
 
-    ``folders`` names the parts of which each holds rows, such as days, where the writer has said so.
+    ``folders`` names the parts of which each holds rows, such as days, where that is known. ``same_rows`` says
+    that the version only files the rows of the one before it differently.
     """
 
     number: int = 0
@@ -55,12 +58,25 @@ class Version:
     folders: dict[str, Sequence[str] | None] = field(default_factory=dict)
     batches: dict[str, int] = field(default_factory=dict)
     properties: dict = field(default_factory=dict)
-    buckets: dict | None = None
+    layout: Layout = Layout()
+    same_rows: bool = False
+
+
+def scan(spark: SparkSession, locations: Iterable[str], types: Mapping[str, str]) -> DataFrame:
+    """The rows of Parquet folders, of which there may be none."""
+    if locations := list(locations):
+        return spark.read.schema(to_ddl(types)).parquet(*locations)
+    return literal_rows(spark, [], to_ddl(types))
+
+
+def stored_folder() -> Column:
+    """On a scan of a table: the name of each row's folder, or empty text in attached data."""
+    return F.regexp_extract("_metadata.file_path", rf"/(data-\w+(?:/{_PART}=[^/]+)?)/[^/]+$", 1)
 
 
-def _catalog_name(folder: str) -> str:
-    """Spark knows of buckets only through its catalog, where a bucketed folder is an external table."""
-    return "playstar_" + folder.replace("-", "_")
+def stored_part() -> Column:
+    """On a scan of a table: the part under which each row is filed, or empty text if its folder has none."""
+    return F.regexp_extract("_metadata.file_path", rf"/{_PART}=([^/]+)/[^/]+$", 1)
 
 
 class Table:
@@ -74,16 +90,18 @@ class Table:
         self.spark = spark
         self._folder = Folder(spark, location)
         self.location = self._folder.uri
-        names = self._folder.names(_VERSIONS)
-        numbers = [int(name.removesuffix(".json")) for name in names if name.endswith(".json")]
-        self._latest = self._load(max(numbers, default=0))
+        self._latest = Version()
 
     @staticmethod
     def _version_file(number: int) -> str:
         return f"{_VERSIONS}/{number:010d}.json"
 
     def _load(self, number: int) -> Version:
-        return Version(**json.loads(self._folder.read_text(self._version_file(number)))) if number else Version()
+        if not number:
+            return Version()
+        stored = json.loads(self._folder.read_text(self._version_file(number)))
+        known = {name: stored[name] for name in Version.__dataclass_fields__.keys() & stored}
+        return Version(**known | {"layout": Layout(**stored.get("layout", {}))})
 
     def _publish(self, version: Version) -> None:
         self._folder.publish_text(self._version_file(version.number), json.dumps(asdict(version)))
@@ -94,26 +112,17 @@ class Table:
             raise FileNotFoundError(f"there is no table at {self.location}")
         return version.types
 
-    def _scan(self, folders: Iterable[str], types: Mapping[str, str]) -> DataFrame:
-        locations = [folder if ":" in folder else f"{self.location}/{folder}" for folder in folders]
-        if not locations:
-            return literal_rows(self.spark, [], to_ddl(types))
-        return self.spark.read.schema(to_ddl(types)).parquet(*locations)
-
-    def _scan_buckets(self, version: Version) -> DataFrame:
-        (folder,) = version.folders
-        name, location = _catalog_name(folder), f"{self.location}/{folder}".replace("'", "\\'")
-        self.spark.sql(
-            f"""CREATE TABLE IF NOT EXISTS {name} ({to_ddl(version.types)}) USING parquet
-                CLUSTERED BY (`{version.buckets["key"]}`) SORTED BY (`{version.buckets["order"]}`)
-                INTO {version.buckets["count"]} BUCKETS LOCATION '{location}'"""
-        )
-        return self.spark.table(name)
+    def _locations(self, folders: Iterable[str]) -> list[str]:
+        return [folder if ":" in folder else f"{self.location}/{folder}" for folder in folders]
 
     def version(self) -> Version:
-        """The newest version, whoever committed it."""
-        while self._folder.has(self._version_file(self._latest.number + 1)):
-            self._latest = self._load(self._latest.number + 1)
+        """The newest version, whoever committed it. Growing strides find it without listing the others."""
+        number, stride = self._latest.number, 1
+        while stride:
+            found = self._folder.has(self._version_file(number + stride))
+            number, stride = (number + stride, stride * 2) if found else (number, stride // 2)
+        if number != self._latest.number:
+            self._latest = self._load(number)
         return self._latest
 
     def exists(self) -> bool:
@@ -122,34 +131,84 @@ class Table:
     def has_committed(self, batch: Batch | None) -> bool:
         return batch is not None and self.version().batches.get(batch.writer, -1) >= batch.number
 
+    def folder_counts(self) -> Counter[str]:
+        """In how many folders each part lies."""
+        return Counter(part for held in self.version().folders.values() for part in held or ())
+
     def parts(self) -> set[str]:
         """The names of the parts that hold rows."""
-        return {part for held in self.version().folders.values() for part in held or ()}
+        return set(self.folder_counts())
 
-    def read(self, parts: Collection[str] | None = None, extra: Mapping[str, str] | None = None) -> DataFrame:
-        """The rows as of now, with any ``extra`` typed columns. ``parts`` skips folders that hold none of them."""
-        version = self.version()
-        if version.buckets and parts is None and extra is None:
-            return self._scan_buckets(version)
-        folders = [
+    def folders(self, parts: Collection[str] | None = None) -> list[str]:
+        """The folders that can hold rows of the given parts, or all of them."""
+        return [
             folder
-            for folder, held in version.folders.items()
+            for folder, held in self.version().folders.items()
             if parts is None or held is None or any(part in parts for part in held)
         ]
-        return self._scan(folders, {**self._types(version), **(extra or {})})
 
-    def appended_between(self, earlier: int, later: int) -> DataFrame | None:
-        """The rows added from one version number to another, or ``None`` if rows were also removed."""
-        old, new = self._load(earlier), self._load(later)
-        if not old.folders.keys() <= new.folders.keys():
-            return None
-        return self._scan([folder for folder in new.folders if folder not in old.folders], self._types(new))
+    def read(self, parts: Collection[str] | None = None, extra: Mapping[str, str] | None = None) -> DataFrame:
+        """The rows as of now, with any ``extra`` typed columns. ``parts`` skips folders that hold none of them."""
+        version = self.version()
+        shown, newest_by = {**self._types(version), **(extra or {})}, version.layout.newest_by
+        rows = scan(self.spark, self._locations(self.folders(parts)), shown | dict.fromkeys(newest_by, "bigint"))
+        key, *values = shown
+        return latest(rows, key, newest_by, values) if newest_by else rows
+
+    def read_key(self, value: object) -> DataFrame:
+        """The rows with one value of the layout's key, from the files of its bucket alone."""
+        version = self.version()
+        typed = F.lit(value).cast(self._types(version)[version.layout.key])
+        (bucket,) = self.spark.range(1).select(version.layout.bucket(typed)).first()
+        parts = {part for part in self.parts() if part.endswith(f"_{bucket}")}
+        return self.read(parts).where(F.col(version.layout.key) == typed)
 
-    def create(self, types: Mapping[str, str]) -> None:
+    def read_bucketed(self) -> DataFrame:
+        """The rows of a table with a key, such that Spark joins and groups on the key without a shuffle.
+
+        One task then reads a whole bucket, so prefer :meth:`read` where a key may be hot. Spark knows of buckets
+        only through its catalog, in which this enters the present folders as an external table.
+        """
+        version, name = self.version(), f"playstar_{uuid.uuid4().hex}"
+        layout = version.layout
+        if not (layout.key and version.folders and all(version.folders.values())):
+            return self.read()
+        self.spark.sql(
+            f"""CREATE TABLE {name} ({to_ddl(version.types)}, {_PART} int) USING parquet PARTITIONED BY ({_PART})
+                CLUSTERED BY (`{layout.key}`) INTO {layout.buckets} BUCKETS LOCATION {self.location!r}"""
+        )
+        numbered = enumerate(self._locations(version.folders))
+        partitions = " ".join(f"PARTITION ({_PART} = {n}) LOCATION {location!r}" for n, location in numbered)
+        self.spark.sql(f"ALTER TABLE {name} ADD {partitions}")
+        return self.spark.table(name).drop(_PART)
+
+    def read_as_written(self, folders: Collection[str]) -> DataFrame:
+        """Every row of some folders with all columns that its writer supplied, for jobs that rewrite them."""
+        return self.spark.read.parquet(*self._locations(folders), mergeSchema=True)
+
+    def read_drafts(self, drafts: Iterable[Draft]) -> DataFrame:
+        """The drafts as readers of the table would see them."""
+        return scan(self.spark, [draft.location for draft in drafts], self.version().types)
+
+    def appended_between(self, earlier: int, later: int, extra: Mapping[str, str] | None = None) -> DataFrame | None:
+        """The rows added from one version number to another, or ``None`` if they cannot be told from the others."""
+        previous, last = self._load(earlier), self._load(later)
+        added = [folder for folder in last.folders if folder not in previous.folders]
+        if not previous.folders.keys() <= last.folders.keys():
+            added = []
+            for version in map(self._load, range(earlier + 1, later + 1)):
+                dropped = previous.folders.keys() - version.folders.keys()
+                if dropped.intersection(added) or (dropped and not version.same_rows):
+                    return None
+                added += [] if version.same_rows else version.folders.keys() - previous.folders.keys()
+                previous = version
+        return scan(self.spark, self._locations(added), {**self._types(last), **(extra or {})})
+
+    def create(self, types: Mapping[str, str], layout: Layout = Layout()) -> None:
         """Create the table, empty, unless it exists."""
         version = self.version()
         if version.types is None:
-            self._publish(Version(version.number + 1, dict(types)))
+            self._publish(Version(version.number + 1, dict(types), layout=layout))
 
     def drop(self) -> None:
         """Drop the table if it exists. Files that this object wrote are deleted and all others retired."""
@@ -174,21 +233,34 @@ class Table:
         return f"{self.location}/{self._folder.new_name('data')}"
 
     def write(self, rows: DataFrame) -> Draft:
-        """Write rows without showing them to readers."""
+        """Write rows to one folder without showing them to readers."""
         draft = Draft(self._new_location(), dict(rows.dtypes), base=self.version().number)
         rows.write.parquet(draft.location)
         return draft
 
-    def write_parts(self, rows: DataFrame, part: Column, order: Sequence[str] = ()) -> dict[str, Draft]:
-        """In one pass, write a draft for each value of ``part``: a word, number or date that is never null."""
-        location, base, prefix = self._new_location(), self.version().number, f"{_PART}="
-        rows.withColumn(_PART, part).sortWithinPartitions(_PART, *order).write.parquet(location, partitionBy=_PART)
+    def write_parts(self, rows: DataFrame, part: Column, layout: Layout | None = None) -> dict[str, Draft]:
+        """In one pass, write a draft for each value of ``part``: a word, number or date that is never null.
+
+        Files follow the order and buckets of the table's layout, or of the given one. The rows are not shuffled.
+        """
+        version, location, prefix = self.version(), self._new_location(), f"{_PART}="
+        layout, types, filed = layout or version.layout, dict(rows.dtypes), rows.withColumn(_PART, part)
+        if layout.key:
+            # Only a catalog table gets files that are named by bucket. Dropping an external one leaves them.
+            name, writer = f"playstar_{uuid.uuid4().hex}", filed.write.bucketBy(layout.buckets, layout.key)
+            writer.sortBy(layout.order).saveAsTable(name, "parquet", partitionBy=_PART, path=location)
+            self.spark.sql(f"DROP TABLE {name}")
+        else:
+            filed.sortWithinPartitions(_PART, *filter(None, [layout.order])).write.parquet(location, partitionBy=_PART)
         values = [name.removeprefix(prefix) for name in self._folder.names(location) if name.startswith(prefix)]
-        return {value: Draft(f"{location}/{prefix}{value}", dict(rows.dtypes), [value], base) for value in values}
+        return {value: Draft(f"{location}/{prefix}{value}", types, [value], version.number) for value in values}
 
-    def read_drafts(self, drafts: Iterable[Draft]) -> DataFrame:
-        """The drafts as readers of the table would see them."""
-        return self._scan([draft.location for draft in drafts], self.version().types)
+    def write_laid_out(self, rows: DataFrame, layout: Layout | None = None) -> list[Draft]:
+        """Write rows as the table's layout, or the given one, wants them."""
+        layout = layout or self.version().layout
+        if not layout.order:
+            return [self.write(rows)]
+        return list(self.write_parts(layout.arrange(rows), layout.part(), layout).values())
 
     def adopt(self, draft: Draft) -> Draft:
         """Move a draft that was written for another table under this one."""
@@ -201,63 +273,54 @@ class Table:
         drafts: Collection[Draft],
         *,
         replace_all: bool = False,
-        replace_parts: Collection[str] = (),
+        replace_folders: Collection[str] = (),
         batch: Batch | None = None,
         properties: Mapping | None = None,
+        refiled_as: Layout | None = None,
     ) -> None:
-        """Add the drafts and, in the same step, drop all stored folders or those that hold only the given parts.
+        """Add the drafts and, in the same step, drop all stored folders or the given ones.
 
         A ``batch`` that was committed before changes nothing. ``properties`` describe the new version only and
-        are not carried over to later ones.
+        are not carried over to later ones. ``refiled_as`` says that the drafts hold the very rows that they
+        replace, in that layout; the properties then stay.
         """
         if self.has_committed(batch):
             return
-        old = self.version()
+        old, replaced = self.version(), set(replace_folders)
         if any(draft.base not in (None, old.number) for draft in drafts):
             raise FileExistsError(f"{self.location} was changed by someone else during the write")
-        folders = {
-            folder: held
-            for folder, held in old.folders.items()
-            if not (replace_all or (held and all(part in replace_parts for part in held)))
-        }
+        folders = {folder: held for folder, held in old.folders.items() if not (replace_all or folder in replaced)}
         folders |= {draft.location.removeprefix(f"{self.location}/"): draft.parts for draft in drafts}
         batches = old.batches | ({batch.writer: batch.number} if batch else {})
         types = old.types or dict(next(iter(drafts)).types)
-        self._publish(Version(old.number + 1, types, folders, batches, dict(properties or {})))
+        new = Version(old.number + 1, types, folders, batches, dict(properties or {}), old.layout)
+        self._publish(replace(new, properties=old.properties, layout=refiled_as, same_rows=True) if refiled_as else new)
 
     def attach(self, location: str, types: Mapping[str, str]) -> None:
         """Add existing Parquet data where it lies. It is never copied, changed or deleted."""
         self.commit([Draft(Folder(self.spark, location).uri, types)])
 
-    def append(self, rows: DataFrame, batch: Batch | None = None, parts: Iterable[str] | None = None) -> DataFrame:
-        """Add rows, which lie in the given ``parts`` if that is known, and return them as written."""
-        draft = replace(self.write(rows), parts=None if parts is None else sorted(parts))
-        self.commit([draft], batch=batch)
-        return draft.read(self.spark)
+    def _store(self, rows: DataFrame, **change) -> DataFrame:
+        drafts = self.write_laid_out(rows)
+        self.commit(drafts, **change)
+        return scan(self.spark, [draft.location for draft in drafts], dict(rows.dtypes))
+
+    def append(self, rows: DataFrame, batch: Batch | None = None) -> DataFrame:
+        """Add rows and return them as written."""
+        return self._store(rows, batch=batch)
 
     def replace(self, rows: DataFrame, batch: Batch | None = None, properties: Mapping | None = None) -> DataFrame:
         """Swap all rows for new ones, which may be derived from the old, and return them as written."""
-        draft = self.write(rows)
-        self.commit([draft], replace_all=True, batch=batch, properties=properties)
-        return draft.read(self.spark)
-
-    def replace_bucketed(self, rows: DataFrame, key: str, order: str, count: int) -> None:
-        """Swap all rows for the same rows in ``count`` buckets of ``key``, each file in ``order``.
-
-        Until the next change, readers join and group on the key without a shuffle.
-        """
-        old, folder = self.version(), self._folder.new_name("data")
-        writer = rows.write.bucketBy(count, key).sortBy(order)
-        writer.saveAsTable(_catalog_name(folder), "parquet", path=f"{self.location}/{folder}")
-        buckets = {"key": key, "order": order, "count": count}
-        self._publish(Version(old.number + 1, old.types, {folder: None}, old.batches, old.properties, buckets))
+        return self._store(rows, replace_all=True, batch=batch, properties=properties)
 
     def replace_parts(
-        self, rows: DataFrame, part: Column, parts: Collection[str], batch: Batch | None = None
+        self, rows: DataFrame, part: Column | None, parts: Collection[str], batch: Batch | None = None
     ) -> None:
-        """Swap the named ``parts`` for the given rows, filed under ``part``, leaving other files untouched."""
+        """Swap what :meth:`read` shows of ``parts`` for rows filed under ``part``, or else by the layout."""
         self.create(dict(rows.dtypes))
-        self.commit(self.write_parts(rows, part).values(), replace_parts=parts, batch=batch)
+        replaced = self.folders(parts)
+        drafts = self.write_laid_out(rows) if part is None else self.write_parts(rows, part).values()
+        self.commit(drafts, replace_folders=replaced, batch=batch)
 
 
 def refresh_summary(

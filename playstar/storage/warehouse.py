@@ -4,31 +4,34 @@
     <location>/rejected/<name>      rows that an insert left out, with their reasons
     <location>/blank/<name>         source records that held nothing
     <location>/statistics/<name>    a profile of each column
+    <location>/files/<name>         the source files that a staging table has taken from a growing folder
+    <location>/runs                 the journal of whole runs
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Mapping
+import re
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from playstar.functions.epoch import day_number
 from playstar.operators.constraints import ACCEPTED, BLANK, REJECTED
-from playstar.operators.frames import literal_rows
 from playstar.operators.ids import with_dense_ids, with_unique_ids
-from playstar.operators.periods import day_parts
-from playstar.operators.sizing import even_ranges
 from playstar.operators.sketches import distinct_estimate, merge_profiles, profile_columns
-from playstar.schemas import ALL_TABLES, DIMENSIONS, IDENTITY, SONGPLAYS, STAGING_TABLES, TableSpec, to_ddl
+from playstar.schemas import ALL_TABLES, DIMENSIONS, IDENTITY, SONGPLAYS, STAGING_TABLES, TableSpec
 from playstar.storage.files import Folder
-from playstar.storage.table import Batch, Draft, Table, refresh_summary
+from playstar.storage.table import Batch, Draft, Table, refresh_summary, scan
 
 TABLES = "tables"
 STATISTICS = "statistics"
-_AREAS = (TABLES, REJECTED, BLANK, STATISTICS)
+FILES = "files"
+_AREAS = (TABLES, REJECTED, BLANK, STATISTICS, FILES)
+
+# A string, a comment or a name in backticks, or else a name in double quotes.
+_QUOTED = re.compile(r"""'(?:[^'\\]|\\.)*'|--[^\n]*|/\*.*?\*/|`[^`]*`|"((?:[^"]|"")*)\"""", re.DOTALL)
 
 
 @dataclass(frozen=True)
@@ -38,14 +41,12 @@ class Insert:
     spark: SparkSession
     table_name: str
     types: Mapping[str, str]
-    drafts: Mapping[str, Draft]
+    drafts: Mapping[str, Sequence[Draft]]
     accepted_count: int
     rejected_count: int
 
     def rows(self, outcome: str) -> DataFrame:
-        if outcome in self.drafts:
-            return self.drafts[outcome].read(self.spark)
-        return literal_rows(self.spark, [], to_ddl(self.types))
+        return scan(self.spark, [draft.location for draft in self.drafts.get(outcome, ())], self.types)
 
     @property
     def accepted(self) -> DataFrame:
@@ -89,11 +90,19 @@ def changing(table_name: str) -> Iterator[None]:
         raise TableError(table_name, str(error)) from error
 
 
-def run_sql(spark: SparkSession, tables: Mapping[str, DataFrame], text: str) -> DataFrame:
-    """Run Spark SQL text in which each table is visible under its name."""
-    for name, rows in tables.items():
-        rows.createOrReplaceTempView(f"`{name}`")
-    return spark.sql(text)
+def run_sql(spark: SparkSession, names: Iterable[str], read: Callable[[str], DataFrame], text: str) -> DataFrame:
+    """Run Spark SQL text over the named tables, of which only those that it mentions are opened.
+
+    As in standard SQL, "double quotes" enclose a name rather than a string, whatever the session's settings.
+    """
+    for name in names:
+        if re.search(rf"\b{re.escape(name)}\b", text, re.IGNORECASE):
+            read(name).createOrReplaceTempView(f"`{name}`")
+
+    def in_backticks(quoted: re.Match) -> str:
+        return quoted[0] if quoted[1] is None else "`" + quoted[1].replace('""', '"').replace("`", "``") + "`"
+
+    return spark.sql(_QUOTED.sub(in_backticks, text))
 
 
 class Warehouse:
@@ -123,14 +132,22 @@ class Warehouse:
 
     def sql(self, text: str) -> DataFrame:
         """Run a query in which every existing table is visible under its name."""
-        tables = {name: self.table(name) for name in Folder(self.spark, self.location).names(TABLES)}
-        return run_sql(self.spark, {name: table.read() for name, table in tables.items() if table.exists()}, text)
+        return run_sql(self.spark, self.names(), self.read, text)
+
+    def names(self, area: str = TABLES) -> list[str]:
+        """The names of the tables that exist."""
+        return [name for name in Folder(self.spark, self.location).names(area) if self.table(name, area).exists()]
+
+    def create(self, spec: TableSpec) -> Table:
+        """The table, created empty and with the spec's layout if it is missing."""
+        with changing(spec.name):
+            self.table(spec.name).create(spec.types, spec.layout)
+        return self.table(spec.name)
 
     def create_tables(self) -> None:
         """Create those of the seven tables that are missing: staging, then the dimensions, then the fact."""
         for spec in ALL_TABLES:
-            with changing(spec.name):
-                self.table(spec.name).create(spec.types)
+            self.create(spec)
 
     def drop_tables(self) -> None:
         """Drop those of the seven tables that exist, the fact before its dimensions, with their side tables."""
@@ -139,10 +156,15 @@ class Warehouse:
                 for area in _AREAS:
                     self.table(spec.name, area).drop()
 
-    def reset(self) -> None:
-        """Leave the seven tables present, typed and empty."""
+    def reset(self) -> list[str]:
+        """Leave the seven tables present, typed and empty.
+
+        Data that this object wrote is deleted. That of earlier runs can no longer be read through the tables, and
+        its folders are returned for deletion.
+        """
         self.drop_tables()
         self.create_tables()
+        return self.retired_folders()
 
     def retired_folders(self) -> list[str]:
         """Every folder that no table uses any more. The library lists them and leaves deletion to the site."""
@@ -156,39 +178,36 @@ class Warehouse:
         """Append the accepted rows among ``checked``, which carry an ``outcome``, and set the others aside.
 
         One pass computes, counts and writes all outcomes. New ids continue above the stored ones; they have
-        gaps unless ``dense_ids`` is set, which costs a second write.
+        gaps unless ``dense_ids`` is set, which costs a second write. Rows are filed by the table's recorded layout.
         """
         with changing(spec.name):
-            table = self.table(spec.name)
-            table.create(spec.types)
+            table = self.create(spec)
             insert, properties = self._write(table, spec, checked, dense_ids)
             if self._audit:
                 self._audit(insert)
             drafts = {
-                outcome: draft if outcome == ACCEPTED else self._set_aside(spec, outcome, draft, batch)
-                for outcome, draft in insert.drafts.items()
+                outcome: own if outcome == ACCEPTED else [self._set_aside(spec, outcome, own[0], batch)]
+                for outcome, own in insert.drafts.items()
             }
-            table.commit([drafts[ACCEPTED]] if ACCEPTED in drafts else [], batch=batch, properties=properties)
+            table.commit(drafts[ACCEPTED], batch=batch, properties=properties)
             return replace(insert, drafts=drafts)
 
     def _write(self, table: Table, spec: TableSpec, rows: DataFrame, dense_ids: bool) -> tuple[Insert, dict]:
         """The written insert, and the properties of the table once it is committed."""
         measures = [F.expr(f"count_if(outcome = '{outcome}') AS {outcome}") for outcome in (ACCEPTED, REJECTED)]
-        if spec.sorted_across_files:
-            rows = even_ranges(rows, spec.sort_key)
-        if spec.time_column:
-            measures.append(F.collect_set(day_number(spec.time_column)).alias("days"))
+        layout, accepted = table.version().layout, F.col("outcome") == ACCEPTED
+        rows = layout.arrange(rows)
         if spec.has_identity:
             start = self._next_id(table)
             number = with_dense_ids if dense_ids else with_unique_ids
-            rows = number(rows, IDENTITY, start, F.col("outcome") == ACCEPTED)
+            rows = number(rows, IDENTITY, start, accepted)
             measures.append(F.expr(f"coalesce(max({IDENTITY}) + 1, {start}) AS next_id"))
 
-        observation, order = Observation(), [spec.sort_key] if spec.sort_key else []
-        written = table.write_parts(rows.observe(observation, *measures), F.col("outcome"), order)
+        observation, part = Observation(), F.when(accepted, layout.part()).otherwise(F.col("outcome"))
+        written = table.write_parts(rows.observe(observation, *measures), part)
         measured = observation.get
-        parts = sorted(day_parts(measured["days"])) if spec.time_column else None
-        drafts = {outcome: replace(draft, parts=parts) for outcome, draft in written.items()}
+        drafts = {outcome: [written.pop(outcome)] for outcome in (REJECTED, BLANK) if outcome in written}
+        drafts[ACCEPTED] = list(written.values())
         insert = Insert(self.spark, spec.name, dict(rows.dtypes), drafts, measured[ACCEPTED], measured[REJECTED])
         return insert, {"next_id": measured["next_id"]} if spec.has_identity else {}
 

@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from playstar.functions.epoch import HOUR_MS, MINUTE_MS, period_number, week_start, within_calendar
-from playstar.operators.periods import day_parts, days_of, read_days
+from playstar.functions.epoch import HOUR_MS, MINUTE_MS, period_number
+from playstar.operators.periods import days_of, read_days, read_since
 from playstar.operators.ranking import top_per_group
 from playstar.operators.skew import lookup_join, narrow_to
+from playstar.plans.layout import compact_if_scattered
 from playstar.star import IS_ERROR, IS_PLAY, plays_with
+from playstar.storage.layout import Layout
+from playstar.storage.scratch import materialize
 from playstar.storage.table import Batch
 from playstar.storage.warehouse import Warehouse
 from playstar.streaming.runner import start_merging
@@ -32,21 +35,18 @@ _LINK_TYPES = {
 }
 
 
-def _week(ms: Column | str) -> Column:
-    """The name of the stored part for an instant. Names sort in time order."""
-    return week_start(ms).cast("string")
-
-
 def window_counts(plays: DataFrame, slide_ms: int, slides_per_window: int) -> DataFrame:
     """Partial counts of each artist's plays in sliding windows; sum them per window and artist.
 
-    Plays are counted once per slide, and only those counts are copied to the overlapping windows.
+    Plays are counted once per slide, and only those counts are copied to the overlapping windows. No window begins
+    before the smallest bigint.
     """
     return (
-        plays.groupBy(period_number(within_calendar("ts"), slide_ms).alias("slide"), "artist")
+        plays.groupBy(period_number("ts", slide_ms).alias("slide"), "artist")
         .agg(F.count("*").alias("play_count"))
         .selectExpr("*", f"explode(sequence(0, {slides_per_window - 1})) AS slides_back")
-        .selectExpr(f"(slide - slides_back) * {slide_ms} AS window_start", "artist", "play_count")
+        .selectExpr(f"try_multiply(slide - slides_back, {slide_ms}) AS window_start", "artist", "play_count")
+        .where("window_start IS NOT NULL")
     )
 
 
@@ -58,20 +58,21 @@ def start_artist_windows(
     slide_ms: int = 6 * HOUR_MS,
     slides_per_window: int = 4,
 ) -> StreamingQuery:
-    """Keep every artist's plays per sliding window in ``artist_windows``, rewriting only the weeks that change."""
+    """Keep every artist's plays per sliding window in ``artist_windows``, rewriting only the days that change."""
     table = warehouse.table(ARTIST_WINDOWS)
-    table.create(_WINDOW_TYPES)
+    layout = Layout("window_start", by_day=True)
+    table.create(_WINDOW_TYPES, layout)
 
     def add(plays: DataFrame, batch: Batch) -> None:
         counts = window_counts(plays, slide_ms, slides_per_window)
-        weeks = {week for (week,) in counts.select(_week("window_start")).distinct().collect()}
+        days = layout.parts_of_days(days_of(counts, "window_start"))
         totals = (
-            table.read(weeks)
+            table.read(days)
             .unionByName(counts)
             .groupBy("window_start", "artist")
             .agg(F.sum("play_count").alias("play_count"))
         )
-        table.replace_parts(totals, _week("window_start"), weeks, batch)
+        table.replace_parts(totals, None, days, batch)
 
     played = plays_with(events, "ts", "artist").select("ts", "artist")
     return start_merging(warehouse, ARTIST_WINDOWS, played, add, interval)
@@ -117,16 +118,29 @@ def start_listening_sessions(
 ) -> StreamingQuery:
     """Keep each user's ``listening_sessions``, which end after ``gap_ms`` without a play.
 
-    Sessions are stored by the week in which they end, and weeks that closed before a batch's earliest play
-    stay untouched.
+    Sessions are stored by the day on which they end. A batch is merged with the sessions of its own users that
+    are recent enough to meet it, and only the days on which one of those changes are rewritten.
     """
-    table = warehouse.table(LISTENING_SESSIONS)
-    table.create(_SESSION_TYPES)
+    table, layout = warehouse.table(LISTENING_SESSIONS), Layout("end_ts", by_day=True)
+    table.create(_SESSION_TYPES, layout)
 
     def add(plays: DataFrame, batch: Batch) -> None:
-        (first_week,) = plays.select(_week(within_calendar(F.min("ts")) - gap_ms)).first()
-        weeks = {week for week in table.parts() if first_week and week >= first_week}
-        table.replace_parts(extend_sessions(table.read(weeks), plays, gap_ms), _week("end_ts"), weeks, batch)
+        users = materialize(plays.groupBy("user_id").agg(F.min("ts").alias("first_ts")))
+        (first_ts,) = users.agg(F.min("first_ts")).first()
+        if first_ts is None:
+            return table.commit([], batch=batch)
+        before = lookup_join(read_since(table, "end_ts", first_ts - gap_ms), users, ["user_id"], "left_semi")
+        changes = materialize(
+            extend_sessions(before, plays, gap_ms)
+            .withColumn("change", F.lit(1))
+            .unionByName(before.withColumn("change", F.lit(-1)))
+            .groupBy(*_SESSION_TYPES)
+            .agg(F.sum("change").alias("change"))
+            .where("change != 0")
+        )
+        days = layout.parts_of_days(days_of(changes, "end_ts"))
+        kept = table.read(days).join(changes.where("change < 0"), ["user_id", "start_ts"], "left_anti")
+        table.replace_parts(kept.unionByName(changes.where("change > 0").drop("change")), None, days, batch)
 
     heard = plays_with(events, "user_id", "ts").select("user_id", "ts")
     return start_merging(warehouse, LISTENING_SESSIONS, heard, add, interval)
@@ -169,7 +183,7 @@ def start_error_links(
     )
     links, history = warehouse.table(ERRORS_AFTER_PLAY), warehouse.table(PLAYS_AND_ERRORS)
     links.create(_LINK_TYPES)
-    history.create(dict(relevant.dtypes))
+    history.create(dict(relevant.dtypes), Layout("ts", by_day=True))
 
     def add(new: DataFrame, batch: Batch) -> None:
         days = days_of(new, "ts")
@@ -177,6 +191,6 @@ def start_error_links(
             old = narrow_to(read_days(history, "ts", days, margin_ms=within_ms), new.select("session_id"))
             found = link_errors(new, old.unionByName(new), within_ms).union(link_errors(old, new, within_ms))
             links.append(found, batch)
-        history.append(new.sortWithinPartitions("ts"), batch, day_parts(days))
+        history.append(new, batch)
 
-    return start_merging(warehouse, PLAYS_AND_ERRORS, relevant, add, interval)
+    return start_merging(warehouse, PLAYS_AND_ERRORS, relevant, add, interval, lambda _: compact_if_scattered(history))

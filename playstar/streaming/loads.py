@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from playstar.analytics.reports import plays_by_weekday
-from playstar.operators.changes import latest
-from playstar.plans.merges import CURRENT_USERS, CURRENT_USER_TYPES, add_new_plays, latest_users
+from playstar.plans.layout import compact_if_scattered
+from playstar.plans.merges import CURRENT_USER_LAYOUT, CURRENT_USER_TYPES, CURRENT_USERS, add_new_plays, latest_users
 from playstar.plans.staging import load_log
 from playstar.schemas import SONGPLAYS, STAGING_EVENTS, USERS
 from playstar.sources.deliveries import with_line_ids
@@ -19,6 +19,8 @@ from playstar.streaming.runner import start_merging
 
 WEEKDAY_REPORT = "plays_by_weekday"
 
+_MOST_USER_FOLDERS = 32
+
 
 def start_log_load(warehouse: Warehouse, log_lines: DataFrame, interval: str | None = None) -> StreamingQuery:
     """Append raw lines to ``staging_events``, each once. Rejected lines are set aside and stop nothing."""
@@ -26,8 +28,11 @@ def start_log_load(warehouse: Warehouse, log_lines: DataFrame, interval: str | N
     def load(lines: DataFrame, batch: Batch) -> None:
         load_log(warehouse, lines if "line_id" in lines.columns else with_line_ids(lines), batch=batch)
 
-    warehouse.table(STAGING_EVENTS.name).create(STAGING_EVENTS.types)
-    return start_merging(warehouse, STAGING_EVENTS.name, log_lines, load, interval)
+    def refresh_statistics(_: Warehouse) -> None:
+        warehouse.refresh_statistics(STAGING_EVENTS.name)
+
+    warehouse.create(STAGING_EVENTS)
+    return start_merging(warehouse, STAGING_EVENTS.name, log_lines, load, interval, refresh_statistics)
 
 
 def refresh_weekday_report(warehouse: Warehouse) -> None:
@@ -49,9 +54,16 @@ def start_songplays(
 ) -> StreamingQuery:
     """Match plays to a fixed catalog and insert the fact rows that are new.
 
-    With ``weekday_report``, the table ``plays_by_weekday`` follows after every batch.
+    A batch reads only the days on which it falls, and days that many batches have added to are compacted. With
+    ``weekday_report``, the table ``plays_by_weekday`` follows after every batch.
     """
-    warehouse.table(SONGPLAYS.name).create(SONGPLAYS.types)
+
+    def tidy_up(_: Warehouse) -> None:
+        if weekday_report:
+            refresh_weekday_report(warehouse)
+        compact_if_scattered(fact)
+
+    fact = warehouse.create(SONGPLAYS)
     if weekday_report:
         warehouse.table(WEEKDAY_REPORT).create({"week_day": "smallint", "count_songplays": "bigint"})
     return start_merging(
@@ -60,19 +72,22 @@ def start_songplays(
         plays(events).select("page", *FACT_SOURCE_COLUMNS),
         lambda rows, batch: add_new_plays(warehouse, rows, catalog, batch),
         interval,
-        afterwards=refresh_weekday_report if weekday_report else None,
+        afterwards=tidy_up,
     )
 
 
 def start_current_users(warehouse: Warehouse, events: DataFrame, interval: str | None = None) -> StreamingQuery:
-    """Keep each user's row in ``current_users`` at their latest valid play. A late play overwrites nothing."""
+    """Keep each user's row in ``current_users`` at their latest valid play. A late play overwrites nothing.
+
+    A batch only appends its own users, and readers see the newest row of each. Superseded rows go now and then.
+    """
     table = warehouse.table(CURRENT_USERS)
-    table.create(CURRENT_USER_TYPES)
+    table.create(CURRENT_USER_TYPES, CURRENT_USER_LAYOUT)
 
     def upsert(rows: DataFrame, batch: Batch) -> None:
-        # The winner's id stays in the files, so a tie on time is broken alike within and across batches.
-        both = table.read(extra={"id": "bigint"}).unionByName(latest_users(rows))
-        table.replace(latest(both, "user_id", ["last_ts", "id"], both.columns[1:]), batch)
+        if len(table.folders()) >= _MOST_USER_FOLDERS:
+            table.replace(table.read(extra={"id": "bigint"}))
+        table.append(latest_users(rows), batch)
 
     played = plays(events).select("page", "id", "ts", *USERS.types)
     return start_merging(warehouse, CURRENT_USERS, played, upsert, interval)

@@ -3,7 +3,7 @@
 Log records arrive days late and none may be dropped, so no watermark could ever expire Spark's own state.
 The jobs keep their state in the warehouse instead: each micro-batch is merged into the stored rows that it
 can affect and commits together with its batch number. A batch that is replayed after a stop is recognised
-by that number and skipped.
+by that number and skipped. Numbers count within one checkpoint only, so a table refuses batches from another.
 """
 
 from __future__ import annotations
@@ -19,7 +19,9 @@ from playstar.sources.deliveries import LOG_FOLDER_OPTIONS, as_log_lines
 from playstar.storage.files import Folder
 from playstar.storage.scratch import scratch_folder, scratch_scope
 from playstar.storage.table import Batch
-from playstar.storage.warehouse import Warehouse
+from playstar.storage.warehouse import TableError, Warehouse
+
+_WRITER = "stream"
 
 
 def _batch_size(files_per_batch: int | None) -> dict[str, int]:
@@ -35,7 +37,10 @@ def parquet_feed(
 
 
 def log_folder_feed(spark: SparkSession, location: str, files_per_batch: int | None = None) -> DataFrame:
-    """The raw lines of log files as they land anywhere below ``location``."""
+    """The raw lines of log files as they land anywhere below ``location``.
+
+    Spark's file streams pass over names that begin with ``_`` or a dot; use those for files still being written.
+    """
     return as_log_lines(spark.readStream.options(**LOG_FOLDER_OPTIONS, **_batch_size(files_per_batch)).text(location))
 
 
@@ -55,8 +60,11 @@ def start_merging(
     """
 
     def merge_once(rows: DataFrame, number: int) -> None:
-        batch = Batch("stream", number)
-        if not warehouse.table(name).has_committed(batch):
+        table, query_id = warehouse.table(name), warehouse.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
+        batch = Batch(f"{_WRITER} {query_id}", number)
+        if any(writer.startswith(_WRITER) and writer != batch.writer for writer in table.version().batches):
+            raise TableError(name, "it was fed from another checkpoint; restore that, or drop the table and start anew")
+        if not table.has_committed(batch):
             with scratch_scope(warehouse.spark):
                 merge(rows, batch)
         if afterwards:

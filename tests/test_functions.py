@@ -4,6 +4,7 @@ import random
 import re
 from datetime import date, datetime, timedelta
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -42,12 +43,18 @@ def test_days_and_weeks_round_down(spark):
     ]
 
 
-def test_absurd_instants_fail_nothing(spark):
-    extremes = [-(2**63), 2**63 - 1]
-    rows = column_of(spark, extremes, "bigint").select(
-        utc_date("value"), calendar_parts("value")["year"], period_number("value", 7)
-    )
-    assert_rows(rows, [(date.min, 1, extremes[0] // 7), (date.max, 9999, extremes[1] // 7)])
+def test_instants_beyond_any_date_keep_their_true_calendar_parts(spark):
+    instants = [-(2**63), 2**63 - 1, at("2021-01-04") * 1000, at("9999-12-31") + 400 * 86_400_000]
+
+    def expected(ms):
+        seconds = abs(ms) // 1000 * (1 if ms > 0 else -1)
+        year, month, day = map(int, str(np.datetime64(seconds // 86_400, "D")).rsplit("-", 2))
+        week_day = (seconds // 86_400 + 4) % 7
+        return None, ms // 7, seconds // 3600 % 24, day, month, year if abs(year) < 2**15 else None, week_day
+
+    parts = [part for name, part in calendar_parts("value").items() if name != "week"]
+    rows = column_of(spark, instants, "bigint").select(utc_date("value"), period_number("value", 7), *parts)
+    assert_rows(rows, map(expected, instants))
 
 
 @pytest.mark.parametrize("replacement", ["^", "$", "\\", "0"])

@@ -65,6 +65,17 @@ def test_lapse_scores_rank_and_are_calibrated(spark, data_dir):
     assert_rows(zip(rows.user_id.tolist(), rows.lapsed.tolist()), duck(data_dir).sql(outcomes).fetchall())
 
 
+def test_the_lapse_model_learns_from_the_whole_log_unless_told_otherwise(spark):
+    one_offs = [play(user_id=user, ts=CUTOFF - (150 + user) * DAY_MS) for user in range(1, 120)]
+    regulars = [play(user_id=-user, ts=CUTOFF - day * DAY_MS) for user in (1, 2, 3) for day in range(1, 320, user)]
+    events = events_of(spark, [*one_offs, *regulars, play(user_id=999, ts=CUTOFF - 10 * DAY_MS)])
+
+    def newcomer(**options):
+        return lapse.lapse_scores(events, CUTOFF, **options).where("user_id = 999").first().lapse_score
+
+    assert newcomer(training_snapshots=3) < 0.2 and newcomer() > 0.8
+
+
 def test_lapse_periods_include_their_start_only(spark):
     days = {1: [-28], 2: [-28.001], 3: [-1, 0], 4: [-1, 14], 5: [0], 0: [-1]}
     events = events_of(spark, [play(user_id=user, ts=CUTOFF + int(d * DAY_MS)) for user in days for d in days[user]])

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from urllib.parse import urlparse
 
 import pyarrow.parquet as pq
@@ -10,7 +11,7 @@ import pytest
 from playstar.analytics.reports import row_counts
 from playstar.functions.epoch import DAY_MS
 from playstar.operators.periods import read_days
-from playstar.plans import daily_plays, layout, merges, refresh, staging
+from playstar.plans import daily_plays, layout, merges, nightly, refresh, staging
 from playstar.queries.loading import LOAD_EVENT_LOG_SQL, append_with_surrogate_ids
 from playstar.queries.runs import reset_warehouse
 from playstar.schemas import ALL_TABLES, SONGPLAYS, STAGING_EVENTS, STAGING_SONGS, STAR_TABLES, TIME
@@ -67,7 +68,7 @@ def test_a_refresh_can_be_repeated(warehouse, delivery):
         summary = {row.table_name: row for row in refresh.load_summary(warehouse).collect()}
         assert {name: row.row_count for name, row in summary.items()} == LOADED
         assert [summary[name].rejected_count for name in NAMES] == [1, 0, 1, 0, 0, 0, 0]
-    assert refresh.resume(warehouse, delivery) == []
+    assert nightly.resume(warehouse, delivery) == []
 
 
 @pytest.mark.parametrize("position", [0, 2, 6])
@@ -77,7 +78,7 @@ def test_a_stopped_refresh_resumes_with_the_uncommitted_steps(spark, warehouse,
     assert stop.value.table_name == NAMES[position]
     assert counts(warehouse) == LOADED | dict.fromkeys(NAMES[position:], 0)
 
-    assert [insert.table_name for insert in refresh.resume(warehouse, delivery)] == NAMES[position:]
+    assert [insert.table_name for insert in nightly.resume(warehouse, delivery)] == NAMES[position:]
     assert counts(warehouse) == LOADED
 
 
@@ -85,7 +86,7 @@ def test_a_stopped_append_resumes_and_doubles_every_table_once(spark, warehouse,
     refresh.full_refresh(warehouse, delivery)
     with pytest.raises(TableError):
         refresh.append_delivery(Warehouse(spark, warehouse.location, stopping_at("songs")), delivery)
-    refresh.resume(warehouse, delivery)
+    nightly.resume(warehouse, delivery)
     assert counts(warehouse) == {name: 2 * count for name, count in LOADED.items()}
     assert_rows(warehouse.sql("SELECT count(DISTINCT id) FROM songplays"), [(6,)])
 
@@ -105,7 +106,14 @@ def test_a_strict_run_keeps_the_tables_before_its_failure(spark, tmp_path):
 def test_the_reset_report(spark, data_root):
     data_dir = data_root / "sf0.001"
     given = {name: len(duck(data_dir).sql(f"FROM {name}").fetchall()) for name in NAMES[:2]}
-    expected = [(spec.name, given.get(spec.name), 0, ",".join(spec.types)) for spec in ALL_TABLES]
+    columns = {name: ",".join(duck(data_dir).sql(f"FROM {name}").columns) for name in given} | {
+        "users": "user_id,first_name,last_name,gender,level",
+        "songs": "song_id,title,artist_id,year,duration",
+        "artists": "artist_id,name,location,latitude,longitude",
+        "time": "start_time,hour,day,week,month,year,week_day",
+        "songplays": "id,start_time,user_id,level,song_id,artist_id,session_id,location,user_agent",
+    }
+    expected = [(name, given.get(name), 0, names) for name, names in columns.items()]
     assert_rows(reset_warehouse(spark, str(data_dir)), expected)
 
 
@@ -140,6 +148,44 @@ def test_a_merged_star_equals_a_rebuilt_one_even_after_a_stop(spark, warehouse,
         assert_rows(warehouse.read(spec.name).drop("id"), refresh.stored_staging(warehouse).rows(spec))
 
 
+def test_resuming_never_rebuilds_a_warehouse_that_merges_have_filled(spark, warehouse, delivery):
+    nothing = Delivery(log_lines_of(spark, []), catalog_files_of(spark, []))
+    merges.merge_delivery(warehouse, delivery)
+    with pytest.raises(ValueError, match="no run"):
+        nightly.resume(warehouse, nothing)
+    merges.merge_star(warehouse, nothing)
+    assert nightly.resume(warehouse, nothing) == []
+    assert warehouse.read(SONGPLAYS.name).count() == 3
+
+
+def test_a_stopped_merge_resumes_with_its_own_sources_and_stages_nothing_twice(spark, warehouse, delivery):
+    delivery = replace(delivery, sources=("log", "catalog"))
+    with pytest.raises(TableError):
+        merges.merge_star(Warehouse(spark, warehouse.location, stopping_at("artists")), delivery)
+    with pytest.raises(ValueError, match="loads from"):
+        nightly.resume(warehouse, replace(delivery, sources=("another log", "catalog")))
+    nightly.resume(warehouse, delivery)
+    assert counts(warehouse) == LOADED
+
+
+def test_the_next_merge_takes_up_what_a_stopped_one_has_staged(spark, warehouse, delivery):
+    with pytest.raises(TableError):
+        merges.merge_star(Warehouse(spark, warehouse.location, stopping_at("users")), delivery)
+    merges.merge_star(warehouse, Delivery(log_lines_of(spark, []), catalog_files_of(spark, [])))
+    assert counts(warehouse) == LOADED
+
+
+def test_after_a_rebuild_a_merge_of_one_day_opens_only_that_day(spark, warehouse, monkeypatch):
+    lines = log_lines_of(spark, [play(ts=day * DAY_MS + offset) for day in range(9) for offset in range(3)])
+    refresh.full_refresh(warehouse, Delivery(lines, catalog_files_of(spark, [song()])))
+    opened, compare = [], merges.not_stored
+    monkeypatch.setattr(merges, "not_stored", lambda new, old: opened.extend(old.inputFiles()) or compare(new, old))
+    late = Delivery(log_lines_of(spark, [play(ts=4 * DAY_MS), play(ts=4 * DAY_MS + 9)]), catalog_files_of(spark, []))
+    assert merges.merge_delivery(warehouse, late)[-1].accepted_count == 1
+    assert {row.start_time // DAY_MS for row in spark.read.parquet(*opened).collect()} == {4}
+    assert warehouse.statistics(STAGING_EVENTS.name).first().row_count == 29
+
+
 def test_reading_a_day_opens_only_the_inserts_that_hold_it(spark, warehouse):
     catalog, fact = catalog_of(spark, [song()]), warehouse.table(SONGPLAYS.name)
     inserts = [
@@ -213,10 +259,13 @@ def test_a_placed_table_is_grouped_without_a_shuffle_by_a_later_job(spark, wareh
 
     for entry in spark.catalog.listTables(pattern="playstar_*"):
         spark.sql(f"DROP TABLE {entry.name}")
-    grouped = Table(spark, table.location).read().groupBy("key").count()
+    grouped = Table(spark, table.location).read_bucketed().groupBy("key").count()
     assert "Exchange" not in plan_of(grouped) and grouped.count() == 26
     table.append(table.read().limit(1))
     assert table.read().count() == 3001
+    grouped = table.read_bucketed().groupBy("key").count()
+    assert "Exchange" not in plan_of(grouped) and grouped.count() == 26
+    assert sum(row["count"] for row in grouped.collect()) == 3001
 
 
 def test_sorting_across_files_splits_even_a_hot_instant(spark, warehouse):

@@ -11,9 +11,17 @@ from playstar.operators.constraints import REJECTED, check
 from playstar.operators.frames import literal_rows
 from playstar.plans.staging import load_log
 from playstar.schemas import ALL_TABLES, STAGING_EVENTS, USERS
-from playstar.storage.scratch import CHECKPOINT_SETTING, as_file_scan, materialize, scratch_folder, scratch_scope
+from playstar.storage import files
+from playstar.storage.scratch import (
+    CHECKPOINT_SETTING,
+    as_file_scan,
+    materialize,
+    scratch_folder,
+    scratch_scope,
+    stored_step,
+)
 from playstar.storage.table import Batch, Table, refresh_summary
-from playstar.storage.warehouse import ConstraintViolation, TableError, Warehouse, all_or_nothing
+from playstar.storage.warehouse import ConstraintViolation, TableError, Warehouse, all_or_nothing, run_sql
 from tests.support import assert_rows, events_of, log_lines_of, play
 
 
@@ -107,8 +115,8 @@ def test_scratch_rows_go_to_the_configured_shared_folder(spark):
 def test_a_scope_removes_only_the_scratch_rows_made_inside_it(spark):
     outside = materialize(spark.range(3))
     with scratch_scope(spark):
-        files = [Path(urlparse(path).path) for path in materialize(outside).inputFiles()]
-    assert files and not any(path.exists() for path in files)
+        paths = [Path(urlparse(path).path) for path in materialize(outside).inputFiles()]
+    assert paths and not any(path.exists() for path in paths)
     assert ids(outside) == [0, 1, 2]
 
 
@@ -164,6 +172,43 @@ def test_reset_leaves_seven_typed_empty_tables(spark, warehouse):
     assert not list(Path(warehouse.location).rglob("*.parquet"))
 
 
+def test_a_reset_by_a_later_run_reports_the_data_that_it_leaves(spark, warehouse):
+    warehouse.insert(USERS, users(spark))
+    left = Warehouse(spark, warehouse.location).reset()
+    paths = list(Path(warehouse.location).rglob("*.parquet"))
+    assert paths and all(any(f"file:{path}".startswith(folder) for folder in left) for path in paths)
+    assert warehouse.read("users").isEmpty()
+
+
+def test_a_store_that_cannot_rename_atomically_needs_a_promise(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(files, "_ATOMIC_RENAME", ())
+    with pytest.raises(ValueError, match=files.SINGLE_WRITER_SETTING):
+        Table(spark, str(tmp_path)).create({"id": "bigint"})
+    promising = spark.newSession()
+    promising.conf.set(files.SINGLE_WRITER_SETTING, "true")
+    Table(promising, str(tmp_path)).create({"id": "bigint"})
+
+
+def test_sql_takes_names_in_double_quotes_and_opens_only_the_tables_it_mentions(spark, warehouse):
+    warehouse.insert(USERS, users(spark))
+    text = """SELECT "user_id" AS "a ""b"" c", '"it\\'s"' AS `"` -- don't\n FROM "users" """
+    assert warehouse.sql(text).first().asDict() == {'a "b" c': 1, '"': '"it\'s"'}
+    assert run_sql(spark, ["songs", "songplays"], {"songs": spark.range(2)}.__getitem__, "FROM songs").count() == 2
+
+
+def test_a_stored_step_keeps_its_result_and_releases_the_rest(spark):
+    inner = []
+
+    @stored_step
+    def step(rows):
+        copy = materialize(rows)
+        inner.extend(Path(urlparse(path).path) for path in copy.inputFiles())
+        return copy.distinct()
+
+    assert ids(step(spark.range(3))) == [0, 1, 2]
+    assert inner and not any(path.exists() for path in inner)
+
+
 def test_dense_ids_start_at_zero_and_skip_rejected_lines(spark, warehouse):
     # The unparseable lines are made up for the test.
     lines = log_lines_of(spark, [play(), b"{", b""] * 10).repartition(3)

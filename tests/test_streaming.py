@@ -7,11 +7,11 @@ from itertools import count
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from playstar.functions.epoch import HOUR_MS, MINUTE_MS, WEEK_MS
+from playstar.functions.epoch import DAY_MS, HOUR_MS, MINUTE_MS, WEEK_MS
 from playstar.operators.constraints import REJECTED
 from playstar.plans.merges import CURRENT_USERS
 from playstar.schemas import STAGING_EVENTS
-from playstar.storage.table import Table
+from playstar.storage.table import Batch, Table
 from playstar.storage.warehouse import Warehouse
 from playstar.streaming import activity, loads
 from playstar.streaming.runner import log_folder_feed, parquet_feed
@@ -104,3 +104,46 @@ def test_an_error_and_a_play_are_linked_once_whichever_comes_first(warehouse, de
     deliver(activity.start_error_links, [play(id=3, ts=MONDAY - 299_999), error(4, MONDAY + 299_999)])
     links = warehouse.read(activity.ERRORS_AFTER_PLAY).select("error_id", "play_id", "delay_ms")
     assert_rows(links, [(1, 2, 2), (1, 3, 300_000), (4, 2, 300_000)])
+
+
+def test_a_stream_that_has_lost_its_checkpoint_fails_instead_of_skipping_rows(spark, warehouse, tmp_path):
+    (tmp_path / "log").mkdir()
+    (tmp_path / "log/new.json").write_bytes(log_line(play()))
+    warehouse.create(STAGING_EVENTS).commit([], batch=Batch("stream of another checkpoint", 3))
+    with pytest.raises(StreamingQueryException, match="another checkpoint"):
+        loads.start_log_load(warehouse, log_folder_feed(spark, str(tmp_path / "log"))).awaitTermination()
+
+
+def test_batches_are_stamped_with_the_id_of_their_checkpoint(spark, warehouse, tmp_path):
+    (tmp_path / "log").mkdir()
+    (tmp_path / "log/new.json").write_bytes(log_line(play()))
+    query = loads.start_log_load(warehouse, log_folder_feed(spark, str(tmp_path / "log")))
+    query.awaitTermination()
+    assert warehouse.table(STAGING_EVENTS.name).version().batches == {f"stream {query.id}": 0}
+    assert warehouse.statistics(STAGING_EVENTS.name).first().row_count == 1
+
+
+@pytest.mark.parametrize(
+    ("start", "name", "rows", "rewritten"),
+    [
+        (activity.start_listening_sessions, activity.LISTENING_SESSIONS, 21, 1),
+        (activity.start_artist_windows, activity.ARTIST_WINDOWS, 80, 2),
+        (loads.start_current_users, CURRENT_USERS, 21, 0),
+    ],
+)
+def test_one_late_play_leaves_the_files_of_other_days_and_users_alone(warehouse, deliver, start, name, rows, rewritten):
+    def folders():
+        return set(warehouse.table(name).folders())
+
+    deliver(start, [play(user_id=day, ts=MONDAY + day * DAY_MS) for day in range(20)])
+    before = folders()
+    deliver(start, [play(id=99, user_id=99, ts=MONDAY + 2 * DAY_MS)])
+    assert (len(before - folders()), warehouse.read(name).count()) == (rewritten, rows)
+
+
+def test_superseded_users_are_cleared_out_now_and_then(warehouse, deliver, monkeypatch):
+    monkeypatch.setattr(loads, "_MOST_USER_FOLDERS", 2)
+    for number, level in ((7, "free"), (9, "paid"), (8, "free")):
+        deliver(loads.start_current_users, [play(id=number, level=level)])
+    assert len(warehouse.table(CURRENT_USERS).folders()) == 2
+    assert_rows(warehouse.read(CURRENT_USERS).select("level"), [("paid",)])
