@@ -2,40 +2,50 @@
 
 from __future__ import annotations
 
+import inspect
 import sys
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from playstar.analytics import audits, reports
-from playstar.plans import layout, merges, refresh, staging
+from playstar.plans import comparison, daily_plays, erasure, layout, merges, new_files, nightly, refresh, staging
 from playstar.queries import all_queries
-from playstar.schemas import SONGPLAYS, SPECS, STAGING_EVENTS, STAGING_SONGS, STAR_TABLES
-from playstar.session import build_session, shuffle_partitions
+from playstar.schemas import SONGPLAYS, SPECS, STAGING_EVENTS, STAGING_SONGS, STAGING_TABLES, STAR_TABLES
+from playstar.session import build_session
 from playstar.sources.deliveries import Delivery
-from playstar.sources.records import read_path_list
+from playstar.sources.records import EVENT_FORMAT, read_path_list
 from playstar.storage.scratch import scratch_scope
+from playstar.storage.table import Table
 from playstar.storage.warehouse import Insert, TableError, Warehouse, all_or_nothing
 from playstar.streaming import activity, loads
 from playstar.streaming.runner import log_folder_feed, parquet_feed
 
-# As in standard SQL, "double quotes" enclose a name rather than a string.
-_STANDARD_SQL = {"spark.sql.ansi.enabled": "true", "spark.sql.ansi.doubleQuotedIdentifiers": "true"}
-
 _LOADS = {
     "refresh": (refresh.full_refresh, "empty the warehouse and rebuild it from a delivery"),
     "append": (refresh.append_delivery, "stage a delivery and repeat the star inserts on top of the stored rows"),
-    "resume": (refresh.resume, "finish the latest refresh or append after a stop"),
+    "resume": (nightly.resume, "finish the latest refresh, append, merge or nightly run after a stop"),
     "stage": (staging.load_staging, "load a delivery into the staging tables only"),
     "merge": (merges.merge_star, "stage a delivery and add to the star tables only what they lack"),
+    "nightly": (nightly.nightly_run, "take a delivery through staging, the star and every derived table"),
+}
+_UPKEEP = {
+    "quarantine": lambda warehouse, delivery: staging.quarantine(warehouse, delivery).drop("content"),
+    "current-users": lambda warehouse, delivery: merges.upsert_users(warehouse, delivery.log_lines),
+    "current-songs": lambda warehouse, delivery: merges.upsert_songs(warehouse, delivery.catalog_files),
+    "daily-plays": lambda warehouse, delivery: daily_plays.refresh_daily_plays(warehouse, delivery.log_lines),
 }
 _REPORTS = {
     "standard": reports.standard_reports,
     "row-counts": reports.row_counts,
     "repeated-keys": lambda tables: audits.repeated_primary_keys({s.name: tables[s.name] for s in STAR_TABLES}),
     "orphans": audits.orphaned_plays,
+    "title-matches": lambda tables: reports.count_title_matches(*[tables[spec.name] for spec in STAGING_TABLES]),
+    "top-staged-artists": lambda tables: reports.top_staged_artists(tables[STAGING_EVENTS.name]),
+    "events-per-user": lambda tables: reports.events_per_user(tables[STAGING_EVENTS.name]),
 }
 _EVENT_STREAMS = {
     "current-users": loads.start_current_users,
@@ -66,9 +76,38 @@ def _deliver(rows: DataFrame, args: Namespace) -> None:
         rows.show(args.show, truncate=False)
 
 
+def _print_left_behind(folders: Sequence[str]) -> None:
+    for folder in folders:
+        print(f"left for deletion: {folder}")
+
+
 def _load(spark: SparkSession, args: Namespace) -> None:
-    job, _ = _LOADS[args.command]
-    _print_inserts(job(_warehouse(spark, args), _delivery(spark, args)))
+    (job, _), warehouse = _LOADS[args.command], _warehouse(spark, args)
+    _print_inserts(job(warehouse, _delivery(spark, args)))
+    if job is refresh.full_refresh:
+        _print_left_behind(warehouse.retired_folders())
+
+
+def _stage_new(spark: SparkSession, args: Namespace) -> None:
+    log_format = replace(EVENT_FORMAT, paths=read_path_list(spark, args.log_paths)) if args.log_paths else EVENT_FORMAT
+    _print_inserts(new_files.load_new_files(_warehouse(spark, args), args.log, args.catalog, log_format))
+
+
+def _update(spark: SparkSession, args: Namespace) -> None:
+    _deliver(_UPKEEP[args.table](_warehouse(spark, args), _delivery(spark, args)), args)
+
+
+def _erase(spark: SparkSession, args: Namespace) -> None:
+    _print_left_behind(erasure.erase_users(_warehouse(spark, args), spark.read.parquet(args.users)))
+
+
+def _compare(spark: SparkSession, args: Namespace) -> None:
+    old, differences = Warehouse(spark, args.old), Table(spark, args.differences)
+    _deliver(comparison.compare_warehouses(old, _warehouse(spark, args), differences), args)
+
+
+def _compact(spark: SparkSession, args: Namespace) -> None:
+    _print_left_behind(layout.compact(_warehouse(spark, args).table(args.table), args.rows_per_file))
 
 
 def _populate(spark: SparkSession, args: Namespace) -> None:
@@ -77,13 +116,13 @@ def _populate(spark: SparkSession, args: Namespace) -> None:
 
 
 def _reset(spark: SparkSession, args: Namespace) -> None:
-    _warehouse(spark, args).reset()
+    _print_left_behind(_warehouse(spark, args).reset())
 
 
 def _layout(spark: SparkSession, args: Namespace) -> None:
-    table, order = _warehouse(spark, args).table(args.table), SPECS[args.table].sort_key
+    table, order = _warehouse(spark, args).table(args.table), SPECS[args.table].layout.order
     if args.by_key:
-        layout.place_by_key(table, args.by_key, order, args.buckets or shuffle_partitions(spark))
+        layout.place_by_key(table, args.by_key, order, args.buckets)
     else:
         layout.sort_across_files(table, order)
 
@@ -102,7 +141,10 @@ def _report(spark: SparkSession, args: Namespace) -> None:
 
 
 def _query(spark: SparkSession, args: Namespace) -> None:
-    _deliver(all_queries()[args.name](spark, args.data_dir), args)
+    job, options = all_queries()[args.name], {"location": args.warehouse} if args.warehouse else {}
+    if not options.keys() <= inspect.signature(job).parameters.keys():
+        raise ValueError(f"{args.name} stores nothing, so it takes no warehouse")
+    _deliver(job(spark, args.data_dir, **options), args)
 
 
 def _stream(spark: SparkSession, args: Namespace) -> None:
@@ -125,11 +167,13 @@ def build_parser() -> ArgumentParser:
     stored.add_argument("--warehouse", required=True, help="the warehouse's location")
     checked = ArgumentParser(add_help=False)
     checked.add_argument("--strict", action="store_true", help="fail a table on any rejected row and stop")
-    sources = ArgumentParser(add_help=False)
-    sources.add_argument("--log", required=True, help="a folder tree of JSON-lines activity logs")
-    sources.add_argument("--catalog", required=True, help="a folder tree of JSON files with one song each")
-    sources.add_argument("--from-tables", action="store_true", help="both sources are Parquet tables of raw records")
-    sources.add_argument("--log-paths", help="a JSON file that lists the path of each log column")
+    folders = ArgumentParser(add_help=False)
+    folders.add_argument("--log", required=True, help="a folder tree of JSON-lines activity logs")
+    folders.add_argument("--catalog", required=True, help="a folder tree of JSON files with one song each")
+    tables = ArgumentParser(add_help=False)
+    tables.add_argument("--from-tables", action="store_true", help="both sources are Parquet tables of raw records")
+    paths = ArgumentParser(add_help=False)
+    paths.add_argument("--log-paths", help="a JSON file that lists the path of each log column")
     results = ArgumentParser(add_help=False)
     results.add_argument("--output", help="write all rows as Parquet to this new folder instead of showing some")
     results.add_argument("--show", type=int, default=50, help="how many rows to show")
@@ -144,7 +188,8 @@ def build_parser() -> ArgumentParser:
         return added
 
     for name, (_, purpose) in _LOADS.items():
-        command(name, _load, purpose, stored, sources, checked)
+        command(name, _load, purpose, stored, folders, tables, paths, checked)
+    command("stage-new", _stage_new, "stage the files that no earlier run has taken", stored, folders, paths, checked)
     command("populate", _populate, "fill the star tables from the stored staging tables", stored, checked)
     command("reset", _reset, "drop and recreate the seven tables", stored)
     command("retired", _retired, "list the folders that no table uses any more", stored)
@@ -152,9 +197,24 @@ def build_parser() -> ArgumentParser:
     command("report", _report, "report on the stored tables", stored, results).add_argument("name", choices=_REPORTS)
 
     rewrite = command("layout", _layout, "rewrite a table in its sort order, or bucketed by a key", stored)
-    rewrite.add_argument("table", choices=[name for name, spec in SPECS.items() if spec.sort_key])
+    rewrite.add_argument("table", choices=[name for name, spec in SPECS.items() if spec.layout.order])
     rewrite.add_argument("--by-key", metavar="COLUMN")
-    rewrite.add_argument("--buckets", type=int)
+    rewrite.add_argument("--buckets", type=int, default=16)
+
+    compact = command("compact", _compact, "merge the small files that many inserts have left", stored)
+    compact.add_argument("table")
+    compact.add_argument("--rows-per-file", type=int, default=layout.ROWS_PER_FILE)
+
+    update = command("update", _update, "take a delivery into one derived table", stored, folders, tables, results)
+    update.add_argument("table", choices=_UPKEEP)
+    update.set_defaults(log_paths=None)
+
+    erase = command("erase", _erase, "remove users from every stored table", stored)
+    erase.add_argument("--users", required=True, help="a Parquet table with a user_id column")
+
+    compare = command("compare", _compare, "compare the star with that of another warehouse", stored, results)
+    compare.add_argument("--old", required=True, help="the other warehouse's location")
+    compare.add_argument("--differences", required=True, help="where to store the rows that differ")
 
     stream = command("stream", _stream, "keep a table current from files as they land", stored)
     stream.add_argument("job", choices=["log", SONGPLAYS.name, *_EVENT_STREAMS])
@@ -165,6 +225,7 @@ def build_parser() -> ArgumentParser:
     query = command("query", _query, "run a named job over a folder of Parquet tables", results)
     query.add_argument("name", choices=all_queries(), metavar="NAME", help="one of: %(choices)s")
     query.add_argument("data_dir")
+    query.add_argument("--warehouse", help="keep what the job stores at this location")
     return parser
 
 
@@ -184,7 +245,7 @@ def run(spark: SparkSession, args: Namespace) -> int:
 
 def main(argv: Sequence[str] | None = None) -> int:
     args = build_parser().parse_args(argv)
-    spark = build_session(args.local, _STANDARD_SQL)
+    spark = build_session(args.local)
     try:
         return run(spark, args)
     finally:

@@ -2,7 +2,7 @@
 
 ``data_dir`` holds four Parquet tables: ``staging_events`` and ``staging_songs``, which earlier loads have
 staged, and ``log_lines`` and ``catalog_files``, the next raw delivery. They are only read; a job that stores
-anything gets a new warehouse in the session's checkpoint folder.
+anything takes the ``location`` of a lasting warehouse, and without one uses the session's checkpoint folder.
 
 Where SQL can state a result, a ``*_SQL`` constant beside the function does so in DuckDB's dialect. The
 library never runs it: it is an independent definition that the tests hold the Spark job to.

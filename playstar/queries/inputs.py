@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from playstar.schemas import SONGPLAYS, STAGING_EVENTS, STAGING_SONGS, STAGING_TABLES, TableSpec
 from playstar.sources.deliveries import Delivery, read_catalog_table, read_log_table
 from playstar.star import Staged
+from playstar.storage.files import Folder
 from playstar.storage.scratch import scratch_folder
 from playstar.storage.warehouse import Insert, Warehouse
 
@@ -49,19 +50,32 @@ def delivery(spark: SparkSession, data_dir: str) -> Delivery:
     return Delivery(log_lines(spark, data_dir), catalog_files(spark, data_dir))
 
 
-def new_warehouse(spark: SparkSession, audit: Callable[[Insert], None] | None = None) -> Warehouse:
-    """A warehouse that holds nothing yet."""
-    return Warehouse(spark, scratch_folder(spark, "warehouse"), audit)
+def new_warehouse(
+    spark: SparkSession, location: str | None = None, audit: Callable[[Insert], None] | None = None
+) -> Warehouse:
+    """A warehouse that holds nothing yet: a lasting one at ``location``, or else one in scratch space."""
+    if location and Folder(spark, location).names():
+        raise ValueError(f"{location} is not empty; a named job builds its warehouse from the start")
+    return Warehouse(spark, location or scratch_folder(spark, "warehouse"), audit)
 
 
-def staged_warehouse(spark: SparkSession, data_dir: str, *specs: TableSpec) -> Warehouse:
+def staged_warehouse(spark: SparkSession, data_dir: str, location: str | None, *specs: TableSpec) -> Warehouse:
     """A new warehouse whose staging tables, or just those named, start as the folder's own without a copy."""
-    warehouse = new_warehouse(spark)
+    warehouse = new_warehouse(spark, location)
     for spec in specs or STAGING_TABLES:
         warehouse.table(spec.name).attach(_location(data_dir, spec.name), spec.types)
     return warehouse
 
 
-def stored(rows: DataFrame, name: str) -> DataFrame:
-    """Write rows as the only table of a new warehouse and read them back."""
-    return new_warehouse(rows.sparkSession).table(name).replace(rows)
+def copied_warehouse(spark: SparkSession, data_dir: str, location: str | None) -> Warehouse:
+    """A new warehouse that holds its own copies of the folder's staging tables."""
+    warehouse = new_warehouse(spark, location)
+    for spec in STAGING_TABLES:
+        warehouse.table(spec.name).replace(given(spark, data_dir, spec))
+    return warehouse
+
+
+def stored(rows: DataFrame, name: str, location: str | None) -> DataFrame:
+    """Replace one table of the warehouse at ``location``, or of a new one in scratch space, and read it back."""
+    spark = rows.sparkSession
+    return (Warehouse(spark, location) if location else new_warehouse(spark)).table(name).replace(rows)

@@ -12,36 +12,51 @@ from playstar.queries import inputs
 DEFAULT_CUTOFF_MS = int(datetime(2021, 1, 11, tzinfo=UTC).timestamp()) * 1000
 
 
-def recommend_songs(spark: SparkSession, data_dir: str, cutoff_ms: int = DEFAULT_CUTOFF_MS) -> DataFrame:
+def recommend_songs(
+    spark: SparkSession, data_dir: str, cutoff_ms: int = DEFAULT_CUTOFF_MS, location: str | None = None
+) -> DataFrame:
     """Store ten cataloged titles that each listener has not heard and is likely to play."""
     staged = inputs.staged(spark, data_dir)
-    return inputs.stored(recommendations.recommend_songs(staged.events, staged.catalog, cutoff_ms), "recommendations")
+    recommended = recommendations.recommend_songs(staged.events, staged.catalog, cutoff_ms)
+    return inputs.stored(recommended, "recommendations", location)
 
 
-def predict_lapsed_listeners(spark: SparkSession, data_dir: str, cutoff_ms: int = DEFAULT_CUTOFF_MS) -> DataFrame:
-    """Store each recently active listener's probability of playing nothing in the next two weeks."""
+def predict_lapsed_listeners(
+    spark: SparkSession,
+    data_dir: str,
+    cutoff_ms: int = DEFAULT_CUTOFF_MS,
+    training_snapshots: int | None = None,
+    location: str | None = None,
+) -> DataFrame:
+    """Store each recently active listener's probability of playing nothing in the next two weeks.
+
+    It learns from weekly snapshots of the whole log, or from just the latest ``training_snapshots`` of them.
+    """
     events = inputs.events(spark, data_dir)
-    return lapse.with_lapsed(inputs.stored(lapse.lapse_scores(events, cutoff_ms), "lapse_scores"), events, cutoff_ms)
+    scores = lapse.lapse_scores(events, cutoff_ms, training_snapshots=training_snapshots)
+    return lapse.with_lapsed(inputs.stored(scores, "lapse_scores", location), events, cutoff_ms)
 
 
-def forecast_hourly_plays(spark: SparkSession, data_dir: str, cutoff_ms: int = DEFAULT_CUTOFF_MS) -> DataFrame:
+def forecast_hourly_plays(
+    spark: SparkSession, data_dir: str, cutoff_ms: int = DEFAULT_CUTOFF_MS, location: str | None = None
+) -> DataFrame:
     """Store a forecast of the plays in every hour of the next two weeks."""
     events = inputs.events(spark, data_dir)
-    stored = inputs.stored(forecast.forecast_plays(events, cutoff_ms), "hourly_forecast")
+    stored = inputs.stored(forecast.forecast_plays(events, cutoff_ms), "hourly_forecast", location)
     return forecast.with_actual_plays(stored, events, cutoff_ms)
 
 
-def segment_listeners(spark: SparkSession, data_dir: str) -> DataFrame:
+def segment_listeners(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Store four segments of listeners by time of day, and each segment's mean profile."""
-    warehouse = inputs.new_warehouse(spark)
+    warehouse = inputs.new_warehouse(spark, location)
     assigned = warehouse.table("listener_segments").replace(segments.segment_listeners(inputs.events(spark, data_dir)))
     warehouse.table("segment_profiles").replace(segments.segment_profiles(assigned))
     return assigned.select("user_id", "listen_count", "segment")
 
 
-def estimate_song_year(spark: SparkSession, data_dir: str) -> DataFrame:
+def estimate_song_year(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Store an estimated release year for every song, beside the recorded one where there is one."""
-    return inputs.stored(song_year.estimate_years(inputs.catalog(spark, data_dir)), "song_years")
+    return inputs.stored(song_year.estimate_years(inputs.catalog(spark, data_dir)), "song_years", location)
 
 
 def artist_communities(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from playstar.analytics import estimates, listeners, sessions
 from playstar.plans.reach import refresh_reach
 from playstar.queries import inputs
 from playstar.queries.shared_sql import LISTENS
+from playstar.star import IS_PLAY
 from playstar.schemas import STAGING_EVENTS
 
 USER_LEVEL_HISTORY_SQL = """
@@ -22,9 +25,9 @@ FROM numbered GROUP BY user_id, version, level
 """
 
 
-def user_level_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def user_level_history(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Store each user's subscription levels with the period in which each was valid."""
-    return inputs.stored(listeners.level_history(inputs.events(spark, data_dir)), "user_level_history")
+    return inputs.stored(listeners.level_history(inputs.events(spark, data_dir)), "user_level_history", location)
 
 
 WEEKLY_LEVEL_CHANGES_SQL = f"""
@@ -210,9 +213,9 @@ def approx_listeners_per_artist(spark: SparkSession, data_dir: str) -> DataFrame
     return estimates.listeners_per_artist(inputs.events(spark, data_dir))
 
 
-def approx_listeners_by_period(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_listeners_by_period(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Store a listener sketch per day and combine them into weekly, monthly and overall reach."""
-    return refresh_reach(inputs.staged_warehouse(spark, data_dir, STAGING_EVENTS))
+    return refresh_reach(inputs.staged_warehouse(spark, data_dir, location, STAGING_EVENTS))
 
 
 def approx_play_length_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -228,3 +231,28 @@ def approx_heavy_titles(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_similar_listeners(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find pairs of users who play largely the same titles."""
     return listeners.similar_listeners(inputs.events(spark, data_dir))
+
+
+UPGRADE_STEPS = (f"{IS_PLAY} AND level = 'free'", "page = 'Plans'", "page = 'Upgrade'", f"{IS_PLAY} AND level = 'paid'")
+UPGRADE_FUNNEL_SQL = (
+    "WITH step_0 AS (SELECT DISTINCT user_id, NULL::BIGINT AS since FROM staging_events WHERE user_id != 0)"
+    + "".join(
+        f""", step_{step} AS (
+        SELECT user_id, min(ts) AS since, min(ts - s.since) AS wait
+        FROM staging_events JOIN step_{step - 1} s USING (user_id)
+        WHERE {condition} AND ts IS NOT NULL AND coalesce(ts > s.since, true) GROUP BY ALL)"""
+        for step, condition in enumerate(UPGRADE_STEPS, start=1)
+    )
+    + """ SELECT step, user_count, user_count / nullif(lag(user_count) OVER (ORDER BY step), 0) AS conversion,
+                 median_wait_ms FROM ("""
+    + " UNION ALL ".join(
+        f"SELECT {step} AS step, count(*) AS user_count, quantile_disc(wait, 0.5) AS median_wait_ms FROM step_{step}"
+        for step in range(1, len(UPGRADE_STEPS) + 1)
+    )
+    + ")"
+)
+
+
+def upgrade_funnel(spark: SparkSession, data_dir: str, steps: Sequence[str] = UPGRADE_STEPS) -> DataFrame:
+    """Follow free listeners to their first paid play: how many reach each step, and how long it takes them."""
+    return listeners.funnel(inputs.events(spark, data_dir), steps)

@@ -28,22 +28,22 @@ PLAYER_CONTEXT_FORMAT = RecordFormat(
 LOAD_EVENT_LOG_SQL = f"WITH {DELIVERY} SELECT * EXCLUDE (file_path) FROM new_events"
 
 
-def load_event_log(spark: SparkSession, data_dir: str, paths: Sequence[str] = EVENT_FORMAT.paths) -> DataFrame:
+def load_event_log(
+    spark: SparkSession, data_dir: str, paths: Sequence[str] = EVENT_FORMAT.paths, location: str | None = None
+) -> DataFrame:
     """Parse the raw log into typed staging rows, one path for each column in order, and return the accepted ones."""
-    warehouse = inputs.new_warehouse(spark)
+    warehouse = inputs.new_warehouse(spark, location)
     loaded = staging.load_log(warehouse, inputs.log_lines(spark, data_dir), replace(EVENT_FORMAT, paths=paths))
-    warehouse.refresh_statistics(STAGING_EVENTS.name)
     return loaded.accepted.select("line_id", *STAGING_EVENTS.value_types)
 
 
 LOAD_SONG_CATALOG_SQL = f"WITH {DELIVERY} SELECT * EXCLUDE (modified_at) FROM new_songs"
 
 
-def load_song_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_song_catalog(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Parse the raw catalog into typed staging rows, repairing invalid bytes, and return the accepted ones."""
-    warehouse = inputs.new_warehouse(spark)
+    warehouse = inputs.new_warehouse(spark, location)
     loaded = staging.load_catalog(warehouse, inputs.catalog_files(spark, data_dir))
-    warehouse.refresh_statistics(STAGING_SONGS.name)
     return loaded.accepted.select("file_path", *STAGING_SONGS.value_types)
 
 
@@ -60,11 +60,11 @@ WHERE object IS NOT NULL
 
 
 def load_nested_paths(
-    spark: SparkSession, data_dir: str, record_format: RecordFormat = PLAYER_CONTEXT_FORMAT
+    spark: SparkSession, data_dir: str, record_format: RecordFormat = PLAYER_CONTEXT_FORMAT, location: str | None = None
 ) -> DataFrame:
     """Load nested fields and array elements of the raw log through a path list of the caller's own."""
     lines = inputs.log_lines(spark, data_dir)
-    loaded = staging.load_records(inputs.new_warehouse(spark), "player_context", lines, record_format)
+    loaded = staging.load_records(inputs.new_warehouse(spark, location), "player_context", lines, record_format)
     return loaded.accepted.select("line_id", *record_format.types)
 
 
@@ -81,9 +81,10 @@ GROUP BY ALL
 """
 
 
-def load_staging(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_staging(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Load both staging tables and account for the records of every source file."""
-    return staging.file_accounts(staging.load_staging(inputs.new_warehouse(spark), inputs.delivery(spark, data_dir)))
+    warehouse = inputs.new_warehouse(spark, location)
+    return staging.file_accounts(staging.load_staging(warehouse, inputs.delivery(spark, data_dir)))
 
 
 STRICT_STAGING_LOAD_SQL = f"""
@@ -103,9 +104,9 @@ FROM (SELECT *, sum(bad) OVER (ORDER BY step) - bad AS bad_before FROM steps)
 """
 
 
-def strict_staging_load(spark: SparkSession, data_dir: str) -> DataFrame:
+def strict_staging_load(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Load the staging tables all or nothing, and report each step even after a failure."""
-    warehouse, violation = inputs.new_warehouse(spark, all_or_nothing), None
+    warehouse, violation = inputs.new_warehouse(spark, location, all_or_nothing), None
     warehouse.create_tables()
     try:
         staging.load_staging(warehouse, inputs.delivery(spark, data_dir))
@@ -123,9 +124,9 @@ WHERE reason != 'blank'
 """
 
 
-def load_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_rejects(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Quarantine every raw record that the loads cannot accept, with the reason and the column at fault."""
-    rejects = staging.quarantine(inputs.new_warehouse(spark), inputs.delivery(spark, data_dir))
+    rejects = staging.quarantine(inputs.new_warehouse(spark, location), inputs.delivery(spark, data_dir))
     return rejects.drop("file_path", "content")
 
 
@@ -178,9 +179,9 @@ def delivery_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
     return staging.lateness(inputs.delivery(spark, data_dir))
 
 
-def staging_column_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
+def staging_column_statistics(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Refresh and report the column statistics of both staging tables."""
-    warehouse = inputs.staged_warehouse(spark, data_dir)
+    warehouse = inputs.staged_warehouse(spark, data_dir, location)
     for spec in STAGING_TABLES:
         warehouse.refresh_statistics(spec.name)
     return warehouse.statistics(STAGING_EVENTS.name).union(warehouse.statistics(STAGING_SONGS.name))
@@ -192,14 +193,14 @@ FROM staging_events GROUP BY {", ".join(name for name, _, _ in LOG_FIELDS)}
 """
 
 
-def dedupe_staged_events(spark: SparkSession, data_dir: str) -> DataFrame:
+def dedupe_staged_events(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Store the staged log without the records that were delivered or loaded more than once."""
-    return staging.dedupe_events(inputs.new_warehouse(spark), inputs.events(spark, data_dir))
+    return staging.dedupe_events(inputs.new_warehouse(spark, location), inputs.events(spark, data_dir))
 
 
-def append_with_surrogate_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+def append_with_surrogate_ids(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Append the raw log to a copy of the staged one, with ids that continue the stored ones without a gap."""
-    warehouse = inputs.new_warehouse(spark)
+    warehouse = inputs.new_warehouse(spark, location)
     warehouse.table(STAGING_EVENTS.name).replace(inputs.events(spark, data_dir))
     appended = staging.load_log(warehouse, inputs.log_lines(spark, data_dir), dense_ids=True)
     return appended.accepted.select("line_id", "id", "ts", "user_id")

@@ -151,9 +151,9 @@ FROM voted GROUP BY artist_id
 """
 
 
-def consolidate_artists(spark: SparkSession, data_dir: str) -> DataFrame:
+def consolidate_artists(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Store one row per artist id, by majority among the catalog's variants."""
-    return inputs.stored(artists.consolidate_artists(inputs.catalog(spark, data_dir)), "consolidated_artists")
+    return inputs.stored(artists.consolidate_artists(inputs.catalog(spark, data_dir)), "consolidated_artists", location)
 
 
 ARTIST_IDENTITY_GROUPS_SQL = """

@@ -30,7 +30,7 @@ PLAYS_BY_LEVEL_AND_HOUR_SQL = f"WITH {STAR} {PLAYS_BY_LEVEL_AND_HOUR}"
 
 def adhoc_sql(spark: SparkSession, data_dir: str, text: str = PLAYS_BY_LEVEL_AND_HOUR) -> DataFrame:
     """Run SQL text over the seven tables by name; by default, plays and listeners per level and hour."""
-    return run_sql(spark, inputs.staged(spark, data_dir).tables(), text)
+    return run_sql(spark, SPECS, inputs.staged(spark, data_dir).table, text)
 
 
 COUNT_TITLE_MATCHES_SQL = "SELECT count(*) AS row_count FROM staging_events JOIN staging_songs ON song = title"

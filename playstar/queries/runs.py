@@ -4,18 +4,24 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from contextlib import suppress
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from playstar.analytics.reports import row_counts
-from playstar.operators.frames import literal_rows
-from playstar.plans import merges, refresh
+from playstar.operators.frames import literal_rows, union_all
+from playstar.plans import comparison, daily_plays, erasure, merges, nightly, refresh, staging
 from playstar.queries import inputs
 from playstar.queries.shared_sql import DELIVERY, STAR, star_ctes
+from playstar.queries.upkeep import latest_users_sql
 from playstar.schemas import ALL_TABLES, ARTISTS, STAGING_TABLES, STAR_TABLES
 from playstar.sources.deliveries import Delivery
+from playstar.star import NOT_GUEST
 from playstar.storage.warehouse import ConstraintViolation, Insert, TableError, Warehouse, all_or_nothing
 
+DORMANT_BEFORE_MS = int(datetime(2021, 1, 1, tzinfo=UTC).timestamp()) * 1000
+
 _REBUILT = f"{DELIVERY}, {star_ctes('new_events', 'new_songs')}"
 
 _STAR_STEPS = " UNION ALL ".join(
@@ -43,9 +49,9 @@ def _counts_now(warehouse: Warehouse) -> dict[str, int]:
 FULL_REFRESH_SQL = f"WITH {_REBUILT} SELECT * EXCLUDE (step) FROM ({_ALL_STEPS})"
 
 
-def full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+def full_refresh(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Rebuild all seven tables from the raw delivery and count what each stored and rejected."""
-    warehouse = inputs.new_warehouse(spark)
+    warehouse = inputs.new_warehouse(spark, location)
     refresh.full_refresh(warehouse, inputs.delivery(spark, data_dir))
     return refresh.load_summary(warehouse)
 
@@ -69,16 +75,14 @@ FROM counts QUALIFY place <= 10
 """
 
 
-def refresh_and_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def refresh_and_report(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Go from the raw delivery through the stored warehouse to the four standard reports."""
-    return refresh.refresh_and_report(inputs.new_warehouse(spark), inputs.delivery(spark, data_dir))
+    return refresh.refresh_and_report(inputs.new_warehouse(spark, location), inputs.delivery(spark, data_dir))
 
 
-def reset_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+def reset_warehouse(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Reset a warehouse that holds copies of the staging tables, and show each table before and after."""
-    warehouse = inputs.new_warehouse(spark)
-    for spec in STAGING_TABLES:
-        warehouse.table(spec.name).replace(inputs.given(spark, data_dir, spec))
+    warehouse = inputs.copied_warehouse(spark, data_dir, location)
     before = _counts_now(warehouse)
     warehouse.reset()
     after = _counts_now(warehouse)
@@ -92,9 +96,9 @@ def reset_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
 POPULATE_STAR_SQL = f"WITH {STAR} SELECT * EXCLUDE (step) FROM ({_STAR_STEPS})"
 
 
-def populate_star(spark: SparkSession, data_dir: str) -> DataFrame:
+def populate_star(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Fill the five star tables from the staging tables and count what each stored and rejected."""
-    warehouse = inputs.new_warehouse(spark)
+    warehouse = inputs.new_warehouse(spark, location)
     refresh.populate_star(warehouse, inputs.staged(spark, data_dir))
     return refresh.load_summary(warehouse, STAR_TABLES)
 
@@ -109,9 +113,9 @@ FROM (SELECT *, sum(rejected_count) OVER (ORDER BY step) - rejected_count AS bad
 """
 
 
-def strict_star_load(spark: SparkSession, data_dir: str) -> DataFrame:
+def strict_star_load(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Fill the star tables until the first constraint violation, and report each step."""
-    warehouse, violation = inputs.new_warehouse(spark, all_or_nothing), None
+    warehouse, violation = inputs.new_warehouse(spark, location, all_or_nothing), None
     warehouse.create_tables()
     try:
         refresh.populate_star(warehouse, inputs.staged(spark, data_dir))
@@ -120,9 +124,11 @@ def strict_star_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return refresh.strict_summary(warehouse, STAR_TABLES, violation).drop("first_bad_file")
 
 
-def _growth(spark: SparkSession, data_dir: str, job: Callable[[Warehouse, Delivery], object]) -> DataFrame:
+def _growth(
+    spark: SparkSession, data_dir: str, location: str | None, job: Callable[[Warehouse, Delivery], object]
+) -> DataFrame:
     """Each table's rows before and after a job takes the delivery into a warehouse filled from the staged history."""
-    warehouse = inputs.staged_warehouse(spark, data_dir)
+    warehouse = inputs.staged_warehouse(spark, data_dir, location)
     refresh.populate_star(warehouse, refresh.stored_staging(warehouse))
     before = row_counts(warehouse.read_all()).toDF("table_name", "rows_before")
     job(warehouse, inputs.delivery(spark, data_dir))
@@ -146,17 +152,17 @@ UNION ALL SELECT 'staging_songs', (SELECT count(*) FROM staging_songs), count(*)
 APPEND_ELT_SQL = _growth_sql("earlier.row_count + rebuilt.row_count")
 
 
-def append_elt(spark: SparkSession, data_dir: str) -> DataFrame:
+def append_elt(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Load the delivery and run the star inserts on top of a filled warehouse; count rows before and after."""
-    return _growth(spark, data_dir, refresh.append_delivery)
+    return _growth(spark, data_dir, location, refresh.append_delivery)
 
 
 MERGE_STAR_SQL = _growth_sql("rebuilt.row_count")
 
 
-def merge_star(spark: SparkSession, data_dir: str) -> DataFrame:
+def merge_star(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Merge the delivery into a filled warehouse without doubling any star row; count rows before and after."""
-    return _growth(spark, data_dir, merges.merge_star)
+    return _growth(spark, data_dir, location, merges.merge_star)
 
 
 RESUME_AFTER_STOP_SQL = f"""
@@ -170,20 +176,22 @@ class _DrillStop(TableError):
     """The deliberate stop of a recovery drill."""
 
 
-def resume_after_stop(spark: SparkSession, data_dir: str, stop_at: str = ARTISTS.name) -> DataFrame:
+def resume_after_stop(
+    spark: SparkSession, data_dir: str, stop_at: str = ARTISTS.name, location: str | None = None
+) -> DataFrame:
     """A recovery drill: stop a rebuild between writing and committing one table, then resume it."""
 
     def stop(insert: Insert) -> None:
         if insert.table_name == stop_at:
             raise _DrillStop(stop_at, "stopped for a recovery drill")
 
-    interrupted = inputs.new_warehouse(spark, stop)
+    interrupted = inputs.new_warehouse(spark, location, stop)
     with suppress(_DrillStop):
         refresh.full_refresh(interrupted, inputs.delivery(spark, data_dir))
 
     restarted = Warehouse(spark, interrupted.location)
     at_stop = _counts_now(restarted)
-    resumed = {insert.table_name for insert in refresh.resume(restarted, inputs.delivery(spark, data_dir))}
+    resumed = {insert.table_name for insert in nightly.resume(restarted, inputs.delivery(spark, data_dir))}
     at_end = _counts_now(restarted)
     return literal_rows(
         spark,
@@ -193,3 +201,98 @@ def resume_after_stop(spark: SparkSession, data_dir: str, stop_at: str = ARTISTS
         ],
         "step int, table_name string, rows_at_stop bigint, finished_in_run int, row_count bigint",
     )
+
+
+def _derived_counts_sql(events: str, songs: str) -> str:
+    return f"""
+    SELECT 'current_users' AS table_name, count(*) AS row_count FROM ({latest_users_sql(events, "id")})
+    UNION ALL SELECT 'current_songs', count(DISTINCT song_id) FROM {songs}
+              WHERE title IS NOT NULL AND artist_id IS NOT NULL
+    UNION ALL SELECT 'daily_plays', count(DISTINCT epoch_ms(ts)::DATE) FROM {events}
+              WHERE page = 'NextSong' AND user_id IS NOT NULL AND song IS NOT NULL"""
+
+
+NIGHTLY_RUN_SQL = f"""
+SELECT *, if(table_name LIKE 'staging%', rows_after, NULL) AS statistics_rows FROM (
+    {MERGE_STAR_SQL}
+    UNION ALL FROM ({_derived_counts_sql("staging_events", "staging_songs")})
+              JOIN ({_derived_counts_sql("all_events", "all_songs")}) USING (table_name)
+    UNION ALL SELECT 'quarantine', 0, count(*)
+              FROM (SELECT reason FROM log_records UNION ALL SELECT reason FROM catalog_records)
+              WHERE reason != 'blank')
+"""
+
+
+def nightly_run(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
+    """Take the delivery through every table of a filled warehouse in one run; count rows before and after."""
+    warehouse = inputs.staged_warehouse(spark, data_dir, location)
+    refresh.populate_star(warehouse, refresh.stored_staging(warehouse))
+    nightly.create_derived_tables(warehouse)
+    reader = Warehouse(spark, warehouse.location)
+
+    def counts(column: str) -> DataFrame:
+        tables = {name: reader.read(name) for name in reader.names() if name != daily_plays.LISTENS}
+        return row_counts(tables).toDF("table_name", column)
+
+    before = counts("rows_before")
+    nightly.nightly_run(Warehouse(spark, warehouse.location), inputs.delivery(spark, data_dir))
+    statistics = union_all(reader.statistics(spec.name) for spec in STAGING_TABLES).where("column_name = 'id'")
+    profiled = statistics.selectExpr("table_name", "row_count AS statistics_rows")
+    return before.join(counts("rows_after"), "table_name").join(profiled, "table_name", "left")
+
+
+ERASE_USERS_SQL = f"""
+WITH remaining AS (
+    FROM staging_events ANTI JOIN (
+        SELECT user_id FROM staging_events WHERE user_id != 0 GROUP BY ALL HAVING max(ts) < {DORMANT_BEFORE_MS}
+    ) USING (user_id)),
+earlier AS (WITH {STAR} {_STAR_STEPS}),
+rebuilt AS (WITH {star_ctes("remaining", "staging_songs")} {_STAR_STEPS}),
+counts (table_name, rows_before, rows_after) AS (
+    SELECT table_name, earlier.row_count, rebuilt.row_count FROM earlier JOIN rebuilt USING (table_name)
+    UNION ALL SELECT 'staging_events', (SELECT count(*) FROM staging_events), count(*) FROM remaining
+    UNION ALL SELECT 'staging_songs', count(*), count(*) FROM staging_songs)
+SELECT table_name, rows_before, rows_before - rows_after AS erased_rows, rows_after FROM counts
+"""
+
+
+def erase_users(
+    spark: SparkSession, data_dir: str, users: DataFrame | None = None, location: str | None = None
+) -> DataFrame:
+    """Erase users from a filled warehouse and count what each table loses; by default, those silent since 2020."""
+    warehouse = inputs.copied_warehouse(spark, data_dir, location)
+    refresh.populate_star(warehouse, refresh.stored_staging(warehouse))
+    if users is None:
+        last_seen = inputs.events(spark, data_dir).where(NOT_GUEST).groupBy("user_id").agg(F.max("ts").alias("ts"))
+        users = last_seen.where(F.col("ts") < DORMANT_BEFORE_MS)
+    before = _counts_now(warehouse)
+    erasure.erase_users(Warehouse(spark, warehouse.location), users)
+    return literal_rows(
+        spark,
+        [(name, before[name], before[name] - after, after) for name, after in _counts_now(warehouse).items()],
+        "table_name string, rows_before bigint, erased_rows bigint, rows_after bigint",
+    )
+
+
+COMPARE_WAREHOUSES_SQL = f"WITH {DELIVERY} " + " UNION ALL ".join(
+    f"""(
+    WITH a AS (WITH {STAR} FROM "{spec.name}"), b AS (WITH {star_ctes("new_events", "new_songs")} FROM "{spec.name}"),
+    gone AS (FROM a EXCEPT ALL FROM b), come AS (FROM b EXCEPT ALL FROM a),
+    a_keys AS (SELECT {key} FROM a), b_keys AS (SELECT {key} FROM b)
+    SELECT '{spec.name}' AS table_name, (SELECT count(*) FROM (FROM a INTERSECT ALL FROM b)) AS shared_rows,
+           (SELECT count(*) FROM gone) AS old_only_rows, (SELECT count(*) FROM come) AS new_only_rows,
+           (SELECT count(*) FROM (FROM a_keys EXCEPT FROM b_keys)) AS removed_keys,
+           (SELECT count(*) FROM (FROM b_keys EXCEPT FROM a_keys)) AS added_keys,
+           (SELECT count(*) FROM (SELECT {key} FROM (FROM gone UNION ALL FROM come)
+                                  INTERSECT FROM a_keys INTERSECT FROM b_keys)) AS changed_keys)"""
+    for spec in STAR_TABLES
+    for key in ["*" if spec.has_identity else spec.primary_key]
+)
+
+
+def compare_warehouses(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
+    """Compare the star of the staged history with one rebuilt from the delivery, and store the rows that differ."""
+    old, new = inputs.new_warehouse(spark), inputs.new_warehouse(spark)
+    refresh.populate_star(old, inputs.staged(spark, data_dir))
+    refresh.full_refresh(new, inputs.delivery(spark, data_dir))
+    return comparison.compare_warehouses(old, new, inputs.new_warehouse(spark, location).table("differences"))

@@ -5,20 +5,27 @@ from __future__ import annotations
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from playstar.analytics import reports
 from playstar.operators.frames import union_labeled
-from playstar.operators.sizing import task_count
-from playstar.plans import layout
+from playstar.plans import layout, merges
 from playstar.plans.refresh import populate_table
 from playstar.queries import inputs
-from playstar.queries.shared_sql import STAR
-from playstar.schemas import ARTISTS, SONGPLAYS, SONGS, TIME, USERS, TableSpec
+from playstar.queries.shared_sql import DELIVERY, STAR, star_ctes
+from playstar.queries.upkeep import MERGE_SONGPLAYS_SQL
+from playstar.schemas import ARTISTS, IDENTITY, SONGPLAYS, SONGS, TIME, USERS, TableSpec
+from playstar.star import Staged
 from playstar.storage.warehouse import Warehouse
 
+BUCKETS = 4
 
-def _built(spark: SparkSession, data_dir: str, *specs: TableSpec) -> Warehouse:
-    warehouse, staged = inputs.new_warehouse(spark), inputs.staged(spark, data_dir)
+_MERGES = 10
+_PLACEMENTS = ((SONGPLAYS, "song_id"), (SONGS, "artist_id"))
+
+
+def _built(spark: SparkSession, data_dir: str, location: str | None, *specs: TableSpec) -> Warehouse:
+    warehouse, staged = inputs.new_warehouse(spark, location), inputs.staged(spark, data_dir)
     for spec in specs:
         populate_table(warehouse, spec, staged)
     return warehouse
@@ -27,41 +34,41 @@ def _built(spark: SparkSession, data_dir: str, *specs: TableSpec) -> Warehouse:
 DIM_USERS_SQL = f"WITH {STAR} FROM users"
 
 
-def dim_users(spark: SparkSession, data_dir: str) -> DataFrame:
+def dim_users(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Store the users dimension: each distinct name, gender and level under which a user played."""
-    return _built(spark, data_dir, USERS).read(USERS.name)
+    return _built(spark, data_dir, location, USERS).read(USERS.name)
 
 
 DIM_SONGS_SQL = f"WITH {STAR} FROM songs"
 
 
-def dim_songs(spark: SparkSession, data_dir: str) -> DataFrame:
+def dim_songs(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Store the songs dimension: each distinct version of a cataloged song."""
-    return _built(spark, data_dir, SONGS).read(SONGS.name)
+    return _built(spark, data_dir, location, SONGS).read(SONGS.name)
 
 
 DIM_ARTISTS_SQL = f"WITH {STAR} FROM artists"
 
 
-def dim_artists(spark: SparkSession, data_dir: str) -> DataFrame:
+def dim_artists(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Store the artists dimension: each distinct way in which the catalog credits an artist."""
-    return _built(spark, data_dir, ARTISTS).read(ARTISTS.name)
+    return _built(spark, data_dir, location, ARTISTS).read(ARTISTS.name)
 
 
 DIM_TIME_SQL = f'WITH {STAR} FROM "time"'
 
 
-def dim_time(spark: SparkSession, data_dir: str) -> DataFrame:
+def dim_time(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Store the time dimension: UTC calendar parts for every millisecond at which a play began."""
-    return _built(spark, data_dir, TIME).read(TIME.name)
+    return _built(spark, data_dir, location, TIME).read(TIME.name)
 
 
 SONGPLAYS_WITHOUT_IDS_SQL = f"WITH {STAR} FROM songplays"
 
 
-def fact_songplays(spark: SparkSession, data_dir: str) -> DataFrame:
+def fact_songplays(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Store the play fact: logged plays matched to catalog songs by title."""
-    return _built(spark, data_dir, SONGPLAYS).read(SONGPLAYS.name)
+    return _built(spark, data_dir, location, SONGPLAYS).read(SONGPLAYS.name)
 
 
 ROWS_PER_PLACEMENT_KEY_SQL = f"""
@@ -71,14 +78,13 @@ UNION ALL SELECT 'songs', artist_id, count(*) FROM songs GROUP BY ALL
 """
 
 
-def layout_by_key(spark: SparkSession, data_dir: str, buckets: int | None = None) -> DataFrame:
+def layout_by_key(spark: SparkSession, data_dir: str, buckets: int = BUCKETS, location: str | None = None) -> DataFrame:
     """Bucket the fact by song and the songs by artist, and read back where each key lies."""
-    warehouse = _built(spark, data_dir, SONGS, SONGPLAYS)
-    buckets = buckets or task_count(warehouse.read(SONGPLAYS.name))
+    warehouse = _built(spark, data_dir, location, SONGS, SONGPLAYS)
     contents = {}
-    for spec, key in ((SONGPLAYS, "song_id"), (SONGS, "artist_id")):
+    for spec, key in _PLACEMENTS:
         table = warehouse.table(spec.name)
-        layout.place_by_key(table, key, spec.sort_key, buckets)
+        layout.place_by_key(table, key, spec.layout.order, buckets)
         contents[spec.name] = layout.bucket_contents(table)
     return union_labeled("table_name", contents)
 
@@ -92,13 +98,70 @@ GROUP BY ALL
 """
 
 
-def layout_by_time(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the fact in time order, as the time dimension always is, and read both back by day."""
-    warehouse = _built(spark, data_dir, TIME, replace(SONGPLAYS, sorted_across_files=True))
+def layout_by_time(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
+    """Store the fact and the time dimension, which every insert files in time order, and read both back by day."""
+    warehouse = _built(spark, data_dir, location, TIME, SONGPLAYS)
     tables = {name: warehouse.table(name) for name in (SONGPLAYS.name, TIME.name)}
     return union_labeled("table_name", {name: layout.day_contents(rows, "start_time") for name, rows in tables.items()})
 
 
+ROWS_PER_INSERT_SQL = f"""
+WITH {STAR}
+SELECT 'songplays' AS table_name, song_id AS key_value, start_time, 1 AS added_in FROM songplays
+UNION ALL SELECT 'songplays', song_id, start_time, 3 FROM ({MERGE_SONGPLAYS_SQL})
+UNION ALL SELECT 'songs', artist_id, NULL, 1 FROM songs
+UNION ALL SELECT 'songs', artist_id, NULL, 3
+          FROM ((WITH {DELIVERY}, {star_ctes("new_events", "new_songs")} FROM songs) EXCEPT FROM songs)
+"""
+
+
+def keep_layout_on_insert(
+    spark: SparkSession, data_dir: str, buckets: int = BUCKETS, location: str | None = None
+) -> DataFrame:
+    """Declare a placement once, insert the history, nothing and the delivery, and show where each row lies."""
+    warehouse = inputs.staged_warehouse(spark, data_dir, location)
+    tables = {
+        spec.name: warehouse.create(replace(spec, layout=replace(spec.layout, key=key, buckets=buckets)))
+        for spec, key in _PLACEMENTS
+    }
+    history = inputs.staged(spark, data_dir)
+    for staged in (history, Staged(history.events.where("false"), history.catalog.where("false"))):
+        for spec, _ in _PLACEMENTS:
+            populate_table(Warehouse(spark, warehouse.location), spec, staged)
+    first_writes = {folder.partition("/")[0] for table in tables.values() for folder in table.folders()}
+
+    later = Warehouse(spark, warehouse.location)
+    log, catalog, _ = merges.merge_delivery(later, inputs.delivery(spark, data_dir))
+    merges.insert_new(later, SONGS, Staged(log.accepted, catalog.accepted), later.read(SONGS.name))
+
+    in_first = F.regexp_extract("file_path", r"/([^/]+)/[^/]+/[^/]+$", 1).isin(*first_writes)
+    places = {
+        spec.name: layout.with_places(tables[spec.name]).withColumn("key_value", F.col(key))
+        for spec, key in _PLACEMENTS
+    }
+    return (
+        union_labeled("table_name", places)
+        .withColumn("added_in", F.when(in_first, 1).otherwise(3))
+        .select("table_name", "key_value", "start_time", "added_in", "bucket", "file_path", "position")
+    )
+
+
+def compact_songplays(
+    spark: SparkSession, data_dir: str, rows_per_file: int = layout.ROWS_PER_FILE, location: str | None = None
+) -> DataFrame:
+    """Store the fact through ten merges that each touch every day, compact it, and show each row's old and new file."""
+    warehouse, staged = inputs.new_warehouse(spark, location), inputs.staged(spark, data_dir)
+    share = F.pmod(F.xxhash64(IDENTITY), F.lit(_MERGES))
+    for number in range(_MERGES):
+        merges.add_new_plays(warehouse, staged.events.where(share == number), staged.catalog)
+    fact = Warehouse(spark, warehouse.location).table(SONGPLAYS.name)
+    values = f"struct({', '.join(SONGPLAYS.value_types)}) AS values"
+    before = layout.with_places(fact).selectExpr(values, "id AS id_before", "file_path AS file_before")
+    layout.compact(fact, rows_per_file)
+    both = layout.with_places(fact).selectExpr("*", values, "file_path AS file_after").join(before, "values", "left")
+    return both.select(*SONGPLAYS.types, "id_before", "bucket", "file_before", "file_after")
+
+
 SONGPLAYS_WIDE_SQL = f"""
 WITH {STAR}
 SELECT start_time, user_id, level, session_id, song_id, last_name, gender, title, name AS artist_name, hour, week_day

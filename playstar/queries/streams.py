@@ -17,9 +17,11 @@ from playstar.streaming import activity, loads
 from playstar.streaming.runner import replay
 
 
-def _after_replay(spark: SparkSession, data_dir: str, start: Callable[..., StreamingQuery], **options) -> Warehouse:
+def _after_replay(
+    spark: SparkSession, data_dir: str, location: str | None, start: Callable[..., StreamingQuery], **options
+) -> Warehouse:
     """A new warehouse once the whole staged log has streamed through a job."""
-    warehouse = inputs.new_warehouse(spark)
+    warehouse = inputs.new_warehouse(spark, location)
     replay(inputs.events(spark, data_dir), IDENTITY, lambda events: start(warehouse, events, **options))
     return warehouse
 
@@ -27,33 +29,33 @@ def _after_replay(spark: SparkSession, data_dir: str, start: Callable[..., Strea
 STAGED_LINES_SQL = f"WITH {DELIVERY} SELECT line_id, file_path, ts, user_id, session_id, page, song FROM new_events"
 
 
-def stream_load_event_log(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_load_event_log(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Load raw log lines into the staging table as they arrive, each exactly once."""
-    warehouse = inputs.new_warehouse(spark)
+    warehouse = inputs.new_warehouse(spark, location)
     replay(inputs.log_lines(spark, data_dir), "line_id", lambda lines: loads.start_log_load(warehouse, lines))
     staged = warehouse.table(STAGING_EVENTS.name).read(extra={"line_id": "bigint", "file_path": "string"})
     return staged.select("line_id", "file_path", "ts", "user_id", "session_id", "page", "song")
 
 
-def stream_songplays(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_songplays(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Build the play fact from streaming log records; it ends up equal to the batch fact."""
-    warehouse = _after_replay(spark, data_dir, loads.start_songplays, catalog=inputs.catalog(spark, data_dir))
+    warehouse = _after_replay(spark, data_dir, location, loads.start_songplays, catalog=inputs.catalog(spark, data_dir))
     return warehouse.read(SONGPLAYS.name).drop(IDENTITY)
 
 
-def stream_plays_by_weekday(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_plays_by_weekday(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Keep the plays per weekday up to date from streaming log records; it ends up equal to the batch report."""
     catalog = inputs.catalog(spark, data_dir)
-    warehouse = _after_replay(spark, data_dir, loads.start_songplays, catalog=catalog, weekday_report=True)
+    warehouse = _after_replay(spark, data_dir, location, loads.start_songplays, catalog=catalog, weekday_report=True)
     return warehouse.read(loads.WEEKDAY_REPORT)
 
 
 CURRENT_USERS_SQL = latest_users_sql("staging_events", "id")
 
 
-def stream_current_users(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_current_users(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Keep each user's current name and level up to date from streaming plays."""
-    return _after_replay(spark, data_dir, loads.start_current_users).read(CURRENT_USERS)
+    return _after_replay(spark, data_dir, location, loads.start_current_users).read(CURRENT_USERS)
 
 
 TRENDING_ARTISTS_SQL = """
@@ -69,9 +71,9 @@ FROM counts QUALIFY place <= 10
 """
 
 
-def stream_trending_artists(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_trending_artists(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Track the ten most played artists in 24-hour windows that begin every six hours."""
-    return activity.trending_artists(_after_replay(spark, data_dir, activity.start_artist_windows))
+    return activity.trending_artists(_after_replay(spark, data_dir, location, activity.start_artist_windows))
 
 
 LISTENING_SESSIONS_SQL = """
@@ -84,9 +86,9 @@ GROUP BY user_id, number
 """
 
 
-def stream_listening_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_listening_sessions(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Group each user's streaming plays into sessions that end after 30 quiet minutes."""
-    return _after_replay(spark, data_dir, activity.start_listening_sessions).read(activity.LISTENING_SESSIONS)
+    return _after_replay(spark, data_dir, location, activity.start_listening_sessions).read(activity.LISTENING_SESSIONS)
 
 
 ERRORS_AFTER_PLAY_SQL = """
@@ -96,6 +98,6 @@ WHERE e.status >= 400 AND p.page = 'NextSong' AND delay_ms BETWEEN 0 AND 300000
 """
 
 
-def stream_errors_after_play(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_errors_after_play(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Link streaming errors to the plays that began up to five minutes before them in the same session."""
-    return _after_replay(spark, data_dir, activity.start_error_links).read(activity.ERRORS_AFTER_PLAY)
+    return _after_replay(spark, data_dir, location, activity.start_error_links).read(activity.ERRORS_AFTER_PLAY)

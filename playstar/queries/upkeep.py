@@ -12,8 +12,8 @@ from playstar.schemas import SONGPLAYS, STAGING_EVENTS, STAGING_SONGS
 from playstar.storage.warehouse import Warehouse
 
 
-def _warehouse_with_fact(spark: SparkSession, data_dir: str) -> Warehouse:
-    warehouse = inputs.staged_warehouse(spark, data_dir)
+def _warehouse_with_fact(spark: SparkSession, data_dir: str, location: str | None) -> Warehouse:
+    warehouse = inputs.staged_warehouse(spark, data_dir, location)
     populate_table(warehouse, SONGPLAYS, stored_staging(warehouse))
     return warehouse
 
@@ -24,9 +24,10 @@ WITH {DELIVERY}, all_songs AS (FROM staging_songs UNION ALL BY NAME FROM new_son
 """
 
 
-def merge_songplays(spark: SparkSession, data_dir: str) -> DataFrame:
+def merge_songplays(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Merge the delivery into the stored fact and return the rows that were new."""
-    *_, inserted = merges.merge_delivery(_warehouse_with_fact(spark, data_dir), inputs.delivery(spark, data_dir))
+    warehouse = _warehouse_with_fact(spark, data_dir, location)
+    *_, inserted = merges.merge_delivery(warehouse, inputs.delivery(spark, data_dir))
     return inserted.accepted.select(*SONGPLAYS.value_types)
 
 
@@ -36,9 +37,10 @@ WITH {DELIVERY}
 """
 
 
-def backfill_late_songs(spark: SparkSession, data_dir: str) -> DataFrame:
+def backfill_late_songs(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Add the fact rows of earlier plays whose songs arrive only with the delivery, and return them."""
-    inserted = merges.backfill_songs(_warehouse_with_fact(spark, data_dir), inputs.catalog_files(spark, data_dir))
+    warehouse = _warehouse_with_fact(spark, data_dir, location)
+    inserted = merges.backfill_songs(warehouse, inputs.catalog_files(spark, data_dir))
     return inserted.accepted.select(*SONGPLAYS.value_types)
 
 
@@ -66,9 +68,9 @@ FROM winners w LEFT JOIN stored s ON s.user_id = w.user_id
 """
 
 
-def upsert_users(spark: SparkSession, data_dir: str) -> DataFrame:
+def upsert_users(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Keep one current row per user by merging the delivered log into the stored table."""
-    warehouse = inputs.staged_warehouse(spark, data_dir, STAGING_EVENTS)
+    warehouse = inputs.staged_warehouse(spark, data_dir, location, STAGING_EVENTS)
     return merges.upsert_users(warehouse, inputs.log_lines(spark, data_dir))
 
 
@@ -90,9 +92,9 @@ LEFT JOIN stored s ON s.song_id = w.song_id
 """
 
 
-def upsert_songs(spark: SparkSession, data_dir: str) -> DataFrame:
+def upsert_songs(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Keep one current row per song by merging new and corrected catalog files into the stored table."""
-    warehouse = inputs.staged_warehouse(spark, data_dir, STAGING_SONGS)
+    warehouse = inputs.staged_warehouse(spark, data_dir, location, STAGING_SONGS)
     return merges.upsert_songs(warehouse, inputs.catalog_files(spark, data_dir))
 
 
@@ -108,8 +110,8 @@ FROM (SELECT *, false AS is_new FROM listens UNION ALL SELECT *, true FROM added
 """
 
 
-def refresh_daily_plays(spark: SparkSession, data_dir: str) -> DataFrame:
+def refresh_daily_plays(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Update a stored daily summary from the delivery, rewriting only the days that change."""
-    warehouse = inputs.new_warehouse(spark)
+    warehouse = inputs.new_warehouse(spark, location)
     daily_plays.add_listens(warehouse, inputs.events(spark, data_dir))
     return daily_plays.refresh_daily_plays(warehouse, inputs.log_lines(spark, data_dir))

@@ -59,3 +59,29 @@ def test_a_wrong_request_is_explained_and_drops_nothing(spark, playstar, warehou
     complaints = capsys.readouterr().err
     assert all(words in complaints for words in ("1 paths for 18 columns", "nowhere", "typo"))
     assert playstar("sql", "SELECT id FROM users") == 0
+
+
+def test_upkeep_of_a_lasting_warehouse(spark, playstar, warehouse, sources, tmp_path, capsys):
+    assert playstar("resume", *sources) == 2
+    for command in ("nightly", "nightly", "stage-new"):
+        assert playstar(command, *sources) == 0
+    assert [warehouse.read(name).count() for name in ("staging_events", "quarantine", "current_users")] == [2, 1, 1]
+
+    spark.range(1, 2).toDF("user_id").write.parquet(str(tmp_path / "users"))
+    for words in (
+        ("update", "current-songs", *sources),
+        ("report", "title-matches"),
+        ("compact", "staging_songs"),
+        ("compare", "--old", warehouse.location, "--differences", tmp_path / "differences"),
+        ("erase", "--users", tmp_path / "users"),
+    ):
+        assert playstar(*words) == 0
+    assert "left for deletion" in capsys.readouterr().out
+    assert all(warehouse.read(name).isEmpty() for name in ("songplays", "current_users", "listens"))
+
+
+def test_a_named_job_can_keep_its_warehouse(playstar, warehouse, data_root):
+    assert playstar("query", "upsert_songs", data_root / "sf0.001") == 0
+    assert not warehouse.read("current_songs").isEmpty()
+    assert playstar("query", "upsert_songs", data_root / "sf0.001") == 2
+    assert playstar("query", "events_per_user", data_root / "sf0.001") == 2

@@ -4,10 +4,21 @@ from __future__ import annotations
 
 import re
 
+import pytest
 from pyspark.sql import DataFrameWriter
 
 from playstar.queries import all_queries, reporting
-from tests.support import odd_events, odd_songs, plan_of, play, run_together, song, write_data_folder
+from tests.support import (
+    NO_BROADCASTS,
+    odd_events,
+    odd_songs,
+    plan_of,
+    play,
+    run_together,
+    settings,
+    song,
+    write_data_folder,
+)
 from tests.test_sql_definitions import DEFINITIONS
 
 UNSCALABLE = re.compile(r"CartesianProduct|NestedLoopJoin|EvalPython|InPandas|Window .*\n.*Sort .*\n.*SinglePartition")
@@ -17,7 +28,8 @@ def failures(results):
     return {name: str(result.exception())[:300] for name, result in results.items() if result.exception()}
 
 
-def test_extreme_values_fail_nothing_and_every_plan_scales(spark, tmp_path, monkeypatch):
+@pytest.mark.parametrize("changed", [{}, NO_BROADCASTS], ids=["small tables", "no broadcasts"])
+def test_extreme_values_fail_nothing_and_every_plan_scales(spark, tmp_path, monkeypatch, changed):
     ends = [-(2**63), -1, 2**63 - 1]
     extreme = [play(ts=ts, user_id=key, session_id=key, length=300.0, status=500) for ts in ends for key in ends]
     songs = odd_songs(4, 30) + [song(song_id=f"SO{year}", year=year, duration=-1e308) for year in (-32768, 32767)]
@@ -35,7 +47,8 @@ def test_extreme_values_fail_nothing_and_every_plan_scales(spark, tmp_path, monk
 
     monkeypatch.setattr(DataFrameWriter, "parquet", write_noting_the_plan)
     queries = {name: lambda *args, query=query: noted(query(*args)) for name, query in all_queries().items()}
-    assert failures(run_together(spark, data_dir, queries)) == {}
+    with settings(spark, changed):
+        assert failures(run_together(spark, data_dir, queries)) == {}
     assert [plan for plan in plans if UNSCALABLE.search(plan)] == []
     assert UNSCALABLE.search(plan_of(spark.range(9).selectExpr("rank() OVER (ORDER BY id)")))
 

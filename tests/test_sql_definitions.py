@@ -26,6 +26,8 @@ DEFINITIONS = {
     if (sql := getattr(sys.modules[query.__module__], f"{name.upper()}_SQL", None))
 } | {
     "adhoc_sql": reporting.PLAYS_BY_LEVEL_AND_HOUR_SQL,
+    "compact_songplays": star_tables.SONGPLAYS_WITHOUT_IDS_SQL,
+    "keep_layout_on_insert": star_tables.ROWS_PER_INSERT_SQL,
     "fact_songplays": star_tables.SONGPLAYS_WITHOUT_IDS_SQL,
     "layout_by_key": star_tables.ROWS_PER_PLACEMENT_KEY_SQL,
     "stream_current_users": streams.CURRENT_USERS_SQL,
@@ -36,7 +38,12 @@ DEFINITIONS = {
     "stream_songplays": star_tables.SONGPLAYS_WITHOUT_IDS_SQL,
     "stream_trending_artists": streams.TRENDING_ARTISTS_SQL,
 }
-OPEN_COLUMNS = {"fact_songplays": "id", "layout_by_key": "bucket"}
+OPEN_COLUMNS = {
+    "compact_songplays": ["id", "id_before", "bucket", "file_before", "file_after"],
+    "fact_songplays": ["id"],
+    "keep_layout_on_insert": ["bucket", "file_path", "position"],
+    "layout_by_key": ["bucket"],
+}
 
 # Corrupt records, made up for the test.
 BROKEN = [b"", b" \r", b'{"song": "cut', b"[{}]", b"{}{}", b'{"title": "a\xffb"}', b'{"ts": 1.5, "year": 40000}']
@@ -72,5 +79,5 @@ def test_query_matches_its_definition(outcome, name):
     connection, results = outcome
     columns, rows = results[name].result()
     expected = connection.sql(DEFINITIONS[name])
-    assert [column for column in columns if column != OPEN_COLUMNS.get(name)] == expected.columns
+    assert [column for column in columns if column not in OPEN_COLUMNS.get(name, ())] == expected.columns
     assert_rows([[row[column] for column in expected.columns] for row in rows], expected.fetchall())
