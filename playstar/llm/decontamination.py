@@ -133,7 +133,8 @@ def find_passages(
         raise ValueError("window_words and probe_terms must be positive, and slop not negative")
     index = materialize(build_index(docs)) if index is None else index
     windows = materialize(_windows(benchmark, window_words))
-    phrases = materialize(windows.select("key", "words").distinct().withColumn("phrase", F.monotonically_increasing_id()))
+    distinct = windows.select("key", "words").distinct()
+    phrases = materialize(distinct.withColumn("phrase", F.monotonically_increasing_id()))
     places = _candidates(index, phrases, probe_terms, slop)
 
     def excerpts(words: Column) -> Column:
@@ -149,13 +150,12 @@ def find_passages(
         .select("doc_id", F.inline_outer(let(words_of(F.col("text")), excerpts)))
     )
     in_reach = f"(word, i) -> array_position(slice(seen, i + 1, {2 * slop + 1}), word) > 0"
+    in_place = f"slice(seen, {slop + 1}, size(words)) <=> words"
     matches = (
         _Lookup.of(phrases.select("phrase", "words"))
         .join(seen, "phrase")
         .where(f"size(filter(words, {in_reach})) = size(words)")
-        .selectExpr(
-            "doc_id", "phrase", "start", "size(words) AS n_words", f"slice(seen, {slop + 1}, size(words)) <=> words AS exact"
-        )
+        .selectExpr("doc_id", "phrase", "start", "size(words) AS n_words", f"{in_place} AS exact")
         .distinct()
     )
     items = lookup_join(windows.select("key", "item_id"), phrases.select("key", "phrase"), ["key"]).drop("key")

@@ -121,7 +121,8 @@ repeated AS (
     FROM (SELECT doc_id, data, unnest(range(n_bytes - 199)) AS start FROM texts)
     QUALIFY count(*) OVER (PARTITION BY md5_number(data[start + 1:start + 200])) > 1),
 gaps AS (
-    SELECT doc_id, is_end, start AS stop, coalesce(lag(start) OVER (PARTITION BY doc_id ORDER BY start) + 200, 0) AS since
+    SELECT doc_id, is_end, start AS stop,
+           coalesce(lag(start) OVER (PARTITION BY doc_id ORDER BY start) + 200, 0) AS since
     FROM (SELECT *, false AS is_end FROM repeated UNION ALL SELECT doc_id, n_bytes, true FROM texts))
 SELECT doc_id, n_bytes, (n_bytes - sum(stop - since))::BIGINT AS n_removed, count(*) - 1 AS n_spans,
        sha256(unhex(string_agg(hex(data[since + 1:stop]), '' ORDER BY stop))) AS kept_sha256

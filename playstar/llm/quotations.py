@@ -70,7 +70,8 @@ def transcripts(linked: DataFrame, template: str = CHAT_TEMPLATE, part_messages:
             F.sort_array(F.collect_list(F.struct("position", "turn", rendered))).alias("messages"),
             F.count_if(F.size("quotes") > 0).alias("n_quoting"),
         )
-        .selectExpr("conv_id", "part", "messages.turn AS turns", "n_quoting", "array_join(messages.rendered, '') AS text")
+        .withColumn("text", F.array_join("messages.rendered", ""))
+        .selectExpr("conv_id", "part", "messages.turn AS turns", "n_quoting", "text")
     )
 
 

@@ -32,7 +32,8 @@ def depth_first_order(nodes: DataFrame) -> DataFrame:
         .selectExpr(
             "tree_size",
             """stack(2, 2 * node, coalesce(2 * elder + 1, 2 * parent), 1L, 1L,
-                        2 * node + 1, coalesce(2 * youngest + 1, 2 * node), 0L, -1L) AS (step, before, entered, depth)""",
+                        2 * node + 1, coalesce(2 * youngest + 1, 2 * node), 0L, -1L)
+               AS (step, before, entered, depth)""",
         )
     )
     longest = 2 * (nodes.agg(F.max("tree_size")).first()[0] or 0)

@@ -30,7 +30,8 @@ def test_weights_cycle_by_code_point_with_null_last(spark):
 
 
 @pytest.mark.parametrize(
-    ("budget", "targets"), [(0.05, [7.5, 5.0, 2.5, 0.0]), (1.5, [20.0, 280.0, 150.0, 0.0]), (9, [20.0, 280.0, 300.0, 0.0])]
+    ("budget", "targets"),
+    [(0.05, [7.5, 5.0, 2.5, 0.0]), (1.5, [20.0, 280.0, 150.0, 0.0]), (9, [20.0, 280.0, 300.0, 0.0])],
 )
 def test_the_excess_of_full_sources_is_shared_again(spark, budget, targets):
     sources = [(0, 10, 3.0), (1, 140, 2.0), (2, 150, 1.0), (3, 0, 5.0)]

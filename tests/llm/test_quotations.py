@@ -19,7 +19,8 @@ def test_nested_rewrapped_and_foreign_quotes(spark):
         "Which kettle should I buy? It must be quiet.",
         "Ann wrote:\n\n> which KETTLE should\n> I buy?\n\nTake the steel one, it lasts.",
         "> It must be quiet.\nNone of them is quiet.",
-        "> > Which kettle should I buy?\n> Take the steel one, it lasts.\nSteel gets hot.\n  >from some manual\nCareful.",
+        "> > Which kettle should I buy?\n> Take the steel one, it lasts.\n"
+        + "Steel gets hot.\n  >from some manual\nCareful.",
         "```\n>>> None of them is quiet.\n```\nShe wrote:",
     ]
     rows = [(1, turn, "user", text) for turn, text in enumerate(texts)]
