@@ -10,7 +10,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playstar.llm.columns import with_results
 from playstar.operators.ids import with_global_rank
 from playstar.operators.skew import lookup_join
 from playstar.storage.scratch import materialize, stored_step
@@ -67,22 +66,10 @@ def plan_mix(
     ``copies``. Null is a source like any other. A source without weight or without words gets nothing. Repeated
     rows each count and share their draw, as do rows without ``doc_id``. Other columns are ignored.
     """
-    # Wrapped in a struct, a null source equals itself in joins.
-    key = F.struct("source").alias("key")
-    size = word_count(F.col("text")) if size is None else F.coalesce(size.cast("long"), F.lit(0))
-    sized = materialize(docs.select("doc_id", key, size.alias("size")))
-    sources = materialize(
-        sized.groupBy("key")
-        .agg(F.sum("size").alias("source_size"))
-        .join(weights.groupBy(key).agg(F.max("weight").cast("double").alias("weight")), "key", "left")
-        .withColumn("weight", F.greatest("weight", F.lit(0.0)))
-    )
-    rate = F.coalesce(F.try_divide("target", "source_size"), F.lit(0.0))
-    rates = source_targets(sources, budget, max_repeats).withColumn("rate", rate)
-    draw = F.shiftrightunsigned(F.xxhash64("doc_id", F.lit(seed)), 64 - _DRAW_BITS) / float(1 << _DRAW_BITS)
-    copies = F.floor("rate") + (draw < F.col("rate") - F.floor("rate")).cast("long")
+    sized = materialize(docs.select("doc_id", _source_key(), _size(size)))
+    rates = _source_rates(sized, weights, budget, max_repeats)
     return lookup_join(sized, rates, ["key"]).select(
-        "doc_id", "key.source", "size", "source_size", "target", "rate", copies.alias("copies")
+        "doc_id", "key.source", "size", "source_size", "target", "rate", _copies(seed)
     )
 
 
@@ -91,11 +78,45 @@ def emit_copies(planned: DataFrame) -> DataFrame:
     return planned.where("copies > 0").withColumn("copy", F.explode(F.sequence(F.lit(1), "copies")))
 
 
-def mix_sources(docs: DataFrame, weights: DataFrame, **options) -> DataFrame:
-    """The mixed corpus: every row, with all its columns, as often as :func:`plan_mix` decides.
+def mix_sources(
+    docs: DataFrame,
+    weights: DataFrame,
+    budget: float = 1.0,
+    max_repeats: float = 4.0,
+    size: Column | None = None,
+    seed: int = 0,
+) -> DataFrame:
+    """The mixed corpus: every row, with all its columns, as often as :func:`plan_mix` says.
 
-    Rows without ``doc_id`` cannot be traced back to their draw and are left out beforehand.
+    The texts are not shuffled unless the sources are too many to broadcast.
     """
-    docs = docs.where(F.col("doc_id").isNotNull())
-    copies = plan_mix(docs, weights, **options).groupBy("doc_id").agg(F.max("copies").alias("copies"))
-    return emit_copies(with_results(docs.select("doc_id", F.struct("*").alias("row")), copies)).select("row.*")
+    rates = _source_rates(docs.select(_source_key(), _size(size)), weights, budget, max_repeats)
+    rows = docs.select("doc_id", _source_key(), F.struct("*").alias("row"))
+    planned = lookup_join(rows, rates, ["key"], spread_by=["doc_id"]).select("row", _copies(seed))
+    return emit_copies(planned).select("row.*")
+
+
+def _source_key() -> Column:
+    """Wrapped in a struct, a null source equals itself in joins."""
+    return F.struct("source").alias("key")
+
+
+def _size(size: Column | None) -> Column:
+    return (word_count(F.col("text")) if size is None else F.coalesce(size.cast("long"), F.lit(0))).alias("size")
+
+
+def _copies(seed: int) -> Column:
+    draw = F.shiftrightunsigned(F.xxhash64("doc_id", F.lit(seed)), 64 - _DRAW_BITS) / float(1 << _DRAW_BITS)
+    return (F.floor("rate") + (draw < F.col("rate") - F.floor("rate")).cast("long")).alias("copies")
+
+
+@stored_step
+def _source_rates(sized: DataFrame, weights: DataFrame, budget: float, max_repeats: float) -> DataFrame:
+    sources = materialize(
+        sized.groupBy("key")
+        .agg(F.sum("size").alias("source_size"))
+        .join(weights.groupBy(_source_key()).agg(F.max("weight").cast("double").alias("weight")), "key", "left")
+        .withColumn("weight", F.greatest("weight", F.lit(0.0)))
+    )
+    rate = F.coalesce(F.try_divide("target", "source_size"), F.lit(0.0))
+    return source_targets(sources, budget, max_repeats).withColumn("rate", rate)

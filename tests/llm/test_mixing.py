@@ -63,7 +63,7 @@ def test_odd_rows_and_clashing_columns(spark):
     assert_rows(plan, [*full, (3, 0, 0.0, 0), (4, 1, 0.0, 0)])
     mixed = mix_sources(docs, weights, budget=5, max_repeats=2)
     assert mixed.dtypes == docs.dtypes
-    assert Counter(row.doc_id for row in mixed.collect()) == {1: 4, 2: 2}
+    assert Counter(row.doc_id for row in mixed.collect()) == {1: 4, 2: 2, None: 2}
 
 
 def test_an_empty_corpus(spark):

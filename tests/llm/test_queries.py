@@ -133,4 +133,4 @@ def test_every_stage_of_the_pipeline_takes_effect_and_spares_clean_documents(spa
 @pytest.mark.parametrize("rows", [[], [(None, "no id", None, None, None), *[(1, "twice", None, None, None)] * 2]])
 def test_the_pipeline_on_no_rows_and_on_rows_full_of_nulls(spark, tmp_path, rows):
     mixed = corpus_pipeline.run(spark, write_tables(tmp_path, literal_rows(spark, rows, DOCUMENTS_DDL), None))
-    assert set(map(tuple, mixed.collect())) == set(rows[1:])
+    assert set(map(tuple, mixed.collect())) == set(rows)
