@@ -17,7 +17,7 @@ from playstar.storage.scratch import materialize, stored_step
 
 # ASCII apart from letters and digits. Java matches a list of single characters much faster than ranges.
 _SEPARATORS = "[" + "".join(f"\\x{code:02x}" for code in range(128) if not chr(code).isalnum()) + "]+"
-_BROADCAST_ROWS = 500_000
+_BROADCAST_BYTES = 32 * 1024 * 1024
 
 
 def words_of(text: Column) -> Column:
@@ -44,18 +44,19 @@ def build_index(docs: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class _Lookup:
-    """Short rows derived from the benchmark: broadcast if they are counted to be few, else joined with salt."""
+    """Rows derived from the benchmark: broadcast if they are measured to be small, else joined with salt."""
 
     rows: DataFrame
-    few: bool
+    small: bool
 
     @classmethod
     def of(cls, rows: DataFrame) -> _Lookup:
         stored = materialize(rows)
-        return cls(stored, stored.count() <= _BROADCAST_ROWS)
+        (size,) = stored.selectExpr("nvl(sum(octet_length(to_json(struct(*)))), 0)").first()
+        return cls(stored, size <= _BROADCAST_BYTES)
 
     def join(self, found: DataFrame, key: str) -> DataFrame:
-        if self.few:
+        if self.small:
             return found.join(F.broadcast(self.rows), key)
         return lookup_join(found, self.rows, [key], spread_by=["doc_id"])
 

@@ -55,7 +55,7 @@ def test_passages_short_items_and_odd_texts(spark):
 
 @pytest.mark.parametrize("probe_terms", [1, 3])
 def test_a_benchmark_too_large_to_broadcast(spark, no_broadcasts, monkeypatch, probe_terms):
-    monkeypatch.setattr(decontamination, "_BROADCAST_ROWS", 0)
+    monkeypatch.setattr(decontamination, "_BROADCAST_BYTES", 0)
     rng = random.Random(1)
     texts = [" ".join(rng.choices("aaabc", k=rng.randrange(60))) for _ in range(60)]
     items = [(number, " ".join(rng.choices("abc", k=rng.randrange(2, 9)))) for number in range(12)]
