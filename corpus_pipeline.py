@@ -31,12 +31,15 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut every repeated passage of 200 bytes or more, and drop the documents of which that leaves nothing."""
-    cut = remove_repeats(docs.select("doc_id", "text", F.struct("*").alias("row")), length=200)
-    untouched, shortened = F.size("spans") == 0, F.col("row").withField("text", F.col("text"))
-    if "n_chars" in docs.columns:
-        shortened = shortened.withField("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    others = F.struct("*").dropFields("text").alias("row")
+    cut = remove_repeats(docs.select("doc_id", "text", others), length=200)
+    untouched = F.size("spans") == 0
+    columns = {name: F.col("row")[name] for name in docs.columns} | {"text": F.col("text")}
+    if "n_chars" in columns:
+        recounted = F.length("text").cast(docs.schema["n_chars"].dataType)
+        columns["n_chars"] = F.when(untouched, columns["n_chars"]).otherwise(recounted)
     kept = cut.where(untouched | F.col("text").rlike(r"\S"))
-    return kept.select(F.inline(F.array(F.when(untouched, F.col("row")).otherwise(shortened))))
+    return kept.select([column.alias(name) for name, column in columns.items()])
 
 
 def drop_benchmark_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
