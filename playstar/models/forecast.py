@@ -10,7 +10,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playstar.functions.epoch import HOUR_MS, periods_since
+from playstar.functions.epoch import HOUR_MS, period_number, periods_since
 from playstar.operators.frames import literal_rows
 from playstar.star import plays
 from playstar.storage.scratch import materialize_measuring
