@@ -16,6 +16,7 @@ from playstar.operators.skew import lookup_join
 from playstar.storage.scratch import materialize, stored_step
 
 _SHINGLES_AT_ONCE = 1_000_000
+_PACKED_DDL = "bucket long, keys binary, values binary"
 
 
 def shingle_set(text: bytes, words: int) -> np.ndarray:
@@ -72,8 +73,8 @@ def private_shingle_counts(texts: DataFrame, words: int, total_shingles: int) ->
     """For each ``doc_id``, a lower bound ``n_private`` on its shingles that no other document has.
 
     Shingles with a positive hash are looked up in the whole corpus. The others are given the benefit of the
-    doubt, which halves the shuffle and keeps the bound true. Tasks send each shingle once per batch, packed by
-    bucket, so a shingle that is in every document weighs no more than any other.
+    doubt, which halves the shuffle and keeps the bound true. Tasks send a shingle at most twice per batch, so one
+    that is in every document does not crowd its bucket.
     """
     buckets = total_shingles // (2 * _SHINGLES_AT_ONCE) + 1
 
@@ -83,43 +84,49 @@ def private_shingle_counts(texts: DataFrame, words: int, total_shingles: int) ->
         unique[order] = ~in_longer_run(run_heads(shingles[order]))
         return unique
 
-    def by_bucket(shingles: np.ndarray, values: np.ndarray, used: np.ndarray) -> pa.Array:
-        bucket_of = shingles % buckets
-        order = np.argsort(bucket_of.astype(np.min_scalar_type(buckets)), kind="stable")
-        offsets = 8 * np.append(np.searchsorted(bucket_of[order], used), len(order)).astype(np.int32)
-        return pa.Array.from_buffers(pa.binary(), len(used), [None, pa.py_buffer(offsets), pa.py_buffer(values[order])])
-
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for ids, sets in _shingled(batches, words):
             shingles, owners = np.concatenate(sets), np.repeat(ids, list(map(len, sets)))
             shingles, owners = shingles[shingles > 0], owners[shingles > 0]
-            once, used = alone(shingles), sorted_distinct(shingles % buckets)
-            single, repeated = shingles[once], sorted_distinct(shingles[~once])
-            yield pa.record_batch(
-                {
-                    "bucket": used,
-                    "single": by_bucket(single, single, used),
-                    "owners": by_bucket(single, owners[once], used),
-                    "repeated": by_bucket(repeated, repeated, used),
-                }
-            )
+            once = alone(shingles)
+            # Twice is enough to show that a shingle is nobody's own.
+            twice = np.repeat(sorted_distinct(shingles[~once]), 2)
+            yield _packed(np.append(shingles[once], twice), np.append(owners[once], np.zeros_like(twice)), buckets)
 
     def count(bucket: pa.Table) -> pa.Table:
-        single, owners, repeated = (
-            flat_bytes(bucket[name])[0].view(np.int64) for name in ("single", "owners", "repeated")
-        )
-        private = alone(np.concatenate([single, repeated]))[: len(single)]
-        return pa.table(list(np.unique(owners[private], return_counts=True)), ["doc_id", "n_private"])
+        shingles, owners = _unpacked(bucket)
+        return pa.table(_packed(*np.unique(owners[alone(shingles)], return_counts=True), buckets))
+
+    def add_up(bucket: pa.Table) -> pa.Table:
+        counts = pa.table(_unpacked(bucket), ["doc_id", "n"]).group_by("doc_id", use_threads=False)
+        return counts.aggregate([("n", "sum")]).rename_columns({"n_sum": "n_private"})
 
     return (
-        texts.mapInArrow(deal, "bucket long, single binary, owners binary, repeated binary")
+        texts.mapInArrow(deal, _PACKED_DDL)
         .groupBy("bucket")
-        .applyInArrow(count, "doc_id long, n_private long")
-        .groupBy("doc_id")
-        .agg(F.sum("n_private").alias("n_private"))
+        .applyInArrow(count, _PACKED_DDL)
+        .groupBy("bucket")
+        .applyInArrow(add_up, "doc_id long, n_private long")
     )
 
 
+def _packed(keys: np.ndarray, values: np.ndarray, buckets: int) -> pa.RecordBatch:
+    """Pairs of 64-bit numbers as one row per bucket of keys, which Spark shuffles far faster than a row per pair."""
+    bucket_of = ((window_hashes(keys, 1) >> np.uint64(32)) % np.uint64(buckets)).astype(np.min_scalar_type(buckets))
+    order = np.argsort(bucket_of, kind="stable")
+    starts = np.flatnonzero(run_heads(bucket_of[order]))
+    offsets = pa.py_buffer(8 * np.append(starts, len(order)).astype(np.int32))
+    columns = [
+        pa.Array.from_buffers(pa.binary(), len(starts), [None, offsets, pa.py_buffer(numbers[order])])
+        for numbers in (keys, values)
+    ]
+    return pa.record_batch([bucket_of[order[starts]].astype(np.int64), *columns], ["bucket", "keys", "values"])
+
+
+def _unpacked(bucket: pa.Table) -> list[np.ndarray]:
+    return [flat_bytes(bucket[name])[0].view(np.int64) for name in ("keys", "values")]
+
+
 @stored_step
 def rare_shingles(sets: DataFrame, threshold: Fraction) -> DataFrame:
     """Rows of ``doc_id`` and ``shingle``, such that any two sets that are similar enough have a shingle in common.
