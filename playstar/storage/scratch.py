@@ -13,7 +13,11 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from playstar.storage.files import Folder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
-_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# Shuffle files go when their query ends, not at the next garbage collection, and Python gets rows in small batches.
+_FRUGAL_SETTINGS = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
+}
 
 _scope: ContextVar[Folder | None] = ContextVar("scratch_scope", default=None)
 
@@ -71,15 +75,15 @@ def _store(rows: DataFrame, folder: str) -> DataFrame:
 
 
 @contextmanager
-def _prompt_shuffle_cleanup(spark: SparkSession) -> Iterator[None]:
-    """Have Spark release each query's shuffle files when it ends, not at the next garbage collection."""
-    before = spark.conf.get(_SHUFFLE_CLEANUP_SETTING)
-    spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
+def _frugally(spark: SparkSession) -> Iterator[None]:
+    before = {name: own for name, wanted in _FRUGAL_SETTINGS.items() if (own := spark.conf.get(name)) != wanted}
+    for name in before:
+        spark.conf.set(name, _FRUGAL_SETTINGS[name])
     try:
         yield
     finally:
-        if before != "true":
-            spark.conf.set(_SHUFFLE_CLEANUP_SETTING, before)
+        for name, own in before.items():
+            spark.conf.set(name, own)
 
 
 def stored_step(step: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
@@ -92,7 +96,7 @@ def stored_step(step: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
     def run(rows: DataFrame, *args, **kwargs) -> DataFrame:
         spark = rows.sparkSession
         folder = scratch_folder(spark, step.__name__.strip("_"))
-        with scratch_scope(spark), _prompt_shuffle_cleanup(spark):
+        with scratch_scope(spark), _frugally(spark):
             return _store(step(rows, *args, **kwargs), folder)
 
     return run
