@@ -28,13 +28,12 @@ def sort_suffixes(text: np.ndarray, depth: int) -> np.ndarray:
     later, and its sub-buckets recursively. Pointers are updated at once, so every later sort reuses all that
     the earlier ones have found.
     """
-    grams = _q_grams(text)
-    suffixes = np.argsort(grams)
-    pointers = np.full(len(text) + depth, -1)
+    suffixes = np.argsort(_q_grams(text)).astype(np.int32)
+    first_heads = run_heads(_q_grams(text)[suffixes])
+    pointers = np.full(len(text) + depth, -1, np.int32)
 
-    def point_to_buckets(slots: np.ndarray, sorted_keys: np.ndarray) -> np.ndarray:
-        """Make each run of equal keys a bucket, and return the slots of those that hold several suffixes."""
-        heads = run_heads(sorted_keys)
+    def point_to_buckets(slots: np.ndarray, heads: np.ndarray) -> np.ndarray:
+        """Begin a bucket at each head, and return the slots of the buckets that hold several suffixes."""
         pointers[suffixes[slots]] = np.maximum.accumulate(np.where(heads, slots, 0))
         return slots[in_longer_run(heads)]
 
@@ -43,12 +42,12 @@ def sort_suffixes(text: np.ndarray, depth: int) -> np.ndarray:
             if not len(slots):
                 break
             members = suffixes[slots]
-            keys = pointers[members] * (len(text) + 1) + pointers[members + offset]
+            keys = pointers[members] * np.int64(len(text) + 1) + pointers[members + offset]
             order = np.argsort(keys, kind="stable")
             suffixes[slots] = members[order]
-            slots = point_to_buckets(slots, keys[order])
+            slots = point_to_buckets(slots, run_heads(keys[order]))
 
-    unsorted = point_to_buckets(np.arange(len(text)), grams[suffixes])
+    unsorted = point_to_buckets(np.arange(len(text), dtype=np.int32), first_heads)
     bucket_starts = pointers[suffixes[unsorted[::_SUFFIXES_AT_ONCE]]]
     for whole_buckets in np.split(unsorted, np.searchsorted(unsorted, bucket_starts)):
         refine(whole_buckets)
@@ -63,7 +62,8 @@ def repeated_starts(text: np.ndarray, eligible: np.ndarray, length: int) -> np.n
     suffixes = sort_suffixes(text, length)
     suffixes = suffixes[eligible[suffixes]]
     first, second = suffixes[:-1], suffixes[1:]
-    grams = _q_grams(text) >> np.uint64(8 * max(_Q - length, 0))
+    grams = _q_grams(text)
+    grams >>= np.uint64(8 * max(_Q - length, 0))
     for offset in (max(length - _Q, 0), *range(0, length - _Q, _Q)):
         alike = grams[first + offset] == grams[second + offset]
         first, second = first[alike], second[alike]

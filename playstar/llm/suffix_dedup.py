@@ -191,7 +191,7 @@ def _repeats_within_pieces(pieces: DataFrame, length: int, shard_bytes: int) ->
     def search(shard: pa.Table) -> pa.Table:
         text, offsets = flat_bytes(shard["bytes"])
         owners = np.repeat(np.arange(len(shard), dtype=np.int32), np.diff(offsets))
-        eligible = np.arange(len(text)) + length <= offsets[owners + 1]
+        eligible = np.arange(len(text), dtype=np.int32) <= (offsets[1:] - length).astype(np.int32)[owners]
         repeated = repeated_starts(text, eligible, length) | (eligible & (shard["copies"].to_numpy() > 1)[owners])
 
         starts = np.flatnonzero(repeated)
