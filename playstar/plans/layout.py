@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection
+from collections import Counter, deque
+from collections.abc import Sequence
 from dataclasses import replace
 
 from pyspark.sql import DataFrame
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 from playstar.functions.epoch import date_of, day_number
 from playstar.operators.frames import literal_rows
 from playstar.operators.sizing import even_ranges, task_count
-from playstar.storage.table import Table, stored_part
+from playstar.storage.table import Table, stored_folder, stored_part
 
 ROWS_PER_FILE = 1_000_000
 
@@ -23,7 +24,9 @@ def place_by_key(table: Table, key: str, order: str, buckets: int) -> None:
     """
     old = table.version().layout
     layout = replace(old, key=key, order=order, buckets=buckets, by_day=old.by_day and order == old.order)
-    table.commit(table.write_laid_out(table.read(), layout), replace_all=True, refiled_as=layout)
+    rows = table.read()
+    drafts = table.write_parts(layout.arrange(rows, task_count(rows)), layout.part(), layout)
+    table.commit(drafts.values(), replace_all=True, refiled_as=layout)
 
 
 def sort_across_files(table: Table, column: str) -> None:
@@ -34,15 +37,15 @@ def sort_across_files(table: Table, column: str) -> None:
     table.commit(drafts.values(), replace_all=True, refiled_as=layout)
 
 
-def compact(table: Table, rows_per_file: int = ROWS_PER_FILE, parts: Collection[str] | None = None) -> list[str]:
-    """Rewrite the parts whose n rows lie in more than ``1 + n / rows_per_file`` files, and leave all others alone.
+def compact(table: Table, rows_per_file: int = ROWS_PER_FILE, folders: Sequence[str] | None = None) -> list[str]:
+    """Merge small files until the n rows of any part lie in at most ``1 + n / rows_per_file`` of them.
 
-    Rows, ids and layout stay as they are. ``parts`` limits the search. The replaced folders are returned, to be
-    deleted once no reader uses them.
+    Other parts, and folders of full files, are left alone. Rows, ids and layout stay as they are. ``folders``
+    limits the search. The replaced folders are returned, to be deleted once no reader uses them.
     """
     if rows_per_file < 1:
         raise ValueError("rows_per_file must be positive")
-    version, folders = table.version(), table.folders(parts)
+    version, folders = table.version(), table.folders() if folders is None else folders
     if not folders:
         return []
     # Folders that are not filed under any part can only be rewritten together with everything else.
@@ -50,18 +53,23 @@ def compact(table: Table, rows_per_file: int = ROWS_PER_FILE, parts: Collection[
     part = stored_part() if filed else version.layout.part()
     sizes = (
         table.read_as_written(folders)
-        .groupBy(part.alias("part"))
+        .groupBy(part.alias("part"), stored_folder().alias("folder"))
         .agg(F.count_distinct("_metadata.file_path").alias("files"), F.count("*").alias("rows"))
         .collect()
     )
-    allowed = {size.part: 1 + size.rows // rows_per_file for size in sizes}
-    fragmented = {size.part for size in sizes if size.files > allowed[size.part]}
-    if not fragmented:
+    unused_room, rewritten_rows = Counter(), Counter()
+    for size in sizes:
+        unused_room[size.part] += size.files * rows_per_file - size.rows
+    small = [own for own in sizes if unused_room[own.part] > rows_per_file and own.files * rows_per_file > own.rows]
+    if not small:
         return []
+    for size in small if filed else sizes:
+        rewritten_rows[size.part] += size.rows
 
-    replaced = table.folders(fragmented) if filed else folders
+    replaced = [size.folder for size in small] if filed else folders
     rows = table.read_as_written(replaced)
-    file_counts = literal_rows(table.spark, allowed.items(), "_part string, _files bigint")
+    counts = [(name, max(count // rows_per_file, 1)) for name, count in rewritten_rows.items()]
+    file_counts = literal_rows(table.spark, counts, "_part string, _files bigint")
     dealt = (
         rows.withColumn("_part", part)
         .join(F.broadcast(file_counts), "_part")
@@ -72,10 +80,14 @@ def compact(table: Table, rows_per_file: int = ROWS_PER_FILE, parts: Collection[
     return [f"{table.location}/{folder}" for folder in replaced if ":" not in folder]
 
 
-def compact_if_scattered(table: Table, most_folders: int = 32) -> None:
-    """:func:`compact` the parts that lie in more than ``most_folders`` folders, at no cost if there are none."""
-    if scattered := {part for part, count in table.folder_counts().items() if count > most_folders}:
-        compact(table, parts=scattered)
+def compact_now_and_then(table: Table, every: int = 32) -> None:
+    """Once in ``every`` commits, :func:`compact` each part's newest folders. The cost follows what was added."""
+    version, newest = table.version(), {}
+    if version.number % every == 0:
+        for folder, held in version.folders.items():
+            for part in held or ():
+                newest.setdefault(part, deque(maxlen=2 * every)).append(folder)
+        compact(table, folders=[folder for own in newest.values() if len(own) > 1 for folder in own])
 
 
 def with_places(table: Table) -> DataFrame:

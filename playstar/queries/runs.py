@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from playstar.analytics.reports import row_counts
 from playstar.operators.frames import literal_rows, union_all
-from playstar.plans import comparison, daily_plays, erasure, merges, nightly, refresh, staging
+from playstar.plans import comparison, daily_plays, erasure, merges, nightly, refresh
 from playstar.queries import inputs
 from playstar.queries.shared_sql import DELIVERY, STAR, star_ctes
 from playstar.queries.upkeep import latest_users_sql

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playstar.functions.epoch import FIRST_DAY, LAST_DAY, day_number
-from playstar.operators.sizing import even_ranges, task_count
+from playstar.operators.sizing import even_ranges
 
 _ANY_DAY = "all"
 
@@ -62,8 +62,8 @@ class Layout:
         """The filing day of a part that has one."""
         return int(part.partition("_")[0])
 
-    def arrange(self, rows: DataFrame) -> DataFrame:
+    def arrange(self, rows: DataFrame, tasks: int | None = None) -> DataFrame:
         """Deal rows to tasks in equal ranges of part and order, so a busy part gets many files and a quiet one few."""
         if not (self.by_day or self.key):
             return rows
-        return even_ranges(rows, *[self.part()] if self.key else [], self.order, partitions=task_count(rows))
+        return even_ranges(rows, *[self.part()] if self.key else [], self.order, partitions=tasks)

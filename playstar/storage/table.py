@@ -10,7 +10,6 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections import Counter
 from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
 
@@ -131,13 +130,9 @@ class Table:
     def has_committed(self, batch: Batch | None) -> bool:
         return batch is not None and self.version().batches.get(batch.writer, -1) >= batch.number
 
-    def folder_counts(self) -> Counter[str]:
-        """In how many folders each part lies."""
-        return Counter(part for held in self.version().folders.values() for part in held or ())
-
     def parts(self) -> set[str]:
         """The names of the parts that hold rows."""
-        return set(self.folder_counts())
+        return {part for held in self.version().folders.values() for part in held or ()}
 
     def folders(self, parts: Collection[str] | None = None) -> list[str]:
         """The folders that can hold rows of the given parts, or all of them."""
@@ -255,12 +250,11 @@ class Table:
         values = [name.removeprefix(prefix) for name in self._folder.names(location) if name.startswith(prefix)]
         return {value: Draft(f"{location}/{prefix}{value}", types, [value], version.number) for value in values}
 
-    def write_laid_out(self, rows: DataFrame, layout: Layout | None = None) -> list[Draft]:
-        """Write rows as the table's layout, or the given one, wants them."""
-        layout = layout or self.version().layout
+    def _write_laid_out(self, rows: DataFrame) -> list[Draft]:
+        layout = self.version().layout
         if not layout.order:
             return [self.write(rows)]
-        return list(self.write_parts(layout.arrange(rows), layout.part(), layout).values())
+        return list(self.write_parts(layout.arrange(rows), layout.part()).values())
 
     def adopt(self, draft: Draft) -> Draft:
         """Move a draft that was written for another table under this one."""
@@ -301,7 +295,7 @@ class Table:
         self.commit([Draft(Folder(self.spark, location).uri, types)])
 
     def _store(self, rows: DataFrame, **change) -> DataFrame:
-        drafts = self.write_laid_out(rows)
+        drafts = self._write_laid_out(rows)
         self.commit(drafts, **change)
         return scan(self.spark, [draft.location for draft in drafts], dict(rows.dtypes))
 
@@ -319,7 +313,7 @@ class Table:
         """Swap what :meth:`read` shows of ``parts`` for rows filed under ``part``, or else by the layout."""
         self.create(dict(rows.dtypes))
         replaced = self.folders(parts)
-        drafts = self.write_laid_out(rows) if part is None else self.write_parts(rows, part).values()
+        drafts = self._write_laid_out(rows) if part is None else self.write_parts(rows, part).values()
         self.commit(drafts, replace_folders=replaced, batch=batch)
 
 

@@ -10,7 +10,7 @@ from playstar.functions.epoch import HOUR_MS, MINUTE_MS, period_number
 from playstar.operators.periods import days_of, read_days, read_since
 from playstar.operators.ranking import top_per_group
 from playstar.operators.skew import lookup_join, narrow_to
-from playstar.plans.layout import compact_if_scattered
+from playstar.plans.layout import compact_now_and_then
 from playstar.star import IS_ERROR, IS_PLAY, plays_with
 from playstar.storage.layout import Layout
 from playstar.storage.scratch import materialize
@@ -182,7 +182,7 @@ def start_error_links(
         "id", "session_id", "ts", "page", "status", "song"
     )
     links, history = warehouse.table(ERRORS_AFTER_PLAY), warehouse.table(PLAYS_AND_ERRORS)
-    links.create(_LINK_TYPES)
+    links.create(_LINK_TYPES, Layout("session_id"))
     history.create(dict(relevant.dtypes), Layout("ts", by_day=True))
 
     def add(new: DataFrame, batch: Batch) -> None:
@@ -193,4 +193,8 @@ def start_error_links(
             links.append(found, batch)
         history.append(new, batch)
 
-    return start_merging(warehouse, PLAYS_AND_ERRORS, relevant, add, interval, lambda _: compact_if_scattered(history))
+    def tidy_up() -> None:
+        compact_now_and_then(links)
+        compact_now_and_then(history)
+
+    return start_merging(warehouse, PLAYS_AND_ERRORS, relevant, add, interval, tidy_up)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from playstar.analytics.reports import plays_by_weekday
-from playstar.plans.layout import compact_if_scattered
+from playstar.plans.layout import compact_now_and_then
 from playstar.plans.merges import CURRENT_USER_LAYOUT, CURRENT_USER_TYPES, CURRENT_USERS, add_new_plays, latest_users
 from playstar.plans.staging import load_log
 from playstar.schemas import SONGPLAYS, STAGING_EVENTS, USERS
@@ -28,11 +28,12 @@ def start_log_load(warehouse: Warehouse, log_lines: DataFrame, interval: str | N
     def load(lines: DataFrame, batch: Batch) -> None:
         load_log(warehouse, lines if "line_id" in lines.columns else with_line_ids(lines), batch=batch)
 
-    def refresh_statistics(_: Warehouse) -> None:
+    def tidy_up() -> None:
         warehouse.refresh_statistics(STAGING_EVENTS.name)
+        compact_now_and_then(staged)
 
-    warehouse.create(STAGING_EVENTS)
-    return start_merging(warehouse, STAGING_EVENTS.name, log_lines, load, interval, refresh_statistics)
+    staged = warehouse.create(STAGING_EVENTS)
+    return start_merging(warehouse, STAGING_EVENTS.name, log_lines, load, interval, tidy_up)
 
 
 def refresh_weekday_report(warehouse: Warehouse) -> None:
@@ -58,10 +59,10 @@ def start_songplays(
     ``weekday_report``, the table ``plays_by_weekday`` follows after every batch.
     """
 
-    def tidy_up(_: Warehouse) -> None:
+    def tidy_up() -> None:
         if weekday_report:
             refresh_weekday_report(warehouse)
-        compact_if_scattered(fact)
+        compact_now_and_then(fact)
 
     fact = warehouse.create(SONGPLAYS)
     if weekday_report:

@@ -50,7 +50,7 @@ def start_merging(
     stream: DataFrame,
     merge: Callable[[DataFrame, Batch], object],
     interval: str | None,
-    afterwards: Callable[[Warehouse], None] | None = None,
+    afterwards: Callable[[], None] | None = None,
 ) -> StreamingQuery:
     """Pass each micro-batch to ``merge``, whose last act must be to commit it to the table ``name``.
 
@@ -68,7 +68,7 @@ def start_merging(
             with scratch_scope(warehouse.spark):
                 merge(rows, batch)
         if afterwards:
-            afterwards(warehouse)
+            afterwards()
 
     return (
         stream.writeStream.foreachBatch(merge_once)

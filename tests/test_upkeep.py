@@ -18,6 +18,7 @@ from playstar.operators.periods import read_days
 from playstar.plans import comparison, erasure, layout, merges, new_files, nightly, refresh
 from playstar.schemas import SONGPLAYS, SONGS, STAGING_EVENTS, STAGING_SONGS, STAR_TABLES
 from playstar.sources.deliveries import Delivery
+from playstar.storage.layout import Layout
 from playstar.storage.table import Table
 from playstar.storage.warehouse import FILES, TableError, Warehouse
 from playstar.streaming.loads import WEEKDAY_REPORT, refresh_weekday_report
@@ -169,10 +170,21 @@ def test_inserts_keep_the_layout_and_compaction_keeps_rows_and_ids(spark, wareho
     refresh_weekday_report(warehouse)
     assert_rows(warehouse.read(WEEKDAY_REPORT), [(4, 36), (5, 18)])
     assert fact.read().select("id").distinct().count() == 54
-    layout.compact_if_scattered(fact, most_folders=1)
+    layout.compact_now_and_then(fact, every=fact.version().number)
     assert len(fact.folders()) == 4
 
 
+def test_compaction_leaves_full_files_alone(spark, warehouse):
+    table = warehouse.table("log")
+    table.create({"id": "bigint"}, Layout("id"))
+    for start, end in ((0, 10), (10, 11), (11, 12), (12, 13)):
+        table.append(spark.range(start, end, numPartitions=1))
+    full, *small = (f"{table.location}/{folder}" for folder in table.folders())
+    assert sorted(layout.compact(table, rows_per_file=10)) == sorted(small)
+    assert len(table.read().inputFiles()) == 2 and full.endswith(table.folders()[0])
+    assert_rows(table.read(), spark.range(13))
+
+
 def test_a_comparison_pairs_equal_rows_one_to_one(spark, tmp_path):
     def holding(name, songs):
         warehouse = Warehouse(spark, str(tmp_path / name))
