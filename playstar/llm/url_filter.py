@@ -79,8 +79,8 @@ def mine_rules(
     rows with a null are ignored. A rule must fit ``min_support`` of the URLs as blocked ones, and at least
     ``min_urls``. It is pruned if fewer of its tokens predict as well.
 
-    A URL of n frequent tokens has 2 ** n combinations, so FP-growth proposes those of its ``basket_tokens`` most
-    suspicious ones. Support and confidence are then counted on all tokens of all URLs.
+    A URL of n frequent tokens has 2 ** n combinations, so FP-growth proposes rules from its ``basket_tokens``
+    most suspicious ones. Support and confidence are then counted on all tokens of all URLs.
     """
     spark = labelled.sparkSession
     examples = materialize(
@@ -110,11 +110,12 @@ def mine_rules(
     if not (basket_count := baskets.count()):
         return literal_rows(spark, [], _RULES_DDL)
 
-    growth = FPGrowth(minSupport=(needed - 0.5) / basket_count, numPartitions=shuffle_partitions(spark))
+    support = (needed - 0.5) / basket_count
+    growth = FPGrowth(minSupport=support, minConfidence=min_confidence, numPartitions=shuffle_partitions(spark))
     itemsets = (
         growth.fit(baskets)
-        .freqItemsets.where(F.array_contains("items", _BLOCKED))
-        .select("items", F.explode(F.array_remove("items", _BLOCKED)).alias("token"))
+        .associationRules.where(F.array_contains("consequent", _BLOCKED))
+        .select(F.col("antecedent").alias("items"), F.explode("antecedent").alias("token"))
     )
     proposed = materialize(
         lookup_join(materialize(itemsets), frequent, ["token"])
@@ -165,7 +166,7 @@ def mined_matches(urls: DataFrame, mined: DataFrame) -> DataFrame:
 
 
 def judge_urls(pages: DataFrame, listed: DataFrame, mined: DataFrame) -> DataFrame:
-    """Every row with a ``verdict`` on its ``url``: the listed rule's, else ``block`` if a mined one fits, else ``allow``.
+    """Add a ``verdict`` on each ``url``: the listed rule's, else ``block`` if a mined rule fits, else ``allow``.
 
     Also added are ``host``, ``path``, the listed ``rule``, the ``mined_rule`` and its ``confidence``, in place of
     any columns of those names. A null URL, or one without ``://``, has an empty host and path and is allowed.
