@@ -40,11 +40,12 @@ def populate_table(warehouse: Warehouse, spec: TableSpec, staged: Staged, batch:
 
 def populate_star(warehouse: Warehouse, staged: Staged, batch: Batch | None = None) -> list[Insert]:
     """Fill the four dimensions and then the fact, skipping tables that have already committed ``batch``."""
-    return [
-        populate_table(warehouse, spec, staged, batch)
+    steps = [
+        (spec, lambda spec=spec: check(staged.candidates(spec), spec))
         for spec in STAR_TABLES
         if not warehouse.table(spec.name).has_committed(batch)
     ]
+    return warehouse.insert_all(steps, batch=batch)
 
 
 def finish_load(run: Run, delivery: Delivery) -> list[Insert]:

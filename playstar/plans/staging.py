@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,6 +13,7 @@ from playstar.operators.changes import collapse_copies, not_stored
 from playstar.operators.constraints import ACCEPTED, BLANK, REJECTED
 from playstar.operators.frames import union_all, union_labeled
 from playstar.schemas import IDENTITY, STAGING_EVENTS, STAGING_SONGS, TableSpec
+from playstar.session import side_by_side
 from playstar.sources.deliveries import Delivery
 from playstar.sources.records import EVENT_FORMAT, SONG_FORMAT, RecordFormat, observed_keys, parse_records
 from playstar.storage.table import Batch
@@ -66,16 +68,17 @@ def load_staging(warehouse: Warehouse, delivery: Delivery, batch: Batch | None =
 
     A table that has already committed ``batch`` is not loaded again.
     """
-    loads = {
-        STAGING_EVENTS.name: lambda: load_log(warehouse, delivery.log_lines, delivery.log_format, batch=batch),
-        STAGING_SONGS.name: lambda: load_catalog(warehouse, delivery.catalog_files, batch=batch),
-    }
-    inserts = []
-    for name, load in loads.items():
-        if not warehouse.table(name).has_committed(batch):
-            inserts.append(load())
-        warehouse.refresh_statistics(name)
-    return inserts
+    loads = [
+        (STAGING_EVENTS, partial(parse_records, delivery.log_lines, delivery.log_format)),
+        (STAGING_SONGS, partial(parse_records, delivery.catalog_files, SONG_FORMAT)),
+    ]
+    steps = [(spec, parse) for spec, parse in loads if not warehouse.table(spec.name).has_committed(batch)]
+    try:
+        return warehouse.insert_all(steps, batch=batch)
+    finally:
+        # The log stays loaded even if the catalog fails.
+        names = [spec.name for spec, _ in loads if warehouse.table(spec.name).exists()]
+        list(side_by_side(warehouse.spark, [partial(warehouse.refresh_statistics, name) for name in names]))
 
 
 def file_accounts(loads: Iterable[Insert]) -> DataFrame:

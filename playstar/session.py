@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 # These affect speed only: results are the same in any session, time zone and ANSI mode.
@@ -46,3 +49,15 @@ def shuffle_partitions(spark: SparkSession) -> int:
 def broadcast_limit(spark: SparkSession) -> int:
     """The most bytes that the deployment lets a join broadcast; negative if broadcasts are off."""
     return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+
+
+def side_by_side[T](spark: SparkSession, jobs: Sequence[Callable[[], T]]) -> Iterator[T]:
+    """Run independent jobs at once, so that small ones use the cores which large ones leave idle.
+
+    Once all have ended, their results come in order. A job's failure is raised in the place of its result.
+    """
+    if len(jobs) < 2:
+        return (job() for job in jobs)
+    with ThreadPoolExecutor(len(jobs)) as pool:
+        futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(job)) for job in jobs]
+    return (future.result() for future in futures)

@@ -14,6 +14,7 @@ import re
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
+from functools import partial
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -22,6 +23,7 @@ from playstar.operators.constraints import ACCEPTED, BLANK, REJECTED
 from playstar.operators.ids import with_dense_ids, with_unique_ids
 from playstar.operators.sketches import distinct_estimate, merge_profiles, profile_columns
 from playstar.schemas import ALL_TABLES, DIMENSIONS, IDENTITY, SONGPLAYS, STAGING_TABLES, TableSpec
+from playstar.session import side_by_side
 from playstar.storage.files import Folder
 from playstar.storage.table import Batch, Draft, Table, refresh_summary, scan
 
@@ -180,16 +182,37 @@ class Warehouse:
         One pass computes, counts and writes all outcomes. New ids continue above the stored ones; they have
         gaps unless ``dense_ids`` is set, which costs a second write. Rows are filed by the table's recorded layout.
         """
-        with changing(spec.name):
-            table = self.create(spec)
-            insert, properties = self._write(table, spec, checked, dense_ids)
+        return self.insert_all([(spec, lambda: checked)], batch=batch, dense_ids=dense_ids)[0]
+
+    def insert_all(
+        self,
+        steps: Sequence[tuple[TableSpec, Callable[[], DataFrame]]],
+        *,
+        batch: Batch | None = None,
+        dense_ids: bool = False,
+    ) -> list[Insert]:
+        """:meth:`insert` into several tables, each with a function that gives its checked rows.
+
+        The tables are written side by side but committed in order, and none after the first that fails.
+        """
+
+        def write(spec: TableSpec, checked: Callable[[], DataFrame]) -> tuple[Insert, dict]:
+            with changing(spec.name):
+                return self._write(self.create(spec), spec, checked(), dense_ids)
+
+        written = side_by_side(self.spark, [partial(write, *step) for step in steps])
+        return [self._commit(insert, properties, batch) for insert, properties in written]
+
+    def _commit(self, insert: Insert, properties: Mapping, batch: Batch | None) -> Insert:
+        name = insert.table_name
+        with changing(name):
             if self._audit:
                 self._audit(insert)
             drafts = {
-                outcome: own if outcome == ACCEPTED else [self._set_aside(spec, outcome, own[0], batch)]
+                outcome: own if outcome == ACCEPTED else [self._set_aside(name, outcome, own[0], batch)]
                 for outcome, own in insert.drafts.items()
             }
-            table.commit(drafts[ACCEPTED], batch=batch, properties=properties)
+            self.table(name).commit(drafts[ACCEPTED], batch=batch, properties=properties)
             return replace(insert, drafts=drafts)
 
     def _write(self, table: Table, spec: TableSpec, rows: DataFrame, dense_ids: bool) -> tuple[Insert, dict]:
@@ -211,8 +234,8 @@ class Warehouse:
         insert = Insert(self.spark, spec.name, dict(rows.dtypes), drafts, measured[ACCEPTED], measured[REJECTED])
         return insert, {"next_id": measured["next_id"]} if spec.has_identity else {}
 
-    def _set_aside(self, spec: TableSpec, outcome: str, draft: Draft, batch: Batch | None) -> Draft:
-        side_table = self.table(spec.name, outcome)
+    def _set_aside(self, name: str, outcome: str, draft: Draft, batch: Batch | None) -> Draft:
+        side_table = self.table(name, outcome)
         if not side_table.has_committed(batch):
             draft = side_table.adopt(draft)
             side_table.commit([draft], batch=batch)
