@@ -93,7 +93,9 @@ def compact_now_and_then(table: Table, every: int = 32) -> None:
 def with_places(table: Table) -> DataFrame:
     """The rows with where each is stored: its ``bucket``, its ``file_path`` and its ``position`` in that file."""
     bucket = F.coalesce(F.substring_index(stored_part(), "_", -1).try_cast("int"), F.lit(0))
-    return table.read().select(
+    # A table without folders reads as a constant, which has no file columns.
+    rows = table.read() if table.folders() else table.spark.read.schema(table.read().schema).parquet()
+    return rows.select(
         "*", bucket.alias("bucket"), "_metadata.file_path", F.col("_metadata.row_index").alias("position")
     )
 
