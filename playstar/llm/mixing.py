@@ -15,6 +15,7 @@ from playstar.operators.skew import lookup_join
 from playstar.storage.scratch import materialize, stored_step
 
 _DRAW_BITS = 53
+_SEEDS_TRIED = 16
 
 
 def word_count(text: Column) -> Column:
@@ -59,17 +60,19 @@ def plan_mix(
     """Decide how often each row goes into the mix, with :func:`source_targets` for ``source`` and ``weight``.
 
     A source's ``rate`` is its target over its size. Each of its documents gets the whole part of the rate as
-    ``copies``, and one more with the probability of the fraction. The draw is a hash of ``doc_id`` and ``seed``,
-    so reruns and retried tasks agree. ``size`` counts a row's tokens and defaults to :func:`word_count`.
+    ``copies``, and one more with the probability of the fraction. The draw is a hash of ``doc_id`` and a seed,
+    so reruns and retried tasks agree. Chance could take a source of few documents far from its target, so each
+    source uses the nearest of several seeds derived from ``seed``. ``size`` counts a row's tokens and defaults to
+    :func:`word_count`.
 
     The result has a row per input row: ``doc_id``, ``source``, ``size``, ``source_size``, ``target``, ``rate`` and
     ``copies``. Null is a source like any other. A source without weight or without words gets nothing. Repeated
     rows each count and share their draw, as do rows without ``doc_id``. Other columns are ignored.
     """
     sized = materialize(docs.select("doc_id", _source_key(), _size(size)))
-    rates = _source_rates(sized, weights, budget, max_repeats)
+    rates = _source_rates(sized, weights, budget, max_repeats, seed)
     return lookup_join(sized, rates, ["key"]).select(
-        "doc_id", "key.source", "size", "source_size", "target", "rate", _copies(seed)
+        "doc_id", "key.source", "size", "source_size", "target", "rate", _copies(F.col("seed")).alias("copies")
     )
 
 
@@ -90,10 +93,11 @@ def mix_sources(
 
     The texts are not shuffled unless the sources are too many to broadcast.
     """
-    rates = _source_rates(docs.select(_source_key(), _size(size)), weights, budget, max_repeats)
+    sized = materialize(docs.select("doc_id", _source_key(), _size(size)))
+    rates = _source_rates(sized, weights, budget, max_repeats, seed)
     rows = docs.select("doc_id", _source_key(), F.struct("*").alias("row"))
-    planned = lookup_join(rows, rates, ["key"], spread_by=["doc_id"]).select("row", _copies(seed))
-    return emit_copies(planned).select("row.*")
+    planned = lookup_join(rows, rates, ["key"], spread_by=["doc_id"])
+    return emit_copies(planned.withColumn("copies", _copies(F.col("seed")))).select("row.*")
 
 
 def _source_key() -> Column:
@@ -105,13 +109,14 @@ def _size(size: Column | None) -> Column:
     return (word_count(F.col("text")) if size is None else F.coalesce(size.cast("long"), F.lit(0))).alias("size")
 
 
-def _copies(seed: int) -> Column:
-    draw = F.shiftrightunsigned(F.xxhash64("doc_id", F.lit(seed)), 64 - _DRAW_BITS) / float(1 << _DRAW_BITS)
-    return (F.floor("rate") + (draw < F.col("rate") - F.floor("rate")).cast("long")).alias("copies")
+def _copies(seed: Column) -> Column:
+    draw = F.shiftrightunsigned(F.xxhash64("doc_id", seed), 64 - _DRAW_BITS) / float(1 << _DRAW_BITS)
+    return F.floor("rate") + (draw < F.col("rate") - F.floor("rate")).cast("long")
 
 
 @stored_step
-def _source_rates(sized: DataFrame, weights: DataFrame, budget: float, max_repeats: float) -> DataFrame:
+def _source_rates(sized: DataFrame, weights: DataFrame, budget: float, max_repeats: float, seed: int) -> DataFrame:
+    """Each source's ``key``, ``source_size``, ``target``, ``rate`` and chosen ``seed``."""
     sources = materialize(
         sized.groupBy("key")
         .agg(F.sum("size").alias("source_size"))
@@ -119,4 +124,14 @@ def _source_rates(sized: DataFrame, weights: DataFrame, budget: float, max_repea
         .withColumn("weight", F.greatest("weight", F.lit(0.0)))
     )
     rate = F.coalesce(F.try_divide("target", "source_size"), F.lit(0.0))
-    return source_targets(sources, budget, max_repeats).withColumn("rate", rate)
+    rates = source_targets(sources, budget, max_repeats).withColumn("rate", rate)
+
+    def miss(number: int) -> Column:
+        own = F.lit(seed * _SEEDS_TRIED + number).cast("long")
+        return F.struct(F.abs(F.sum(F.col("size") * _copies(own)) - F.col("target")).alias("miss"), own.alias("seed"))
+
+    return (
+        lookup_join(sized, rates, ["key"])
+        .groupBy("key", "source_size", "target", "rate")
+        .agg(F.least(*map(miss, range(_SEEDS_TRIED)))["seed"].alias("seed"))
+    )

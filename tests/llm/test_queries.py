@@ -69,13 +69,13 @@ def test_report_matches_its_definition(run, duck, query):
     assert_rows(run(query).select(expected.columns), expected.fetchall())
 
 
-def test_each_source_comes_as_near_its_target_as_chance_allows(run):
+def test_each_source_comes_nearer_its_target_than_chance_would_take_it(run):
     mix = run(queries.source_mix).toPandas()
     assert (mix.taken <= 2 * mix["size"]).all()
     for _, own in mix.groupby("source"):
         fraction = own.rate.iloc[0] % 1
         deviation = ((own["size"] ** 2).sum() * fraction * (1 - fraction)) ** 0.5
-        assert abs(own.taken.sum() - own.target.iloc[0]) <= 4 * deviation
+        assert abs(own.taken.sum() - own.target.iloc[0]) <= deviation
 
 
 @pytest.mark.parametrize(
