@@ -98,7 +98,7 @@ class LanguageModel:
 
 
 def fit_language_model(
-    docs: DataFrame, max_examples: int = 12_000, rounds: int = 3, optimiser: Ftrl = Ftrl()
+    docs: DataFrame, max_examples: int = 12_000, epochs: int = 3, optimiser: Ftrl = Ftrl()
 ) -> LanguageModel:
     """Learn the languages of the documents that have a ``lang`` and a letter in their ``text``.
 
@@ -119,7 +119,7 @@ def fit_language_model(
                 optimiser.learn(state, *_tf_idf(text, idf), languages.index(label))
 
         state = np.zeros((2, 1 << _BITS, len(languages)), np.float32)
-        state = train_in_shards(sample.where(~set_aside), F.octet_length("text"), state, train, rounds)
+        state = train_in_shards(sample.where(~set_aside), F.octet_length("text"), state, train, epochs)
         model = LanguageModel(languages, idf, optimiser.weights(state))
         return replace(model, temperature=_best_temperature(model, sample.where(set_aside)))
 

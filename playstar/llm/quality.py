@@ -64,7 +64,7 @@ def fit_quality_model(
     labels: DataFrame,
     max_examples: int = 20_000,
     dimensions: int = 8,
-    rounds: int = 4,
+    epochs: int = 4,
     learning_rate: float = 1.0,
 ) -> QualityModel:
     """Learn from at most ``max_examples`` of the ``labels``, which has ``doc_id`` and a ``label`` of 0 or 1.
@@ -79,7 +79,7 @@ def fit_quality_model(
         model, steps = model_of(parameters), max(len(shard), _LEAST_STEPS)
         examples = [(*_features(row["text"]), row["label"]) for row in shard.to_pylist()]
         for step, index in enumerate(np.random.default_rng(number).permutation(steps) % len(examples)):
-            model.learn(*examples[index], rate=learning_rate * (1 - (number + step / steps) / rounds))
+            model.learn(*examples[index], rate=learning_rate * (1 - (number + step / steps) / epochs))
 
     # Embeddings start at zero, so that words never seen in training say nothing.
     parameters = np.zeros(((1 << _BITS) + _CLASSES, dimensions), np.float32)
@@ -87,7 +87,7 @@ def fit_quality_model(
     binary = labels.select("doc_id", F.col("label").cast("int")).where("label IN (0, 1)")
     with scratch_scope(docs.sparkSession):
         sample = labelled_sample(docs, binary, max_examples)
-        return model_of(train_in_shards(sample, F.octet_length("text"), parameters, train, rounds))
+        return model_of(train_in_shards(sample, F.octet_length("text"), parameters, train, epochs))
 
 
 def _features(text: str) -> tuple[np.ndarray, np.ndarray]:

@@ -95,7 +95,7 @@ def fit_toxicity_model(
         rows = materialize(_training_rows(sample, cues, identity_terms))
         undecided = np.array([math.log(2), *[0.0] * len(cues)])
         weights = train_in_shards(
-            rows, 2 * F.size("entries"), undecided, lambda own, shard, _: _descend(own, shard, fairness, l1), rounds=1
+            rows, 2 * F.size("entries"), undecided, lambda own, shard, _: _descend(own, shard, fairness, l1), epochs=1
         ).tolist()
     return ToxicityModel({cue: weight for cue, weight in zip(cues, weights[1:]) if weight}, weights[0])
 

@@ -45,12 +45,12 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, max_examples: int, balan
 
 
 def train_in_shards(
-    examples: DataFrame, size: Column, parameters: np.ndarray, train: LocalTraining, rounds: int
+    examples: DataFrame, size: Column, parameters: np.ndarray, train: LocalTraining, epochs: int
 ) -> np.ndarray:
     """Train by iterative parameter mixing (McDonald, Hall and Mann, 2010).
 
-    The examples are dealt by ``draw`` into shards of bounded total ``size`` in bytes. In every round, each shard's
-    task calls ``train(parameters, examples, round)`` to improve its own copy in place, and Spark averages the
+    The examples are dealt by ``draw`` into shards of bounded total ``size`` in bytes. In every epoch, each shard's
+    task calls ``train(parameters, examples, epoch)`` to improve its own copy in place, and Spark averages the
     copies block by block, so Python receives one model however many shards there are.
     """
     total = examples.agg(F.sum(size + 16)).first()[0]
@@ -69,7 +69,7 @@ def train_in_shards(
         mean = np.mean(list_rows(copies["values"]), axis=0, dtype=np.float64)
         return pa.table({"block": copies["block"][:1], "values": list_column([mean], np.float32)})
 
-    for number in range(rounds):
+    for number in range(epochs):
         step = partial(improve, parameters, number)
         copies = shards.applyInArrow(lambda shard: step(shard), schema)
         blocks = copies.groupBy("block").applyInArrow(average, schema).toArrow().sort_by("block")

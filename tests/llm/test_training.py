@@ -24,12 +24,12 @@ def test_the_sample_is_bounded_balanced_and_independent_of_partitioning(spark):
     assert_rows(labelled_sample(docs.repartition(7), docs.repartition(3), 120, balanced=True), sample)
 
 
-def test_shards_start_each_round_from_the_average_of_all(spark):
+def test_shards_start_each_epoch_from_the_average_of_all(spark):
     def add_own_draw(parameters, shard, number):
         parameters += sum(shard["draw"].to_pylist())
 
     examples, start = spark.range(4).toDF("draw"), np.arange(60_000, dtype=np.float32).reshape(3, -1)
-    trained = train_in_shards(examples, F.lit(7 * 1024 * 1024), start, add_own_draw, rounds=2)
+    trained = train_in_shards(examples, F.lit(7 * 1024 * 1024), start, add_own_draw, epochs=2)
     assert np.array_equal(trained, start + 2 * 1.5)
 
 
