@@ -75,9 +75,9 @@ def repeated_spans(docs: DataFrame, length: int = 200, shard_bytes: int = 512 *
     pieces = union_all(_split_crowded_anchors(pieces, length, gram, shard_bytes))
     found = _repeats_within_pieces(_distinct_pieces(pieces), length, shard_bytes)
     return (
-        lookup_join(pieces.select("piece", "doc_id", "start"), found, ["piece"], spread_by=["doc_id", "start"])
+        lookup_join(pieces.drop("anchor", "bytes"), found, ["piece"], spread_by=["doc_id", "start"])
         .groupBy("doc_id")
-        .agg(F.expr("sort_array(collect_list(struct(start + first AS start, start + last AS end))) AS spans"))
+        .agg(F.expr("sort_array(collect_list(struct(start + first AS start, start + last + folded AS end))) AS spans"))
         .withColumn("spans", let(F.col("spans"), _merged))
     )
 
@@ -130,7 +130,7 @@ def _cut_pieces(texts: DataFrame, places: DataFrame, length: int) -> DataFrame:
     cut = "transform(sort_array(places), p -> struct(p.start, p.anchor, substr(bytes, p.start + 1, p.size) AS bytes))"
     return (
         texts.join(wanted, "doc_id")
-        .selectExpr("doc_id", f"inline({cut})")
+        .selectExpr("doc_id", "0 AS folded", f"inline({cut})")
         .where(F.octet_length("bytes") >= length)
         .withColumn("piece", digest(F.col("bytes")))
     )
@@ -159,19 +159,45 @@ def _split_crowded_anchors(pieces: DataFrame, length: int, gram: int, shard_byte
     yield pieces
 
 
+def _fold(piece: bytes, length: int, margin: int) -> list[tuple[int, int, int]]:
+    """Shorten a piece that is periodic inside its margins: the offset, size and folded bytes of what replaces it.
+
+    Two periods of suffixes hold every string of the periodic stretch, each twice. They stand for the whole
+    stretch, and the spans found in them are lengthened by the bytes that were folded away.
+    """
+    inner = piece[margin : len(piece) - margin]
+    period = inner.find(inner[:length], 1)
+    kept, edge = length + 2 * period - 1, margin + length - 1
+    if period < 1 or kept >= len(inner) or inner[period:] != inner[:-period]:
+        return [(0, len(piece), 0)]
+    return [(margin, kept, len(inner) - kept), *([(0, edge, 0), (len(piece) - edge, edge, 0)] if margin else [])]
+
+
 def _anchor_anew(pieces: DataFrame, length: int, gram: int) -> DataFrame:
+    """Cut pieces by a longer gram. No gram short of the full length divides periodic text, so that is folded."""
+    margin = length - gram
+
     def locate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for rows, *place, _ in _anchored(batch["bytes"], length, gram):
-                names = [*batch.column_names, "shift", "size", "finer"]
-                yield pa.record_batch([*batch.take(rows).columns, *place], names)
-
+            for rows, shifts, sizes, finer, _ in _anchored(batch["bytes"], length, gram):
+                cut, long = np.column_stack([rows, shifts, sizes, 0 * sizes, finer]), sizes > length + 3 * margin + 2
+                folded = [
+                    (row, shift + offset, *rest, anchor)
+                    for row, shift, size, _, anchor in cut[long].tolist()
+                    for offset, *rest in _fold(batch["bytes"][row].as_py()[shift : shift + size], length, margin)
+                ]
+                rows, *columns = np.vstack([cut[~long], *folded]).T
+                names = [*batch.column_names, "shift", "size", "more", "finer"]
+                yield pa.record_batch([*batch.take(rows).columns, *columns], names)
+
+    given = "doc_id long, start int, folded int, anchor long, bytes binary"
     return (
-        pieces.select("doc_id", "start", "anchor", "bytes")
-        .mapInArrow(locate, "doc_id long, start int, anchor long, bytes binary, shift int, size int, finer long")
+        pieces.select("doc_id", "start", "folded", "anchor", "bytes")
+        .mapInArrow(locate, f"{given}, shift long, size long, more long, finer long")
         .selectExpr(
             "doc_id",
-            "start + shift AS start",
+            "int(start + shift) AS start",
+            "int(folded + more) AS folded",
             "xxhash64(anchor, finer) AS anchor",
             "substr(bytes, shift + 1, size) AS bytes",
         )

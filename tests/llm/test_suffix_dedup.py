@@ -96,6 +96,14 @@ def test_a_passage_in_most_documents_is_split_over_shards(spark, no_broadcasts):
     assert_like_brute_force(spark, texts, 200, shard_bytes=2000)
 
 
+def test_periodic_text_in_many_documents_is_folded_without_changing_the_result(spark):
+    rng = random.Random(5)
+    units = ["a", "of the ", "é€", prose(rng, 4)]
+    stretches = [(rng.choice(units) * 900)[rng.randrange(9) : rng.randrange(90, 900)] for _ in range(120)]
+    texts = [f"{prose(rng, rng.randrange(9))}{stretch}{prose(rng, rng.randrange(9))}" for stretch in stretches]
+    assert_like_brute_force(spark, texts, 200, shard_bytes=2000)
+
+
 def test_repeated_rows_missing_ids_and_clashing_columns(spark):
     twice, once = (prose(random.Random(seed), 60) for seed in (3, 4))
     docs = with_extras(rows_of(spark, [(1, twice), (1, twice), (2, once), (None, once)]), "spans bytes start n_bytes")
