@@ -34,6 +34,15 @@ def digest(value: Column) -> Column:
     return F.unhex(F.substring(F.sha2(value, 256), 1, 32))
 
 
+def join_documents(docs: DataFrame, results: DataFrame, how: str = "inner") -> DataFrame:
+    """Join documents to short rows about them by ``doc_id``.
+
+    Such rows grow with the corpus, so they are never broadcast and the plan is the same at every size. Hashing
+    them spares sorting the texts.
+    """
+    return docs.join(results.hint("shuffle_hash"), "doc_id", how)
+
+
 def with_results(docs: DataFrame, results: DataFrame) -> DataFrame:
     """Every row with the result for its ``doc_id``, or nulls. Result columns replace those of the same name."""
-    return docs.drop(*[name for name in results.columns if name != "doc_id"]).join(results, "doc_id", "left")
+    return join_documents(docs.drop(*[name for name in results.columns if name != "doc_id"]), results, "left")

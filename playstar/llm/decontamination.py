@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playstar.llm.columns import ascii_lower, digest, let, with_results
+from playstar.llm.columns import ascii_lower, digest, join_documents, let, with_results
 from playstar.operators.skew import lookup_join
 from playstar.storage.scratch import materialize, stored_step
 
@@ -145,11 +145,9 @@ def find_passages(
 
         return F.transform("places", excerpt)
 
-    seen = (
-        docs.select("doc_id", "text")
-        .join(places.groupBy("doc_id").agg(F.expr("collect_list(struct(phrase, start)) AS places")), "doc_id")
-        .select("doc_id", F.inline_outer(let(words_of(F.col("text")), excerpts)))
-    )
+    wanted = places.groupBy("doc_id").agg(F.expr("collect_list(struct(phrase, start)) AS places"))
+    suspects = join_documents(docs.select("doc_id", "text"), wanted)
+    seen = suspects.select("doc_id", F.inline_outer(let(words_of(F.col("text")), excerpts)))
     in_reach = f"(word, i) -> array_position(slice(seen, i + 1, {2 * slop + 1}), word) > 0"
     in_place = f"slice(seen, {slop + 1}, size(words)) <=> words"
     matches = (
@@ -206,4 +204,4 @@ def contamination(
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, **options) -> DataFrame:
     """The rows that :func:`contamination` does not find contaminated."""
     tainted = contamination(docs, benchmark, **options).where("contaminated").select("doc_id")
-    return docs.join(tainted, "doc_id", "left_anti")
+    return join_documents(docs, tainted, "left_anti")

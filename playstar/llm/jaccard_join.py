@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from playstar.llm.arrays import list_rows
-from playstar.llm.columns import text_bytes
+from playstar.llm.columns import join_documents, text_bytes
 from playstar.llm.shingles import least_overlap, private_shingle_counts, rare_shingles, set_fingerprints, shingle_sets
 from playstar.llm.voronoi import PIVOTS, ROUNDING, Space, spanning_roots
 from playstar.operators.frames import union_all
@@ -72,7 +72,7 @@ def near_duplicates(
 def drop_near_duplicates(docs: DataFrame, **options) -> DataFrame:
     """The rows whose document has the smallest id of its :func:`near_duplicates` group, and those without id."""
     surplus = near_duplicates(docs, **options).where("doc_id != component_id").select("doc_id")
-    return docs.join(surplus, "doc_id", "left_anti")
+    return join_documents(docs, surplus, "left_anti")
 
 
 @stored_step
@@ -100,7 +100,7 @@ def _linkable_sets(texts: DataFrame, members: DataFrame, words: int, threshold:
         .where(F.expr("n_shingles - nvl(n_private, 0)") >= least_overlap(F.col("n_shingles"), threshold))
     )
     wanted = materialize(linkable.select("doc_id", "copies"))
-    return shingle_sets(texts.join(wanted, "doc_id").dropDuplicates(["doc_id"]), words)
+    return shingle_sets(join_documents(texts, wanted).dropDuplicates(["doc_id"]), words)
 
 
 @stored_step

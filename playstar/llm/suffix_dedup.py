@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playstar.llm.arrays import flat_bytes, run_heads, window_hashes, window_minima
-from playstar.llm.columns import digest, let, text_bytes, with_results
+from playstar.llm.columns import digest, join_documents, let, text_bytes, with_results
 from playstar.llm.suffix_array import repeated_starts
 from playstar.operators.frames import union_all
 from playstar.operators.skew import lookup_join
@@ -129,7 +129,7 @@ def _cut_pieces(texts: DataFrame, places: DataFrame, length: int) -> DataFrame:
     # Cutting before the rows multiply keeps a long text from being copied for each of its pieces.
     cut = "transform(sort_array(places), p -> struct(p.start, p.anchor, substr(bytes, p.start + 1, p.size) AS bytes))"
     return (
-        texts.join(wanted, "doc_id")
+        join_documents(texts, wanted)
         .selectExpr("doc_id", "0 AS folded", f"inline({cut})")
         .where(F.octet_length("bytes") >= length)
         .withColumn("piece", digest(F.col("bytes")))
