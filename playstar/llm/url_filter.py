@@ -2,18 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playstar.llm.columns import ascii_lower
-from playstar.operators.frames import literal_rows
+from playstar.operators.frames import literal_rows, union_all
 from playstar.operators.skew import lookup_join
-from playstar.session import shuffle_partitions
 from playstar.storage.scratch import materialize, stored_step
 
 _PARTS = r"://([^/?#]*)([^?#]*)(?:\?([^#]*))?"
-_BLOCKED = "blocked"
 _RULES_DDL = "tokens array<string>, support double, confidence double"
 
 
@@ -71,7 +68,6 @@ def mine_rules(
     min_support: float = 0.005,
     min_confidence: float = 0.9,
     min_urls: int = 10,
-    basket_tokens: int = 10,
 ) -> DataFrame:
     """Combinations of ``tokens``, rarest first, that predict blocking, with their ``support`` and ``confidence``.
 
@@ -79,8 +75,8 @@ def mine_rules(
     rows with a null are ignored. A rule must fit ``min_support`` of the URLs as blocked ones, and at least
     ``min_urls``. It is pruned if fewer of its tokens predict as well.
 
-    A URL of n frequent tokens has 2 ** n combinations, so FP-growth proposes rules from its ``basket_tokens``
-    most suspicious ones. Support and confidence are then counted on all tokens of all URLs.
+    All tokens of all URLs take part, and rules may be of any length. Of a URL's 2 ** n combinations, only those
+    that cannot be a rule are skipped.
     """
     spark = labelled.sparkSession
     examples = materialize(
@@ -101,33 +97,26 @@ def mine_rules(
         .agg(F.count("*").alias("urls"), F.count_if("blocked").alias("hits"))
         .where(F.col("hits") >= needed)
     )
-    baskets = materialize(
+    bases = materialize(
         lookup_join(postings, frequent, ["token"], spread_by=["url"])
         .groupBy("url", "blocked")
-        .agg(F.expr("sort_array(collect_list(struct(-hits / urls, token))).token AS items"))
-        .selectExpr(f"slice(items, 1, {basket_tokens}) || IF(blocked, array('{_BLOCKED}'), array()) AS items")
+        .agg(F.expr("sort_array(collect_list(struct(urls, token))).token AS rest"))
+        .groupBy("rest")
+        .agg(F.count_if("blocked").alias("hits"), F.count_if(~F.col("blocked")).alias("misses"))
+        .withColumn("prefix", F.array().cast("array<string>"))
     )
-    if not (basket_count := baskets.count()):
+    levels: list[DataFrame] = []
+    while not bases.isEmpty():
+        counted = _frequent_extensions(bases, needed)
+        levels.append(_without_idle_tokens(counted, levels[-1]) if levels else counted)
+        promising = levels[-1].where((F.col("ceiling") >= min_confidence) & (F.col("ceiling") > F.col("confidence")))
+        bases = _conditional_bases(bases, promising.select("tokens"))
+    if not levels:
         return literal_rows(spark, [], _RULES_DDL)
 
-    support = (needed - 0.5) / basket_count
-    growth = FPGrowth(minSupport=support, minConfidence=min_confidence, numPartitions=shuffle_partitions(spark))
-    itemsets = (
-        growth.fit(baskets)
-        .associationRules.where(F.array_contains("consequent", _BLOCKED))
-        .select(F.col("antecedent").alias("items"), F.explode("antecedent").alias("token"))
-    )
-    proposed = materialize(
-        lookup_join(materialize(itemsets), frequent, ["token"])
-        .groupBy("items")
-        .agg(F.expr("sort_array(collect_list(struct(urls, token))).token AS tokens"))
-        .drop("items")
-    )
     rules = materialize(
-        _fitting(examples, proposed)
-        .groupBy("tokens")
-        .agg(F.count_if("blocked").alias("hits"), F.avg(F.col("blocked").cast("int")).alias("confidence"))
-        .where((F.col("hits") >= needed) & (F.col("confidence") >= min_confidence))
+        union_all(levels)
+        .where(F.col("confidence") >= min_confidence)
         .select("tokens", (F.col("hits") / total).alias("support"), "confidence")
     )
     needless = (
@@ -138,6 +127,61 @@ def mine_rules(
     return rules.join(needless.distinct(), "tokens", "left_anti")
 
 
+def _extensions(bases: DataFrame) -> DataFrame:
+    """A row for each ``token`` of a base's ``rest``, with its ``place`` there and the ``tokens`` that it completes.
+
+    ``bases`` are FP-growth's conditional pattern bases. A row stands for the URLs that hold a ``prefix`` and the same
+    ``rest`` of commoner tokens, and counts the blocked ones as ``hits`` and the allowed ones as ``misses``.
+    """
+    each = bases.select("*", F.posexplode("rest").alias("place", "token"))
+    return each.withColumn("tokens", F.concat("prefix", F.array("token")))
+
+
+@stored_step
+def _frequent_extensions(bases: DataFrame, needed: float) -> DataFrame:
+    """The combinations of a prefix and one more token that fit ``needed`` blocked URLs, with their counts.
+
+    A combination with further tokens of the base fits whole rows of it, so it cannot be more confident than the best
+    of those rows. That bound is the ``ceiling``.
+    """
+    confidence = F.expr("hits / (hits + misses)")
+    return (
+        _extensions(bases)
+        .groupBy("tokens")
+        .agg(F.sum("hits").alias("hits"), F.sum("misses").alias("misses"), F.max(confidence).alias("ceiling"))
+        .where(F.col("hits") >= needed)
+        .withColumn("confidence", confidence)
+    )
+
+
+@stored_step
+def _without_idle_tokens(counted: DataFrame, shorter: DataFrame) -> DataFrame:
+    """Drop the combinations that fit as many allowed URLs as one of their ``shorter`` parts.
+
+    The extra token rules out blocked URLs only, so any rule that holds the combination predicts as well without it.
+    """
+    parts = counted.selectExpr("tokens", "misses", "explode(transform(tokens, t -> array_remove(tokens, t))) AS part")
+    known = shorter.selectExpr("tokens AS part", "misses")
+    idle = lookup_join(parts, known, ["part", "misses"], "left_semi", spread_by=["tokens"])
+    return counted.join(idle.select("tokens"), "tokens", "left_anti")
+
+
+@stored_step
+def _conditional_bases(bases: DataFrame, promising: DataFrame) -> DataFrame:
+    """The bases whose prefixes are the ``promising`` extensions. Rows that have become equal are merged."""
+    return (
+        lookup_join(_extensions(bases), promising, ["tokens"], "left_semi", spread_by=["rest"])
+        .groupBy("prefix", "rest", "hits", "misses")
+        .agg(F.expr("sort_array(collect_list(struct(place, token))).token AS kept"))
+        .selectExpr("prefix", "kept AS rest", "hits", "misses")
+        .transform(_extensions)
+        .selectExpr("tokens AS prefix", "slice(rest, place + 2, size(rest)) AS rest", "hits", "misses")
+        .where("size(rest) > 0")
+        .groupBy("prefix", "rest")
+        .agg(F.sum("hits").alias("hits"), F.sum("misses").alias("misses"))
+    )
+
+
 def _fitting(rows: DataFrame, rules: DataFrame) -> DataFrame:
     """Join rows to the rules whose tokens are all ``held``, through an index of each rule under its rarest token."""
     index = rules.withColumn("token", F.get("tokens", 0))

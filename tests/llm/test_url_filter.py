@@ -57,6 +57,45 @@ def test_mined_rules_equal_a_search_of_all_combinations(spark, mined):
     assert frozenset(["host:free", "path:bets"]) in expected
 
 
+def test_words_that_look_harmless_alone_are_found_behind_a_long_template(spark):
+    site = "https://www.hot.test/shop/view/item?utm=mail&ref"
+    rows = [(f"{site}={n}{'&free&bets' * (n < 250)}", n < 250) for n in range(1000)]
+    rows += [(f"https://other.example/{n}?{word}", False) for word in ("free", "bets") for n in range(1000)]
+    template = pages_of(spark, [f"{site}=0"]).select(tokens_of(F.col("url"))).first()[0]
+    words = ("query:free", "query:bets")
+    pairs = [words, *[(token, word) for token in template for word in words]]
+    found = {frozenset(row.tokens): row[1:] for row in mine_rules(labelled_of(spark, rows)).collect()}
+    assert len(template) == 10 and found == dict.fromkeys(map(frozenset, pairs), (250 / 3000, 1.0))
+
+
+def test_rules_of_long_urls_equal_a_search_of_all_combinations(spark, no_broadcasts):
+    rng, rows = random.Random(1), []
+    for number in range(150):
+        words = [word for word in "abcdefghijkl" if rng.random() < 0.8]
+        blocked = rng.random() < (0.9 if {*"abc"} <= {*words} else 0.2)
+        rows.append((f"x://site/{'/'.join(words)}#{number}", blocked))
+    labelled, labels = labelled_of(spark, rows), {}
+    for tokens, blocked in labelled.select(tokens_of(F.col("url")), "blocked").collect():
+        for size in range(1, len(tokens) + 1):
+            for combination in combinations(tokens, size):
+                labels.setdefault(frozenset(combination), []).append(blocked)
+    strong = {own: sum(seen) / len(seen) for own, seen in labels.items() if sum(seen) >= max(10, 0.9 * len(seen))}
+    expected = {
+        own: (sum(labels[own]) / 150, confidence)
+        for own, confidence in strong.items()
+        if not any(other < own and strong[other] >= confidence for other in strong)
+    }
+    assert max(map(len, labels)) == 13 and len(expected) > 20
+    assert {frozenset(row.tokens): row[1:] for row in mine_rules(labelled).collect()} == expected
+
+
+def test_a_rule_may_need_many_tokens(spark):
+    words = "abcdefghijk"
+    rows = [(f"x:///{'/'.join(words)}#{n}", True) for n in range(10)]
+    rows += [(f"x:///{'/'.join(words.replace(word, ''))}#{n}", False) for word in words for n in range(2)]
+    assert [row.tokens for row in mine_rules(labelled_of(spark, rows)).collect()] == [[f"path:{w}" for w in words]]
+
+
 def test_mined_rules_decide_where_no_listed_one_fits(spark, mined, no_broadcasts):
     expected = [
         ("http://FREE.new.org/sport-bets", None, "block"),
