@@ -12,17 +12,19 @@ from __future__ import annotations
 
 import math
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playstar.llm.arrays import list_rows
 from playstar.llm.training import labelled_sample, per_text, train_in_shards
+from playstar.session import side_by_side
 from playstar.storage.scratch import materialize, scratch_scope
 
 # Sets of English terms for groups of people, each of which can stand in for the others in a sentence.
@@ -43,8 +45,9 @@ _SENTENCE_END = re.compile(r"[.!?\n]+")
 # Each word also stands for those with one more letter, and for those that differ from it in the last one to four.
 _MASKS = ((None, "?"), (-1, "?"), (-2, "??"), (-3, "???"), (-4, "????"))
 _SHORTEST_STEM = 3
-# Hundreds of thousands of cues are tested, so each must be significant at about one in a hundred thousand.
-_LEAST_CHI_SQUARE = 20
+# Many labels let chance cues through a low chi-square, and few keep true cues under a high one, so validation chooses.
+_LEAST_CHI_SQUARES = (40, 20, 10, 5, 2.5, 0)
+_FOLDS = 5
 _SWEEPS = 60
 _LONGEST_STEP = 0.5
 _LEAST_EVIDENCE = 1e-3
@@ -85,18 +88,35 @@ def fit_toxicity_model(
 
     The loss is the log loss, plus ``fairness`` times the squared change in evidence under each swap of identity
     terms, plus ``l1`` times the size of the weights. The model chooses from the ``max_cues`` cues that are most
-    associated with the label. Other labels, null ones and those without a document are ignored; with none at
-    all, every text scores 0.5.
+    associated with the label. Cross-validation on the same labels decides how significant a cue must be, if at all.
+    Other labels, null ones and those without a document are ignored; with none at all, every text scores 0.5.
     """
     binary = labels.select("doc_id", F.col("label").cast("int")).where("label IN (0, 1)")
     with scratch_scope(docs.sparkSession):
         sample = labelled_sample(docs, binary, max_examples)
-        cues = _telling_cues(sample, max_cues)
-        rows = materialize(_training_rows(sample, cues, identity_terms))
+        *without_fold, ranking = _telling_cues(sample, max_cues)
+        cues = sorted(set(ranking).union(*without_fold))
+        numbers = {cue: number for number, cue in enumerate(cues, 1)}
+        rows = materialize(_training_rows(sample, numbers, identity_terms))
         undecided = np.array([math.log(2), *[0.0] * len(cues)])
-        weights = train_in_shards(
-            rows, 2 * F.size("entries"), undecided, lambda own, shard, _: _descend(own, shard, fairness, l1), epochs=1
-        ).tolist()
+
+        def fit(part: DataFrame, ranked: Mapping[str, float], bars: Sequence[float]) -> np.ndarray:
+            """A row of weights for each least chi-square in ``bars``."""
+            admitted = [np.array([0, *[numbers[cue] for cue in ranked if ranked[cue] >= bar]]) for bar in bars]
+
+            def train(models: np.ndarray, shard: pa.Table, _: int) -> None:
+                for own, free in zip(models, admitted):
+                    _descend(own, free, shard, fairness, l1)
+
+            return train_in_shards(part, 2 * F.size("entries"), np.tile(undecided, (len(bars), 1)), train, epochs=1)
+
+        def validate(fold: int) -> np.ndarray:
+            left_out = F.pmod("draw", F.lit(_FOLDS)) == fold
+            models = fit(rows.where(~left_out), without_fold[fold], _LEAST_CHI_SQUARES)
+            return _squared_errors(rows.where(left_out), models)
+
+        errors = sum(side_by_side(docs.sparkSession, [partial(validate, fold) for fold in range(_FOLDS)]))
+        weights = fit(rows, ranking, [_LEAST_CHI_SQUARES[errors.argmin()]])[0].tolist()
     return ToxicityModel({cue: weight for cue, weight in zip(cues, weights[1:]) if weight}, weights[0])
 
 
@@ -115,39 +135,53 @@ def _cues(text: str) -> set[str]:
     return words.union(stems)
 
 
-def _telling_cues(sample: DataFrame, max_cues: int) -> list[str]:
-    """The cues that significantly raise the odds of label 1, and at least double them, the strongest first."""
+def _telling_cues(sample: DataFrame, max_cues: int) -> list[dict[str, float]]:
+    """The chi-square of the cues that at least double the odds of label 1, the strongest first.
+
+    There is one ranking for the texts outside each fold, and a last one for all texts.
+    """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            holders = Counter(), Counter()
-            for text, label in zip(batch["text"], batch["label"].to_pylist()):
-                holders[label].update(_cues(text.as_py()))
-            for label, counts in enumerate(holders):
-                if counts:
-                    yield pa.record_batch({"cue": [*counts], "label": [label] * len(counts), "n": [*counts.values()]})
-
-    total, toxic = sample.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
-    clean = total - toxic
-    ranked = (
-        sample.mapInArrow(count, "cue string, label long, n long")
-        .groupBy("cue")
-        .agg(F.expr("double(sum(label * n)) AS a"), F.expr("double(sum((1 - label) * n)) AS b"))
-        .selectExpr("cue", "a + b AS n", f"a * ({clean} - b) AS pro", f"b * ({toxic} - a) AS contra")
-        .withColumn("excess", F.expr(f"greatest(pro - contra - {total} / 2, 0)"))
-        .withColumn("chi_square", F.expr(f"try_divide({total} * excess * excess, n * ({total} - n) * {toxic * clean})"))
-        .where(f"n > 1 AND chi_square >= {_LEAST_CHI_SQUARE} AND pro >= 2 * contra")
-        .orderBy(F.desc("chi_square"), F.col("cue").endswith("?"), F.length("cue").desc(), "cue")
-    )
-    return [row.cue for row in ranked.limit(max_cues).collect()]
-
-
-def _training_rows(sample: DataFrame, cues: Sequence[str], identity_terms: Sequence[Sequence[str]]) -> DataFrame:
+            holders = defaultdict(Counter)
+            for text, label, fold in zip(batch["text"], batch["label"].to_pylist(), batch["fold"].to_pylist()):
+                holders[label, fold].update(_cues(text.as_py()))
+            for (label, fold), counts in holders.items():
+                if size := len(counts):
+                    columns = {"cue": [*counts], "label": [label] * size, "fold": [fold] * size}
+                    yield pa.record_batch(columns | {"n": [*counts.values()]})
+
+    def outside_each_fold(label: int) -> Column:
+        return F.array(*[F.expr(f"sum(IF(label = {label} AND fold != {fold}, n, 0))") for fold in range(_FOLDS + 1)])
+
+    folded = sample.withColumn("fold", F.pmod("draw", F.lit(_FOLDS)))
+    tallies = outside_each_fold(1).alias("toxic"), outside_each_fold(0).alias("clean")
+    texts = folded.withColumn("n", F.lit(1)).agg(*tallies).first()
+    counted = folded.mapInArrow(count, "cue string, label long, fold long, n long").groupBy("cue").agg(*tallies)
+    seen_in_toxic = materialize(counted.where(F.col("toxic")[_FOLDS] > 0))
+
+    def rank(fold: int) -> dict[str, float]:
+        toxic, clean = texts.toxic[fold] or 0, texts.clean[fold] or 0
+        total = toxic + clean
+        chi_square = F.expr(f"try_divide({total} * excess * excess, n * ({total} - n) * {toxic * clean})")
+        ranked = (
+            seen_in_toxic.selectExpr("cue", f"double(toxic[{fold}]) AS a", f"double(clean[{fold}]) AS b")
+            .selectExpr("cue", "a + b AS n", f"a * ({clean} - b) AS pro", f"b * ({toxic} - a) AS contra")
+            .withColumn("excess", F.expr(f"greatest(pro - contra - {total} / 2, 0)"))
+            .withColumn("chi_square", chi_square)
+            .where("n > 1 AND chi_square IS NOT NULL AND pro >= 2 * contra")
+            .orderBy(F.desc("chi_square"), F.col("cue").endswith("?"), F.length("cue").desc(), "cue")
+        )
+        return {row.cue: row.chi_square for row in ranked.limit(max_cues).collect()}
+
+    return [*side_by_side(sample.sparkSession, [partial(rank, fold) for fold in range(_FOLDS + 1)])]
+
+
+def _training_rows(sample: DataFrame, numbers: Mapping[str, int], identity_terms: Sequence[Sequence[str]]) -> DataFrame:
     """A sparse row for each text, and one without label for the difference that each swap makes.
 
     ``entries`` holds weight numbers, negated where the weight is subtracted. Number 0 is the bias.
     """
-    numbers = {cue: number for number, cue in enumerate(cues, 1)}
 
     def numbered(text: str) -> set[int]:
         return {numbers[cue] for cue in numbers.keys() & _cues(text)}
@@ -166,8 +200,28 @@ def _training_rows(sample: DataFrame, cues: Sequence[str], identity_terms: Seque
     return sample.mapInArrow(encode, "draw long, label int, entries array<int>")
 
 
-def _descend(weights: np.ndarray, rows: pa.Table, fairness: float, l1: float) -> None:
-    """Minimise the convex loss from zero weights by coordinate descent, with Newton steps of bounded length."""
+def _squared_errors(rows: DataFrame, models: np.ndarray) -> np.ndarray:
+    """For each row of weights, the summed squares of the differences between the texts' scores and their labels.
+
+    Unlike the log loss, this is not swayed by the few toxic texts that hold no known cue.
+    """
+
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        errors = np.zeros(len(models))
+        for batch in batches:
+            for row in batch.to_pylist():
+                errors += (row["label"] + np.expm1(-models[:, row["entries"]].sum(axis=1, dtype=np.float64))) ** 2
+        yield pa.record_batch({"errors": [errors]})
+
+    per_task = rows.where("label IS NOT NULL").mapInArrow(measure, "errors array<double>").collect()
+    return sum((np.array(row.errors) for row in per_task), np.zeros(len(models)))
+
+
+def _descend(weights: np.ndarray, free: np.ndarray, rows: pa.Table, fairness: float, l1: float) -> None:
+    """Minimise the convex loss from zero weights by coordinate descent, with Newton steps of bounded length.
+
+    Only the weights whose numbers are in ``free`` move, in that order.
+    """
     is_swap, labels = rows["label"].is_null().to_numpy(), rows["label"].fill_null(0).to_numpy()
     per_row = list_rows(rows["entries"])
     entries, owners = np.concatenate(per_row), np.repeat(np.arange(len(rows)), list(map(len, per_row)))
@@ -179,7 +233,7 @@ def _descend(weights: np.ndarray, rows: pa.Table, fairness: float, l1: float) ->
     evidence = np.full(len(rows), _LEAST_EVIDENCE)
     for sweep in range(_SWEEPS):
         # Most weights stay at zero, so those are looked at only now and then.
-        for number in range(len(weights)) if sweep % 10 == 0 else np.flatnonzero(weights):
+        for number in free if sweep % 10 == 0 else free[weights[free] != 0]:
             holders, signs = columns[number]
             own, swaps, toxic = evidence[holders], is_swap[holders], labels[holders] == 1
             odds_against = 1 / np.expm1(own[toxic].clip(_LEAST_EVIDENCE, 50))

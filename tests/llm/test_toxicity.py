@@ -57,6 +57,15 @@ def test_unseen_insults_are_caught_whomever_they_target(model):
     assert all(model.probability(text) < 0.3 for text, label in examples(2, 300) if not label)
 
 
+def test_insults_that_few_labelled_texts_hold_are_learned(spark):
+    # Made up for the test: each insult is in four of sixty texts.
+    rng = random.Random(4)
+    rows = [(f"{prose(rng, 10)} {insult}", 1) for insult in INSULTS * 4] + [(prose(rng, 11), 0) for _ in range(44)]
+    small = fitted(spark, rows)
+    assert all(small.probability(f"what a {insult}") > 0.3 for insult in INSULTS)
+    assert small.probability("what a day") < 0.3
+
+
 def test_odd_rows_and_clashing_columns(spark, model):
     long = prose(random.Random(3), 100_000)
     rows = [(1, None), (2, ""), (3, long), (4, f"{long} zorknid"), (None, "zorknid"), (2, "")]
