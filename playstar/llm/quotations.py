@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from playstar.llm.columns import let
 from playstar.llm.trees import depth_first_order
 from playstar.operators.ids import with_global_rank
-from playstar.operators.skew import lookup_join
+from playstar.operators.skew import lookup_join, with_group_totals
 from playstar.storage.scratch import materialize, stored_step
 
 CHAT_TEMPLATE = "<|im_start|>%s\n%s<|im_end|>\n"
@@ -19,16 +19,18 @@ CHAT_TEMPLATE = "<|im_start|>%s\n%s<|im_end|>\n"
 _MARKS = r"^[ \t>]*"
 _ATTRIBUTION = r"\b(wrote|writes|said):\s*$"
 _SENTENCE_END = r"[.!?]\s"
+_NOT_ALPHANUMERIC = r"[^\p{L}\p{N}]+"
 
 
 @stored_step
 def link_replies(messages: DataFrame, min_passage_chars: int = 10) -> DataFrame:
     """Find the message that each one answers, and strip its quotes.
 
-    A line's quote level is the number of ``>`` that lead it, outside code fences. Quoted lines and sentences of
-    at least ``min_passage_chars`` are traced, whatever their case, punctuation or wrapping, to the earlier
-    message of the conversation that first said them. A message answers the one that it quotes at the lowest
-    level, then at most length, then the latest; without a traced quote, it answers the one before it.
+    A line's quote level is the number of ``>`` that lead it, outside code fences. Quoted lines and sentences are
+    traced, whatever their case, punctuation or wrapping, to the earlier message of the conversation that first said
+    them. One of fewer than ``min_passage_chars`` letters and digits may be repeated by chance, so if several earlier
+    messages said it, it is traced only together with those that follow it. A message answers the one that it quotes
+    at the lowest level, then at most length, then the latest; without a traced quote, it answers the one before it.
 
     The result has ``conv_id``, ``turn``, ``role`` and:
 
@@ -117,15 +119,28 @@ def _numbered(messages: DataFrame) -> DataFrame:
     return with_global_rank(materialize(parsed), "node", "conv_id", F.asc_nulls_last("turn"), "role", "tie")
 
 
+def _pieces(separator: str, min_chars: int) -> Column:
+    """The normalised pieces of ``text``, and each short one continued by the next ones until it has ``min_chars``."""
+
+    def with_runs(pieces: Column) -> Column:
+        def extended(run: Column, piece: Column) -> Column:
+            return F.when(F.length(run) < min_chars, F.concat(run, piece)).otherwise(run)
+
+        def run_from(piece: Column, index: Column) -> Column:
+            following = F.slice(pieces, index + 2, min_chars)
+            return F.when(F.length(piece) < min_chars, F.aggregate(following, piece, extended))
+
+        return F.concat(pieces, F.array_compact(F.transform(pieces, run_from)))
+
+    pieces = F.transform(F.split("text", separator), lambda own: F.lower(F.regexp_replace(own, _NOT_ALPHANUMERIC, "")))
+    return let(F.array_remove(pieces, ""), with_runs)
+
+
 def _passages(rows: DataFrame, min_chars: int) -> DataFrame:
-    """A row per line and sentence of ``text``, as its normalised length ``chars`` and its hash ``passage``."""
-    pieces = F.array_union(F.split("text", "\n"), F.split("text", _SENTENCE_END))
-    normalised = F.lower(F.regexp_replace("piece", r"[^\p{L}\p{N}]+", ""))
+    """A row per line, sentence and run of short ones in ``text``, as its length ``chars`` and its hash ``passage``."""
     return (
-        rows.withColumn("piece", F.explode_outer(pieces))
-        .withColumn("piece", F.explode(F.array(normalised)))
+        rows.withColumn("piece", F.explode(F.array_union(_pieces("\n", min_chars), _pieces(_SENTENCE_END, min_chars))))
         .withColumns({"thread": F.struct("conv_id"), "passage": F.xxhash64("piece"), "chars": F.length("piece")})
-        .where(F.col("chars") >= min_chars)
         .drop("conv_id", "text", "piece")
     )
 
@@ -133,15 +148,23 @@ def _passages(rows: DataFrame, min_chars: int) -> DataFrame:
 @stored_step
 def _traced_quotes(numbered: DataFrame, min_chars: int) -> DataFrame:
     """For each ``node`` with a traced quote: its ``quotes``, and the node that it has ``answered``."""
+    keys = ["thread", "passage"]
+    said = materialize(_passages(numbered.select("conv_id", "node", "turn", "text"), min_chars))
+    repeats = (
+        with_group_totals(said.where(F.col("chars") < min_chars), keys, original=F.min("node"))
+        .where("node > original")
+        .groupBy(*keys)
+        .agg(F.min("node").alias("ambiguous_after"))
+    )
     originals = (
-        _passages(numbered.select("conv_id", "node", "turn", "text"), min_chars)
-        .groupBy("thread", "passage")
+        said.groupBy(*keys)
         .agg(F.min("node").alias("original"), F.min_by("turn", "node").alias("turn"))
+        .join(repeats, keys, "left")
     )
-    quoted = _passages(numbered.select("conv_id", "node", F.inline("quoted")), min_chars).distinct()
+    quoted = _passages(numbered.select("conv_id", "node", F.inline("quoted")), min_chars)
     return (
-        lookup_join(materialize(quoted), originals, ["thread", "passage"])
-        .where("original < node")
+        lookup_join(materialize(quoted), originals, keys)
+        .where("original < node AND node <= nvl(ambiguous_after, node)")
         .groupBy("node", "level", "original", "turn")
         .agg(F.sum("chars").alias("chars"))
         .groupBy("node")

@@ -41,6 +41,23 @@ def test_nested_rewrapped_and_foreign_quotes(spark):
     assert sorted(rendered) == [(1, 0), (1, 1), (1, 2), (2, 0)]
 
 
+def quoted_turns(spark, texts):
+    linked = link_replies(messages_of(spark, [(1, turn, "user", text) for turn, text in enumerate(texts)]))
+    return [(row.turn, [quote.turn for quote in row.quotes]) for row in linked.orderBy("position").collect()]
+
+
+def test_a_short_quote_is_traced_while_only_one_earlier_message_said_it(spark, no_broadcasts):
+    # These turns are made up for the test.
+    texts = ["Tea?", "Lunch is at noon.\n...", "> tea\nTea!", "> Tea?\n> ...\nWho asks?"]
+    assert quoted_turns(spark, texts) == [(0, []), (1, []), (2, [0]), (3, [])]
+
+
+def test_short_lines_that_several_messages_said_are_traced_together(spark):
+    # These turns are made up for the test.
+    texts = ["Go left.", "Then up.", "Go left.\nThen up.\nRing twice.", "Is it far?", "> Go left.\n> Then up.\nFound."]
+    assert quoted_turns(spark, texts) == [(0, []), (1, []), (2, []), (3, []), (4, [2])]
+
+
 def test_planted_quotes_come_back_as_their_tree(spark, no_broadcasts):
     rng, rows, expected = random.Random(0), [], []
     for conv_id, size in enumerate([300, 1, 2, 8, 9, 33]):
