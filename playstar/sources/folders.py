@@ -7,21 +7,23 @@ that begin with a dot or end in ``._COPYING_``.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Collection, Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass, replace
 from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playstar.operators.frames import literal_rows
+from playstar.operators.frames import literal_rows, union_all
 from playstar.storage.files import Folder, as_strings
-from playstar.storage.scratch import scratch_folder
 
 _MARKERS = ("_SUCCESS", "_temporary")
 # Paths are names, not patterns, and folders such as ``day=1`` are no partitions.
 _LITERAL_PATHS = {"__globPaths__": False, "recursiveFileLookup": True}
-_BINARY_FILE_DDL = "path string, modificationTime timestamp, length bigint, content binary"
+_SOURCES = "org.apache.spark.sql.execution.datasources"
+_TEXT, _BINARY_FILE = f"{_SOURCES}.text.TextFileFormat", f"{_SOURCES}.binaryfile.BinaryFileFormat"
+_DDL = {_TEXT: "value string", _BINARY_FILE: "path string, modificationTime timestamp, length bigint, content binary"}
+_METADATA_DDL = "file_path string, file_modification_time timestamp"
 
 
 def source_path() -> Column:
@@ -31,11 +33,11 @@ def source_path() -> Column:
 
 @dataclass(frozen=True)
 class SourceFiles:
-    """The locations of the files that Spark reads, and of the ``hidden`` ones with their modification times."""
+    """The locations of the files that Spark lists, and of the ``hidden`` ones."""
 
     spark: SparkSession
     visible: Sequence[str]
-    hidden: Mapping[str, int]
+    hidden: Sequence[str]
 
     @classmethod
     def below(cls, spark: SparkSession, location: str) -> SourceFiles:
@@ -50,22 +52,22 @@ class SourceFiles:
 
         listed = spark.read.options(**_LITERAL_PATHS).text(location)._jdf.inputFiles()
         paths = [unquote(path).replace(":///", ":/") for path in as_strings(spark._jvm, listed)]
-        found, depth = {}, 0
+        found, depth = set(), 0
         while root.has_match("*/" * depth + "*"):
             for match in root.matching("*/" * depth + "_*"):
                 if is_hidden(match) and not any(step in _MARKERS for step in steps(match)):
-                    found |= root.files_at(match)
+                    found.update(root.files_at(match))
             depth += 1
-        hidden = {
-            path: modified
-            for path, modified in found.items()
+        hidden = [
+            path
+            for path in sorted(found)
             if not any(step in _MARKERS or step.startswith(".") or step.endswith("._COPYING_") for step in steps(path))
-        }
+        ]
         return cls(spark, [path for path in paths if not is_hidden(path)], hidden)
 
     def only(self, paths: Collection[str]) -> SourceFiles:
         """Those of the files that have one of the given locations."""
-        hidden = {path: modified for path, modified in self.hidden.items() if path in paths}
+        hidden = [path for path in self.hidden if path in paths]
         return replace(self, visible=[path for path in self.visible if path in paths], hidden=hidden)
 
     def listing(self) -> DataFrame:
@@ -74,36 +76,62 @@ class SourceFiles:
 
     def lines(self) -> DataFrame:
         """``file_path`` and the ``content`` of each line. Only line feeds end lines, and large files are split."""
-        lines = self._read(lambda: self.spark.read.format("text").option("lineSep", "\n"), "binary(value)")
-        return lines.drop("modified_at")
+        return self._read(_TEXT, "binary(value)", lineSep="\n").drop("modified_at")
 
     def contents(self) -> DataFrame:
         """``file_path``, the UTC time ``modified_at`` and the ``content`` of each file. An empty one has no time."""
-        files = self._read(lambda: self.spark.read.format("binaryFile").schema(_BINARY_FILE_DDL), "content")
+        files = self._read(_BINARY_FILE, "content")
         empty = self.listing().join(files.select("file_path"), "file_path", "left_anti")
         return files.unionByName(empty.withColumn("content", F.lit(b"")), allowMissingColumns=True)
 
-    def _read(self, new_reader: Callable[[], DataFrameReader], content: str) -> DataFrame:
+    def _read(self, source: str, content: str, **options: str) -> DataFrame:
         strings = getattr(self.spark._jvm, "org.apache.commons.lang3.StringUtils")
-
-        def load(paths: Sequence[str]) -> DataFrame:
-            in_bulk = strings.splitByWholeSeparator("\0".join(paths), "\0")
-            return DataFrame(new_reader().options(**_LITERAL_PATHS)._jreader.load(in_bulk), self.spark).select(
-                source_path().alias("file_path"),
-                F.expr("unix_millis(_metadata.file_modification_time) AS modified"),
-                F.expr(content).alias("content"),
-            )
-
-        rows = load(self.visible)
+        in_bulk = strings.splitByWholeSeparator("\0".join(self.visible), "\0")
+        reader = self.spark.read.format(source).schema(_DDL[source]).options(**_LITERAL_PATHS, **options)
+        scans = [DataFrame(reader._jreader.load(in_bulk), self.spark)]
         if self.hidden:
-            # No option makes Spark read these, so it is given scratch copies under other names.
-            copies, originals = Folder(self.spark, scratch_folder(self.spark, "hidden")), []
-            for number, (path, modified) in enumerate(self.hidden.items()):
-                name = f"{number}-{path.rpartition('/')[2]}"
-                copies.copy_in(path, name)
-                originals.append((f"{copies.uri}/{name}", path, modified))
-            named = literal_rows(self.spark, originals, "copy string, file_path string, modified bigint")
-            copied = load([copy for copy, *_ in originals]).selectExpr("file_path AS copy", "content")
-            rows = rows.unionByName(copied.join(named, "copy").drop("copy"))
-        modified_at = "timestampadd(MILLISECOND, modified, TIMESTAMP_NTZ '1970-01-01') AS modified_at"
-        return rows.selectExpr("file_path", modified_at, "content")
+            scans.append(_scan_unlisted(self.spark, self.hidden, source, options))
+        modified = "unix_millis(_metadata.file_modification_time)"
+        columns = (
+            source_path().alias("file_path"),
+            F.expr(f"timestampadd(MILLISECOND, {modified}, TIMESTAMP_NTZ '1970-01-01') AS modified_at"),
+            F.expr(content).alias("content"),
+        )
+        return union_all(scan.select(*columns) for scan in scans)
+
+
+def _scan_unlisted(spark: SparkSession, paths: Sequence[str], source: str, options: Mapping[str, str]) -> DataFrame:
+    """The rows and ``_metadata`` of files of any name, read where they lie by tasks.
+
+    It is Spark's listing that hides names, and no option stops it. So the files are split and dealt to tasks here,
+    with the JVM classes that an ordinary scan uses for that.
+    """
+    jvm, session, sql = spark._jvm, spark._jsparkSession, spark._jvm.org.apache.spark.sql
+    sources, as_seq = sql.execution.datasources, jvm.PythonUtils.toSeq
+    file_format, own_options = getattr(jvm, source)(), jvm.PythonUtils.toScalaMap(options)
+    settings = session.sessionState().newHadoopConfWithOptions(own_options)
+    new_path, described = jvm.org.apache.hadoop.fs.Path, sources.FileStatusWithMetadata
+    no_partition, no_metadata = sql.catalyst.InternalRow.empty(), jvm.PythonUtils.toScalaMap({})
+
+    statuses = [(path, path.getFileSystem(settings).getFileStatus(path)) for path in map(new_path, paths)]
+    files = [(path, described(status, no_metadata)) for path, status in statuses if status.getLen()]
+    together = sources.PartitionDirectory(no_partition, as_seq([file for _, file in files]))
+    split_bytes = sources.FilePartition.maxSplitBytes(session, as_seq([together]))
+    split, pieces = sql.execution.PartitionedFileUtil.splitFiles, jvm.scala.collection.mutable.ArrayBuffer()
+    for path, file in files:
+        pieces.addAll(split(file, path, file_format.isSplitable(session, own_options, path), split_bytes, no_partition))
+
+    schema, metadata = map(sql.types.StructType.fromDDL, (_DDL[source], _METADATA_DDL))
+    scan = sources.FileScanRDD(
+        session,
+        file_format.buildReaderWithPartitionValues(
+            session, schema, sql.types.StructType(), schema, as_seq([]), own_options, settings
+        ),
+        sources.FilePartition.getFilePartitions(session, pieces.toSeq(), split_bytes),
+        schema,
+        sql.catalyst.types.DataTypeUtils.toAttributes(metadata),
+        file_format.fileConstantMetadataExtractors(),
+        sql.catalyst.FileSourceOptions(own_options),
+    )
+    rows = session.internalCreateDataFrame(scan, schema.merge(metadata, True), False)
+    return DataFrame(rows, spark).withColumn("_metadata", F.struct("file_path", "file_modification_time"))

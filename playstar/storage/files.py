@@ -66,20 +66,13 @@ class Folder:
         """The locations of the files and folders whose path below this one matches a glob pattern."""
         return self._locations(self._glob(pattern))
 
-    def files_at(self, location: str) -> dict[str, int]:
-        """The file at a location, or all files below it, with the epoch milliseconds of their last change."""
-        found, files = {}, self._fs.listFiles(self._new_path(location), True)
+    def files_at(self, location: str) -> list[str]:
+        """The location of the file at a location, or those of all files below it."""
+        found, files = [], self._fs.listFiles(self._new_path(location), True)
         while files.hasNext():
-            status = files.next()
-            found[status.getPath().toString()] = status.getModificationTime()
+            found.append(files.next().getPath().toString())
         return found
 
-    def copy_in(self, location: str, name: str) -> None:
-        """Copy a file from any file system into this folder."""
-        source, settings = self._new_path(location), self._fs.getConf()
-        copy = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").copy
-        copy(source.getFileSystem(settings), source, self._fs, self._path(name), False, settings)
-
     def read_text(self, name: str) -> str:
         stream = self._fs.open(self._path(name))
         try:

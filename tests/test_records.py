@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import gzip
 import json
+import os
+from pathlib import Path
 
 import pytest
 
@@ -15,7 +18,7 @@ from playstar.sources.records import (
     parse_records,
     read_path_list,
 )
-from tests.support import assert_rows, log_lines_of, plan_of
+from tests.support import assert_rows, log_lines_of, plan_of, settings
 
 ACCEPTED = [
     (b"{}", "user_id", None),
@@ -187,3 +190,22 @@ def test_empty_and_hidden_files_are_read_and_only_markers_left_out(spark, tmp_pa
     expected = [(f"file:{root}/{name}", content) for name, content in wanted.items()]
     assert_rows(read_catalog_folder(spark, str(root)).select("file_path", "content"), expected)
     assert_rows(read_log_folder(spark, str(root)).select("file_path", "content"), [row for row in expected if row[1]])
+
+
+def test_hidden_files_are_split_and_read_in_place(spark, tmp_path):
+    scratch = Path(spark.conf.get("spark.checkpoint.dir"))
+    stored_before = set(scratch.rglob("*"))
+    root, lines = tmp_path / "log", [b"line %d" % number for number in range(2000)]
+    files = {"_day/a.json": b"\n".join(lines), "_b.json.gz": gzip.compress(b"one\r\ntwo\n")}
+    (root / "_day").mkdir(parents=True)
+    for name, content in files.items():
+        (root / name).write_bytes(content)
+        os.utime(root / name, (0, 86_400))
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "4096"}):
+        log = read_log_folder(spark, str(root))
+        assert_rows(log.select("content"), [(line,) for line in [*lines, b"one\r", b"two"]])
+        tasks = log.selectExpr("file_path", "spark_partition_id() AS task").collect()
+        assert len({row.task for row in tasks if row.file_path.endswith("a.json")}) > 1
+        whole = read_catalog_folder(spark, str(root)).selectExpr("file_path", "string(modified_at)", "content")
+        assert_rows(whole, [(f"file:{root}/{name}", "1970-01-02 00:00:00", own) for name, own in files.items()])
+    assert set(scratch.rglob("*")) == stored_before
