@@ -14,8 +14,8 @@ from playstar.operators.frames import union_all, union_labeled
 from playstar.plans.staging import load_catalog, load_log
 from playstar.schemas import STAGING_EVENTS, STAGING_SONGS, STAGING_TABLES
 from playstar.sources.deliveries import with_line_ids
-from playstar.sources.folders import SourceFiles
 from playstar.sources.records import EVENT_FORMAT, RecordFormat
+from playstar.sources.trees import FileTree
 from playstar.storage.table import Batch
 from playstar.storage.warehouse import FILES, TABLES, Insert, Warehouse, changing
 
@@ -32,7 +32,7 @@ def load_new_files(
     other jobs have staged count as taken in run 0.
     """
     spark = warehouse.spark
-    found = {STAGING_EVENTS.name: SourceFiles.below(spark, log), STAGING_SONGS.name: SourceFiles.below(spark, catalog)}
+    found = {STAGING_EVENTS.name: FileTree.below(spark, log), STAGING_SONGS.name: FileTree.below(spark, catalog)}
     finished = min(warehouse.create(spec).version().batches.get(FILES, 0) for spec in STAGING_TABLES)
     batch, inserts, left_over = Batch(FILES, finished + 1), [], False
     for name, files in found.items():
@@ -41,7 +41,8 @@ def load_new_files(
             if not ledger.exists():
                 staged = table.read(extra=_SOURCE).select("file_path").dropna().distinct()
                 ledger.append(staged.withColumn("loaded_in_run", F.lit(0)))
-            new = files.listing().join(ledger.read(), "file_path", "left_anti")
+            # Paths compress so well that Spark would broadcast a ledger far too large for that.
+            new = files.listing().join(ledger.read().hint("merge"), "file_path", "left_anti")
             if ledger.has_committed(batch):
                 left_over |= not new.isEmpty()
             else:
@@ -49,8 +50,7 @@ def load_new_files(
         if table.has_committed(batch):
             warehouse.refresh_statistics(name)
             continue
-        entered = ledger.read().where(F.col("loaded_in_run") == batch.number)
-        files = files.only(set(entered.toArrow()["file_path"].to_pylist()))
+        files = files.only(ledger.read().where(F.col("loaded_in_run") == batch.number))
         if name == STAGING_EVENTS.name:
             inserts.append(load_log(warehouse, with_line_ids(files.lines()), log_format, batch=batch))
         else:

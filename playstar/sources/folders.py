@@ -7,8 +7,9 @@ that begin with a dot or end in ``._COPYING_``.
 
 from __future__ import annotations
 
-from collections.abc import Collection, Mapping, Sequence
-from dataclasses import dataclass, replace
+import re
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -18,6 +19,7 @@ from playstar.operators.frames import literal_rows, union_all
 from playstar.storage.files import Folder, as_strings
 
 _MARKERS = ("_SUCCESS", "_temporary")
+LEFT_OUT = re.compile("|".join([*_MARKERS, r"\..*", r".*\._COPYING_"]), re.DOTALL)
 # Paths are names, not patterns, and folders such as ``day=1`` are no partitions.
 _LITERAL_PATHS = {"__globPaths__": False, "recursiveFileLookup": True}
 _SOURCES = "org.apache.spark.sql.execution.datasources"
@@ -31,6 +33,11 @@ def source_path() -> Column:
     return F.expr("replace(url_decode(replace(_metadata.file_path, '+', '%2B')), ':///', ':/')")
 
 
+def is_hidden(relative_path: str) -> bool:
+    """Whether Spark's listing hides the file with this path below the listed folder."""
+    return any(step.startswith("_") and "=" not in step for step in relative_path.split("/"))
+
+
 @dataclass(frozen=True)
 class SourceFiles:
     """The locations of the files that Spark lists, and of the ``hidden`` ones."""
@@ -47,28 +54,16 @@ class SourceFiles:
         def steps(path: str) -> list[str]:
             return path.removeprefix(root.uri).split("/")
 
-        def is_hidden(path: str) -> bool:
-            return any(step.startswith("_") and "=" not in step for step in steps(path))
-
         listed = spark.read.options(**_LITERAL_PATHS).text(location)._jdf.inputFiles()
         paths = [unquote(path).replace(":///", ":/") for path in as_strings(spark._jvm, listed)]
         found, depth = set(), 0
         while root.has_match("*/" * depth + "*"):
             for match in root.matching("*/" * depth + "_*"):
-                if is_hidden(match) and not any(step in _MARKERS for step in steps(match)):
+                if is_hidden(match.removeprefix(root.uri)) and not any(step in _MARKERS for step in steps(match)):
                     found.update(root.files_at(match))
             depth += 1
-        hidden = [
-            path
-            for path in sorted(found)
-            if not any(step in _MARKERS or step.startswith(".") or step.endswith("._COPYING_") for step in steps(path))
-        ]
-        return cls(spark, [path for path in paths if not is_hidden(path)], hidden)
-
-    def only(self, paths: Collection[str]) -> SourceFiles:
-        """Those of the files that have one of the given locations."""
-        hidden = [path for path in self.hidden if path in paths]
-        return replace(self, visible=[path for path in self.visible if path in paths], hidden=hidden)
+        hidden = [path for path in sorted(found) if not any(map(LEFT_OUT.fullmatch, steps(path)))]
+        return cls(spark, [path for path in paths if not is_hidden(path.removeprefix(root.uri))], hidden)
 
     def listing(self) -> DataFrame:
         """The ``file_path`` of every file."""
