@@ -1,4 +1,4 @@
-"""Mergeable summaries of bounded size: distinct counts, frequent values and column profiles."""
+"""Mergeable summaries of bounded size: distinct counts, frequent values, membership and column profiles."""
 
 from __future__ import annotations
 
@@ -12,6 +12,8 @@ from playstar.operators.frames import literal_rows
 
 _MERGE_GROUPS = 512
 _PROFILE_PRECISION = 12
+_BLOOM_BLOCKS = 128 * 1024
+_BLOOM_BLOCK_WORDS = 16
 
 
 def merge_group() -> Column:
@@ -51,6 +53,28 @@ def heavy_hitters(rows: DataFrame, value: Column, share: float, tolerance: float
     )
 
 
+def bloom_filtered(rows: DataFrame, wanted_keys: DataFrame) -> DataFrame:
+    """Every row with one of the wanted keys and a few others, without shuffling the rows.
+
+    The keys set bits in a Bloom filter of at most 16 MB, which is broadcast as a table of the blocks in use. It is
+    sized for some ten million keys; with more, it lets more of the other rows through.
+    """
+    hashed = F.xxhash64(*[F.col(name).try_cast(rows.schema[name].dataType) for name in wanted_keys.columns])
+    block = F.pmod(F.shiftright(hashed, 28), _BLOOM_BLOCKS)
+    word = F.pmod(F.shiftright(hashed, 24), _BLOOM_BLOCK_WORDS)
+    bits = " | ".join(f"shiftleft(1L, int(shiftright(_hash, {shift}) & 63))" for shift in range(0, 24, 6))
+    place = {"_hash": hashed, "_block": block, "_word": word.cast("int")}
+    words = ", ".join(f"bit_or(IF(_word = {number}, _bits, 0))" for number in range(_BLOOM_BLOCK_WORDS))
+    bloom = (
+        wanted_keys.withColumns(place)
+        .withColumn("_bits", F.expr(bits))
+        .groupBy(F.col("_block").alias("_filled"))
+        .agg(F.expr(f"array({words}) AS _words"))
+    )
+    passes = F.expr(f"_block = _filled AND (({bits}) & ~_words[_word]) = 0")
+    return rows.withColumns(place).join(F.broadcast(bloom), passes, "left_semi").drop(*place)
+
+
 def profile_columns(rows: DataFrame) -> DataFrame:
     """One mergeable row per column: counts, extremes and a sketch of its distinct values. One pass."""
 

@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from playstar.operators.frames import literal_rows
 from playstar.operators.sizing import fits_broadcast
-from playstar.operators.sketches import heavy_hitters
-from playstar.session import shuffle_partitions
+from playstar.operators.sketches import bloom_filtered, heavy_hitters
+from playstar.session import broadcast_limit, shuffle_partitions
 from playstar.storage.scratch import as_file_scan
 
 SALT = "_salt"
@@ -114,12 +114,14 @@ def with_lookups(rows: DataFrame, lookups: Mapping[tuple[str, ...], DataFrame],
 
 
 def narrow_to(rows: DataFrame, wanted_keys: DataFrame) -> DataFrame:
-    """At least the rows with one of the wanted keys: only those if the keys can be broadcast, else all.
+    """At least the rows with one of the wanted keys: only those if the keys can be broadcast, else a few more.
 
     Ahead of an exact join with a small batch, this keeps most of a large table out of the shuffle.
     """
-    if not fits_broadcast(wanted_keys) or fits_broadcast(rows):
+    if fits_broadcast(rows) or broadcast_limit(rows.sparkSession) < 0:
         return rows
+    if not fits_broadcast(wanted_keys):
+        return bloom_filtered(rows, wanted_keys)
     return rows.join(F.broadcast(wanted_keys), wanted_keys.columns, "left_semi")
 
 

@@ -3,16 +3,18 @@
 from __future__ import annotations
 
 from collections import Counter, deque
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playstar.functions.epoch import date_of, day_number
 from playstar.operators.frames import literal_rows
-from playstar.operators.sizing import even_ranges, task_count
-from playstar.storage.table import Table, stored_folder, stored_part
+from playstar.operators.sizing import even_ranges, fits_broadcast, task_count
+from playstar.session import side_by_side
+from playstar.storage.table import Draft, Table, scan, stored_folder, stored_part
 
 ROWS_PER_FILE = 1_000_000
 
@@ -68,18 +70,39 @@ def compact(table: Table, rows_per_file: int = ROWS_PER_FILE, folders: Sequence[
 
     replaced = [size.folder for size in small] if filed else folders
     rows = table.read_as_written(replaced)
-    counts = [(name, max(count // rows_per_file, 1)) for name, count in rewritten_rows.items()]
-    file_counts = literal_rows(table.spark, counts, "_part string, _files bigint")
-    dealt = (
-        rows.withColumn("_part", part)
-        .join(F.broadcast(file_counts), "_part")
-        .repartition(task_count(rows), "_part", F.pmod(F.xxhash64(*rows.columns), F.col("_files")))
-    )
-    drafts = table.write_parts(dealt.drop("_files"), F.col("_part"))
-    table.commit(drafts.values(), replace_folders=replaced, refiled_as=version.layout)
+    files = {name: max(count // rows_per_file, 1) for name, count in rewritten_rows.items()}
+    if filed and not fits_broadcast(rows):
+        drafts = _merge_part_by_part(table, replaced, dict(rows.dtypes), files)
+    else:
+        drafts = _merge_by_shuffle(table, rows.withColumn("_part", part), files)
+    table.commit(drafts, replace_folders=replaced, refiled_as=version.layout)
     return [f"{table.location}/{folder}" for folder in replaced if ":" not in folder]
 
 
+def _merge_part_by_part(
+    table: Table, folders: Sequence[str], types: Mapping[str, str], files: Mapping[str, int]
+) -> list[Draft]:
+    """Write each part's number of ``files`` in a job of its own, whose tasks read the old ones without a shuffle."""
+    held, locations = table.version().folders, {part: [] for part in files}
+    for folder in folders:
+        (part,) = held[folder]
+        locations[part].append(f"{table.location}/{folder}")
+
+    def merge(part: str) -> Draft:
+        return table.write_parts(scan(table.spark, locations[part], types).coalesce(files[part]), F.lit(part))[part]
+
+    cores = table.spark.sparkContext.defaultParallelism
+    return list(side_by_side(table.spark, [partial(merge, part) for part in files], most=cores))
+
+
+def _merge_by_shuffle(table: Table, rows: DataFrame, files: Mapping[str, int]) -> list[Draft]:
+    """Write each ``_part``'s number of ``files`` in one job, wherever its rows lie."""
+    file_counts = literal_rows(table.spark, files.items(), "_part string, _files bigint")
+    file = F.pmod(F.xxhash64(*rows.columns), F.col("_files"))
+    dealt = rows.join(F.broadcast(file_counts), "_part").repartition(task_count(rows), "_part", file)
+    return list(table.write_parts(dealt.drop("_files"), F.col("_part")).values())
+
+
 def compact_now_and_then(table: Table, every: int = 32) -> None:
     """Once in ``every`` commits, :func:`compact` each part's newest folders. The cost follows what was added."""
     version, newest = table.version(), {}

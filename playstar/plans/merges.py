@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from playstar.operators.changes import latest, not_stored, upsert
 from playstar.operators.constraints import check, valid_rows
 from playstar.operators.periods import days_of, read_days
+from playstar.operators.sizing import fits_broadcast
 from playstar.operators.skew import lookup_join, narrow_to
 from playstar.plans.journal import Run
 from playstar.plans.staging import load_catalog, load_log, load_staging
@@ -15,6 +16,7 @@ from playstar.schemas import DIMENSIONS, IDENTITY, SONGPLAYS, SONGS, STAGING_EVE
 from playstar.sources.deliveries import Delivery
 from playstar.star import Staged, plays, plays_with
 from playstar.storage.layout import Layout
+from playstar.storage.scratch import materialize
 from playstar.storage.table import Batch, Table
 from playstar.storage.warehouse import Insert, Warehouse, changing
 
@@ -40,10 +42,24 @@ def _at_the_times_of(table: Table, events: DataFrame) -> DataFrame:
     return narrow_to(read_days(table, "start_time", days_of(instants, "start_time")), instants)
 
 
+def _rows_of_plays(fact: Table, events: DataFrame) -> DataFrame:
+    """At least the stored fact rows with the instant, user and session of a play, without reading other days.
+
+    They are written down so that Spark knows how few they are, and need not shuffle the new rows to meet them.
+    """
+    played = plays(events)
+    stored = read_days(fact, "start_time", days_of(played, "ts"))
+    if fits_broadcast(stored):
+        return stored
+    wanted = played.selectExpr("xxhash64(bigint(ts), bigint(user_id), bigint(session_id)) AS _play")
+    marked = stored.selectExpr("*", "xxhash64(bigint(start_time), bigint(user_id), bigint(session_id)) AS _play")
+    return materialize(narrow_to(marked, wanted).join(wanted, "_play", "left_semi").select(*SONGPLAYS.value_types))
+
+
 def add_new_plays(warehouse: Warehouse, events: DataFrame, catalog: DataFrame, batch: Batch | None = None) -> Insert:
     """Insert the fact rows of new ``events`` that the fact lacks, comparing only with the days on which they fall."""
     fact = warehouse.create(SONGPLAYS)
-    return insert_new(warehouse, SONGPLAYS, Staged(events, catalog), _at_the_times_of(fact, events), batch)
+    return insert_new(warehouse, SONGPLAYS, Staged(events, catalog), _rows_of_plays(fact, events), batch)
 
 
 def add_plays_of_songs(warehouse: Warehouse, events: DataFrame, songs: DataFrame, batch: Batch | None = None) -> Insert:

@@ -155,10 +155,12 @@ def compact_songplays(
     for number in range(_MERGES):
         merges.add_new_plays(warehouse, staged.events.where(share == number), staged.catalog)
     fact = Warehouse(spark, warehouse.location).table(SONGPLAYS.name)
-    values = f"struct({', '.join(SONGPLAYS.value_types)}) AS values"
-    before = layout.with_places(fact).selectExpr(values, "id AS id_before", "file_path AS file_before")
+    # A row meets its earlier self only if both its id and its values are unchanged.
+    digest = f"xxhash64({', '.join(SONGPLAYS.value_types)})"
+    before = layout.with_places(fact).selectExpr(f"{digest} AS digest", "id AS id_before", "file_path AS file_before")
     layout.compact(fact, rows_per_file)
-    both = layout.with_places(fact).selectExpr("*", values, "file_path AS file_after").join(before, "values", "left")
+    after = layout.with_places(fact).withColumnRenamed("file_path", "file_after")
+    both = after.join(before, F.expr(f"id = id_before AND {digest} = digest"), "left")
     return both.select(*SONGPLAYS.types, "id_before", "bucket", "file_before", "file_after")
 
 

@@ -51,13 +51,14 @@ def broadcast_limit(spark: SparkSession) -> int:
     return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
 
 
-def side_by_side[T](spark: SparkSession, jobs: Sequence[Callable[[], T]]) -> Iterator[T]:
+def side_by_side[T](spark: SparkSession, jobs: Sequence[Callable[[], T]], most: int | None = None) -> Iterator[T]:
     """Run independent jobs at once, so that small ones use the cores which large ones leave idle.
 
-    Once all have ended, their results come in order. A job's failure is raised in the place of its result.
+    No more than ``most`` run at a time. Once all have ended, their results come in order. A job's failure is raised
+    in the place of its result.
     """
     if len(jobs) < 2:
         return (job() for job in jobs)
-    with ThreadPoolExecutor(len(jobs)) as pool:
+    with ThreadPoolExecutor(most or len(jobs)) as pool:
         futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(job)) for job in jobs]
     return (future.result() for future in futures)
