@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from playstar.analytics.sessions import session_plays, transition_counts
 from playstar.operators.graphs import propagate_vectors
+from playstar.operators.ids import with_global_rank
 from playstar.operators.ranking import top
-from playstar.operators.skew import lookup_join
+from playstar.operators.skew import lookup_join, with_lookups
 from playstar.storage.scratch import materialize, materialize_measuring
 
 _LEAST_ASSOCIATION = 0.001
@@ -21,29 +22,32 @@ def song_embeddings(events: DataFrame, dimensions: int = 32, iterations: int = 4
     Neighbors weigh by how much more often they meet than chance would have it, so a hit that is played next to
     everything does not pull all titles together. A title that never had a neighbor keeps a random direction.
     """
+    played = session_plays(events).select("page", "session_id", "ts", "song")
+    # Numbers are shorter than titles in every later shuffle. They keep the titles' order, which breaks ties on time.
+    titles = materialize(with_global_rank(played.select("song").distinct(), "number", "song"))
+    numbered = materialize(lookup_join(played, titles, ["song"]).drop("song").withColumnRenamed("number", "song"))
     meetings, measured = materialize_measuring(
-        transition_counts(events)
+        transition_counts(numbered)
         .where("from_title != to_title")
         .selectExpr("stack(2, from_title, to_title, to_title, from_title) AS (source, target)", "transition_count")
         .groupBy("source", "target")
         .agg(F.sum("transition_count").alias("meetings")),
         total=F.expr("coalesce(sum(meetings), 0)"),
     )
-    totals = meetings.groupBy("source").agg(F.sum("meetings"))
-    for end in ("source", "target"):
-        meetings = lookup_join(meetings, totals.toDF(end, f"{end}_total"), [end])
+    totals, ends = materialize(meetings.groupBy("source").agg(F.sum("meetings").alias("total"))), ["source", "target"]
+    meetings = with_lookups(meetings, {(end,): totals.toDF(end, f"{end}_total") for end in ends}, spread_by=ends)
     association = f"greatest(ln(meetings / source_total * {measured['total']} / target_total), {_LEAST_ASSOCIATION}D)"
-    links = meetings.selectExpr("source", "target", f"meetings * {association} AS weight")
+    links = materialize(meetings.selectExpr("source", "target", f"meetings * {association} AS weight"))
 
     loops = (
-        session_plays(events)
-        .selectExpr("song AS source", "0D AS weight")
+        titles.selectExpr("number AS source", "0D AS weight")
         .unionByName(links.drop("target"))
         .groupBy("source")
         .agg(F.expr(f"greatest({_OWN_WEIGHT} * sqrt(sum(weight * weight)), {_LEAST_ASSOCIATION}D) AS weight"))
         .withColumn("target", F.col("source"))
     )
-    return propagate_vectors(materialize(links.unionByName(loops)), dimensions, iterations).toDF("title", "vector")
+    edges, names = links.unionByName(materialize(loops)), titles.selectExpr("number AS node", "song AS name")
+    return propagate_vectors(edges, dimensions, iterations, names).toDF("title", "vector")
 
 
 def similar_titles(embeddings: DataFrame, title: str, k: int = 10) -> DataFrame:

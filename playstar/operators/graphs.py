@@ -4,12 +4,18 @@ from __future__ import annotations
 
 from itertools import cycle
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playstar.operators.skew import RepeatedLookups, lookup_join, with_group_totals
+from playstar.operators.sizing import task_count
+from playstar.operators.skew import SALT, RepeatedLookups, Salted, lookup_join, with_group_totals
+from playstar.session import tuned
 from playstar.storage.scratch import materialize, materialize_measuring
 
+_BLOCK_EDGES = 6_000_000
+# Lets two tables that are dealt by block be joined where they lie, on the block and a further key.
+_JOIN_WITHIN_BLOCKS = {"spark.sql.requireAllClusterKeysForCoPartition": "false"}
+
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Hang each node's larger neighbors on its smallest neighbor."""
@@ -132,26 +138,62 @@ def _join_best_communities(side: DataFrame, edges: RepeatedLookups, edge_count:
     return chosen.drop("surplus"), measured["surplus"] / edge_count
 
 
-def propagate_vectors(edges: DataFrame, dimensions: int, iterations: int) -> DataFrame:
+def propagate_vectors(edges: DataFrame, dimensions: int, iterations: int, names: DataFrame | None = None) -> DataFrame:
     """A unit ``vector`` for each ``node``, such that nodes with similar surroundings point the same way.
 
     Nodes start from random signs, and each iteration replaces a vector by the weighted sum of those that lead
     to it, rescaled to length 1. That is a random projection of the graph's multi-step neighborhoods (Chen et
     al., "Fast and Accurate Network Embeddings via Very Sparse Random Projection", 2019), and needs no model
     that one machine must hold. ``edges`` has ``source``, ``target`` and ``weight``, includes a loop for every
-    node, and is read several times.
+    node, and is read several times. If its nodes are short stand-ins, ``names`` gives the ``name`` of each ``node``,
+    and the result is as if the edges had held the names.
+
+    The edges are dealt once into blocks of bounded size, by target. A vector then travels once to each block that
+    needs it, rather than along every edge, and is summed there. Only the sums of hubs, whose edges are spread over
+    several blocks, need a second step.
     """
-    signs = F.expr(f"transform(sequence(1, {dimensions}), axis -> IF(xxhash64(node, axis) < 0, -1F, 1F))")
-    sums = F.expr(f"array({', '.join(f'sum(weight * vector[{axis}])' for axis in range(dimensions))})")
-    links = edges.withColumnRenamed("source", "node")
-    vectors = materialize(links.where("node = target").select("node", signs.alias("vector")))
-    with RepeatedLookups(links, ["node"]) as outgoing:
-        for _ in range(iterations):
-            vectors = materialize(
-                outgoing.join(vectors)
-                .groupBy("target")
-                .agg(sums.alias("sums"))
-                .withColumn("length", F.expr("sqrt(aggregate(sums, 0D, (total, x) -> total + x * x))"))
-                .selectExpr("target AS node", "transform(sums, x -> float(IF(length > 0, x / length, 0))) AS vector")
-            )
-    return vectors
+    signs = F.expr(f"transform(sequence(1, {dimensions}), axis -> IF(xxhash64(name, axis) < 0, -1F, 1F))")
+    blocks = max(task_count(edges), edges.count() // _BLOCK_EDGES)
+    by_target = Salted.of(edges, ["target"], spread_by=["source"])
+    is_hub = F.xxhash64("node").isin([key for key, _ in by_target.hot_keys.collect()])
+    block = F.pmod(F.pmod(F.hash("target"), blocks) + F.col(SALT), blocks).alias("block")
+
+    def in_blocks(rows: DataFrame) -> DataFrame:
+        return rows.repartitionById(blocks, "block").hint("merge")
+
+    def summed(term: str) -> Column:
+        return F.expr(f"array({', '.join(f'sum({term}[{axis}])' for axis in range(dimensions))}) AS sums")
+
+    links = by_target.rows().select(block, F.col("source").alias("node"), "target", "weight")
+    placed = links.repartitionById(blocks, "block").sortWithinPartitions("block", "node").persist()
+    try:
+        with tuned(edges.sparkSession, _JOIN_WITHIN_BLOCKS):
+            nodes = placed.groupBy("node").agg(F.collect_set("block").alias("needed_in"))
+            nodes = materialize(nodes.withColumn("name", F.col("node")) if names is None else nodes.join(names, "node"))
+            pieces = by_target.replicate(nodes.withColumn("target", F.col("node")))
+            routes = pieces.where(F.col(SALT) < blocks).select(block, *nodes.columns)
+            vectors = nodes.withColumn("vector", signs)
+            for iteration in range(iterations):
+                carried = "vector" if iteration else "name"
+                sent = in_blocks(vectors.select(F.explode("needed_in").alias("block"), "node", carried))
+                sums = (
+                    placed.join(sent if iteration else sent.withColumn("vector", signs), ["block", "node"])
+                    .groupBy("block", F.col("target").alias("node"))
+                    .agg(summed("weight * vector"))
+                    .join(in_blocks(routes), ["block", "node"])
+                )
+                step = materialize(_with_unit_vector(sums).withColumn("sums", F.when(is_hub, F.col("sums"))))
+                hubs = step.where("sums IS NOT NULL").groupBy(*nodes.columns).agg(summed("sums"))
+                vectors = step.where("sums IS NULL").drop("block").unionByName(_with_unit_vector(hubs))
+    finally:
+        placed.unpersist()
+    return vectors.selectExpr("name AS node", "vector")
+
+
+def _with_unit_vector(rows: DataFrame) -> DataFrame:
+    """Add the ``sums`` rescaled to length 1 as ``vector``."""
+    return (
+        rows.withColumn("length", F.expr("sqrt(aggregate(sums, 0D, (total, x) -> total + x * x))"))
+        .withColumn("vector", F.expr("transform(sums, x -> float(IF(length > 0, x / length, 0)))"))
+        .drop("length")
+    )

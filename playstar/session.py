@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from contextvars import copy_context
 
 from pyspark import inheritable_thread_target
@@ -41,6 +42,19 @@ def build_session(local_cores: int | None = None, settings: Mapping[str, str] |
     return builder.config(map=dict(settings or {})).getOrCreate()
 
 
+@contextmanager
+def tuned(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Hold settings for the length of the block. Other jobs of the session see them too, so they may only tune."""
+    before = {name: own for name, wanted in settings.items() if (own := spark.conf.get(name)) != wanted}
+    for name in before:
+        spark.conf.set(name, settings[name])
+    try:
+        yield
+    finally:
+        for name, own in before.items():
+            spark.conf.set(name, own)
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """How many tasks the deployment wants a shuffle to have."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -10,6 +10,7 @@ from functools import cache, wraps
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+from playstar.session import tuned
 from playstar.storage.files import Folder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -74,18 +75,6 @@ def _store(rows: DataFrame, folder: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
-@contextmanager
-def _frugally(spark: SparkSession) -> Iterator[None]:
-    before = {name: own for name, wanted in _FRUGAL_SETTINGS.items() if (own := spark.conf.get(name)) != wanted}
-    for name in before:
-        spark.conf.set(name, _FRUGAL_SETTINGS[name])
-    try:
-        yield
-    finally:
-        for name, own in before.items():
-            spark.conf.set(name, own)
-
-
 def stored_step(step: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
     """Decorate a function of a DataFrame so that its result is materialized and all else it wrote is released.
 
@@ -96,7 +85,7 @@ def stored_step(step: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
     def run(rows: DataFrame, *args, **kwargs) -> DataFrame:
         spark = rows.sparkSession
         folder = scratch_folder(spark, step.__name__.strip("_"))
-        with scratch_scope(spark), _frugally(spark):
+        with scratch_scope(spark), tuned(spark, _FRUGAL_SETTINGS):
             return _store(step(rows, *args, **kwargs), folder)
 
     return run

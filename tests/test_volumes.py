@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
+import numpy as np
 import pytest
 
 from playstar.operators.frames import union_all
+from playstar.operators.graphs import propagate_vectors
 from playstar.plans import layout, merges
 from playstar.queries import inputs
 from playstar.schemas import SONGPLAYS
+from playstar.session import shuffle_partitions
 from playstar.star import Staged
 from playstar.storage.scratch import materialize
-from tests.support import catalog_of, events_of, settings
+from tests.support import NO_BROADCASTS, catalog_of, events_of, settings
 
 PLAYS, TITLES = 60_000, 3_000
 
@@ -72,3 +75,24 @@ def test_a_large_table_is_compacted_without_shuffling_its_rows(spark, warehouse,
     assert shuffled_by(spark, lambda: layout.compact(fact)) < one_shuffle_of(before) / 10
     assert len(fact.read().inputFiles()) == 2 and layout.compact(fact) == []
     assert fact.read().count() == PLAYS and before.exceptAll(fact.read()).isEmpty()
+
+
+def test_vectors_travel_once_to_each_block_and_hubs_are_summed_whole(spark):
+    nodes, dimensions = 2000, 32
+    pairs = spark.range(nodes * 20).selectExpr(
+        f"id % {nodes} AS source",
+        f"CASE id div {nodes} WHEN 0 THEN id WHEN 1 THEN 0 ELSE pmod(hash(id), {nodes}) END AS target",
+        "1 + sqrt(id) AS weight",
+    )
+    edges, found = materialize(pairs), {}
+    with settings(spark, NO_BROADCASTS):
+        shuffled = shuffled_by(spark, lambda: found.update(propagate_vectors(edges, dimensions, 3).collect()))
+    assert shuffled < 3 * shuffle_partitions(spark) * nodes * dimensions * 5
+
+    signs = f"transform(sequence(1, {dimensions}), axis -> IF(xxhash64(id, axis) < 0, -1D, 1D))"
+    expected, weights = np.array([own for (own,) in spark.range(nodes).selectExpr(signs).collect()]), edges.toPandas()
+    for _ in range(3):
+        sums = np.zeros_like(expected)
+        np.add.at(sums, weights.target, weights.weight.to_numpy()[:, None] * expected[weights.source])
+        expected = sums / np.linalg.norm(sums, axis=1, keepdims=True)
+    assert np.allclose([found[node] for node in range(nodes)], expected, atol=1e-5)
