@@ -23,16 +23,15 @@ _MAX_HOT_KEYS = 2048
 _TILE_MEMBERS = 512
 
 
-def _hot_keys(rows: DataFrame, key_sets: Sequence[Sequence[str]]) -> DataFrame:
+def _hot_keys(rows: DataFrame, hashes: Sequence[Column]) -> DataFrame:
     """The hashes of the keys that are too large for one task, and how many pieces each needs, in one pass.
 
     A key is hot if it holds more than a fixed share of the rows, so the result can be broadcast whatever the
     size of the data. Milder skew is left to adaptive execution.
     """
-    pieces = max(2 * shuffle_partitions(rows.sparkSession), _MIN_PIECES) * len(key_sets)
+    pieces = max(2 * shuffle_partitions(rows.sparkSession), _MIN_PIECES) * len(hashes)
     share = 1 / min(pieces, _MAX_HOT_KEYS)
-    hashes = F.explode(F.array(*[F.xxhash64(*keys) for keys in key_sets]))
-    hitters = heavy_hitters(rows, hashes, share, tolerance=share / 2).collect()
+    hitters = heavy_hitters(rows, F.explode(F.array(*hashes)), share, tolerance=share / 2).collect()
     hot = [(key, math.ceil(pieces * estimate / total)) for key, estimate, total in hitters]
     return literal_rows(rows.sparkSession, hot, "_hot_key bigint, _pieces int")
 
@@ -54,7 +53,7 @@ class Salted:
     def of(cls, rows: DataFrame, keys: Sequence[str], spread_by: Sequence[str] = ()) -> Salted:
         """Find the hot keys with one pass over the key columns."""
         rows = rows if spread_by else as_file_scan(rows)
-        return cls(rows, keys, _hot_keys(rows, [keys]), spread_by)
+        return cls(rows, keys, _hot_keys(rows, [F.xxhash64(*keys)]), spread_by)
 
     @property
     def join_keys(self) -> list[str]:
@@ -101,10 +100,45 @@ def lookup_join(
     return Salted.of(rows, keys, spread_by).join(lookup, how)
 
 
+def distinct_join(rows: DataFrame, lookup: DataFrame, key: str) -> DataFrame:
+    """The distinct rows of an inner :func:`lookup_join` once its key is dropped, with one shuffle of ``rows``.
+
+    Equal rows share a piece of their key, so the shuffle of the join also removes copies. Results can then only
+    repeat where the lookup has the same values under several keys, and just those are shuffled again.
+    """
+    if fits_broadcast(lookup) or fits_broadcast(rows):
+        return lookup_join(rows, lookup.distinct(), [key]).drop(key).distinct()
+    rows = as_file_scan(rows)
+    partitions = shuffle_partitions(rows.sparkSession)
+    whole_row = F.hash(*rows.columns)
+    hot_keys = _hot_keys(rows, [F.xxhash64(key), whole_row])
+    # No salt can part the copies of one row, so hot rows, known by their shorter hashes, lose theirs beforehand.
+    if hot_rows := [hashed for hashed, _ in hot_keys.collect() if abs(hashed) <= 2**31]:
+        rows = rows.where(~whole_row.isin(hot_rows)).union(rows.where(whole_row.isin(hot_rows)).distinct())
+    salted = Salted(rows, [key], hot_keys, spread_by=rows.columns)
+    placed = salted.rows().repartition(partitions, *salted.join_keys)
+
+    def joined(own: DataFrame, entries: DataFrame) -> DataFrame:
+        return own.join(salted.replicate(entries), salted.join_keys).drop(*salted.join_keys)
+
+    sole, shared = _by_number_of_keys(lookup, key)
+    return joined(placed.distinct(), sole).unionByName(joined(placed, shared).distinct())
+
+
+def _by_number_of_keys(lookup: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """The distinct rows of a lookup whose values stand under one key only, and those under several."""
+    values, keyed = [name for name in lookup.columns if name != key], lookup.where(F.col(key).isNotNull())
+    sole_keys = keyed.groupBy(*values).agg(F.when(F.min(key) == F.max(key), F.min(key)).alias(key))
+    together = F.struct(*values).alias("_values")
+    several = sole_keys.where(F.col(key).isNull()).select(together)
+    shared = keyed.select("*", together).join(several, "_values", "left_semi").drop("_values")
+    return sole_keys.where(F.col(key).isNotNull()), shared.distinct()
+
+
 def with_lookups(rows: DataFrame, lookups: Mapping[tuple[str, ...], DataFrame], spread_by: Sequence[str]) -> DataFrame:
     """Left-join several lookups, each on its own keys, with one pass to find the hot keys of all of them."""
     shuffled = [keys for keys, lookup in lookups.items() if not fits_broadcast(lookup)]
-    hot_keys = _hot_keys(rows, shuffled) if shuffled else None
+    hot_keys = _hot_keys(rows, [F.xxhash64(*keys) for keys in shuffled]) if shuffled else None
     for keys, lookup in lookups.items():
         if keys in shuffled:
             rows = Salted(rows, keys, hot_keys, spread_by).join(lookup, "left")

@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 from playstar.functions.epoch import utc_date
 from playstar.operators.changes import not_stored
 from playstar.operators.sizing import even_ranges, task_count
+from playstar.operators.skew import narrow_to
 from playstar.plans.staging import load_log
-from playstar.star import listens
+from playstar.star import listens, plays, plays_with
 from playstar.storage.scratch import materialize_measuring
 from playstar.storage.warehouse import Warehouse, changing
 
@@ -40,9 +41,12 @@ def add_listens(warehouse: Warehouse, events: DataFrame) -> set[str]:
     with changing(DAILY_PLAYS):
         stored.create(_LISTEN_TYPES)
         summary.create(_SUMMARY_TYPES)
-        new, days = _with_days(listens(events).withColumn("play_date", utc_date("ts")))
+        new = listens(events).withColumn("play_date", utc_date("ts"))
+        dates = plays_with(events, "user_id", "ts", "song").select(utc_date("ts").alias("play_date"))
+        days = {day for (day,) in dates.distinct().select(_day()).collect()}
         if days & stored.parts():
-            new, days = _with_days(not_stored(new, stored.read(days)))
+            known = narrow_to(stored.read(days), plays(events).select("user_id", "ts"))
+            new, days = _with_days(not_stored(new, known))
         if not days:
             return days
 

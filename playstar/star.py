@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from playstar.functions.epoch import calendar_parts
 from playstar.operators.constraints import valid_rows
-from playstar.operators.skew import lookup_join
+from playstar.operators.skew import distinct_join
 from playstar.schemas import (
     ARTISTS,
     IDENTITY,
@@ -79,9 +79,8 @@ def songplay_candidates(events: DataFrame, catalog: DataFrame) -> DataFrame:
     holds the artist's name as logged; :mod:`playstar.analytics.matching` finds the catalog's id.
     """
     played = plays_with(events, "song").select(*FACT_SOURCE_COLUMNS)
-    songs = catalog.selectExpr("title AS song", "song_id").distinct()
-    matched = lookup_join(played, songs, ["song"]).withColumnsRenamed({"ts": "start_time", "artist": "artist_id"})
-    return matched.select(*SONGPLAYS.value_types).distinct()
+    matched = distinct_join(played, catalog.selectExpr("title AS song", "song_id"), "song")
+    return matched.withColumnsRenamed({"ts": "start_time", "artist": "artist_id"}).select(*SONGPLAYS.value_types)
 
 
 @dataclass(frozen=True)

@@ -11,9 +11,9 @@ from playstar.plans import layout, merges
 from playstar.queries import inputs
 from playstar.schemas import SONGPLAYS
 from playstar.session import shuffle_partitions
-from playstar.star import Staged
+from playstar.star import FACT_SOURCE_COLUMNS, Staged
 from playstar.storage.scratch import materialize
-from tests.support import NO_BROADCASTS, catalog_of, events_of, settings
+from tests.support import NO_BROADCASTS, assert_rows, catalog_of, events_of, play, settings, song
 
 PLAYS, TITLES = 60_000, 3_000
 
@@ -96,3 +96,17 @@ def test_vectors_travel_once_to_each_block_and_hubs_are_summed_whole(spark):
         np.add.at(sums, weights.target, weights.weight.to_numpy()[:, None] * expected[weights.source])
         expected = sums / np.linalg.norm(sums, axis=1, keepdims=True)
     assert np.allclose([found[node] for node in range(nodes)], expected, atol=1e-5)
+
+
+def test_matching_plays_and_removing_their_copies_share_one_shuffle(spark, staged):
+    counts, played = [], staged.events.select(*FACT_SOURCE_COLUMNS)
+    assert shuffled_by(spark, lambda: counts.append(staged.rows(SONGPLAYS).count())) < 1.4 * one_shuffle_of(played)
+    assert counts == [PLAYS]
+
+
+def test_copied_plays_and_songs_with_several_titles_give_each_fact_row_once(spark, no_broadcasts):
+    events = [*[play()] * 50, play(song="Beta"), *[play(ts=ts, level=None) for ts in range(300)] * 2]
+    songs = [song(song_id=key, title=title) for key in ("SO1", None) for title in ("Alpha", "Beta", None)]
+    given = Staged(events_of(spark, events), catalog_of(spark, [*songs, *[song(song_id="SO2")] * 2]))
+    expected = [(ts, key) for ts in [play()["ts"], *range(300)] for key in ("SO1", "SO2", None)]
+    assert_rows(given.candidates(SONGPLAYS).select("start_time", "song_id"), expected)
