@@ -24,6 +24,7 @@ from playstar.storage.layout import Layout
 
 _VERSIONS = "_versions"
 _PART = "_part"
+_CODEC = "zstd"
 
 
 @dataclass(frozen=True)
@@ -230,7 +231,7 @@ class Table:
     def write(self, rows: DataFrame) -> Draft:
         """Write rows to one folder without showing them to readers."""
         draft = Draft(self._new_location(), dict(rows.dtypes), base=self.version().number)
-        rows.write.parquet(draft.location)
+        rows.write.parquet(draft.location, compression=_CODEC)
         return draft
 
     def write_parts(self, rows: DataFrame, part: Column, layout: Layout | None = None) -> dict[str, Draft]:
@@ -243,10 +244,12 @@ class Table:
         if layout.key:
             # Only a catalog table gets files that are named by bucket. Dropping an external one leaves them.
             name, writer = f"playstar_{uuid.uuid4().hex}", filed.write.bucketBy(layout.buckets, layout.key)
-            writer.sortBy(layout.order).saveAsTable(name, "parquet", partitionBy=_PART, path=location)
+            writer = writer.sortBy(layout.order).option("compression", _CODEC)
+            writer.saveAsTable(name, "parquet", partitionBy=_PART, path=location)
             self.spark.sql(f"DROP TABLE {name}")
         else:
-            filed.sortWithinPartitions(_PART, *filter(None, [layout.order])).write.parquet(location, partitionBy=_PART)
+            ordered = filed.sortWithinPartitions(_PART, *filter(None, [layout.order]))
+            ordered.write.parquet(location, partitionBy=_PART, compression=_CODEC)
         values = [name.removeprefix(prefix) for name in self._folder.names(location) if name.startswith(prefix)]
         return {value: Draft(f"{location}/{prefix}{value}", types, [value], version.number) for value in values}
 

@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 
 from playstar.operators.frames import union_all
 from playstar.operators.graphs import propagate_vectors
-from playstar.plans import layout, merges
+from playstar.plans import layout, merges, refresh
 from playstar.queries import inputs
-from playstar.schemas import SONGPLAYS
+from playstar.schemas import SONGPLAYS, SONGS
 from playstar.session import shuffle_partitions
 from playstar.star import FACT_SOURCE_COLUMNS, Staged
 from playstar.storage.scratch import materialize
@@ -110,3 +111,14 @@ def test_copied_plays_and_songs_with_several_titles_give_each_fact_row_once(spar
     given = Staged(events_of(spark, events), catalog_of(spark, [*songs, *[song(song_id="SO2")] * 2]))
     expected = [(ts, key) for ts in [play()["ts"], *range(300)] for key in ("SO1", "SO2", None)]
     assert_rows(given.candidates(SONGPLAYS).select("start_time", "song_id"), expected)
+
+
+def codecs_of(paths):
+    files = [pq.read_metadata(path.removeprefix("file:")) for path in paths]
+    return {file.row_group(0).column(0).compression for file in files if file.num_rows}
+
+
+def test_appended_rows_are_stored_tightly(warehouse, staged):
+    refresh.populate_table(warehouse, SONGS, staged)
+    warehouse.table("copy").append(staged.catalog)
+    assert codecs_of(warehouse.read(SONGS.name).inputFiles() + warehouse.read("copy").inputFiles()) == {"ZSTD"}
