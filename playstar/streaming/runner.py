@@ -91,7 +91,7 @@ def replay(rows: DataFrame, arrival: str, start: Callable[[DataFrame], Streaming
 
     root = scratch_folder(spark, "replay")
     waiting, landing = Folder(spark, f"{root}/waiting"), Folder(spark, f"{root}/landing")
-    rows.withColumn("delivery", delivery).write.parquet(waiting.uri, partitionBy="delivery")
+    rows.withColumn("delivery", delivery).write.parquet(waiting.uri, partitionBy="delivery", compression="zstd")
     landing.make()
     for number in range(deliveries):
         if waiting.has(f"delivery={number}"):

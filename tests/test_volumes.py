@@ -14,6 +14,7 @@ from playstar.schemas import SONGPLAYS, SONGS
 from playstar.session import shuffle_partitions
 from playstar.star import FACT_SOURCE_COLUMNS, Staged
 from playstar.storage.scratch import materialize
+from playstar.streaming.runner import replay
 from tests.support import NO_BROADCASTS, assert_rows, catalog_of, events_of, play, settings, song
 
 PLAYS, TITLES = 60_000, 3_000
@@ -122,3 +123,16 @@ def test_appended_rows_are_stored_tightly(warehouse, staged):
     refresh.populate_table(warehouse, SONGS, staged)
     warehouse.table("copy").append(staged.catalog)
     assert codecs_of(warehouse.read(SONGS.name).inputFiles() + warehouse.read("copy").inputFiles()) == {"ZSTD"}
+
+
+def test_a_replay_stores_its_deliveries_tightly(staged):
+    landed = set()
+
+    def note(rows, number):
+        landed.update(path for (path,) in rows.distinct().collect())
+
+    def start(feed):
+        return feed.select("_metadata.file_path").writeStream.foreachBatch(note).trigger(availableNow=True).start()
+
+    replay(staged.events, "id", start)
+    assert codecs_of(landed) == {"ZSTD"}
