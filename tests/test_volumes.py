@@ -6,11 +6,12 @@ import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
+from playstar.analytics import reports
 from playstar.operators.frames import union_all
 from playstar.operators.graphs import propagate_vectors
 from playstar.plans import layout, merges, refresh
 from playstar.queries import inputs
-from playstar.schemas import SONGPLAYS, SONGS
+from playstar.schemas import ARTISTS, SONGPLAYS, SONGS, USERS
 from playstar.session import shuffle_partitions
 from playstar.star import FACT_SOURCE_COLUMNS, Staged
 from playstar.storage.scratch import materialize
@@ -136,3 +137,11 @@ def test_a_replay_stores_its_deliveries_tightly(staged):
 
     replay(staged.events, "id", start)
     assert codecs_of(landed) == {"ZSTD"}
+
+
+def test_each_pass_of_the_wide_table_shuffles_the_plays_once(spark, staged):
+    fact, dimensions = staged.rows(SONGPLAYS), [staged.rows(spec) for spec in (USERS, SONGS, ARTISTS)]
+    stored = materialize(fact)
+    lookups = shuffled_by(spark, lambda: reports.songplays_wide(stored, *dimensions).count())
+    whole = shuffled_by(spark, lambda: reports.songplays_wide(fact, *dimensions).count())
+    assert whole - lookups < 3 * one_shuffle_of(staged.events.select(*FACT_SOURCE_COLUMNS))
