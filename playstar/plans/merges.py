@@ -9,7 +9,7 @@ from playstar.operators.changes import latest, not_stored, upsert
 from playstar.operators.constraints import check, valid_rows
 from playstar.operators.periods import days_of, read_days
 from playstar.operators.sizing import fits_broadcast
-from playstar.operators.skew import lookup_join, narrow_to
+from playstar.operators.skew import narrow_to
 from playstar.plans.journal import Run
 from playstar.plans.staging import load_catalog, load_log, load_staging
 from playstar.schemas import DIMENSIONS, IDENTITY, SONGPLAYS, SONGS, STAGING_EVENTS, STAGING_SONGS, USERS, TableSpec
@@ -64,8 +64,9 @@ def add_new_plays(warehouse: Warehouse, events: DataFrame, catalog: DataFrame, b
 
 def add_plays_of_songs(warehouse: Warehouse, events: DataFrame, songs: DataFrame, batch: Batch | None = None) -> Insert:
     """Insert the fact rows that ``events`` gain from new catalog records, comparing only with rows of those songs."""
-    stored = lookup_join(warehouse.read(SONGPLAYS.name), songs.select("song_id").distinct(), ["song_id"], "left_semi")
-    return insert_new(warehouse, SONGPLAYS, Staged(events, songs), stored, batch)
+    stored = narrow_to(warehouse.read(SONGPLAYS.name), songs.select("song_id"))
+    titled = narrow_to(events, songs.selectExpr("title AS song"))
+    return insert_new(warehouse, SONGPLAYS, Staged(titled, songs), stored, batch)
 
 
 def merge_delivery(warehouse: Warehouse, delivery: Delivery) -> list[Insert]:

@@ -145,3 +145,12 @@ def test_each_pass_of_the_wide_table_shuffles_the_plays_once(spark, staged):
     lookups = shuffled_by(spark, lambda: reports.songplays_wide(stored, *dimensions).count())
     whole = shuffled_by(spark, lambda: reports.songplays_wide(fact, *dimensions).count())
     assert whole - lookups < 3 * one_shuffle_of(staged.events.select(*FACT_SOURCE_COLUMNS))
+
+
+def test_a_backfill_shuffles_only_the_plays_of_its_songs(spark, warehouse, staged):
+    merges.add_new_plays(warehouse, staged.events, staged.catalog.where("id % 100 != 0"))
+    late = staged.catalog.where("id % 50 = 0")
+    shuffled = shuffled_by(spark, lambda: merges.add_plays_of_songs(warehouse, staged.events, late))
+    fact = warehouse.read(SONGPLAYS.name)
+    assert fact.count() == fact.select("start_time").distinct().count() == PLAYS
+    assert shuffled < one_shuffle_of(fact) / 3
