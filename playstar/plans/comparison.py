@@ -22,11 +22,16 @@ def compare_warehouses(old: Warehouse, new: Warehouse, differences: Table) -> Da
     """
     tallies = {spec.name: _tallies(old, new, spec) for spec in STAR_TABLES}
     unpaired = union_labeled("table_name", tallies).where("old != new")
-    differences.replace(
-        unpaired.withColumn("side", F.expr("explode(array_repeat(IF(old > new, 'old', 'new'), int(abs(old - new))))"))
-        .drop("old", "new")
-    )
-    return union_labeled("table_name", {spec.name: _summary(tallies[spec.name], spec) for spec in STAR_TABLES})
+    copies = "posexplode(array_repeat(IF(old > new, 'old', 'new'), int(abs(old - new)))) AS (copy, side)"
+    written = differences.replace(unpaired.selectExpr("*", copies), extra=("old", "new", "copy"))
+
+    def per_key(spec: TableSpec) -> DataFrame:
+        if spec.has_identity:
+            return _per_row(written.where(f"table_name = '{spec.name}' AND copy = 0"), old.read(spec.name))
+        sums = F.sum("old").alias("old"), F.sum("new").alias("new"), F.sum(F.least("old", "new")).alias("shared")
+        return tallies[spec.name].groupBy(spec.primary_key).agg(*sums)
+
+    return union_labeled("table_name", {spec.name: _summary(per_key(spec)) for spec in STAR_TABLES})
 
 
 def _tallies(old: Warehouse, new: Warehouse, spec: TableSpec) -> DataFrame:
@@ -35,16 +40,22 @@ def _tallies(old: Warehouse, new: Warehouse, spec: TableSpec) -> DataFrame:
     return sides.groupBy(*spec.value_types).agg(*[F.expr(f"count_if(side = '{s}') AS {s}") for s in ("old", "new")])
 
 
-def _summary(tallies: DataFrame, spec: TableSpec) -> DataFrame:
-    return (
-        tallies.groupBy(*spec.value_types if spec.has_identity else [spec.primary_key])
-        .agg(F.sum("old").alias("old"), F.sum("new").alias("new"), F.sum(F.least("old", "new")).alias("shared"))
-        .selectExpr(
-            "nvl(sum(shared), 0) AS shared_rows",
-            "nvl(sum(old - shared), 0) AS old_only_rows",
-            "nvl(sum(new - shared), 0) AS new_only_rows",
-            "count_if(new = 0) AS removed_keys",
-            "count_if(old = 0) AS added_keys",
-            "count_if(old > 0 AND new > 0 AND old + new > 2 * shared) AS changed_keys",
-        )
+def _per_row(unequal: DataFrame, old_rows: DataFrame) -> DataFrame:
+    """The counts of a table whose key is the whole row, without comparing it again.
+
+    The old rows that the ``unequal`` tallies leave over are all paired, and count as one unchanged key.
+    """
+    left_over = old_rows.selectExpr("1L AS old").union(unequal.selectExpr("-old")).selectExpr("sum(old) AS old")
+    tallies = unequal.select("old", "new").union(left_over.where("old > 0").selectExpr("old", "old AS new"))
+    return tallies.withColumn("shared", F.least("old", "new"))
+
+
+def _summary(per_key: DataFrame) -> DataFrame:
+    return per_key.selectExpr(
+        "nvl(sum(shared), 0) AS shared_rows",
+        "nvl(sum(old - shared), 0) AS old_only_rows",
+        "nvl(sum(new - shared), 0) AS new_only_rows",
+        "count_if(new = 0) AS removed_keys",
+        "count_if(old = 0) AS added_keys",
+        "count_if(old > 0 AND new > 0 AND old + new > 2 * shared) AS changed_keys",
     )

@@ -297,8 +297,9 @@ class Table:
         """Add existing Parquet data where it lies. It is never copied, changed or deleted."""
         self.commit([Draft(Folder(self.spark, location).uri, types)])
 
-    def _store(self, rows: DataFrame, **change) -> DataFrame:
-        drafts = self._write_laid_out(rows)
+    def _store(self, rows: DataFrame, extra: Collection[str] = (), **change) -> DataFrame:
+        shown = {name: kind for name, kind in rows.dtypes if name not in extra}
+        drafts = [replace(draft, types=shown) for draft in self._write_laid_out(rows)]
         self.commit(drafts, **change)
         return scan(self.spark, [draft.location for draft in drafts], dict(rows.dtypes))
 
@@ -306,9 +307,18 @@ class Table:
         """Add rows and return them as written."""
         return self._store(rows, batch=batch)
 
-    def replace(self, rows: DataFrame, batch: Batch | None = None, properties: Mapping | None = None) -> DataFrame:
-        """Swap all rows for new ones, which may be derived from the old, and return them as written."""
-        return self._store(rows, replace_all=True, batch=batch, properties=properties)
+    def replace(
+        self,
+        rows: DataFrame,
+        batch: Batch | None = None,
+        properties: Mapping | None = None,
+        extra: Collection[str] = (),
+    ) -> DataFrame:
+        """Swap all rows for new ones, which may be derived from the old, and return them as written.
+
+        The ``extra`` columns do not become columns of the table even if this is its first write.
+        """
+        return self._store(rows, extra, replace_all=True, batch=batch, properties=properties)
 
     def replace_parts(
         self, rows: DataFrame, part: Column | None, parts: Collection[str], batch: Batch | None = None

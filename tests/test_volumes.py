@@ -10,6 +10,7 @@ from playstar.analytics import reports
 from playstar.operators.frames import union_all
 from playstar.operators.graphs import propagate_vectors
 from playstar.plans import layout, merges, refresh
+from playstar.plans.comparison import compare_warehouses
 from playstar.queries import inputs
 from playstar.schemas import ARTISTS, SONGPLAYS, SONGS, USERS
 from playstar.session import shuffle_partitions
@@ -154,3 +155,16 @@ def test_a_backfill_shuffles_only_the_plays_of_its_songs(spark, warehouse, stage
     fact = warehouse.read(SONGPLAYS.name)
     assert fact.count() == fact.select("start_time").distinct().count() == PLAYS
     assert shuffled < one_shuffle_of(fact) / 3
+
+
+def test_a_comparison_shuffles_the_facts_once(spark, warehouse, staged):
+    old, new, fact = inputs.new_warehouse(spark), inputs.new_warehouse(spark), materialize(staged.table(SONGPLAYS.name))
+    copied = fact.where("start_time < 6000")
+    for own, rows in ((old, fact), (new, union_all([fact.where("user_id != 7"), copied, copied]))):
+        own.create_tables()
+        own.table(SONGPLAYS.name).append(rows)
+    summary, differences = [], warehouse.table("differences")
+    shuffled = shuffled_by(spark, lambda: summary.extend(compare_warehouses(old, new, differences).collect()))
+    assert (SONGPLAYS.name, PLAYS - 600, 600, 6, 600, 0, 3) in summary
+    assert differences.read().columns[-1] == "side" and {"old", "new", "copy"}.isdisjoint(differences.read().columns)
+    assert shuffled < 3 * one_shuffle_of(fact)
