@@ -16,6 +16,7 @@ from playstar.schemas import ARTISTS, SONGPLAYS, SONGS, USERS
 from playstar.session import shuffle_partitions
 from playstar.star import FACT_SOURCE_COLUMNS, Staged
 from playstar.storage.scratch import materialize
+from playstar.streaming import loads
 from playstar.streaming.runner import replay
 from tests.support import NO_BROADCASTS, assert_rows, catalog_of, events_of, play, settings, song
 
@@ -168,3 +169,12 @@ def test_a_comparison_shuffles_the_facts_once(spark, warehouse, staged):
     assert (SONGPLAYS.name, PLAYS - 600, 600, 6, 600, 0, 3) in summary
     assert differences.read().columns[-1] == "side" and {"old", "new", "copy"}.isdisjoint(differences.read().columns)
     assert shuffled < 3 * one_shuffle_of(fact)
+
+
+def test_the_streamed_weekday_report_shuffles_each_play_twice(spark, warehouse, staged):
+    def start(feed):
+        return loads.start_songplays(warehouse, feed, staged.catalog, weekday_report=True)
+
+    shuffled = shuffled_by(spark, lambda: replay(staged.events, "id", start, deliveries=1))
+    assert_rows(warehouse.read(loads.WEEKDAY_REPORT), [(4, 43_200), (5, PLAYS - 43_200)])
+    assert shuffled < 2 * one_shuffle_of(warehouse.read(SONGPLAYS.name))
