@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from playstar.session import broadcast_limit, shuffle_partitions
 
 _FILE_BYTES = 128 * 1024 * 1024
+# Rows take some twenty times their stored size in a task that sorts or groups them.
+_SHUFFLE_TASK_BYTES = 8 * 1024 * 1024
 _SMALLEST_SPLIT_BYTES = 4 * 1024 * 1024
 _SMALLEST_TASK_BYTES = 384 * 1024
 
@@ -28,6 +30,11 @@ def task_count(rows: DataFrame) -> int:
     return min(wanted, shuffle_partitions(spark))
 
 
+def shuffle_tasks(stored_rows: DataFrame) -> int:
+    """How many tasks should group rows from files: the usual number, or more where a task would hold too much."""
+    return max(_estimated_bytes(stored_rows) // _SHUFFLE_TASK_BYTES, shuffle_partitions(stored_rows.sparkSession))
+
+
 def spread_if_small(rows: DataFrame) -> DataFrame:
     """Ahead of costly work per row, deal out an input so small that Spark would leave most cores idle."""
     size = _estimated_bytes(rows)

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playstar.operators.frames import literal_rows
-from playstar.operators.sizing import fits_broadcast
+from playstar.operators.sizing import fits_broadcast, shuffle_tasks
 from playstar.operators.sketches import bloom_filtered, heavy_hitters
 from playstar.session import broadcast_limit, shuffle_partitions
 from playstar.storage.scratch import as_file_scan
@@ -23,13 +23,13 @@ _MAX_HOT_KEYS = 2048
 _TILE_MEMBERS = 512
 
 
-def _hot_keys(rows: DataFrame, hashes: Sequence[Column]) -> DataFrame:
+def _hot_keys(rows: DataFrame, hashes: Sequence[Column], tasks: int | None = None) -> DataFrame:
     """The hashes of the keys that are too large for one task, and how many pieces each needs, in one pass.
 
     A key is hot if it holds more than a fixed share of the rows, so the result can be broadcast whatever the
     size of the data. Milder skew is left to adaptive execution.
     """
-    pieces = max(2 * shuffle_partitions(rows.sparkSession), _MIN_PIECES) * len(hashes)
+    pieces = max(2 * (tasks or shuffle_partitions(rows.sparkSession)), _MIN_PIECES) * len(hashes)
     share = 1 / min(pieces, _MAX_HOT_KEYS)
     hitters = heavy_hitters(rows, F.explode(F.array(*hashes)), share, tolerance=share / 2).collect()
     hot = [(key, math.ceil(pieces * estimate / total)) for key, estimate, total in hitters]
@@ -109,9 +109,9 @@ def distinct_join(rows: DataFrame, lookup: DataFrame, key: str) -> DataFrame:
     if fits_broadcast(lookup) or fits_broadcast(rows):
         return lookup_join(rows, lookup.distinct(), [key]).drop(key).distinct()
     rows = as_file_scan(rows)
-    partitions = shuffle_partitions(rows.sparkSession)
+    partitions = shuffle_tasks(rows)
     whole_row = F.hash(*rows.columns)
-    hot_keys = _hot_keys(rows, [F.xxhash64(key), whole_row])
+    hot_keys = _hot_keys(rows, [F.xxhash64(key), whole_row], partitions)
     # No salt can part the copies of one row, so hot rows, known by their shorter hashes, lose theirs beforehand.
     if hot_rows := [hashed for hashed, _ in hot_keys.collect() if abs(hashed) <= 2**31]:
         rows = rows.where(~whole_row.isin(hot_rows)).union(rows.where(whole_row.isin(hot_rows)).distinct())

@@ -7,6 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from playstar.analytics import reports
+from playstar.operators import sizing
 from playstar.operators.frames import union_all
 from playstar.operators.graphs import propagate_vectors
 from playstar.plans import layout, merges, refresh
@@ -178,3 +179,10 @@ def test_the_streamed_weekday_report_shuffles_each_play_twice(spark, warehouse,
     shuffled = shuffled_by(spark, lambda: replay(staged.events, "id", start, deliveries=1))
     assert_rows(warehouse.read(loads.WEEKDAY_REPORT), [(4, 43_200), (5, PLAYS - 43_200)])
     assert shuffled < 2 * one_shuffle_of(warehouse.read(SONGPLAYS.name))
+
+
+def test_a_longer_log_is_matched_by_more_tasks_rather_than_larger_ones(staged, monkeypatch):
+    monkeypatch.setattr(sizing, "_SHUFFLE_TASK_BYTES", 16 * 1024, raising=False)
+    tasks = staged.rows(SONGPLAYS).selectExpr("spark_partition_id() AS task").groupBy("task").count().collect()
+    sizes = [size for _, size in tasks]
+    assert sum(sizes) == PLAYS and max(sizes) < PLAYS / 10
