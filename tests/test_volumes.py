@@ -10,7 +10,7 @@ from playstar.analytics import reports
 from playstar.operators import sizing
 from playstar.operators.frames import union_all
 from playstar.operators.graphs import propagate_vectors
-from playstar.plans import layout, merges, refresh
+from playstar.plans import erasure, layout, merges, refresh
 from playstar.plans.comparison import compare_warehouses
 from playstar.queries import inputs
 from playstar.schemas import ARTISTS, SONGPLAYS, SONGS, USERS
@@ -186,3 +186,10 @@ def test_a_longer_log_is_matched_by_more_tasks_rather_than_larger_ones(staged, m
     tasks = staged.rows(SONGPLAYS).selectExpr("spark_partition_id() AS task").groupBy("task").count().collect()
     sizes = [size for _, size in tasks]
     assert sum(sizes) == PLAYS and max(sizes) < PLAYS / 10
+
+
+def test_an_erasure_rewrites_the_remaining_rows_tightly(warehouse, staged):
+    warehouse.table("log").append(staged.events)
+    erasure.erase_users(warehouse, staged.events.where("id = 0"))
+    remaining = warehouse.read("log")
+    assert remaining.count() == PLAYS - 600 and codecs_of(remaining.inputFiles()) == {"ZSTD"}
