@@ -116,10 +116,13 @@ def standard_reports(tables: Mapping[str, DataFrame], k: int = 10) -> DataFrame:
     )
 
 
-def songplays_wide(songplays: DataFrame, users: DataFrame, songs: DataFrame, artists: DataFrame) -> DataFrame:
+def songplays_wide(
+    songplays: DataFrame, users: DataFrame, songs: DataFrame, artists: DataFrame, skewed_like: DataFrame | None = None
+) -> DataFrame:
     """Each play with its user, song, artist and time attributes, once per combination of dimension rows.
 
-    Songs meet artists first, so the fact goes through two lookups rather than four, and it is never copied.
+    Songs meet artists first, so the fact goes through two lookups rather than four, and it is never copied. It is
+    read once more to find its hot users and songs, unless those can be taken from the rows ``skewed_like``.
     """
     credited = lookup_join(
         songs.select("song_id", "title", "artist_id"),
@@ -131,7 +134,7 @@ def songplays_wide(songplays: DataFrame, users: DataFrame, songs: DataFrame, art
     keys = ["start_time", "user_id", "level", "session_id", "song_id"]
     listeners = users.select("user_id", "level", "last_name", "gender")
     lookups = {("user_id", "level"): listeners, ("song_id",): materialize(credited.drop("artist_id"))}
-    wide = with_lookups(songplays.select(*keys), lookups, spread_by=keys)
+    wide = with_lookups(songplays.select(*keys), lookups, spread_by=keys, skewed_like=skewed_like)
     return wide.withColumns(calendar_parts("start_time")).select(
         *keys, "last_name", "gender", "title", "artist_name", "hour", "week_day"
     )

@@ -135,10 +135,27 @@ def _by_number_of_keys(lookup: DataFrame, key: str) -> tuple[DataFrame, DataFram
     return sole_keys.where(F.col(key).isNotNull()), shared.distinct()
 
 
-def with_lookups(rows: DataFrame, lookups: Mapping[tuple[str, ...], DataFrame], spread_by: Sequence[str]) -> DataFrame:
-    """Left-join several lookups, each on its own keys, with one pass to find the hot keys of all of them."""
+def with_hot_matches(rows: DataFrame, lookup: DataFrame, key: str) -> DataFrame:
+    """Left-join just the lookup's entries for frequent keys. This shows a join's skew without shuffling ``rows``."""
+    share = 1 / _MAX_HOT_KEYS
+    frequent = heavy_hitters(rows, F.xxhash64(key), share, tolerance=share / 2).selectExpr("value AS _hot_key")
+    entries = lookup.join(F.broadcast(frequent), F.xxhash64(key) == F.col("_hot_key"), "left_semi")
+    return rows.join(F.broadcast(entries.distinct()), key, "left")
+
+
+def with_lookups(
+    rows: DataFrame,
+    lookups: Mapping[tuple[str, ...], DataFrame],
+    spread_by: Sequence[str],
+    skewed_like: DataFrame | None = None,
+) -> DataFrame:
+    """Left-join several lookups, each on its own keys, with one pass to find the hot keys of all of them.
+
+    That pass reads ``skewed_like`` if it is given, so costly rows are computed once. It affects only the balance.
+    """
     shuffled = [keys for keys, lookup in lookups.items() if not fits_broadcast(lookup)]
-    hot_keys = _hot_keys(rows, [F.xxhash64(*keys) for keys in shuffled]) if shuffled else None
+    counted = rows if skewed_like is None else skewed_like
+    hot_keys = _hot_keys(counted, [F.xxhash64(*keys) for keys in shuffled]) if shuffled else None
     for keys, lookup in lookups.items():
         if keys in shuffled:
             rows = Salted(rows, keys, hot_keys, spread_by).join(lookup, "left")

@@ -177,4 +177,4 @@ LEFT JOIN (songs LEFT JOIN artists USING (artist_id)) USING (song_id)
 def songplays_wide(spark: SparkSession, data_dir: str) -> DataFrame:
     """Join every fact row to its user, song, artist and time attributes."""
     staged = inputs.staged(spark, data_dir)
-    return reports.songplays_wide(*map(staged.rows, (SONGPLAYS, USERS, SONGS, ARTISTS)))
+    return reports.songplays_wide(*map(staged.rows, (SONGPLAYS, USERS, SONGS, ARTISTS)), staged.fact_skew())

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from playstar.functions.epoch import calendar_parts
 from playstar.operators.constraints import valid_rows
-from playstar.operators.skew import distinct_join
+from playstar.operators.skew import distinct_join, with_hot_matches
 from playstar.schemas import (
     ARTISTS,
     IDENTITY,
@@ -109,6 +109,11 @@ class Staged:
         """The rows that a load would store in a star table, without ids and without storing them."""
         return valid_rows(self.candidates(spec), spec)
 
+    def fact_skew(self) -> DataFrame:
+        """Each play's user, level and, for a frequent title, songs: the fact's hot keys without building the fact."""
+        played = plays_with(self.events, "song").select("song", "user_id", "level")
+        return with_hot_matches(played, self.catalog.selectExpr("title AS song", "song_id"), "song")
+
     def table(self, name: str) -> DataFrame:
         """Any of the seven tables, computed on demand. The fact's ids hold within one query only."""
         match name:

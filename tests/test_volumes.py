@@ -5,6 +5,7 @@ from __future__ import annotations
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from playstar.analytics import reports
 from playstar.operators import sizing
@@ -12,7 +13,7 @@ from playstar.operators.frames import union_all
 from playstar.operators.graphs import propagate_vectors
 from playstar.plans import erasure, layout, merges, refresh
 from playstar.plans.comparison import compare_warehouses
-from playstar.queries import inputs
+from playstar.queries import inputs, star_tables
 from playstar.schemas import ARTISTS, SONGPLAYS, SONGS, USERS
 from playstar.session import shuffle_partitions
 from playstar.star import FACT_SOURCE_COLUMNS, Staged
@@ -150,6 +151,24 @@ def test_each_pass_of_the_wide_table_shuffles_the_plays_once(spark, staged):
     assert whole - lookups < 3 * one_shuffle_of(staged.events.select(*FACT_SOURCE_COLUMNS))
 
 
+def test_the_wide_table_builds_its_fact_once(spark, staged, monkeypatch):
+    monkeypatch.setattr(inputs, "staged", lambda *_: staged)
+    stored, counts, dimensions = [], [], [staged.rows(spec) for spec in (USERS, SONGS, ARTISTS)]
+    fact = shuffled_by(spark, lambda: stored.append(materialize(staged.rows(SONGPLAYS))))
+    lookups = shuffled_by(spark, lambda: reports.songplays_wide(*stored, *dimensions).count())
+    whole = shuffled_by(spark, lambda: counts.append(star_tables.songplays_wide(spark, "").count()))
+    assert counts == [PLAYS] and whole - lookups < 1.3 * fact
+
+
+def test_the_wide_table_spreads_a_hit_song_over_its_tasks(spark, staged, monkeypatch):
+    events = staged.events.withColumn("song", F.expr("IF(id % 10 = 0, song, md5('0'))"))
+    monkeypatch.setattr(inputs, "staged", lambda *_: Staged(events, staged.catalog))
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        tasks = star_tables.songplays_wide(spark, "").groupBy(F.spark_partition_id()).count().collect()
+    sizes = [size for _, size in tasks]
+    assert sum(sizes) == PLAYS and max(sizes) < PLAYS / 2
+
+
 def test_a_backfill_shuffles_only_the_plays_of_its_songs(spark, warehouse, staged):
     merges.add_new_plays(warehouse, staged.events, staged.catalog.where("id % 100 != 0"))
     late = staged.catalog.where("id % 50 = 0")
