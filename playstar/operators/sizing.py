@@ -10,6 +10,7 @@ from playstar.session import broadcast_limit, shuffle_partitions
 _FILE_BYTES = 128 * 1024 * 1024
 # Rows take some twenty times their stored size in a task that sorts or groups them.
 _SHUFFLE_TASK_BYTES = 8 * 1024 * 1024
+_SHUFFLE_TASK_ROWS = 250_000
 _SMALLEST_SPLIT_BYTES = 4 * 1024 * 1024
 _SMALLEST_TASK_BYTES = 384 * 1024
 
@@ -35,6 +36,11 @@ def shuffle_tasks(stored_rows: DataFrame) -> int:
     return max(_estimated_bytes(stored_rows) // _SHUFFLE_TASK_BYTES, shuffle_partitions(stored_rows.sparkSession))
 
 
+def counted_shuffle_tasks(rows: DataFrame) -> int:
+    """:func:`shuffle_tasks` for rows whose size Spark may not know, at the cost of counting them."""
+    return max(rows.count() // _SHUFFLE_TASK_ROWS, shuffle_partitions(rows.sparkSession))
+
+
 def spread_if_small(rows: DataFrame) -> DataFrame:
     """Ahead of costly work per row, deal out an input so small that Spark would leave most cores idle."""
     size = _estimated_bytes(rows)

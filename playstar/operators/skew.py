@@ -11,10 +11,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playstar.operators.frames import literal_rows
-from playstar.operators.sizing import fits_broadcast, shuffle_tasks
+from playstar.operators.sizing import counted_shuffle_tasks, fits_broadcast, shuffle_tasks
 from playstar.operators.sketches import bloom_filtered, heavy_hitters
 from playstar.session import broadcast_limit, shuffle_partitions
-from playstar.storage.scratch import as_file_scan
+from playstar.storage.scratch import as_file_scan, is_cut_off
 
 SALT = "_salt"
 
@@ -108,8 +108,11 @@ def distinct_join(rows: DataFrame, lookup: DataFrame, key: str) -> DataFrame:
     """
     if fits_broadcast(lookup) or fits_broadcast(rows):
         return lookup_join(rows, lookup.distinct(), [key]).drop(key).distinct()
-    rows = as_file_scan(rows)
-    partitions = shuffle_tasks(rows)
+    if is_cut_off(rows):
+        partitions = counted_shuffle_tasks(rows)
+    else:
+        rows = as_file_scan(rows)
+        partitions = shuffle_tasks(rows)
     whole_row = F.hash(*rows.columns)
     hot_keys = _hot_keys(rows, [F.xxhash64(key), whole_row], partitions)
     # No salt can part the copies of one row, so hot rows, known by their shorter hashes, lose theirs beforehand.

@@ -53,6 +53,10 @@ def _rows_of_plays(fact: Table, events: DataFrame) -> DataFrame:
         return stored
     wanted = played.selectExpr("xxhash64(bigint(ts), bigint(user_id), bigint(session_id)) AS _play")
     marked = stored.selectExpr("*", "xxhash64(bigint(start_time), bigint(user_id), bigint(session_id)) AS _play")
+    if not fits_broadcast(wanted):
+        # The larger the batch, the more stored rows pass its filter, so they are first compared by hash alone.
+        repeated = narrow_to(marked.select("_play"), wanted).join(wanted, "_play", "left_semi")
+        wanted = materialize(repeated.distinct())
     return materialize(narrow_to(marked, wanted).join(wanted, "_play", "left_semi").select(*SONGPLAYS.value_types))
 
 

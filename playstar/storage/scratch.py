@@ -96,10 +96,19 @@ def as_file_scan(rows: DataFrame) -> DataFrame:
 
     Reading them again is cheap, and a retried task sees the same rows in the same order.
     """
+    return rows if _source_kind(rows) == "LogicalRelation" else materialize(rows)
+
+
+def is_cut_off(rows: DataFrame) -> bool:
+    """Whether the rows come straight from a micro-batch or a checkpoint, and so have no lineage left to cut."""
+    return _source_kind(rows) == "LogicalRDD"
+
+
+def _source_kind(rows: DataFrame) -> str:
     plan = rows._jdf.queryExecution().optimizedPlan()
     while plan.nodeName() in ("Project", "Filter"):
         plan = plan.child()
-    return rows if plan.nodeName() == "LogicalRelation" else materialize(rows)
+    return plan.nodeName()
 
 
 def materialize_measuring(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict]:

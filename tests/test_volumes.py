@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from playstar.analytics import reports
-from playstar.operators import sizing
+from playstar.operators import sizing, sketches
 from playstar.operators.frames import union_all
 from playstar.operators.graphs import propagate_vectors
 from playstar.plans import erasure, layout, merges, refresh
@@ -17,6 +17,7 @@ from playstar.queries import inputs, star_tables
 from playstar.schemas import ARTISTS, SONGPLAYS, SONGS, USERS
 from playstar.session import shuffle_partitions
 from playstar.star import FACT_SOURCE_COLUMNS, Staged
+from playstar.storage import scratch
 from playstar.storage.scratch import materialize
 from playstar.streaming import loads
 from playstar.streaming.runner import replay
@@ -200,6 +201,28 @@ def test_the_streamed_weekday_report_shuffles_each_play_twice(spark, warehouse,
     assert shuffled < 2 * one_shuffle_of(warehouse.read(SONGPLAYS.name))
 
 
+def test_the_streamed_weekday_report_makes_no_copy_of_a_batch(warehouse, staged, monkeypatch):
+    def start(feed):
+        return loads.start_songplays(warehouse, feed, staged.catalog, weekday_report=True)
+
+    copied, store = [], scratch._store
+    monkeypatch.setattr(scratch, "_store", lambda rows, folder: copied.append(rows.count()) or store(rows, folder))
+    replay(staged.events, "id", start, deliveries=1)
+    assert_rows(warehouse.read(loads.WEEKDAY_REPORT), [(4, 43_200), (5, PLAYS - 43_200)])
+    assert sum(copied) == 0
+
+
+def test_a_batch_that_fills_its_filter_shuffles_only_hashes_of_stored_plays(spark, warehouse, staged, monkeypatch):
+    monkeypatch.setattr(sketches, "_BLOOM_BLOCKS", 1)
+    merges.add_new_plays(warehouse, staged.events.where("id % 100 != 0"), staged.catalog)
+    batch, songs = staged.events.where("id % 50 = 0"), staged.catalog
+    alone = shuffled_by(spark, lambda: merges.add_new_plays(inputs.new_warehouse(spark), batch, songs))
+    merged = shuffled_by(spark, lambda: merges.add_new_plays(warehouse, batch, songs))
+    fact = warehouse.read(SONGPLAYS.name)
+    assert fact.count() == fact.select("start_time").distinct().count() == PLAYS
+    assert merged - alone < one_shuffle_of(fact) / 3
+
+
 def test_a_longer_log_is_matched_by_more_tasks_rather_than_larger_ones(staged, monkeypatch):
     monkeypatch.setattr(sizing, "_SHUFFLE_TASK_BYTES", 16 * 1024, raising=False)
     tasks = staged.rows(SONGPLAYS).selectExpr("spark_partition_id() AS task").groupBy("task").count().collect()
