@@ -59,6 +59,11 @@ def bloom_filtered(rows: DataFrame, wanted_keys: DataFrame) -> DataFrame:
     The keys set bits in a Bloom filter of at most 16 MB, which is broadcast as a table of the blocks in use. It is
     sized for some ten million keys; with more, it lets more of the other rows through.
     """
+    return bloom_split(rows, wanted_keys)[0]
+
+
+def bloom_split(rows: DataFrame, wanted_keys: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows that are :func:`bloom_filtered`, and all the others, none of which has a wanted key."""
     hashed = F.xxhash64(*[F.col(name).try_cast(rows.schema[name].dataType) for name in wanted_keys.columns])
     block = F.pmod(F.shiftright(hashed, 28), _BLOOM_BLOCKS)
     word = F.pmod(F.shiftright(hashed, 24), _BLOOM_BLOCK_WORDS)
@@ -72,7 +77,8 @@ def bloom_filtered(rows: DataFrame, wanted_keys: DataFrame) -> DataFrame:
         .agg(F.expr(f"array({words}) AS _words"))
     )
     passes = F.expr(f"_block = _filled AND (({bits}) & ~_words[_word]) = 0")
-    return rows.withColumns(place).join(F.broadcast(bloom), passes, "left_semi").drop(*place)
+    placed, bloom = rows.withColumns(place), F.broadcast(bloom)
+    return tuple(placed.join(bloom, passes, how).drop(*place) for how in ("left_semi", "left_anti"))
 
 
 def profile_columns(rows: DataFrame) -> DataFrame:

@@ -2,17 +2,25 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playstar.operators.constraints import REJECTED
+from playstar.operators.sizing import fits_broadcast
+from playstar.operators.sketches import bloom_split
 from playstar.operators.skew import lookup_join
 from playstar.schemas import STAGING_EVENTS, TIME
+from playstar.session import broadcast_limit, tuned
 from playstar.star import plays
 from playstar.storage.scratch import materialize
-from playstar.storage.table import Table, stored_folder, stored_part
+from playstar.storage.table import Draft, Table, stored_folder, stored_part
 from playstar.storage.warehouse import TABLES, Warehouse, changing
 
+# A task that sorts what it rewrites should read no more than it can sort in memory.
+_SMALL_SPLITS = {"spark.sql.files.maxPartitionBytes": "8m"}
+
 
 def erase_users(warehouse: Warehouse, users: DataFrame) -> list[str]:
     """Remove the rows with any of the given ``user_id`` values from every table and kept reject with that column.
@@ -52,7 +60,31 @@ def _delete(table: Table, keys: DataFrame) -> None:
     folders = [folder for folder in version.folders if folder in hit or (in_attached_data and ":" in folder)]
     if not folders:
         return
-    part = F.coalesce(F.nullif(stored_part(), F.lit("")), version.layout.part())
-    kept = lookup_join(table.read_as_written(folders).withColumn("_part", part), keys, keys.columns, "left_anti")
-    drafts = table.write_parts(version.layout.arrange(kept), F.col("_part"))
-    table.commit(drafts.values(), replace_folders=folders, properties=version.properties)
+    table.commit(_write_without(table, folders, keys), replace_folders=folders, properties=version.properties)
+
+
+def _write_without(table: Table, folders: Sequence[str], keys: DataFrame) -> list[Draft]:
+    """Copy the folders' rows with none of the keys. Rows that are already filed by part need no shuffle to stay so."""
+    version, rows = table.version(), table.read_as_written(folders)
+    layout, parts = version.layout, {part for folder in folders for part in version.folders[folder] or [None]}
+    if len(parts) == 1:
+        # Spark does not sort by a constant part.
+        part = layout.part() if None in parts else F.lit(*parts)
+    else:
+        rows = rows.withColumn("_part", F.coalesce(F.nullif(stored_part(), F.lit("")), layout.part()))
+        part = F.col("_part")
+    kept = layout.arrange(_without(rows, keys)) if None in parts else _without(rows, keys, layout.arrange)
+    with tuned(table.spark, _SMALL_SPLITS if layout.order or len(parts) > 1 else {}):
+        return list(table.write_parts(kept, part).values())
+
+
+def _without(rows: DataFrame, keys: DataFrame, rearrange: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+    """The rows with none of the keys, nearly all in the task that read them. ``rearrange`` deals those that moved."""
+    if fits_broadcast(keys):
+        return lookup_join(rows, keys, keys.columns, "left_anti")
+    # Values of different types can be equal in a join and yet miss each other in a Bloom filter.
+    same_types = rows.select(*keys.columns).dtypes == keys.dtypes
+    filtered = same_types and not fits_broadcast(rows) and broadcast_limit(rows.sparkSession) >= 0
+    suspects, clear = bloom_split(rows, keys) if filtered else (rows, rows.limit(0))
+    moved = lookup_join(suspects, keys, keys.columns, "left_anti")
+    return clear.unionByName(rearrange(moved) if rearrange else moved)

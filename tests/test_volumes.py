@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from playstar.analytics import reports
+from playstar.functions.epoch import DAY_MS
 from playstar.operators import sizing, sketches
 from playstar.operators.frames import union_all
 from playstar.operators.graphs import propagate_vectors
@@ -235,3 +236,25 @@ def test_an_erasure_rewrites_the_remaining_rows_tightly(warehouse, staged):
     erasure.erase_users(warehouse, staged.events.where("id = 0"))
     remaining = warehouse.read("log")
     assert remaining.count() == PLAYS - 600 and codecs_of(remaining.inputFiles()) == {"ZSTD"}
+
+
+@pytest.mark.parametrize("unknown_ids", [0, 20_000], ids=["short list", "list too long to broadcast"])
+def test_an_erasure_keeps_the_layout_without_shuffling_what_stays(spark, warehouse, staged, monkeypatch, unknown_ids):
+    monkeypatch.setattr(sketches, "_BLOOM_BLOCKS", 128)
+    refresh.populate_table(warehouse, SONGPLAYS, staged)
+    fact = warehouse.table(SONGPLAYS.name)
+    spared, users = fact.read().where("user_id != 0"), spark.range(-unknown_ids, 1).toDF("user_id")
+    shuffled = shuffled_by(spark, lambda: erasure.erase_users(warehouse, users))
+    assert fact.read().count() == PLAYS - 600 and spared.exceptAll(fact.read()).isEmpty()
+    files = [pq.read_table(path.removeprefix("file:"))["start_time"].to_pylist() for path in fact.read().inputFiles()]
+    assert all(own == sorted(own) and own[0] // DAY_MS == own[-1] // DAY_MS for own in files)
+    assert fact.parts() == {"0_0", "1_0"} and shuffled < one_shuffle_of(spared) / 3
+
+
+def test_an_erasure_does_not_sort_a_table_that_has_no_order(spark, warehouse, staged):
+    warehouse.table("log").append(staged.events)
+    erasure.erase_users(warehouse, staged.events.where("id = 0"))
+    spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+    plan = spark._jsparkSession.sharedState().statusStore().executionsList().last().physicalPlanDescription()
+    assert "WriteFiles" in plan and "Sort" not in plan
+    assert warehouse.read("log").count() == PLAYS - 600
