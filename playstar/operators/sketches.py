Read each batch and its stored days once in compact_songplays

Symptom: Each merge of compact_songplays scanned the whole log up to five times to pick the same batch, and read the stored fact of its days twice.
Evidence: On 2 million log rows the query read 123.7 million rows, 97.6 million of them in 48 scans of the log and 16.4 million in 18 scans of the stored days.
Fix: add_new_plays writes a filtered or computed batch to scratch once and removes the copy after the commit; whole files and micro-batches are not copied. The extra pass that compares hashes now runs only for a batch too large for its Bloom filter.
Effect: at 1 GB of input CPU 2480 -> 2020 s, shuffle 7.87 -> 7.49 GB, spill 0.00 -> 0.00 GB, read 19.54 -> 10.41 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 403 -> 403 MB; at 6 GB of input CPU 8976 -> 7285 s, shuffle 51.81 -> 51.79 GB, spill 0.00 -> 0.00 GB, read 116.31 -> 63.74 GB, longest task 48 -> 27 s, peak JVM execution memory of a task 537 -> 537 MB; with hot keys, at 1 GB of input CPU 2252 -> 2054 s, shuffle 7.87 -> 7.49 GB, spill 0.00 -> 0.00 GB, read 19.30 -> 10.31 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 403 -> 403 MB.

@@ -14,6 +14,8 @@ _MERGE_GROUPS = 512
 _PROFILE_PRECISION = 12
 _BLOOM_BLOCKS = 128 * 1024
 _BLOOM_BLOCK_WORDS = 16
+# At four bits a key, a word with this many lets about one other key in a hundred through.
+_BLOOM_WORD_KEYS = 5
 
 
 def merge_group() -> Column:
@@ -53,6 +55,11 @@ def heavy_hitters(rows: DataFrame, value: Column, share: float, tolerance: float
     )
 
 
+def fits_bloom_filter(key_count: int) -> bool:
+    """Whether :func:`bloom_filtered` is sized for so many wanted keys."""
+    return key_count <= _BLOOM_BLOCKS * _BLOOM_BLOCK_WORDS * _BLOOM_WORD_KEYS
+
+
 def bloom_filtered(rows: DataFrame, wanted_keys: DataFrame) -> DataFrame:
     """Every row with one of the wanted keys and a few others, without shuffling the rows.
 

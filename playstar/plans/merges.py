@@ -2,21 +2,22 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from playstar.operators.changes import latest, not_stored, upsert
 from playstar.operators.constraints import check, valid_rows
 from playstar.operators.periods import days_of, read_days
 from playstar.operators.sizing import fits_broadcast
+from playstar.operators.sketches import fits_bloom_filter
 from playstar.operators.skew import narrow_to
 from playstar.plans.journal import Run
 from playstar.plans.staging import load_catalog, load_log, load_staging
 from playstar.schemas import DIMENSIONS, IDENTITY, SONGPLAYS, SONGS, STAGING_EVENTS, STAGING_SONGS, USERS, TableSpec
 from playstar.sources.deliveries import Delivery
-from playstar.star import Staged, plays, plays_with
+from playstar.star import FACT_SOURCE_COLUMNS, Staged, plays, plays_with
 from playstar.storage.layout import Layout
-from playstar.storage.scratch import materialize
+from playstar.storage.scratch import is_whole_source, materialize, scratch_scope
 from playstar.storage.table import Batch, Table
 from playstar.storage.warehouse import Insert, Warehouse, changing
 
@@ -47,23 +48,34 @@ def _rows_of_plays(fact: Table, events: DataFrame) -> DataFrame:
 
     They are written down so that Spark knows how few they are, and need not shuffle the new rows to meet them.
     """
-    played = plays(events)
-    stored = read_days(fact, "start_time", days_of(played, "ts"))
+    played, size = plays(events), Observation()
+    days = days_of(played.select("ts").observe(size, F.count("*").alias("plays")), "ts")
+    stored = read_days(fact, "start_time", days)
     if fits_broadcast(stored):
         return stored
     wanted = played.selectExpr("xxhash64(bigint(ts), bigint(user_id), bigint(session_id)) AS _play")
     marked = stored.selectExpr("*", "xxhash64(bigint(start_time), bigint(user_id), bigint(session_id)) AS _play")
-    if not fits_broadcast(wanted):
-        # The larger the batch, the more stored rows pass its filter, so they are first compared by hash alone.
+    if days and not (fits_broadcast(wanted) or fits_bloom_filter(size.get["plays"])):
+        # Many stored rows pass the filter of so large a batch, so they are first compared by hash alone.
         repeated = narrow_to(marked.select("_play"), wanted).join(wanted, "_play", "left_semi")
         wanted = materialize(repeated.distinct())
     return materialize(narrow_to(marked, wanted).join(wanted, "_play", "left_semi").select(*SONGPLAYS.value_types))
 
 
 def add_new_plays(warehouse: Warehouse, events: DataFrame, catalog: DataFrame, batch: Batch | None = None) -> Insert:
-    """Insert the fact rows of new ``events`` that the fact lacks, comparing only with the days on which they fall."""
+    """Insert the fact rows of new ``events`` that the fact lacks, comparing only with the days on which they fall.
+
+    Several steps read the plays, so those that are computed or picked from a longer log are first written down.
+    """
     fact = warehouse.create(SONGPLAYS)
-    return insert_new(warehouse, SONGPLAYS, Staged(events, catalog), _rows_of_plays(fact, events), batch)
+
+    def insert(own: DataFrame) -> Insert:
+        return insert_new(warehouse, SONGPLAYS, Staged(own, catalog), _rows_of_plays(fact, own), batch)
+
+    if is_whole_source(events):
+        return insert(events)
+    with scratch_scope(warehouse.spark):
+        return insert(materialize(plays(events).select("page", *FACT_SOURCE_COLUMNS)))
 
 
 def add_plays_of_songs(warehouse: Warehouse, events: DataFrame, songs: DataFrame, batch: Batch | None = None) -> Insert:

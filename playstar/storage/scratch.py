@@ -104,6 +104,14 @@ def is_cut_off(rows: DataFrame) -> bool:
     return _source_kind(rows) == "LogicalRDD"
 
 
+def is_whole_source(rows: DataFrame) -> bool:
+    """Whether the rows are all that some files, a micro-batch or a literal hold, so reading them repeats no work."""
+    plan = rows._jdf.queryExecution().optimizedPlan()
+    while plan.nodeName() == "Project":
+        plan = plan.child()
+    return plan.children().isEmpty()
+
+
 def _source_kind(rows: DataFrame) -> str:
     plan = rows._jdf.queryExecution().optimizedPlan()
     while plan.nodeName() in ("Project", "Filter"):

@@ -1,4 +1,4 @@
-"""How much jobs shuffle and write once their tables are too large to broadcast. All plays are made up."""
+"""How much jobs read, shuffle and write once their tables are too large to broadcast. All plays are made up."""
 
 from __future__ import annotations
 
@@ -22,7 +22,7 @@ from playstar.storage import scratch
 from playstar.storage.scratch import materialize
 from playstar.streaming import loads
 from playstar.streaming.runner import replay
-from tests.support import NO_BROADCASTS, assert_rows, catalog_of, events_of, play, settings, song
+from tests.support import NO_BROADCASTS, assert_rows, catalog_of, events_of, odd_events, odd_songs, play, settings, song
 
 PLAYS, TITLES = 60_000, 3_000
 
@@ -66,6 +66,47 @@ def one_shuffle_of(rows):
     return shuffled_by(rows.sparkSession, rows.repartition(4).write.format("noop").mode("overwrite").save)
 
 
+def read_by(spark, job):
+    """The rows that a job reads from files."""
+
+    def so_far():
+        context = spark.sparkContext._jsc.sc()
+        context.listenerBus().waitUntilEmpty()
+        return context.statusStore(), context.dagScheduler().nextStageId()
+
+    _, first = so_far()
+    job()
+    stages, end = so_far()
+    return sum(stages.lastStageAttempt(stage).inputRecords() for stage in range(first, end))
+
+
+def test_a_batch_picked_from_a_long_log_costs_one_scan_of_it(spark, warehouse, staged, tmp_path, monkeypatch):
+    monkeypatch.setattr(scratch, "_scratch_root", lambda _: str(tmp_path / "scratch"))
+    batch, songs = staged.events.where("id % 50 = 0"), staged.catalog
+    assert read_by(spark, lambda: merges.add_new_plays(warehouse, batch, songs)) < 1.5 * PLAYS
+    assert warehouse.read(SONGPLAYS.name).count() == PLAYS / 50
+    assert not list((tmp_path / "scratch").rglob("*.parquet"))
+
+
+def test_a_merge_reads_the_stored_plays_of_its_days_once(spark, warehouse, staged):
+    merges.add_new_plays(warehouse, staged.events.where("id % 100 != 0"), staged.catalog)
+    batch = materialize(staged.events.where("id % 50 = 0"))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1k"}):
+        assert read_by(spark, lambda: merges.add_new_plays(warehouse, batch, staged.catalog)) < 1.5 * PLAYS
+    fact = warehouse.read(SONGPLAYS.name)
+    assert fact.count() == fact.select("start_time").distinct().count() == PLAYS
+
+
+@pytest.mark.parametrize("broadcast_limit", ["1", "-1"], ids=["filtered", "no broadcasts"])
+def test_overlapping_batches_with_nulls_and_copies_give_each_fact_row_once(spark, warehouse, broadcast_limit):
+    events = events_of(spark, odd_events(1, 300))
+    given = Staged(materialize(events.union(events)), catalog_of(spark, odd_songs(1, 40)))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_limit}):
+        for batch in ("id % 3 != 0", "id < 0", "ts IS NULL", "id % 3 != 1"):
+            merges.add_new_plays(warehouse, given.events.where(batch), given.catalog)
+    assert_rows(warehouse.read(SONGPLAYS.name).drop("id"), given.rows(SONGPLAYS))
+
+
 def test_a_merge_does_not_shuffle_the_stored_plays_of_its_days(spark, warehouse, staged):
     merges.add_new_plays(warehouse, staged.events.where("id % 100 != 0"), staged.catalog)
     batch, songs = staged.events.where("id % 50 = 0"), staged.catalog
