@@ -41,19 +41,24 @@ def add_listens(warehouse: Warehouse, events: DataFrame) -> set[str]:
     with changing(DAILY_PLAYS):
         stored.create(_LISTEN_TYPES)
         summary.create(_SUMMARY_TYPES)
-        new = listens(events).withColumn("play_date", utc_date("ts"))
-        dates = plays_with(events, "user_id", "ts", "song").select(utc_date("ts").alias("play_date"))
-        days = {day for (day,) in dates.distinct().select(_day()).collect()}
-        if days & stored.parts():
-            known = narrow_to(stored.read(days), plays(events).select("user_id", "ts"))
-            new, days = _with_days(not_stored(new, known))
-        if not days:
-            return days
+        new, days = listens(events).withColumn("play_date", utc_date("ts")), set()
+        # A first build has no stored days to look up, so it learns its days from the write.
+        if stored.folders():
+            dates = plays_with(events, "user_id", "ts", "song").select(utc_date("ts").alias("play_date"))
+            days = {day for (day,) in dates.distinct().select(_day()).collect()}
+            if days & stored.parts():
+                known = narrow_to(stored.read(days), plays(events).select("user_id", "ts"))
+                new, days = _with_days(not_stored(new, known))
+            if not days:
+                return days
 
         whole_days, day = stored.read(days).unionByName(new), _day()
         tasks = task_count(whole_days)
         # Ranges of time give a busy day many files and a quiet day one.
-        drafts = stored.write_parts(even_ranges(whole_days, "ts", partitions=tasks), day).values()
+        written = stored.write_parts(even_ranges(whole_days, "ts", partitions=tasks), day)
+        days, drafts = set(written), written.values()
+        if not days:
+            return days
         totals = (
             stored.read_drafts(drafts)
             .groupBy("play_date")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from contextlib import suppress
 from datetime import UTC, datetime
 
@@ -46,6 +46,26 @@ def _counts_now(warehouse: Warehouse) -> dict[str, int]:
     return dict(row_counts(tables).collect())
 
 
+def _counts_around(reader: Warehouse, tables: Mapping[str, DataFrame], job: Callable[[], object]) -> DataFrame:
+    """Run a job and count the ``rows_before`` and ``rows_after`` of the stored ``tables``, which were just read.
+
+    Where the job only adds rows to a table, the second count opens just the files that it added.
+    """
+    versions = {name: reader.table(name).version().number for name in tables}
+    before = row_counts(tables).toDF("table_name", "rows_before")
+    job()
+    added = {}
+    for name, earlier in versions.items():
+        table = reader.table(name)
+        now = table.version()
+        # Rows that supersede stored ones do not add to their number.
+        if not now.layout.newest_by and (rows := table.appended_between(earlier, now.number)) is not None:
+            added[name] = rows
+    counted = row_counts({name: added[name] if name in added else reader.read(name) for name in tables})
+    kept = F.when(F.col("table_name").isin(*added), F.col("rows_before")).otherwise(0)
+    return before.join(counted, "table_name").select(*before.columns, (kept + F.col("row_count")).alias("rows_after"))
+
+
 FULL_REFRESH_SQL = f"WITH {_REBUILT} SELECT * EXCLUDE (step) FROM ({_ALL_STEPS})"
 
 
@@ -230,15 +250,14 @@ def nightly_run(spark: SparkSession, data_dir: str, location: str | None = None)
     nightly.create_derived_tables(warehouse)
     reader = Warehouse(spark, warehouse.location)
 
-    def counts(column: str) -> DataFrame:
-        tables = {name: reader.read(name) for name in reader.names() if name != daily_plays.LISTENS}
-        return row_counts(tables).toDF("table_name", column)
+    def run() -> None:
+        nightly.nightly_run(Warehouse(spark, warehouse.location), inputs.delivery(spark, data_dir))
 
-    before = counts("rows_before")
-    nightly.nightly_run(Warehouse(spark, warehouse.location), inputs.delivery(spark, data_dir))
+    tables = {name: reader.read(name) for name in reader.names() if name != daily_plays.LISTENS}
+    counts = _counts_around(reader, tables, run)
     statistics = union_all(reader.statistics(spec.name) for spec in STAGING_TABLES).where("column_name = 'id'")
     profiled = statistics.selectExpr("table_name", "row_count AS statistics_rows")
-    return before.join(counts("rows_after"), "table_name").join(profiled, "table_name", "left")
+    return counts.join(profiled, "table_name", "left")
 
 
 ERASE_USERS_SQL = f"""

@@ -12,9 +12,9 @@ from playstar.functions.epoch import DAY_MS
 from playstar.operators import sizing, sketches
 from playstar.operators.frames import union_all
 from playstar.operators.graphs import propagate_vectors
-from playstar.plans import erasure, layout, merges, refresh
+from playstar.plans import daily_plays, erasure, layout, merges, refresh
 from playstar.plans.comparison import compare_warehouses
-from playstar.queries import inputs, star_tables
+from playstar.queries import inputs, runs, star_tables
 from playstar.schemas import ARTISTS, SONGPLAYS, SONGS, USERS
 from playstar.session import shuffle_partitions
 from playstar.star import FACT_SOURCE_COLUMNS, Staged
@@ -22,7 +22,19 @@ from playstar.storage import scratch
 from playstar.storage.scratch import materialize
 from playstar.streaming import loads
 from playstar.streaming.runner import replay
-from tests.support import NO_BROADCASTS, assert_rows, catalog_of, events_of, odd_events, odd_songs, play, settings, song
+from tests.support import (
+    NO_BROADCASTS,
+    assert_rows,
+    catalog_of,
+    duck,
+    events_of,
+    odd_events,
+    odd_songs,
+    play,
+    settings,
+    song,
+    write_data_folder,
+)
 
 PLAYS, TITLES = 60_000, 3_000
 
@@ -49,6 +61,12 @@ def staged(spark):
         )
 
 
+@pytest.fixture
+def odd_folder(spark, tmp_path):
+    """A history and a smaller delivery, both full of nulls and copies."""
+    return write_data_folder(spark, tmp_path, odd_events(1, 300), odd_songs(1, 40), odd_events(2, 60), odd_songs(2, 10))
+
+
 def shuffled_by(spark, job):
     """The bytes that a job writes to shuffles."""
 
@@ -107,6 +125,30 @@ def test_overlapping_batches_with_nulls_and_copies_give_each_fact_row_once(spark
     assert_rows(warehouse.read(SONGPLAYS.name).drop("id"), given.rows(SONGPLAYS))
 
 
+def test_the_first_daily_summary_reads_the_log_once(spark, warehouse, staged):
+    # The second pass sums up the listens as they were written.
+    assert read_by(spark, lambda: daily_plays.add_listens(warehouse, staged.events)) == 2 * PLAYS
+    assert_rows(warehouse.read(daily_plays.DAILY_PLAYS).select("listens"), [(43_200,), (PLAYS - 43_200,)])
+
+
+def test_the_first_daily_summary_skips_nulls_and_copies_and_keeps_undated_listens(spark, warehouse):
+    incomplete = [play(ts=None), play(user_id=None), play(song=None)]
+    for events in ([], incomplete):
+        assert daily_plays.add_listens(warehouse, events_of(spark, events)) == set()
+        assert not warehouse.table(daily_plays.LISTENS).folders()
+    events = events_of(spark, [*incomplete, play(ts=-1), play(ts=-1), play(ts=2**62)])
+    assert daily_plays.add_listens(warehouse, events) == {"1969-12-31", "undated"}
+    assert daily_plays.add_listens(warehouse, events) == set()
+    assert_rows(warehouse.sql("SELECT string(play_date), listens FROM daily_plays"), [("1969-12-31", 1), (None, 1)])
+
+
+def test_the_nightly_report_counts_rows_that_stay_once(spark, odd_folder):
+    report, rows = runs.nightly_run(spark, odd_folder), []
+    read = read_by(spark, lambda: rows.extend(report.collect()))
+    assert_rows(rows, duck(odd_folder).sql(runs.NIGHTLY_RUN_SQL).fetchall())
+    assert read < sum(row.rows_after + row.rows_before / 2 for row in rows)
+
+
 def test_a_merge_does_not_shuffle_the_stored_plays_of_its_days(spark, warehouse, staged):
     merges.add_new_plays(warehouse, staged.events.where("id % 100 != 0"), staged.catalog)
     batch, songs = staged.events.where("id % 50 = 0"), staged.catalog
