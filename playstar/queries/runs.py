@@ -150,9 +150,7 @@ def _growth(
     """Each table's rows before and after a job takes the delivery into a warehouse filled from the staged history."""
     warehouse = inputs.staged_warehouse(spark, data_dir, location)
     refresh.populate_star(warehouse, refresh.stored_staging(warehouse))
-    before = row_counts(warehouse.read_all()).toDF("table_name", "rows_before")
-    job(warehouse, inputs.delivery(spark, data_dir))
-    return before.join(row_counts(warehouse.read_all()).toDF("table_name", "rows_after"), "table_name")
+    return _counts_around(warehouse, warehouse.read_all(), lambda: job(warehouse, inputs.delivery(spark, data_dir)))
 
 
 def _growth_sql(star_rows_after: str) -> str:

@@ -149,6 +149,13 @@ def test_the_nightly_report_counts_rows_that_stay_once(spark, odd_folder):
     assert read < sum(row.rows_after + row.rows_before / 2 for row in rows)
 
 
+def test_the_report_of_an_append_counts_each_stored_row_once(spark, odd_folder):
+    report, rows = runs.append_elt(spark, odd_folder), []
+    read = read_by(spark, lambda: rows.extend(report.collect()))
+    assert_rows(rows, duck(odd_folder).sql(runs.APPEND_ELT_SQL).fetchall())
+    assert read == sum(row.rows_after for row in rows)
+
+
 def test_a_merge_does_not_shuffle_the_stored_plays_of_its_days(spark, warehouse, staged):
     merges.add_new_plays(warehouse, staged.events.where("id % 100 != 0"), staged.catalog)
     batch, songs = staged.events.where("id % 50 = 0"), staged.catalog
